@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_start
-from shelfledger.models.calendar import COLLECTION_START
+from shelfledger.models.calendar import is_in_calendar
 from shelfledger.models.facts import has_known_vendor
 from shelfledger.models.products import identify_products
 from shelfledger.operators.medians import median_price, value_counts
@@ -25,7 +25,7 @@ def churn(sightings: DataFrame) -> DataFrame:
         F.lag("products").over(vendor_months),
     ).otherwise(0)
     return (
-        sightings.where(has_known_vendor() & (F.col("observed_at").cast("date") >= COLLECTION_START))
+        sightings.where(has_known_vendor() & is_in_calendar())
         .select("vendor", "product_key", month_start("observed_at").alias("price_month"))
         .distinct()
         .withColumn("seen_before", F.lag("price_month").over(product_months))
@@ -65,7 +65,7 @@ def stockouts(flagged: DataFrame) -> DataFrame:
 
 
 def brand_summary(daily: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per brand: reach, median price and time on sale. A store brand has an ``exclusive_vendor``."""
+    """Per brand: reach, median price and time on sale. Store brands have an exclusive vendor."""
     brands = (
         identify_products(listings.where(F.isnotnull("brand")), keep=["brand"])
         .groupBy("product_key")

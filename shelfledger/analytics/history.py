@@ -23,7 +23,11 @@ def product_days() -> WindowSpec:
 
 def with_previous(daily: DataFrame) -> DataFrame:
     """Add date, price and sale flag of the product's previous row, however long ago."""
-    sources = {"previous_date": "price_date", "previous_price": "price", "was_on_sale": "is_on_sale"}
+    sources = {
+        "previous_date": "price_date",
+        "previous_price": "price",
+        "was_on_sale": "is_on_sale",
+    }
     return daily.withColumns(
         {name: F.lag(source).over(product_days()) for name, source in sources.items()}
     )
@@ -105,7 +109,7 @@ def price_board(daily: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def carry_forward(daily: DataFrame, days: int = FILL_DAYS) -> DataFrame:
-    """Repeat each price over the missed days after it, for up to ``days`` and never past the end."""
+    """Repeat each price over up to ``days`` missed days after it, but never past the last date."""
     known = materialize(daily.select("product_key", "price_date", "vendor", "price", "is_on_sale"))
     until = F.coalesce(F.date_sub(F.lead("price_date").over(product_days()), 1), _last_date(known))
     return (

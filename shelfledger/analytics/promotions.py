@@ -20,7 +20,8 @@ def episodes(daily: DataFrame) -> DataFrame:
     """Each run of sale days at most a week apart, with the regular price before and after it."""
     regular = F.last(F.when(~F.col("is_on_sale"), F.col("price")), ignorenulls=True)
     backwards = Window.partitionBy("product_key").orderBy(F.desc("price_date"))
-    continues = F.col("was_on_sale") & (F.datediff("price_date", "previous_date") <= EPISODE_GAP_DAYS)
+    gap = F.datediff("price_date", "previous_date")
+    continues = F.col("was_on_sale") & (gap <= EPISODE_GAP_DAYS)
     return (
         number_runs(with_previous(daily), product_days(), continues, "episode")
         .withColumn("price_before", regular.over(before_here(product_days())))

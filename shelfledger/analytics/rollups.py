@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import calendar_periods, month_start
-from shelfledger.models.calendar import COLLECTION_START
+from shelfledger.models.calendar import is_in_calendar
 from shelfledger.models.facts import has_known_vendor
 from shelfledger.models.marts import mean_price
 from shelfledger.operators.medians import median_price
@@ -29,7 +29,7 @@ def calendar_totals(valid: DataFrame) -> DataFrame:
     by_product = ["vendor", "price_month", "product_key"]
     is_price_row = F.isnotnull("current_price")
     return (
-        valid.where(F.col("observed_at").cast("date") >= COLLECTION_START)
+        valid.where(is_in_calendar())
         .withColumn("price_month", month_start("observed_at"))
         .groupingSets([by_price, by_product], *by_price, "product_key")
         .agg(F.count("*").alias("rows"), F.count_if("is_on_sale").alias("sales"))
@@ -62,7 +62,7 @@ def price_percentiles(valid: DataFrame) -> DataFrame:
 def product_sketches(facts: DataFrame) -> DataFrame:
     """Per retailer and month: the number of facts and a HyperLogLog sketch of their products."""
     return (
-        facts.where(has_known_vendor() & (F.col("observed_at").cast("date") >= COLLECTION_START))
+        facts.where(has_known_vendor() & is_in_calendar())
         .groupBy("vendor", month_start("observed_at").alias("price_month"))
         .agg(
             F.count("*").alias("observations"),

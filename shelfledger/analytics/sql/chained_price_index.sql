@@ -1,6 +1,7 @@
 -- uses: monthly_prices
 WITH numbered AS (
-    SELECT *, dense_rank() OVER (PARTITION BY vendor ORDER BY price_month) AS turn FROM monthly_prices
+    SELECT *, dense_rank() OVER (PARTITION BY vendor ORDER BY price_month) AS turn
+    FROM monthly_prices
 )
 SELECT n.vendor, n.price_month, count(p.price) AS matched_products,
     coalesce(exp(avg(ln(n.price / p.price))), 1) AS link,

@@ -1,7 +1,9 @@
 -- uses: stg_prices
 WITH forms AS (
     SELECT *, translate(lower(current_price_raw), ' ,', '') AS compact,
-        regexp_extract(compact, '^(\d+)(?:/\$|for|for\$)(\d+(?:\.\d+)?)$', ['pieces', 'amount']) AS deal,
+        regexp_extract(
+            compact, '^(\d+)(?:/\$|for|for\$)(\d+(?:\.\d+)?)$', ['pieces', 'amount']
+        ) AS deal,
         regexp_extract(
             compact, '^\$?(\d+(?:\.\d+)?)(/kg|/100g|/lb|avg|ea|/ea|avg/ea)$', ['amount', 'per']
         ) AS rate

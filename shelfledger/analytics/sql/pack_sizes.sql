@@ -1,7 +1,8 @@
 -- uses: stg_products
 WITH texts AS (
     SELECT units, count(*) AS listings, regexp_extract(
-        replace(lower(units), ' ', ''), '^(?:(\d+)x)?(\d+(?:\.\d+)?)([a-z]+)$', ['packs', 'size', 'unit']
+        replace(lower(units), ' ', ''), '^(?:(\d+)x)?(\d+(?:\.\d+)?)([a-z]+)$',
+        ['packs', 'size', 'unit']
     ) AS part
     FROM stg_products
     WHERE units IS NOT NULL

@@ -1,7 +1,8 @@
 -- uses: daily_prices
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY price_date)
-        - row_number() OVER (PARTITION BY product_key, price, is_on_sale ORDER BY price_date) AS island
+        - row_number() OVER (PARTITION BY product_key, price, is_on_sale ORDER BY price_date)
+        AS island
     FROM daily_prices
 )
 SELECT product_key, min(price_date) AS valid_from,

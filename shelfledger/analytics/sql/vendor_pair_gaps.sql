@@ -1,7 +1,8 @@
 -- uses: daily_prices
 SELECT a.vendor AS vendor_a, b.vendor AS vendor_b, count(*) AS comparisons,
     count(DISTINCT upc_normalized) AS barcodes, count(*) FILTER (a.price < b.price) AS a_cheaper,
-    count(*) FILTER (a.price > b.price) AS b_cheaper, count(*) FILTER (a.price = b.price) AS same_price,
+    count(*) FILTER (a.price > b.price) AS b_cheaper,
+    count(*) FILTER (a.price = b.price) AS same_price,
     exp(avg(ln(a.price / b.price))) AS price_ratio
 FROM daily_prices a
 JOIN daily_prices b USING (upc_normalized, price_date)

@@ -20,7 +20,9 @@ def comparable_prices(history: DataFrame) -> DataFrame:
     return (
         history.where(F.col("price_format").isin(*FORMAT_MARKERS))
         .withColumn("effective", computed_once(effective_price(F.col("current_price_raw"))))
-        .select("product_daily_id", "observed_at", "price_format", "current_price_raw", "effective.*")
+        .select(
+            "product_daily_id", "observed_at", "price_format", "current_price_raw", "effective.*"
+        )
     )
 
 
@@ -74,10 +76,9 @@ def shrunk_packs(unit_prices: DataFrame, dimension: DataFrame) -> DataFrame:
     """
     size = ["product_key", "base_unit", "quantity"]
     placeholders = dimension.where(F.col("upc_normalized") == PLACEHOLDER_BARCODE)
+    first_seen = F.min("observed_at").alias("first_seen")
     sizes = (
-        value_counts(
-            unit_prices, [*size, "vendor"], "current_price", F.min("observed_at").alias("first_seen")
-        )
+        value_counts(unit_prices, [*size, "vendor"], "current_price", first_seen)
         .groupBy(*size)
         .agg(
             F.min("vendor").alias("vendor"),

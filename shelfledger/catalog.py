@@ -8,7 +8,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("sources", "models", "plans", "quality", "matching", "analytics", "learning", "streaming")
+_PACKAGES = (
+    "sources",
+    "models",
+    "plans",
+    "quality",
+    "matching",
+    "analytics",
+    "learning",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

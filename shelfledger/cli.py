@@ -27,6 +27,8 @@ from shelfledger.streaming import alerts, facts, loads, monitors
 from shelfledger.streaming.runner import start_job, watch_deliveries, watch_uploads
 
 Arguments = argparse.Namespace
+# A command returns whether it failed.
+Command = Callable[[SparkSession, Arguments], bool | None]
 
 _SHOWN_ROWS = 50
 _RAW_STREAMS = {
@@ -118,11 +120,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run Spark SQL on the tables of a target."""
+    _target(spark, args).latest().register_views()
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def _target(spark: SparkSession, args: Arguments) -> Target:
@@ -133,6 +137,13 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if path.endswith(".parquet") else list_archives(spark, path)
 
 
+def _deliver(frame: DataFrame, output: str | None) -> None:
+    if output:
+        frame.write.parquet(output)
+    else:
+        _show(frame)
+
+
 def _show(frame: DataFrame) -> None:
     frame.show(_SHOWN_ROWS, truncate=60)
 
@@ -142,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[..., bool | None], own_target: bool = False) -> argparse.ArgumentParser:
+    def command(run: Command, own_target: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("warehouse", help="folder that holds the targets")
@@ -151,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     archives_help = "folder of zip files, or a .parquet table of fetches"
     retailers_help = "Parquet table of the expected retailers"
+    output_help = "write the result to this new Parquet folder"
 
     command(_ingest).add_argument("archives", help=archives_help)
 
@@ -178,7 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_stream, own_target=True)
     options.add_argument("job", choices=[*_RAW_STREAMS, *_PRODUCT_STREAMS])
     options.add_argument("inbox")
-    options.add_argument("--every", help="keep running, such as '5 minutes'; else catch up and stop")
+    options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    options = command(_sql)
+    options.add_argument("statement")
+    options.add_argument("--output", help=output_help)
 
     queries = named_queries()
     options = commands.add_parser(
@@ -190,5 +206,5 @@ def _parser() -> argparse.ArgumentParser:
     options.set_defaults(run=_query)
     options.add_argument("name", choices=queries, metavar="NAME")
     options.add_argument("data_dir")
-    options.add_argument("--output", help="write the result to this new Parquet folder")
+    options.add_argument("--output", help=output_help)
     return parser

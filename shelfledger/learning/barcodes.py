@@ -54,13 +54,14 @@ def propose_barcodes(dimension: DataFrame) -> Evaluated:
     examples = attach(known, candidates, _DESCRIPTION, spread_by=["product_key"])
     score = fit_logistic(examples, _features(), F.col("predicted_upc") == F.col("upc"))
     scored = candidates.select(*_DESCRIPTION, "predicted_upc", score.alias("score"))
-    best = top_one_by(
-        scored.where(F.col("score") >= LEAST_SCORE), _DESCRIPTION, [F.desc("score"), "predicted_upc"]
-    )
-    matches = attach(described.where(F.isnull("upc")), best, _DESCRIPTION, spread_by=["product_key"])
+    likely = scored.where(F.col("score") >= LEAST_SCORE)
+    best = top_one_by(likely, _DESCRIPTION, [F.desc("score"), "predicted_upc"])
+    wanting = described.where(F.isnull("upc"))
+    matches = attach(wanting, best, _DESCRIPTION, spread_by=["product_key"])
+    held_out = F.isnotnull("held_out_upc").alias("held_out")
     proposals = materialize(
         products.where(F.isnull("upc"))
-        .select("product_key", "vendor", F.isnotnull("held_out_upc").alias("held_out"), "held_out_upc")
+        .select("product_key", "vendor", held_out, "held_out_upc")
         .join(matches.select("product_key", "predicted_upc", "score"), "product_key", "left")
     )
     return Evaluated(proposals.drop("held_out_upc"), _precision_and_recall(proposals, products))

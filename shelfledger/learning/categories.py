@@ -43,7 +43,8 @@ def categorise(dimension: DataFrame) -> DataFrame:
     shares = mentions.groupBy("word").agg(
         (F.count_if("closes") / (F.count("*") + 1)).alias("confidence")
     )
-    head_position = F.when(F.col("confidence") > LEAST_CLOSING_SHARE, F.struct("phrase", "position"))
+    is_head = F.col("confidence") > LEAST_CLOSING_SHARE
+    head_position = F.when(is_head, F.struct("phrase", "position"))
     heads = top_one_by(
         attach(mentions, shares, "word", spread_by=["product_key"]),
         ["product_key"],

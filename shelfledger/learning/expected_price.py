@@ -9,7 +9,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ _HASH_BUCKETS = 1 << 16
 _RIDGE = 0.3
 # An ordinary pack in each base unit. Sizes are measured against it, so a missing one is ordinary.
 _USUAL_QUANTITY = {"g": 500, "ml": 750, "ea": 8}
+_STEPS_PER_DOUBLING = 8
 _LOWEST_PRICE = 0.01
 
 
@@ -65,23 +66,25 @@ def price_new_listings(listings: DataFrame, target: Target) -> DataFrame:
 
 
 def _describe(products: DataFrame) -> DataFrame:
+    """Add ``terms``: the name's words, the retailer, the unit, and the size of the pack.
+
+    The size is one term, repeated once per step by which the pack is larger or smaller than
+    usual. Its count, and so its effect, is linear in the log of the quantity.
+    """
     tags = (F.concat_ws("=", F.lit(name), name) for name in ("vendor", "base_unit"))
-    sizes = {
-        f"size_in_{unit}": F.when(
-            F.col("base_unit") == unit, F.log(F.col("quantity").cast("double") / usual)
-        ).otherwise(0.0)
-        for unit, usual in _USUAL_QUANTITY.items()
-    }
-    terms = F.concat(words_of("product_name"), F.array(*tags))
-    return with_pack_size(products).withColumns({"terms": terms, **sizes})
+    usual = F.map_from_arrays(F.lit(list(_USUAL_QUANTITY)), F.lit(list(_USUAL_QUANTITY.values())))
+    doublings = F.log2(F.col("quantity").cast("double") / usual[F.col("base_unit")])
+    steps = F.nvl(F.round(doublings * _STEPS_PER_DOUBLING).cast("int"), F.lit(0))
+    step = F.concat_ws("=", F.when(steps > 0, "larger").otherwise("smaller"), "base_unit")
+    words = F.array_distinct(words_of("product_name"))
+    terms = F.concat(words, F.array(*tags), F.array_repeat(step, F.abs(steps)))
+    return with_pack_size(products).withColumn("terms", terms)
 
 
 def _pipeline(products: int) -> Pipeline:
-    sizes = [f"size_in_{unit}" for unit in _USUAL_QUANTITY]
     return Pipeline(
         stages=[
-            HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_HASH_BUCKETS, binary=True),
-            VectorAssembler(inputCols=["hashed", *sizes], outputCol="features"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS),
             LinearRegression(regParam=_RIDGE / products, standardization=False, tol=1e-4),
         ]
     )

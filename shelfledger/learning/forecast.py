@@ -78,9 +78,8 @@ def _weekly_history(daily: DataFrame) -> DataFrame:
     recent = F.array_compact(
         F.array(*(F.lag("regular", back).over(in_time) for back in range(_ANCHOR_WEEKS)))
     )
-    later = (
-        F.lead(F.struct("week", "mean_price"), step + 1).over(in_time) for step in range(WEEKS_AHEAD)
-    )
+    weekly_price = F.struct("week", "mean_price")
+    later = (F.lead(weekly_price, step + 1).over(in_time) for step in range(WEEKS_AHEAD))
     return weeks.withColumns(
         {
             "anchor": F.get(F.sort_array(recent), ((F.size(recent) - 1) / 2).cast("int")),

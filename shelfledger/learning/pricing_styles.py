@@ -43,7 +43,8 @@ def cluster_styles(daily: DataFrame) -> DataFrame:
     if measures.isEmpty():
         return measures.withColumn("cluster", F.lit(0))
     points = measures.select(array_to_vector(F.array(*_MEASURES)).alias("features"))
-    fits = (KMeans(k=STYLES, initSteps=3, maxIter=200, seed=seed).fit(points) for seed in range(_RESTARTS))
+    k_means = KMeans(k=STYLES, initSteps=3, maxIter=200)
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(_RESTARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     def distance_to(centre: list[float]) -> Column:

@@ -1,7 +1,9 @@
 -- uses: dim_products
 WITH named AS (
     SELECT product_key, vendor,
-        list_distinct(regexp_extract_all(lower(nfc_normalize(product_name)), '[\pL\p{Nd}]+')) AS words
+        list_distinct(
+            regexp_extract_all(lower(nfc_normalize(product_name)), '[\pL\p{Nd}]+')
+        ) AS words
     FROM dim_products
     WHERE vendor <> 'unknown'
 ), mentions AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import date_key
@@ -13,6 +13,11 @@ COLLECTION_START = date(2024, 2, 1)
 WEEKEND_DAYS = ("Sat", "Sun")
 
 
+def is_in_calendar() -> Column:
+    """Whether ``observed_at`` is not a stray time from before collection started."""
+    return F.col("observed_at").cast("date") >= COLLECTION_START
+
+
 def latest_day(observations: DataFrame) -> date | None:
     """The date of the latest ``observed_at``, which stands for today unless one is given."""
     return observations.agg(F.max("observed_at").cast("date")).first()[0]

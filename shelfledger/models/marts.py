@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_start
-from shelfledger.models.calendar import COLLECTION_START
+from shelfledger.models.calendar import is_in_calendar
 from shelfledger.operators.medians import median_price, value_counts
 
 TREND_KEY = ("vendor", "price_month")
@@ -19,12 +19,23 @@ def mean_price(price: str) -> Column:
 
 
 def price_trends(valid: DataFrame) -> DataFrame:
-    """Per retailer and month: median, mean and range of prices, and the share on sale.
+    """Per retailer and month: median, mean and range of prices, and the share on sale."""
+    return trends_from_counts(monthly_price_counts(valid))
 
-    Rows are first counted per price, which spreads even the largest retailer over many tasks.
+
+def monthly_price_counts(valid: DataFrame) -> DataFrame:
+    """The ``rows`` and ``sales`` per retailer, month and price.
+
+    Counting per price spreads even the largest retailer over many tasks. Unlike medians, the
+    counts can also be added and subtracted.
     """
     monthly = valid.withColumn("price_month", month_start("observed_at").cast("timestamp_ntz"))
-    counts = value_counts(monthly, TREND_KEY, "current_price", F.count_if("is_on_sale").alias("sales"))
+    sales = F.count_if("is_on_sale").alias("sales")
+    return value_counts(monthly, TREND_KEY, "current_price", sales)
+
+
+def trends_from_counts(counts: DataFrame) -> DataFrame:
+    """The rows of ``price_trends`` from those of ``monthly_price_counts``."""
     percent = F.sum("sales").cast("decimal(20,0)") * 100 / F.sum("rows")
     return counts.groupBy(*TREND_KEY).agg(
         F.sum("rows").alias("observations"),
@@ -53,8 +64,8 @@ def daily_snapshot(valid: DataFrame) -> DataFrame:
         (-F.col("old_price")).alias("old_cheapness"),
     )
     return (
-        valid.withColumn("price_date", F.col("observed_at").cast("date"))
-        .where(F.col("price_date") >= COLLECTION_START)
+        valid.where(is_in_calendar())
+        .withColumn("price_date", F.col("observed_at").cast("date"))
         .groupBy("product_key", "price_date", "vendor", "upc_normalized")
         .agg(
             (-F.max(closing)["cheapness"]).alias("price"),

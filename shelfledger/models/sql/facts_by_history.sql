@@ -19,5 +19,6 @@ SELECT w.*, coalesce(p.product_key, '-1') AS product_key, coalesce(p.vendor, 'un
     coalesce(is_valid_price AND current_price < 1000 AND p.vendor <> 'unknown', false) AS is_usable
 FROM winners w
 LEFT JOIN keys_by_file k
-    ON k.product_daily_id = w.product_daily_id AND k.file = if(history = 'prior', 'prior', 'current')
+    ON k.product_daily_id = w.product_daily_id
+    AND k.file = if(history = 'prior', 'prior', 'current')
 LEFT JOIN products_by_file p ON p.product_key = k.product_key AND p.file = k.file

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import parse_price, price_format
 from shelfledger.functions.text import blank_to_null
-from shelfledger.functions.times import parse_scrape_time
+from shelfledger.functions.times import parse_scrape_time, time_literal
+from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.operators.ranking import nulls_last, top_one_by
 from shelfledger.operators.rows import computed_once
 
@@ -30,6 +31,11 @@ WINNER_ORDER = (
 )
 
 
+def observation() -> Column:
+    """An observation's time and id as one value, so that null ids equal each other in a join."""
+    return F.struct(*OBSERVATION_KEY)
+
+
 def is_intact_listing() -> Column:
     """Whether a raw product row has an id and a vendor, and its columns have not shifted.
 
@@ -90,16 +96,32 @@ def keep_cheapest(classified: DataFrame, within: Sequence[str] = ()) -> DataFram
     return top_one_by(classified, [*OBSERVATION_KEY, *within], nulls_last(WINNER_ORDER))
 
 
+def spread_by_id(raw_price: DataFrame) -> DataFrame:
+    """Let all cores parse a small price file that is about to be grouped by observation."""
+    return spread_small_input(raw_price, F.trim("product_id"))
+
+
 def clean_prices(raw_price: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The clean price history: typed, classified and deduplicated in a single shuffle."""
-    return keep_cheapest(classify_prices(timed_prices(raw_price, within)), within)
+    return keep_cheapest(classify_prices(timed_prices(spread_by_id(raw_price), within)), within)
 
 
-def observation_keys(raw_price: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def observation_keys(raw_price: DataFrame) -> DataFrame:
     """Only the ids and times of ``clean_prices``, found without parsing or ranking prices."""
-    return timed_prices(raw_price, within).select(*OBSERVATION_KEY, *within).distinct()
+    return timed_prices(spread_by_id(raw_price)).select(*OBSERVATION_KEY).distinct()
 
 
 def latest_scrape_time(raw_price: DataFrame) -> datetime | None:
     """The high-water mark of a raw price table; None if no time parses."""
     return raw_price.agg(F.max(parse_scrape_time("nowtime"))).first()[0]
+
+
+def scraped_after(raw_price: DataFrame, mark: datetime | None) -> DataFrame:
+    """The raw rows whose time parses and is strictly later than the mark; all if there is none.
+
+    A valid time starts with its date, so comparing texts spares most of a snapshot the parsing.
+    """
+    if mark is None:
+        return raw_price
+    recent = F.trim("nowtime") >= mark.date().isoformat()
+    return raw_price.where(recent & (parse_scrape_time("nowtime") > time_literal(mark)))

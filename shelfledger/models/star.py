@@ -43,7 +43,7 @@ class StarSchema:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_columns(self.catalog.with_keys(self.history, self.raw_ids))
+        return self.fact_of(self.history)
 
     @cached_property
     def fact_keys(self) -> DataFrame:
@@ -63,6 +63,10 @@ class StarSchema:
     def daily_prices(self) -> DataFrame:
         return daily_snapshot(self.valid_prices)
 
+    def fact_of(self, history: DataFrame) -> DataFrame:
+        """The facts for some or all rows of this snapshot's ``history``."""
+        return fact_columns(self.catalog.with_keys(history, self.raw_ids))
+
     def with_products(self, observations: DataFrame) -> DataFrame:
         """Add product key, vendor and barcode to rows derived from this snapshot's prices."""
         return self.catalog.with_products(observations, self.raw_ids)

@@ -50,10 +50,10 @@ def fit_level_effects(
             F.sum(F.col("cells") / F.size("levels")).alias("overlap"),
         )
     )
-    result = equations.select(
-        *scope, "level", "cells", F.col("centred").alias("effect"), F.col("level").alias("first_level")
+    result = equations.select(*scope, "level", "cells").withColumns(
+        {"effect": F.lit(0.0), "first_level": F.col("level")}
     )
-    solved = equations.groupBy(*scope).applyInPandas(_solve, result.schema)
+    solved = equations.groupBy(*scope).applyInPandas(_solve, result.schema.toNullable())
     return solved.withColumnRenamed("level", level)
 
 

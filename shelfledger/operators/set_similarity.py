@@ -103,8 +103,8 @@ def _signatures(sets: DataFrame, overlap: Column) -> DataFrame:
 
 
 def _signature_length(size: Column, threshold: Fraction) -> Column:
-    by_size = F.coalesce(*(F.when(size <= most, k) for most, k in _SIGNATURE_WORDS.items()), F.lit(1))
-    return F.least(by_size, _ceil(size, 2 * threshold / (1 + threshold)))
+    by_size = (F.when(size <= most, words) for most, words in _SIGNATURE_WORDS.items())
+    return F.least(F.coalesce(*by_size, F.lit(1)), _ceil(size, 2 * threshold / (1 + threshold)))
 
 
 def _ceil(count: Column, factor: Fraction) -> Column:

@@ -16,6 +16,7 @@ from shelfledger.models.facts import keep_valid_prices, price_fact, verify_fact_
 from shelfledger.models.marts import price_trends
 from shelfledger.models.products import identify_products, product_dimension
 from shelfledger.models.staging import clean_prices, clean_products, type_prices
+from shelfledger.operators.rows import report_frame
 from shelfledger.quality.checks import ERROR, SKIP, Check, CheckReport, CheckResult, run_checks
 from shelfledger.quality.suite import STAR_SCHEMA_CHECKS, suite_reader
 from shelfledger.sources.inputs import RawSnapshot
@@ -33,7 +34,7 @@ class Model:
     Attributes:
         inputs: The arguments of ``derive``: other models, raw tables, or 'spark' and 'as_of'.
         month_of: The column by whose month the table is partitioned, if any.
-        clustered: Its rows arrive month by month from its parent, so writing needs no shuffle.
+        clustered: Its rows are few or arrive month by month, so writing needs no shuffle.
     """
 
     layer: str
@@ -58,7 +59,11 @@ MODELS = {
         "marts", price_fact, ("stg_prices", "int_products"), month_of="observed_at", clustered=True
     ),
     "mart_price_trends": Model(
-        "marts", _trends_from_fact, ("fct_prices", "dim_products"), month_of="price_month"
+        "marts",
+        _trends_from_fact,
+        ("fct_prices", "dim_products"),
+        month_of="price_month",
+        clustered=True,
     ),
 }
 
@@ -85,13 +90,11 @@ class BuildReport:
         return dict(Counter(status for _, status, _ in self.nodes))
 
     def models_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(name, MODELS[name].layer, rows) for name, rows in self.rows.items()],
-            "model string, layer string, row_count bigint",
-        )
+        models = [(name, MODELS[name].layer, rows) for name, rows in self.rows.items()]
+        return report_frame(spark, models, "model string, layer string, row_count bigint")
 
     def nodes_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.nodes, "node string, status string, row_count bigint")
+        return report_frame(spark, self.nodes, "node string, status string, row_count bigint")
 
 
 def ancestors(name: str) -> set[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.lookup import attach, broadcast_if_small
 from shelfledger.operators.ranking import before_here, top_one_by, up_to_here
 from shelfledger.plans.raw_loads import RAW_PRICE, RAW_PRODUCT, RawCounts, load_summary
-from shelfledger.sources.archives import OK, inspect, read_member, unpack
+from shelfledger.sources.archives import OK, inspect, read_member, stage
 from shelfledger.sources.scratch import materialize, staging_folder
 from shelfledger.sources.target import Draft, Target
 
@@ -92,7 +92,7 @@ def _open_changed(
 
     def open_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
         wanted = broadcast_if_small(fetches.select("archive_id"))
-        blocks = materialize(unpack(archives.join(wanted, "archive_id", "left_semi")), staging)
+        blocks = stage(archives.join(wanted, "archive_id", "left_semi"), staging)
         return blocks, materialize(inspect(blocks), staging)
 
     blocks, inspected = open_fetches(pending.where(~F.col("repeats")))

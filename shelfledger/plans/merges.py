@@ -7,27 +7,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.times import month_key, time_literal
+from shelfledger.functions.times import month_key
 from shelfledger.models.facts import IntegrityError
-from shelfledger.models.staging import (
-    OBSERVATION_KEY,
-    WINNER_ORDER,
-    classify_prices,
-    keep_cheapest,
-    timed_prices,
-)
+from shelfledger.models.staging import classify_prices, scraped_after, timed_prices
 from shelfledger.models.star import StarSchema
-from shelfledger.operators.lookup import broadcast_if_small
-from shelfledger.operators.ranking import nulls_last_key
 from shelfledger.plans.build import rebuild_months
+from shelfledger.plans.upserts import INSERTED, UNCHANGED, UPDATED, upsert_observations
 from shelfledger.quality.checks import relationships, run_checks
 from shelfledger.sources.inputs import RawSnapshot
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import staging_folder
 from shelfledger.sources.target import Draft, Target
 
 log = logging.getLogger(__name__)
 
 DIMENSION, FACT, HISTORY = "dim_products", "fct_prices", "stg_prices"
+RETAINED = "retained"
 
 
 def upsert_dimension(draft: Draft, incoming: DataFrame) -> DataFrame:
@@ -44,10 +38,10 @@ def upsert_dimension(draft: Draft, incoming: DataFrame) -> DataFrame:
     both = stored.join(arriving, "product_key", "full")
     draft.replace(DIMENSION, both.select(F.coalesce(after, before).alias("row")).select("row.*"))
     action = (
-        F.when(before.isNull(), "inserted")
-        .when(after.isNull(), "retained")
-        .when(before == after, "unchanged")
-        .otherwise("updated")
+        F.when(before.isNull(), INSERTED)
+        .when(after.isNull(), RETAINED)
+        .when(before == after, UNCHANGED)
+        .otherwise(UPDATED)
     )
     return both.select("product_key", action.alias("merge_action"))
 
@@ -58,44 +52,27 @@ def append_facts(target: Target, snapshot: RawSnapshot) -> None:
     Each batch is resolved against the product file that it came with, and the dimension only
     grows, so stored facts keep their products when ids are reissued.
     """
-    star = StarSchema(snapshot.checked())
+    products, prices = snapshot.checked()
     with target.change() as draft:
-        upsert_dimension(draft, star.catalog.dimension)
-        mark = draft.read(FACT, like=star.fact).agg(F.max("observed_at")).first()[0]
-        later = star.fact.where(F.col("observed_at") > time_literal(mark)) if mark else star.fact
-        draft.append(FACT, later, month_key("observed_at"))
+        mark = None
+        if FACT in draft.tables:
+            mark = draft.read(FACT).agg(F.max("observed_at")).first()[0]
+        later = StarSchema(RawSnapshot(products, scraped_after(prices, mark)))
+        upsert_dimension(draft, later.catalog.dimension)
+        draft.append(FACT, later.fact, month_key("observed_at"))
         (orphans,) = run_checks([relationships(FACT, "product_key", DIMENSION)], draft.read)
         if orphans.failures:
             raise IntegrityError(f"{orphans.failures} facts have no row in {DIMENSION}")
 
 
-def months_of(observations: DataFrame) -> list[int]:
-    """The months (yyyyMM) that observations fall in."""
-    return [row[0] for row in observations.select(month_key("observed_at")).distinct().collect()]
-
-
-def fold_into_months(draft: Draft, table: str, classified: DataFrame) -> list[int]:
-    """Merge price rows into a table that is partitioned by month, the cheapest winning.
-
-    Rewrites and returns the months that the rows fall in.
-    """
-    months = months_of(classified)
-    stored = draft.read(table, months, like=classified)
-    merged = keep_cheapest(stored.unionByName(classified))
-    draft.replace(table, merged, month_key("observed_at"), only=months)
-    return months
-
-
 def merge_feed(target: Target, feed: DataFrame) -> DataFrame:
     """Merge late, repeated and repriced raw rows into the stored clean history.
 
     Returns every observation that the feed mentions, as now stored, with its ``merge_action``.
     """
-    delivered = materialize(keep_cheapest(classify_prices(timed_prices(feed))))
-    previous = target.latest()
     with target.change() as draft:
-        months = fold_into_months(draft, HISTORY, delivered)
-    return _merge_actions(previous.read(HISTORY, months, like=delivered), delivered)
+        changes = upsert_observations(draft, HISTORY, classify_prices(timed_prices(feed)))
+    return changes.log.select("after.*", "merge_action")
 
 
 def refresh_months(target: Target, feed: DataFrame) -> list[int]:
@@ -103,29 +80,9 @@ def refresh_months(target: Target, feed: DataFrame) -> list[int]:
 
     Only the months that the feed touches are rewritten; they are returned as yyyyMM.
     """
-    with target.change() as draft:
-        months = fold_into_months(draft, HISTORY, classify_prices(timed_prices(feed)))
+    rows = classify_prices(timed_prices(feed))
+    with target.change() as draft, staging_folder(target.spark) as staging:
+        months = upsert_observations(draft, HISTORY, rows, staging).months
         rebuild_months(draft, months)
-    log.info("refreshed the months %s", sorted(months))
+    log.info("refreshed the months %s", months)
     return months
-
-
-def _merge_actions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    def ranked(side: DataFrame, name: str) -> DataFrame:
-        # As fields of a struct, null ids equal each other in the joins.
-        return side.select(
-            F.struct(*OBSERVATION_KEY).alias("observation"),
-            F.struct(*delivered.columns).alias(name),
-            nulls_last_key(WINNER_ORDER).alias(f"{name}_rank"),
-        )
-
-    arriving = ranked(delivered, "after")
-    mentioned = broadcast_if_small(arriving.select("observation"))
-    met = ranked(stored, "before").join(mentioned, "observation", "left_semi")
-    stays = F.col("before_rank") <= F.col("after_rank")
-    action = F.when(F.isnull("before"), "inserted").when(stays, "unchanged").otherwise("updated")
-    return (
-        arriving.join(met, "observation", "left")
-        .withColumn("row", F.when(stays, F.col("before")).otherwise(F.col("after")))
-        .select("row.*", action.alias("merge_action"))
-    )

@@ -18,7 +18,7 @@ from shelfledger.models.calendar import COLLECTION_START
 from shelfledger.models.marts import TREND_KEY
 from shelfledger.models.products import ProductCatalog
 from shelfledger.models.star import StarSchema
-from shelfledger.operators.rows import union_all
+from shelfledger.operators.rows import report_frame, union_all
 from shelfledger.plans import merges, product_history, raw_loads
 from shelfledger.plans.build import build, build_with_gates
 from shelfledger.plans.candidate import named_target, try_candidate
@@ -55,7 +55,8 @@ def publish_snapshot(spark: SparkSession, data_dir: str, target: str | None = No
     for name, snapshot in {"prior": prior, "mixed": mixed, "current": current}.items():
         outcome = raw_loads.publish_if_consistent(store, snapshot)
         rows.append((name, outcome.match_rate, outcome.published, *outcome.live))
-    return spark.createDataFrame(
+    return report_frame(
+        spark,
         rows,
         "candidate string, match_rate double, published boolean,"
         " live_product_rows bigint, live_price_rows bigint",

@@ -9,8 +9,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from shelfledger.functions.times import parse_scrape_time, time_literal
-from shelfledger.models.staging import latest_scrape_time
+from shelfledger.models.staging import latest_scrape_time, scraped_after
 from shelfledger.models.star import StarSchema
 from shelfledger.quality.integrity import match_rates
 from shelfledger.sources.inputs import RawSnapshot
@@ -81,8 +80,7 @@ def append_past_mark(target: Target, snapshot: RawSnapshot) -> AppendReport:
     with target.change() as draft:
         draft.replace(RAW_PRODUCT, products)
         mark = latest_scrape_time(draft.read(RAW_PRICE, like=prices))
-        if mark:
-            prices = prices.where(parse_scrape_time("nowtime") > time_literal(mark))
+        prices = scraped_after(prices, mark)
         added = 0
         if RAW_PRICE not in draft.tables or not prices.isEmpty():
             write = draft.append if mark else draft.replace

@@ -13,5 +13,6 @@ WITH nodes AS (
         END AS skipped
     FROM nodes
 )
-SELECT snapshot, node, if(skipped, 'SKIP', status) AS status, if(skipped, NULL, row_count) AS row_count
+SELECT snapshot, node, if(skipped, 'SKIP', status) AS status,
+    if(skipped, NULL, row_count) AS row_count
 FROM gated

@@ -14,7 +14,8 @@ WITH dates AS (
     FROM islands
     GROUP BY product_key, product_name, units, sku, island
 )
-SELECT product_key, row_number() OVER (PARTITION BY product_key ORDER BY valid_from)::INTEGER AS version,
+SELECT product_key,
+    row_number() OVER (PARTITION BY product_key ORDER BY valid_from)::INTEGER AS version,
     product_name, units, sku, valid_from, snapshot_date AS valid_to, valid_to IS NULL AS is_current
 FROM runs
 LEFT JOIN dates USING (turn)

@@ -14,7 +14,8 @@ WITH candidates (turn, candidate, products, prices, product_rows, price_rows) AS
     GROUP BY ALL
 )
 SELECT candidate, match_rate, coalesce(match_rate >= 0.5, false) AS published,
-    coalesce(last(if(published, product_rows, NULL) IGNORE NULLS) OVER turns, 0) AS live_product_rows,
+    coalesce(last(if(published, product_rows, NULL) IGNORE NULLS) OVER turns, 0)
+        AS live_product_rows,
     coalesce(last(if(published, price_rows, NULL) IGNORE NULLS) OVER turns, 0) AS live_price_rows
 FROM rated
 WINDOW turns AS (ORDER BY turn)

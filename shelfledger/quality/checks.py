@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.rows import union_all
+from shelfledger.operators.rows import report_frame, union_all
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,8 @@ class CheckReport:
         log.log(level, "checks %s: %s", "failed" if self.failed else "passed", self.totals)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
+        return report_frame(
+            spark,
             [(*result.check.key, result.failures, result.status) for result in self.results],
             "model string, column_name string, check_name string, failures bigint, status string",
         )

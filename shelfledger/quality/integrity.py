@@ -14,6 +14,7 @@ from shelfledger.models.staging import (
     is_intact_listing,
     latest_scrape_time,
     observation_keys,
+    scraped_after,
     timed_prices,
 )
 from shelfledger.operators.rows import total, union_all
@@ -76,10 +77,7 @@ def drift_after_append(prior: RawSnapshot, current: RawSnapshot) -> DataFrame:
     That load keeps the prior prices but overwrites their product file. Of the kept
     observations, ``lost`` had a product and now have none; ``mismatched`` now have another.
     """
-    mark = latest_scrape_time(prior.prices)
-    arriving = observation_keys(current.prices)
-    if mark:
-        arriving = arriving.where(F.col("observed_at") > time_literal(mark))
+    arriving = observation_keys(scraped_after(current.prices, latest_scrape_time(prior.prices)))
     stored = observation_keys(prior.prices).withColumn("was_stored", F.lit(True))
 
     def keys(raw: RawSnapshot, name: str) -> DataFrame:
@@ -116,7 +114,10 @@ def rows_missed_by_append(stored: DataFrame, source: DataFrame) -> DataFrame:
     return (
         times.where(F.col("observed_at") <= mark)
         .groupBy(F.col("observed_at").cast("date").alias("price_date"))
-        .agg(F.count_if(is_stored).alias("stored_rows"), F.count_if(~is_stored).alias("source_rows"))
+        .agg(
+            F.count_if(is_stored).alias("stored_rows"),
+            F.count_if(~is_stored).alias("source_rows"),
+        )
         .withColumn("missed_rows", F.col("source_rows") - F.col("stored_rows"))
         .where(F.col("missed_rows") != 0)
     )

@@ -12,6 +12,9 @@ from shelfledger.models.staging import (
     WINNER_ORDER,
     classify_prices,
     is_intact_listing,
+    keep_cheapest,
+    observation,
+    spread_by_id,
     timed_prices,
     type_prices,
 )
@@ -38,46 +41,53 @@ def dropped_listings(raw_product: DataFrame) -> DataFrame:
 def dropped_prices(raw_price: DataFrame) -> DataFrame:
     """The price rows lost to a bad time or to deduplication, with the price that won.
 
-    Ranking all rows of an observation would put a flood of copies into one task. Instead the
-    winners of contested observations are aggregated, and equal losers travel as a count.
+    Ranking all rows of an observation would put a flood of copies into one task. Instead equal
+    rows travel as one row with a count, from which the winner's copy is taken off.
     """
-    # As fields of a struct, null ids equal each other in the join.
-    observation = F.struct(*OBSERVATION_KEY).alias("observation")
+    variants = materialize(_contested_or_untimed(raw_price))
     rank = nulls_last_key(WINNER_ORDER)
+    bad_time = F.isnull("observed_at")
+    winners = keep_cheapest(variants.where(~bad_time)).select("observation", rank.alias("winner"))
+    losers = attach(variants, winners, "observation", "left", spread_by=_TEXTS).select(
+        "product_daily_id",
+        "observed_at",
+        *_TEXTS,
+        F.when(bad_time, "bad_time").otherwise("duplicate").alias("reason"),
+        "bad_nowtime",
+        F.col("winner.current_price").alias("kept_price"),
+        (F.col("rows") - rank.eqNullSafe(F.col("winner")).cast("int")).alias("copies"),
+    )
+    return repeat_rows(losers, "copies")
+
+
+def _contested_or_untimed(raw_price: DataFrame) -> DataFrame:
+    """The distinct rows that share an observation or have no time, classified, with ``rows``."""
+    key, bad_time = observation().alias("observation"), F.isnull("observed_at")
     contested = materialize(
-        classify_prices(timed_prices(raw_price))
+        timed_prices(spread_by_id(raw_price))
         .groupBy(*OBSERVATION_KEY)
-        .agg(F.count("*").alias("rows"), F.min(rank).alias("winner"))
-        .where(F.col("rows") > 1)
-        .select(observation, "winner")
+        .agg((F.count("*") > 1).alias("is_contested"))
+        .where("is_contested")
+        .select(key, "is_contested")
     )
-    typed = type_prices(raw_price, keep=["nowtime"]).select("*", observation)
     # Copies differ in nothing, so they are dealt by the input split that they come from.
-    typed = typed.withColumn("split", F.spark_partition_id())
-    bad_time = F.isnull("observed_at")
-    suspects = attach(typed, contested, "observation", "left", spread_by=["split"]).where(
-        bad_time | F.isnotnull("winner")
-    )
-    losers = (
-        classify_prices(suspects)
-        .groupBy(
-            "product_daily_id",
-            "observed_at",
-            *_TEXTS,
-            F.when(bad_time, "bad_time").otherwise("duplicate").alias("reason"),
-            F.when(bad_time, F.col("nowtime")).alias("bad_nowtime"),
-            F.col("winner.current_price").alias("kept_price"),
-        )
-        .agg((F.count("*") - F.max(rank.eqNullSafe(F.col("winner")).cast("int"))).alias("copies"))
+    split = F.spark_partition_id().alias("split")
+    typed = type_prices(raw_price, keep=["nowtime"]).select("*", key, split)
+    return classify_prices(
+        attach(typed, contested, "observation", "left", spread_by=["split"])
+        .where(bad_time | F.col("is_contested"))
+        .withColumn("bad_nowtime", F.when(bad_time, F.col("nowtime")))
+        .groupBy(*OBSERVATION_KEY, *_TEXTS, "bad_nowtime")
+        .agg(F.count("*").alias("rows"))
+        .select("*", key)
     )
-    return repeat_rows(losers, "copies")
 
 
 def reconcile_rows(star: StarSchema) -> DataFrame:
     """One row that says where the raw price rows went on their way to the mart."""
     price, timed = F.col("current_price"), F.isnotnull("observed_at")
     observations = (
-        classify_prices(type_prices(star.raw.prices))
+        classify_prices(type_prices(spread_by_id(star.raw.prices)))
         .groupBy(*OBSERVATION_KEY)
         .agg(F.count("*").alias("rows"), F.min(price).alias("current_price"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_start, time_literal
-from shelfledger.models.calendar import COLLECTION_START
+from shelfledger.models.calendar import is_in_calendar
 from shelfledger.models.facts import has_known_vendor
 from shelfledger.models.products import UNKNOWN_KEY
 from shelfledger.models.staging import latest_scrape_time
@@ -38,7 +38,7 @@ def thin_days(sightings: DataFrame) -> DataFrame:
     day = F.col("price_date")
     scraped = (
         sightings.withColumn("price_date", F.col("observed_at").cast("date"))
-        .where(has_known_vendor() & (day >= COLLECTION_START))
+        .where(has_known_vendor() & is_in_calendar())
         .groupBy("vendor", "price_date")
         .agg(F.count_distinct("product_key").alias("products"))
     )

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT 'raw_product' AS table_name, *
     FROM raw_product UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'raw_price', * FROM raw_price UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'raw_price', *
+    FROM raw_price UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), names AS (
     SELECT 'raw_product' AS table_name, column_name FROM (DESCRIBE SELECT * FROM raw_product)
     UNION ALL SELECT 'raw_price', column_name FROM (DESCRIBE SELECT * FROM raw_price)

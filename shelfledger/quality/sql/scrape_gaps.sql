@@ -3,7 +3,8 @@ WITH seen AS (
     SELECT * FROM current_facts WHERE vendor <> 'unknown' AND price_date >= DATE '2024-02-01'
 ), span AS (
     SELECT vendor,
-        unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS price_date
+        unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE
+            AS price_date
     FROM seen
     GROUP BY vendor
 ), days AS (

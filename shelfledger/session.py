@@ -19,5 +19,6 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("shelfledger").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("shelfledger").config(map=SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

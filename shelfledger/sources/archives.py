@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfledger.operators.lookup import attach
+from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.sources import unzip
 from shelfledger.sources.csv_text import LINE_END, PUBLISHER_CSV
 from shelfledger.sources.inputs import PRICE_COLUMNS, PRODUCT_COLUMNS
@@ -78,16 +79,27 @@ def unpack(archives: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     return archives.select("archive_id", *where).mapInArrow(inflate, schema)
 
 
+def stage(archives: DataFrame, folder: str | None = None) -> DataFrame:
+    """Unpack once into a scratch table, which any number of tasks can then split among them."""
+    return spread_small_input(materialize(unpack(archives), folder), "archive_id", "block")
+
+
+def validate(archives: DataFrame) -> DataFrame:
+    """Unpack and ``inspect`` in one query. The shuffle spreads the blocks of a large member."""
+    return inspect(unpack(archives).repartition("archive_id", "block"))
+
+
 def inspect(blocks: DataFrame) -> DataFrame:
-    """One row per unpacked archive: ``status``, ``detail``, and each member's name, header and rows.
+    """Per unpacked archive: ``status``, ``detail``, and each member's name, header and rows.
 
     The status is the first that applies of 'no_content', 'corrupt', 'no_member', 'bad_csv' and
     'ok'.
     """
     surplus = F.size(PUBLISHER_CSV.fields(F.col("record"))) > F.col("width")
+    outcome = ("product_member", "price_member", "status", "detail")
     members = (
         _records(blocks.withColumn("width", F.size(PUBLISHER_CSV.fields(F.col("header")))))
-        .groupBy("archive_id", "member", "header", "product_member", "price_member", "status", "detail")
+        .groupBy("archive_id", "member", "header", *outcome)
         .agg(F.count("record").alias("rows"), F.count_if(surplus).alias("too_wide"))
     )
 
@@ -113,7 +125,8 @@ def read_member(blocks: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
     record does not reach, is null. The columns of ``wanted`` come first.
     """
     columns = MEMBERS[name].columns
-    chosen = attach(blocks.where(F.col("member") == name), wanted, "archive_id", spread_by=["block"])
+    of_member = blocks.where(F.col("member") == name)
+    chosen = attach(of_member, wanted, "archive_id", spread_by=["block"])
     header = column_names(F.col("header"))
     located = chosen.withColumns(
         {column: F.array_position(header, column.upper()).cast("int") - 1 for column in columns}
@@ -131,7 +144,7 @@ def read_member(blocks: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
 
 def read_loadable(archives: DataFrame, name: str) -> DataFrame:
     """One member's records from every archive that is 'ok', with ``archive_id``."""
-    blocks = materialize(unpack(archives))
+    blocks = stage(archives)
     loadable = materialize(inspect(blocks).where(F.col("status") == OK).select("archive_id"))
     return read_member(blocks, name, loadable)
 
@@ -176,13 +189,7 @@ def header_drift(archives: DataFrame, inspected: DataFrame) -> DataFrame:
 
 
 def _records(blocks: DataFrame) -> DataFrame:
-    """One row per record that is not blank. A row without any stays, with a null ``record``.
-
-    The shuffle spreads the blocks of a large member, which all come from one task.
-    """
+    """One row per record that is not blank. A row without any stays, with a null ``record``."""
     record = rf"\G(?:[ \t]*+{LINE_END})*+({PUBLISHER_CSV.record_pattern}){LINE_END}"
-    return (
-        blocks.repartition("archive_id", "block")
-        .withColumn("record", F.explode_outer(F.regexp_extract_all("text", F.lit(record), 1)))
-        .drop("text")
-    )
+    records = F.regexp_extract_all("text", F.lit(record), 1)
+    return blocks.withColumn("record", F.explode_outer(records)).drop("text")

@@ -11,7 +11,7 @@ from shelfledger.sources.target import Target
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's product and price member, and whether it can be loaded."""
-    inspected = archives.inspect(archives.unpack(read_input(spark, data_dir, "source_archives")))
+    inspected = archives.validate(read_input(spark, data_dir, "source_archives"))
     return inspected.select("archive_id", "product_member", "price_member", "status", "detail")
 
 
@@ -29,7 +29,7 @@ def read_price_csv(spark: SparkSession, data_dir: str, target: str | None = None
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file's columns differ from the expected ones and from the source's last file."""
     fetched = read_input(spark, data_dir, "source_archives")
-    return archives.header_drift(fetched, archives.inspect(archives.unpack(fetched)))
+    return archives.header_drift(fetched, archives.validate(fetched))
 
 
 def load_staged_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

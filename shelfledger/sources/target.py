@@ -124,7 +124,7 @@ class Draft(Version):
         only: Collection[int] | None = None,
         clustered: bool = False,
     ) -> DataFrame:
-        """Replace a table, or ``only`` some of its partitions."""
+        """Replace a table, or ``only`` some partitions; rows for any others are then appended."""
         kept = []
         if only is not None and name in self._tables:
             kept = [f for f in self._folders(name) if _partition(name, f) not in only]
@@ -179,6 +179,7 @@ class Target:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self._newest_seen = 0
 
     def latest(self) -> Version:
         """What is published now. Later changes do not show in the returned version."""
@@ -214,9 +215,8 @@ class Target:
     def unused_folders(self) -> list[str]:
         """Data folders of superseded or stopped writes, for a retention policy to clear."""
         latest = self.latest()
-        used = {
-            path.split(f"/{_PARTITION}=")[0] for name in latest.tables for path in latest.paths(name)
-        }
+        paths = (path for name in latest.tables for path in latest.paths(name))
+        used = {path.split(f"/{_PARTITION}=")[0] for path in paths}
         return [
             f"{self.root}/{name}/{child}"
             for name in latest.tables
@@ -233,11 +233,17 @@ class Target:
         return f"{self.root}/_versions/{number:010d}.json"
 
     def _latest_listing(self) -> tuple[int, dict[str, Any]]:
-        names = self.files.names(f"{self.root}/_versions")
-        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-        if not numbers:
+        """The highest version. Only the first call lists them all; later ones look ahead."""
+        number = self._newest_seen
+        if not number:
+            names = self.files.names(f"{self.root}/_versions")
+            number = max((int(n[:-5]) for n in names if re.fullmatch(r"\d+\.json", n)), default=0)
+        while self.files.exists(self._listing_path(number + 1)):
+            number += 1
+        self._newest_seen = number
+        if not number:
             return 0, {"state": {}, "tables": {}}
-        return numbers[-1], json.loads(self.files.read_text(self._listing_path(numbers[-1])))
+        return number, json.loads(self.files.read_text(self._listing_path(number)))
 
 
 def _partition(table: str, folder: dict[str, Any]) -> int:

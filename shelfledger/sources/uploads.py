@@ -26,7 +26,7 @@ def split_records(uploads: DataFrame) -> DataFrame:
     are shuffled before any field is read, so a huge upload does not stay in one task.
     """
     record = UPLOAD_CSV.record_pattern
-    block = rf"(?s)\G(?:(?:{record}{LINE_END}){{1,{_RECORDS_PER_BLOCK}}}+|.+)"
+    block = rf"(?s)\G(?:{record}{LINE_END}|.+){{1,{_RECORDS_PER_BLOCK}}}+"
     line = rf"(?s)\G({record}(?={LINE_END})|.+)(?:{LINE_END})?"
     content = F.col("content")
     text = F.when(content.startswith(_BOM), F.substr(content, F.lit(2))).otherwise(content)

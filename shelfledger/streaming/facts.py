@@ -1,21 +1,27 @@
-"""Batch jobs that keep a price fact, and what is derived from it, current from the feed."""
+"""Micro-batch jobs that keep a price fact, and what is derived from it, current from the feed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.identity import is_real_barcode
 from shelfledger.functions.times import month_key
 from shelfledger.models.facts import fact_columns, keep_valid_prices
-from shelfledger.models.marts import price_trends
+from shelfledger.models.marts import TREND_KEY, monthly_price_counts, trends_from_counts
 from shelfledger.models.products import ProductCatalog
 from shelfledger.models.staging import classify_prices, timed_prices
 from shelfledger.operators.ranking import top_one_by
-from shelfledger.plans.merges import fold_into_months
+from shelfledger.operators.rows import union_all
+from shelfledger.plans.upserts import Changes, upsert_observations
+from shelfledger.sources.scratch import staging_folder
 from shelfledger.sources.target import Draft
 
 FEED_FACTS = "feed_facts"
+FEED_PRICE_COUNTS = "feed_price_counts"
 FEED_TRENDS = "feed_price_trends"
 MONTHLY_OFFERS = "monthly_offers"
 CHEAPEST_OFFERS = "cheapest_offers"
@@ -39,19 +45,34 @@ def newest_then_cheapest() -> list[Column]:
 
 def upsert_facts(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> list[int]:
     """Merge a batch into the fact, the cheapest row winning. Returns the months it touched."""
-    resolved = catalog.with_products(classify_prices(timed_prices(batch)))
-    facts = fact_columns(resolved, keep=["product_daily_id", *WORKING_COLUMNS])
-    return fold_into_months(draft, FEED_FACTS, facts)
+    with _merged(draft, batch, catalog) as changes:
+        return changes.months
 
 
 def update_trends(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> None:
-    """Merge a batch into the fact and derive the touched months of the mart again.
+    """Merge a batch into the fact and revise the touched months of the mart.
 
-    A new winner withdraws the old one's price, which a running aggregate could not do.
+    The mart is derived from stored counts per price. New winners are added to them and the rows
+    they displace subtracted, which keeps medians exact without aggregating old facts again.
     """
-    months = upsert_facts(draft, batch, catalog)
-    trends = price_trends(keep_valid_prices(draft.read(FEED_FACTS, months)))
-    draft.replace(FEED_TRENDS, trends, month_key("price_month"), only=months)
+    month = month_key("price_month")
+    with _merged(draft, batch, catalog) as changes:
+        gained = monthly_price_counts(keep_valid_prices(changes.added))
+        lost = monthly_price_counts(keep_valid_prices(changes.displaced))
+        parts = [
+            draft.read(FEED_PRICE_COUNTS, changes.months, like=gained),
+            gained,
+            lost.withColumns({"rows": -F.col("rows"), "sales": -F.col("sales")}),
+        ]
+        counts = (
+            union_all(parts)
+            .groupBy(*TREND_KEY, "current_price")
+            .agg(F.sum("rows").alias("rows"), F.sum("sales").alias("sales"))
+            .where(F.col("rows") > 0)
+        )
+        counts = draft.replace(FEED_PRICE_COUNTS, counts, month, only=changes.months)
+    trends = trends_from_counts(counts)
+    draft.replace(FEED_TRENDS, trends, month, only=changes.months, clustered=True)
 
 
 def update_cheapest_offers(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> None:
@@ -83,3 +104,11 @@ def update_cheapest_offers(draft: Draft, batch: DataFrame, catalog: ProductCatal
         )
     )
     draft.replace(CHEAPEST_OFFERS, board)
+
+
+@contextmanager
+def _merged(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> Iterator[Changes]:
+    resolved = catalog.with_products(classify_prices(timed_prices(batch)))
+    facts = fact_columns(resolved, keep=["product_daily_id", *WORKING_COLUMNS])
+    with staging_folder(batch.sparkSession) as staging:
+        yield upsert_observations(draft, FEED_FACTS, facts, staging)

@@ -1,4 +1,4 @@
-"""Batch jobs that land raw rows."""
+"""Micro-batch jobs that land raw rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import parse_scrape_time, time_literal
-from shelfledger.operators.rows import total, union_all
+from shelfledger.operators.rows import report_frame, total, union_all
 from shelfledger.sources.target import Draft
 from shelfledger.sources.uploads import load_uploads
 
@@ -78,4 +78,4 @@ def append_deliveries(draft: Draft, batch: DataFrame) -> None:
     report = [(day, added.get(day, 0)) for day, _ in latest_times]
     log.info("rows added per delivery: %s", report)
     schema = "delivered_on date, rows_added bigint"
-    draft.append(DELIVERY_LOG, batch.sparkSession.createDataFrame(report, schema).coalesce(1))
+    draft.append(DELIVERY_LOG, report_frame(batch.sparkSession, report, schema).coalesce(1))

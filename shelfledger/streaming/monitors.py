@@ -1,4 +1,4 @@
-"""Batch jobs that watch the feed itself: its quality, its coverage and the scrape runs behind it.
+"""Micro-batch jobs that watch the feed: its quality, its coverage and the scrape runs behind it.
 
 They need to know only which observations have been seen, so their memory is append-only.
 """
@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import PLAIN_PRICE
-from shelfledger.functions.times import month_key, month_start
+from shelfledger.functions.times import date_key, month_key, month_start
 from shelfledger.models.facts import has_known_vendor
 from shelfledger.models.products import UNKNOWN_KEY, ProductCatalog
 from shelfledger.models.staging import (
     OBSERVATION_KEY,
     classify_prices,
+    observation,
     observation_keys,
     timed_prices,
     type_prices,
@@ -22,7 +23,7 @@ from shelfledger.models.staging import (
 from shelfledger.operators.lookup import attach
 from shelfledger.operators.ranking import before_here, number_runs
 from shelfledger.operators.rows import total, union_all
-from shelfledger.plans.merges import months_of
+from shelfledger.plans.upserts import partitions_of
 from shelfledger.sources.target import Draft
 
 DELIVERY_CHECKS = "delivery_checks"
@@ -55,7 +56,7 @@ def check_deliveries(draft: Draft, batch: DataFrame, catalog: ProductCatalog) ->
         )
     )
     first_sent = (
-        _remember_new(draft, "delivered_observations", first_deliveries, months_of(timed_prices(batch)))
+        _remember_new(draft, "delivered_observations", first_deliveries, timed_prices(batch))
         .groupBy("delivered_on")
         .agg(F.sum("rows").alias("first_sent"))
     )
@@ -90,8 +91,7 @@ def count_coverage(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> N
     draft.append(LATE_ROWS, rows.where(late))
 
     on_time = catalog.with_products(rows.where(~late)).select(*OBSERVATION_KEY, "vendor")
-    months = months_of(rows.where(~late))
-    unseen = _remember_new(draft, "covered_observations", on_time.distinct(), months)
+    unseen = _remember_new(draft, "covered_observations", on_time.distinct(), rows.where(~late))
 
     def ones(frame: DataFrame, counter: str) -> DataFrame:
         return frame.select(
@@ -125,7 +125,7 @@ def update_sessions(draft: Draft, batch: DataFrame, catalog: ProductCatalog) ->
     """
     facts = catalog.with_products(observation_keys(batch)).where(has_known_vendor())
     facts = facts.select(*OBSERVATION_KEY, "vendor", "product_key")
-    unseen = _remember_new(draft, _SESSION_FACTS, facts, months_of(timed_prices(batch)))
+    unseen = _remember_new(draft, _SESSION_FACTS, facts, timed_prices(batch))
     new_slots = (
         unseen.groupBy("vendor", _slot("observed_at"))
         .agg(F.min("observed_at").alias("session_start"), F.max("observed_at").alias("session_end"))
@@ -139,12 +139,21 @@ def update_sessions(draft: Draft, batch: DataFrame, catalog: ProductCatalog) ->
     draft.replace(SCRAPE_SESSIONS, sessions.where(~changed).unionByName(recounted))
 
 
-def _remember_new(draft: Draft, table: str, observations: DataFrame, months: list[int]) -> DataFrame:
-    """Append the observations that a table does not hold yet, and return them."""
-    seen = draft.read(table, months, like=observations).select(*OBSERVATION_KEY)
-    seen = seen.toDF(*(f"seen_{name}" for name in OBSERVATION_KEY))
-    same = [F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in OBSERVATION_KEY]
-    return draft.append(table, observations.join(seen, same, "left_anti"), month_key("observed_at"))
+def _remember_new(draft: Draft, table: str, found: DataFrame, source: DataFrame) -> DataFrame:
+    """Append the observations that a table does not hold yet, and return them.
+
+    ``source`` holds the timed rows that they were ``found`` in. Only its months are scanned, and
+    only the remembered observations of its days are shuffled.
+    """
+    day = date_key("observed_at")
+    days = partitions_of(source, day)
+    seen = (
+        draft.read(table, {key // 100 for key in days}, like=found)
+        .where(day.isin(days))
+        .select(observation().alias("seen"))
+    )
+    unseen = found.join(seen, observation() == F.col("seen"), "left_anti")
+    return draft.append(table, unseen, month_key("observed_at"))
 
 
 def _slot(moment: str) -> Column:
@@ -176,7 +185,7 @@ def _count_sessions(draft: Draft, sessions: DataFrame) -> DataFrame:
     spanned = F.sequence(
         month_start("session_start"), month_start("session_end"), F.expr("interval 1 month")
     )
-    months = months_of(sessions.select(F.explode(spanned).alias("observed_at")))
+    months = partitions_of(sessions.select(F.explode(spanned).alias("month")), month_key("month"))
     slots = sessions.select(
         *bounds, F.explode(F.sequence(_slot("session_start"), _slot("session_end"))).alias("slot")
     )

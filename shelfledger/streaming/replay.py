@@ -73,7 +73,8 @@ def _export(uploads: DataFrame, folder_uri: str, waves: int) -> None:
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
         for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+            file_ids = batch["file_id"].to_pylist()
+            for file_id, content in zip(file_ids, batch["content"], strict=True):
                 with files.open_output_stream(f"{folder}/{file_id % waves}/{file_id}.csv") as file:
                     # Spark passes over files of no bytes. A blank header has no records either.
                     file.write(content.as_buffer() or b"\n")

@@ -9,6 +9,7 @@ SELECT delivered_on, count(*) AS received_rows, count(*) - count(observed_at) AS
     count(*) - count(product_daily_id) AS null_id,
     count(*) FILTER (price_format <> 'plain_price') AS not_plain,
     count(*) FILTER (listed) AS matched, matched / received_rows AS match_rate,
-    count(product_daily_id) FILTER (observed_at IS NOT NULL AND first_delivery < delivered_on) AS resent
+    count(product_daily_id) FILTER (observed_at IS NOT NULL AND first_delivery < delivered_on)
+        AS resent
 FROM delivered
 GROUP BY delivered_on
