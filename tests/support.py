@@ -1,14 +1,21 @@
-"""Shared helpers: DuckDB over a folder of input tables, and comparison of results."""
+"""Shared helpers: DuckDB over the input tables, comparison of results, and stopped jobs."""
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfledger.operators.rows import report_frame
+from shelfledger.sources.target import Draft
 from shelfledger.sql_text import statement
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -27,14 +34,9 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return columns, result.fetchall()
 
 
-def stated_rows(data_dir: str, name: str) -> list[tuple]:
-    return run_sql(data_dir, statement(name))[1]
-
-
-def assert_matches_statement(frame: DataFrame, data_dir: str, name: str) -> None:
-    columns, rows = run_sql(data_dir, statement(name))
-    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-    assert_same_rows(frame, rows)
+def stated_rows(data_dir: str, name: str, columns: str = "*", where: str = "true") -> list[tuple]:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(data_dir, f"SELECT {columns} FROM ({statement(name)}) WHERE {where}")[1]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -58,3 +60,40 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> dict:
+    """What a column function gives for each of some texts."""
+    rows = report_frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows.select("text", function(rows["text"])).collect())
+
+
+def column(frame: DataFrame, name: str) -> list:
+    """The values of one column, sorted with nulls last."""
+    return sorted((row[0] for row in frame.select(name).collect()), key=lambda v: (v is None, v))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(RuntimeError):
+    """Stands for whatever may end a job early."""
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Expect the block to be stopped right after it has written the files of ``table``."""
+    write = Draft._write
+
+    def write_then_stop(draft, name, *arguments):
+        written = write(draft, name, *arguments)
+        if name == table:
+            raise Stop(f"stopped at {table}")
+        return written
+
+    with patch.object(Draft, "_write", write_then_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped at"):
+            yield
