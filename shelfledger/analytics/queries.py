@@ -14,7 +14,7 @@ from shelfledger.analytics import (
     rollups,
     unit_pricing,
 )
-from shelfledger.models.staging import clean_prices, clean_products, observation_keys
+from shelfledger.models.staging import clean_prices, clean_products, without_notes
 from shelfledger.models.star import StarSchema
 from shelfledger.sources.inputs import read_input
 from shelfledger.sources.target import Target
@@ -110,7 +110,7 @@ def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often products are shown as out of stock, per retailer and month."""
     star = StarSchema.from_folder(spark, data_dir)
-    flagged = assortment.flag_out_of_stock(clean_prices(star.raw.prices))
+    flagged = assortment.flag_out_of_stock(star.history_with_notes)
     return assortment.stockouts(star.with_products(flagged))
 
 
@@ -122,7 +122,8 @@ def brand_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparable prices from the per-weight, multi-buy and estimated texts."""
-    return unit_pricing.comparable_prices(StarSchema.from_folder(spark, data_dir).history)
+    raw_price = without_notes(read_input(spark, data_dir, "raw_price"))
+    return unit_pricing.comparable_prices(clean_prices(raw_price))
 
 
 def pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +134,22 @@ def pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation priced per 100 g, 100 ml or piece."""
     star = StarSchema.from_folder(spark, data_dir)
-    return unit_pricing.per_unit(star.history, star.catalog.identified, star.raw_ids)
+    return unit_pricing.per_unit(star.history, star.catalog.identified, star.hot_ids)
+
+
+def unit_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations whose advertised unit price does not fit their price and pack size."""
+    star = StarSchema.from_folder(spark, data_dir)
+    priced = unit_pricing.per_unit(
+        star.history_with_notes, star.catalog.identified, star.hot_ids, ["price_per_unit_raw"]
+    )
+    return unit_pricing.mislabelled(priced)
 
 
 def shrinkflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose pack got smaller while the price per unit went up."""
     star = StarSchema.from_folder(spark, data_dir)
-    priced = unit_pricing.per_unit(star.history, star.catalog.identified, star.raw_ids)
+    priced = unit_pricing.per_unit(star.history, star.catalog.identified, star.hot_ids)
     return unit_pricing.shrunk_packs(priced, star.catalog.dimension)
 
 
@@ -158,5 +168,5 @@ def approx_distinct_products(
 ) -> DataFrame:
     """Store a product sketch per retailer and month, and count products per period from those."""
     star = StarSchema.from_folder(spark, data_dir)
-    sketches = rollups.product_sketches(star.with_products(observation_keys(star.raw.prices)))
+    sketches = rollups.product_sketches(star.with_products(star.observations))
     return rollups.products_per_period(Target(spark, target).replace("product_sketches", sketches))

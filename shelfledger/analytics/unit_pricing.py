@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.identity import PLACEHOLDER_BARCODE
-from shelfledger.functions.packs import pack_size
+from shelfledger.functions.packs import labelled_unit_price, pack_size
 from shelfledger.functions.prices import FORMAT_MARKERS, effective_price
 from shelfledger.models.facts import has_known_vendor, has_usable_price
 from shelfledger.operators.lookup import attach
 from shelfledger.operators.medians import median_price, value_counts
 from shelfledger.operators.ranking import nulls_last, top_one_by
 from shelfledger.operators.rows import computed_once
+from shelfledger.operators.skew import HotKeys
+
+LABEL_TOLERANCE = 0.05
 
 
 def comparable_prices(history: DataFrame) -> DataFrame:
@@ -39,7 +44,10 @@ def pack_size_table(listings: DataFrame) -> DataFrame:
 
 
 def per_unit(
-    history: DataFrame, identified: DataFrame, key_source: DataFrame | None = None
+    history: DataFrame,
+    identified: DataFrame,
+    hot_ids: HotKeys | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each usable price per 100 g, 100 ml or piece, by the pack size of its own listing.
 
@@ -55,9 +63,7 @@ def per_unit(
     )
     prices = history.where(has_usable_price())
     per = F.when(F.col("base_unit") == "ea", 1).otherwise(100)
-    return attach(
-        prices, sizes, "product_daily_id", spread_by=["observed_at"], key_source=key_source
-    ).select(
+    return attach(prices, sizes, "product_daily_id", spread_by=["observed_at"], hot=hot_ids).select(
         "product_daily_id",
         "observed_at",
         "product_key",
@@ -66,6 +72,20 @@ def per_unit(
         "base_unit",
         "quantity",
         (F.col("current_price").cast("double") * per / F.col("quantity")).alias("unit_price"),
+        *keep,
+    )
+
+
+def mislabelled(unit_prices: DataFrame) -> DataFrame:
+    """Observations whose ``price_per_unit_raw`` label is over 5% and a cent off their unit price.
+
+    Either the pack size on file is out of date, or the price or the label was scraped wrongly.
+    """
+    shown = labelled_unit_price("price_per_unit_raw", F.col("base_unit"))
+    computed = F.col("unit_price")
+    excess = F.abs(F.col("shown_unit_price") - computed) - LABEL_TOLERANCE * computed
+    return unit_prices.withColumn("shown_unit_price", computed_once(shown)).where(
+        F.round(excess, 6) > 0.01
     )
 
 

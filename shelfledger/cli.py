@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.catalog import named_queries
 from shelfledger.models.products import ProductCatalog
+from shelfledger.operators.skew import HotKeys
 from shelfledger.plans.build import MODELS, build, build_with_gates
 from shelfledger.plans.candidate import PRODUCTION, compare_marts, named_target
 from shelfledger.plans.daily import run_daily
@@ -23,8 +24,8 @@ from shelfledger.session import start_session
 from shelfledger.sources.archives import list_archives
 from shelfledger.sources.inputs import current_snapshot
 from shelfledger.sources.target import Target
-from shelfledger.streaming import alerts, facts, loads, monitors
-from shelfledger.streaming.runner import start_job, watch_deliveries, watch_uploads
+from shelfledger.streaming import alerts, facts, loads, monitors, sessions, weekly
+from shelfledger.streaming.runner import BatchJob, start_job, watch_deliveries, watch_uploads
 
 Arguments = argparse.Namespace
 # A command returns whether it failed.
@@ -42,7 +43,7 @@ _PRODUCT_STREAMS = {
     "alerts": alerts.alert_on_drops,
     "checks": monitors.check_deliveries,
     "coverage": monitors.count_coverage,
-    "sessions": monitors.update_sessions,
+    "sessions": sessions.update_sessions,
 }
 
 
@@ -108,14 +109,20 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    target = _target(spark, args)
-    if args.job in _RAW_STREAMS:
-        watch, job = _RAW_STREAMS[args.job]
-    else:
-        listings = named_target(spark, args.warehouse).read("int_products")
-        catalog = ProductCatalog(listings).prepare_for_reuse()
-        watch, job = watch_deliveries, partial(_PRODUCT_STREAMS[args.job], catalog=catalog)
-    start_job(watch(spark, args.inbox), target, args.job, job, args.every).awaitTermination()
+    stream, job = _stream_and_job(named_target(spark, args.warehouse), args.job, args.inbox)
+    start_job(stream, _target(spark, args), args.job, job, args.every).awaitTermination()
+
+
+def _stream_and_job(production: Target, name: str, inbox: str) -> tuple[DataFrame, BatchJob]:
+    if name in _RAW_STREAMS:
+        watch, job = _RAW_STREAMS[name]
+        return watch(production.spark, inbox), job
+    deliveries = watch_deliveries(production.spark, inbox)
+    catalog = ProductCatalog(production.read("int_products")).prepare_for_reuse()
+    if name in _PRODUCT_STREAMS:
+        return deliveries, partial(_PRODUCT_STREAMS[name], catalog=catalog)
+    hot_ids = HotKeys(production.read("stg_prices"), "product_daily_id")
+    return weekly.weekly_health(deliveries, catalog, hot_ids), weekly.store_weeks
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -188,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh).add_argument("feed", help="Parquet table of raw price rows")
 
     options = command(_stream, own_target=True)
-    options.add_argument("job", choices=[*_RAW_STREAMS, *_PRODUCT_STREAMS])
+    options.add_argument("job", choices=[*_RAW_STREAMS, *_PRODUCT_STREAMS, "weekly"])
     options.add_argument("inbox")
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 

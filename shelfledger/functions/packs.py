@@ -1,4 +1,4 @@
-"""Pack size texts: ``454g``, ``1.5 L``, ``6 x 355 ml``."""
+"""Pack sizes such as ``6 x 355 ml``, and unit price labels such as ``$0.77/100g``."""
 
 from __future__ import annotations
 
@@ -20,6 +20,19 @@ UNITS = {
     "ea": ("ea", Decimal(1)),
 }
 
+# What a label may quote a price for: the base unit, and how many times 100 g, 100 ml or one piece.
+LABEL_UNITS = {
+    "100g": ("g", 1),
+    "kg": ("g", 10),
+    "1kg": ("g", 10),
+    "100ml": ("ml", 1),
+    "l": ("ml", 10),
+    "1l": ("ml", 10),
+    "ea": ("ea", 1),
+    "1ea": ("ea", 1),
+}
+
+_LABEL = r"\A(\d++(?:\.\d++)?)/(\w+)\z"
 _PACK = rf"\A(?:(\d++)x)?(\d++(?:\.\d{{1,15}})?)\d*({'|'.join(UNITS)})\z"
 # Sized so that each product below fits Spark's 38 digits and is exact.
 _AMOUNT, _COUNT, _FACTOR = "decimal(24,15)", "decimal(13,0)", "decimal(13,9)"
@@ -42,3 +55,14 @@ def pack_size(units: Column | str) -> Column:
     return F.when(
         quantity > 0, F.struct(base_units[unit].alias("base_unit"), quantity.alias("quantity"))
     )
+
+
+def labelled_unit_price(label: Column | str, base_unit: Column) -> Column:
+    """The price per 100 g, 100 ml or piece on a label; null unless it is in ``base_unit``."""
+    compact = without(F.lower(label), " $,")
+    amount, per = (F.regexp_extract(compact, _LABEL, group) for group in (1, 2))
+    multiples = F.map_from_arrays(
+        F.lit([f"{name} {base}" for name, (base, _) in LABEL_UNITS.items()]),
+        F.lit([multiple for _, multiple in LABEL_UNITS.values()]),
+    )
+    return amount.try_cast("double") / multiples[F.concat_ws(" ", per, base_unit)]

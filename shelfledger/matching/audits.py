@@ -10,14 +10,16 @@ from shelfledger.functions.text import without
 from shelfledger.models.products import describe_products, keys_by_daily_id
 from shelfledger.operators.lookup import attach
 from shelfledger.operators.ranking import share_within
+from shelfledger.operators.skew import HotKeys
 
 
 def tier_coverage(identified: DataFrame) -> DataFrame:
     """Per retailer and key tier: its products, and the daily ids that collapse into them."""
     products = describe_products(identified).select("product_key", "vendor", "key_tier")
-    listings = identified.select("product_key", "product_daily_id")
+    ids = identified.select("product_key", "product_daily_id").distinct()
+    hot = HotKeys(identified, "product_key")
     return (
-        attach(listings, products, "product_key", spread_by=["product_daily_id"])
+        attach(ids, products, "product_key", spread_by=["product_daily_id"], hot=hot)
         .groupBy("vendor", "key_tier")
         .agg(
             F.count_distinct("product_key").alias("products"),
@@ -71,6 +73,6 @@ def id_crosswalk(prior: DataFrame, current: DataFrame) -> DataFrame:
         .toDF("prior_id", "product_key")
         .join(keys_now.toDF("prior_id", "key_now"), "prior_id", "left")
     )
-    return attach(
-        old_ids, ids_now, "product_key", "left", spread_by=["prior_id"], key_source=prior
-    ).select("prior_id", "product_key", "current_id", status.alias("id_status"))
+    hot = HotKeys(prior, "product_key")
+    mapped = attach(old_ids, ids_now, "product_key", "left", spread_by=["prior_id"], hot=hot)
+    return mapped.select("prior_id", "product_key", "current_id", status.alias("id_status"))

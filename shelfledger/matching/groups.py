@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.identity import is_real_barcode
 from shelfledger.operators.components import smallest_connected
 from shelfledger.operators.lookup import attach
+from shelfledger.operators.skew import HotKeys
 from shelfledger.sources.scratch import materialize
 
 
@@ -29,7 +30,8 @@ def identity_groups(identified: DataFrame) -> DataFrame:
         F.count_distinct("vendor").alias("vendors"),
     )
     keys = members.select("product_key", "group_key").distinct()
-    return attach(keys, groups, "group_key", spread_by=["product_key"], key_source=members).select(
+    hot = HotKeys(members, "group_key")
+    return attach(keys, groups, "group_key", spread_by=["product_key"], hot=hot).select(
         "product_key", "group_key", "group_size", "vendors"
     )
 
@@ -45,8 +47,10 @@ def _links(identified: DataFrame) -> DataFrame:
         trait(F.isnotnull("sku"), "vendor", "sku"),
         trait(F.col("product_name") != "", "vendor", "product_name", "units"),
     )
-    bearers = identified.select("product_key", F.explode(traits).alias("trait")).dropna()
-    shared = materialize(
+    bearers = materialize(
+        identified.select("product_key", F.explode(traits).alias("trait")).dropna().distinct()
+    )
+    shared = (
         bearers.groupBy("trait")
         .agg(F.min("product_key").alias("hub"), F.max("product_key").alias("last"))
         .where(F.col("hub") != F.col("last"))

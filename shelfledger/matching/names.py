@@ -30,27 +30,17 @@ def similar_names(dimension: DataFrame, threshold: Fraction = LEAST_SIMILARITY)
 
     equal = products.select("set_id", "set_id", F.lit(1.0)).distinct()
     set_pairs = similar_sets(products, threshold).union(equal)
-    sellers = products.select("set_id", "vendor").distinct()
-    vendor_a, vendor_b = F.col("vendor_a"), F.col("vendor_b")
-    same_set = F.col("set_a") == F.col("set_b")
-    seller_pairs = (
-        set_pairs.join(sellers.toDF("set_a", "vendor_a"), "set_a")
-        .join(sellers.toDF("set_b", "vendor_b"), "set_b")
-        .where(F.when(same_set, vendor_a < vendor_b).otherwise(vendor_a != vendor_b))
-    )
-
     keys = products.select("set_id", "vendor", "product_key")
+    side_a, side_b = ["set_a", "vendor_a"], ["set_b", "vendor_b"]
+    seller_pairs = materialize(_seller_pairs(set_pairs, products))
     half = materialize(
-        seller_pairs.join(keys.toDF("set_a", "vendor_a", "key_a"), ["set_a", "vendor_a"])
-        .repartition("key_a")
+        attach(keys.toDF(*side_a, "key_a"), seller_pairs, side_a, spread_by=["key_a"])
     )
     pairs = attach(
-        half,
-        keys.toDF("set_b", "vendor_b", "key_b"),
-        ["set_b", "vendor_b"],
-        spread_by=["key_a"],
+        half.repartition("key_a"), keys.toDF(*side_b, "key_b"), side_b, spread_by=["key_a"]
     )
     in_order = F.col("key_a") < F.col("key_b")
+    vendor_a, vendor_b = F.col("vendor_a"), F.col("vendor_b")
     return pairs.select(
         F.least("key_a", "key_b").alias("key_a"),
         F.greatest("key_a", "key_b").alias("key_b"),
@@ -58,3 +48,22 @@ def similar_names(dimension: DataFrame, threshold: Fraction = LEAST_SIMILARITY)
         F.when(in_order, vendor_b).otherwise(vendor_a).alias("vendor_b"),
         "similarity",
     )
+
+
+def _seller_pairs(set_pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Each pair of word sets with every two different retailers that use them.
+
+    Side a is the one with more products, because its products are the ones spread over tasks.
+    """
+    sellers = products.groupBy("set_id", "vendor").agg(F.count("*").alias("products"))
+    sellers = sellers.select("set_id", F.struct("products", "set_id", "vendor"))
+    first, second = F.col("first"), F.col("second")
+    a, b = F.greatest(first, second), F.least(first, second)
+    return (
+        set_pairs.join(sellers.toDF("set_a", "first"), "set_a")
+        .join(sellers.toDF("set_b", "second"), "set_b")
+        .where(first["vendor"] != second["vendor"])
+        .where((F.col("set_a") != F.col("set_b")) | (first < second))
+        .select(a["set_id"], a["vendor"], b["set_id"], b["vendor"], "similarity")
+        .toDF("set_a", "vendor_a", "set_b", "vendor_b", "similarity")
+    )

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.times import date_key
+from shelfledger.functions.times import date_key, month_key
 from shelfledger.models.products import UNKNOWN, ProductCatalog
-from shelfledger.operators.lookup import attach
+from shelfledger.operators.partitioning import cluster_by
 
 # Prices from here up are taken for scraping errors and stay out of all trend work.
 PRICE_CAP = 1000
@@ -37,8 +37,10 @@ def fact_columns(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def price_fact(history: DataFrame, identified: DataFrame) -> DataFrame:
-    """Exactly one fact per row of the clean price history."""
-    return fact_columns(ProductCatalog(identified).with_keys(history))
+    """Exactly one fact per row of the stored price history, and like those, month by month."""
+    catalog = ProductCatalog(identified)
+    fact = fact_columns(catalog.with_keys(history))
+    return fact if catalog.is_small else cluster_by(fact, month_key("observed_at"))
 
 
 def verify_fact_rows(fact: DataFrame, history: DataFrame) -> None:
@@ -48,12 +50,6 @@ def verify_fact_rows(fact: DataFrame, history: DataFrame) -> None:
         raise IntegrityError(f"the fact has {facts} rows for {observations} observations")
 
 
-def with_dimension(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add ``vendor`` and ``upc_normalized`` to a stored fact."""
-    products = dimension.select("product_key", "vendor", "upc_normalized")
-    return attach(fact, products, "product_key", spread_by=["observed_at", "current_price"])
-
-
 def has_usable_price() -> Column:
     """Whether an observation has a plain price above zero and below the cap."""
     return (F.col("current_price") > 0) & (F.col("current_price") < PRICE_CAP)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_start
 from shelfledger.models.calendar import is_in_calendar
+from shelfledger.models.facts import has_known_vendor, has_usable_price
+from shelfledger.operators.lookup import fits_broadcast
 from shelfledger.operators.medians import median_price, value_counts
+from shelfledger.operators.skew import HotKeys
 
 TREND_KEY = ("vendor", "price_month")
 
@@ -23,7 +26,18 @@ def price_trends(valid: DataFrame) -> DataFrame:
     return trends_from_counts(monthly_price_counts(valid))
 
 
-def monthly_price_counts(valid: DataFrame) -> DataFrame:
+def trends_from_fact(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``price_trends`` of a stored fact. A large dimension is joined to counts, not to facts."""
+    usable = fact.where(has_usable_price())
+    vendors = dimension.where(has_known_vendor()).select("product_key", "vendor")
+    if fits_broadcast(vendors):
+        return price_trends(usable.join(F.broadcast(vendors), "product_key"))
+    per_product = monthly_price_counts(usable, "product_key")
+    parts = HotKeys(fact, "product_key").join(per_product, vendors, "inner", ["current_price"])
+    return trends_from_counts(add_up_price_counts(parts))
+
+
+def monthly_price_counts(valid: DataFrame, per: str = "vendor") -> DataFrame:
     """The ``rows`` and ``sales`` per retailer, month and price.
 
     Counting per price spreads even the largest retailer over many tasks. Unlike medians, the
@@ -31,7 +45,16 @@ def monthly_price_counts(valid: DataFrame) -> DataFrame:
     """
     monthly = valid.withColumn("price_month", month_start("observed_at").cast("timestamp_ntz"))
     sales = F.count_if("is_on_sale").alias("sales")
-    return value_counts(monthly, TREND_KEY, "current_price", sales)
+    return value_counts(monthly, [per, "price_month"], "current_price", sales)
+
+
+def add_up_price_counts(parts: DataFrame) -> DataFrame:
+    """Sum partial ``monthly_price_counts``; prices whose rows cancel out are dropped."""
+    return (
+        parts.groupBy(*TREND_KEY, "current_price")
+        .agg(F.sum("rows").alias("rows"), F.sum("sales").alias("sales"))
+        .where(F.col("rows") > 0)
+    )
 
 
 def trends_from_counts(counts: DataFrame) -> DataFrame:

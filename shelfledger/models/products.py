@@ -12,6 +12,7 @@ from shelfledger.functions.identity import normalize_upc, stable_product_id, sur
 from shelfledger.models.staging import clean_products
 from shelfledger.operators.lookup import attach, fits_broadcast
 from shelfledger.operators.ranking import nulls_last, top_one_by
+from shelfledger.operators.skew import HotKeys
 from shelfledger.sources.scratch import materialize
 
 UNKNOWN_KEY = "-1"
@@ -88,51 +89,64 @@ class ProductCatalog:
     def dimension(self) -> DataFrame:
         return product_dimension(self.identified)
 
-    def with_keys(self, observations: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the lookups may be broadcast."""
+        return fits_broadcast(
+            self.identified.select("product_daily_id", "product_key", "vendor", "upc_normalized")
+        )
+
+    def with_keys(self, observations: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
         """Add ``product_key``; a null or unlisted id gets that of the unknown member."""
-        return self._resolve(observations, keys_by_daily_id(self.identified), key_source)
+        return _resolve(observations, keys_by_daily_id(self.identified), self.is_small, hot_ids)
 
-    def with_products(
-        self, observations: DataFrame, key_source: DataFrame | None = None
-    ) -> DataFrame:
+    def with_products(self, observations: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
         """Like ``with_keys``, plus the dimension's ``vendor`` and ``upc_normalized``.
 
         The two product tables are joined to each other first, so the prices are joined once.
         """
-        return self._resolve(observations, self._products_by_id, key_source)
+        return _resolve(observations, self._products_by_id, self.is_small, hot_ids)
+
+    def with_details(
+        self, observations: DataFrame, details: DataFrame, hot_ids: HotKeys | None = None
+    ) -> DataFrame:
+        """Like ``with_products``, plus the columns of a table with one row per product key."""
+        lookup = materialize(self._by_key(self._products_by_id, details, None))
+        return _resolve(observations, lookup, None, hot_ids)
 
     def prepare_for_reuse(self) -> ProductCatalog:
         """Compute the lookup of ``with_products`` now, for a stream that needs it every batch."""
         self._products_by_id = materialize(self._products_by_id)
         return self
 
-    @cached_property
-    def _small(self) -> bool:
-        return fits_broadcast(
-            self.identified.select("product_daily_id", "product_key", "vendor", "upc_normalized")
-        )
-
     @cached_property
     def _products_by_id(self) -> DataFrame:
+        products = describe_products(self.identified)
+        attributes = products.select("product_key", "vendor", "upc_normalized")
+        return self._by_key(keys_by_daily_id(self.identified), attributes, self.is_small)
+
+    def _by_key(self, ids: DataFrame, products: DataFrame, small: bool | None) -> DataFrame:
         return attach(
-            keys_by_daily_id(self.identified),
-            describe_products(self.identified).select("product_key", "vendor", "upc_normalized"),
+            ids,
+            products,
             "product_key",
+            "left",
             spread_by=["product_daily_id"],
-            small=self._small,
-            key_source=self.identified,
+            small=small,
+            hot=HotKeys(self.identified, "product_key"),
         )
 
-    def _resolve(
-        self, observations: DataFrame, lookup: DataFrame, key_source: DataFrame | None
-    ) -> DataFrame:
-        joined = attach(
-            observations,
-            lookup,
-            "product_daily_id",
-            "left",
-            spread_by=["observed_at"],
-            small=self._small,
-            key_source=key_source,
-        )
-        return joined.fillna({k: v for k, v in UNKNOWN_MEMBER.items() if k in lookup.columns})
+
+def _resolve(
+    observations: DataFrame, lookup: DataFrame, small: bool | None, hot_ids: HotKeys | None
+) -> DataFrame:
+    joined = attach(
+        observations,
+        lookup,
+        "product_daily_id",
+        "left",
+        spread_by=["observed_at"],
+        small=small,
+        hot=hot_ids,
+    )
+    return joined.fillna({k: v for k, v in UNKNOWN_MEMBER.items() if k in lookup.columns})

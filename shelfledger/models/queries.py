@@ -63,9 +63,11 @@ def fct_prices(spark: SparkSession, data_dir: str, target: str | None = None) ->
     passing = Observation()
     history = star.history.observe(passing, F.count("*").alias("rows"))
     with Target(spark, target).change() as draft:
-        fact = draft.replace("fct_prices", star.fact_of(history), month_key("observed_at"))
-        # A stage that Spark repeats is observed twice, so only a recount can fail the job.
-        if fact.count() != passing.get.get("rows"):
+        rows = facts.fact_columns(star.with_keys(history))
+        fact = draft.replace("fct_prices", rows, month_key("observed_at"))
+        # Spark observes an empty stage not at all and a repeated one twice, so those are recounted.
+        stored = fact.count()
+        if stored == 0 or stored != passing.get["rows"]:
             facts.verify_fact_rows(fact, staging.observation_keys(star.raw.prices))
     return fact
 

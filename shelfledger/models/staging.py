@@ -14,6 +14,7 @@ from shelfledger.functions.times import parse_scrape_time, time_literal
 from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.operators.ranking import nulls_last, top_one_by
 from shelfledger.operators.rows import computed_once
+from shelfledger.operators.skew import HotKeys
 
 # The time comes first because it sorts faster than text and leaves the rows in time order.
 OBSERVATION_KEY = ("observed_at", "product_daily_id")
@@ -96,6 +97,22 @@ def keep_cheapest(classified: DataFrame, within: Sequence[str] = ()) -> DataFram
     return top_one_by(classified, [*OBSERVATION_KEY, *within], nulls_last(WINNER_ORDER))
 
 
+def without_notes(raw_price: DataFrame) -> DataFrame:
+    """Blank the two free-text columns, which keeps the widest text out of scan and shuffle.
+
+    They break only ties between rows that agree on everything else, so the other columns of the
+    clean history stay as they are.
+    """
+    blank = F.lit(None).cast("string")
+    return raw_price.withColumns({"price_per_unit": blank, "other": blank})
+
+
+def hot_daily_ids(raw_price: DataFrame) -> HotKeys:
+    """The daily ids that flood a price file, to be sampled from that one raw column."""
+    ids = raw_price.select(F.trim("product_id").alias("product_daily_id"))
+    return HotKeys(ids, "product_daily_id")
+
+
 def spread_by_id(raw_price: DataFrame) -> DataFrame:
     """Let all cores parse a small price file that is about to be grouped by observation."""
     return spread_small_input(raw_price, F.trim("product_id"))

@@ -5,17 +5,32 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfledger.models.facts import fact_columns, keep_valid_prices
 from shelfledger.models.marts import daily_snapshot
 from shelfledger.models.products import ProductCatalog
-from shelfledger.models.staging import clean_prices, observation_keys, timed_prices
+from shelfledger.models.staging import (
+    OBSERVATION_KEY,
+    WINNER_ORDER,
+    classify_prices,
+    clean_prices,
+    hot_daily_ids,
+    observation_keys,
+    timed_prices,
+    without_notes,
+)
+from shelfledger.operators.partitioning import is_small_input
+from shelfledger.operators.ranking import nulls_last
+from shelfledger.operators.skew import HotKeys
 from shelfledger.sources.inputs import RawSnapshot, current_snapshot
 
 
 class StarSchema:
-    """Derives each model from a raw snapshot on first use. Nothing is stored."""
+    """Derives each model from a raw snapshot on first use. Nothing is stored.
+
+    The prices are shuffled once, by daily id. That serves deduplication, the join to products
+    that are too many to broadcast, and the map side of aggregations per product.
+    """
 
     def __init__(self, raw: RawSnapshot) -> None:
         self.raw = raw
@@ -26,34 +41,41 @@ class StarSchema:
         return cls(current_snapshot(spark, data_dir))
 
     @cached_property
-    def raw_ids(self) -> DataFrame:
-        """The id of every raw price row: the cheapest place to look for hot ids."""
-        return self.raw.prices.select(F.trim("product_id").alias("product_daily_id"))
+    def hot_ids(self) -> HotKeys:
+        return hot_daily_ids(self.raw.prices)
 
     @cached_property
     def history(self) -> DataFrame:
-        """The clean price history without its two free-text columns.
+        """The clean price history without its two free-text columns."""
+        return self._clean(without_notes(self.raw.prices)).drop("price_per_unit_raw", "status_note")
 
-        They break only ties between rows that agree on everything else. Blanking them leaves
-        the other columns as they are and keeps the widest text out of the scan and the shuffle.
-        """
-        blank = F.lit(None).cast("string")
-        slim = self.raw.prices.withColumns({"price_per_unit": blank, "other": blank})
-        return clean_prices(slim).drop("price_per_unit_raw", "status_note")
+    @cached_property
+    def history_with_notes(self) -> DataFrame:
+        return self._clean(self.raw.prices)
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        """Only the ids and times of the history, for counts that ignore the prices."""
+        if is_small_input(self.raw.prices):
+            return observation_keys(self.raw.prices)
+        keys = timed_prices(self.raw.prices).select(*OBSERVATION_KEY)
+        return self.hot_ids.top_one_before_join(keys, ["observed_at"], ["observed_at"])
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.fact_of(self.history)
+        return fact_columns(self.with_keys(self.history))
 
     @cached_property
     def fact_keys(self) -> DataFrame:
-        """Daily id, time and product key of every fact, for counts that ignore the prices."""
-        return self.catalog.with_keys(observation_keys(self.raw.prices), self.raw_ids)
+        """Daily id, time and product key of every fact."""
+        return self.with_keys(self.observations)
 
     @cached_property
     def sightings(self) -> DataFrame:
-        """Which product was seen when, repeats included, for questions of mere presence."""
-        return self.with_products(timed_prices(self.raw.prices))
+        """Which product was seen when, perhaps repeatedly, for questions of mere presence."""
+        if self.catalog.is_small:
+            return self.with_products(timed_prices(self.raw.prices))
+        return self.with_products(self.observations)
 
     @cached_property
     def valid_prices(self) -> DataFrame:
@@ -63,10 +85,16 @@ class StarSchema:
     def daily_prices(self) -> DataFrame:
         return daily_snapshot(self.valid_prices)
 
-    def fact_of(self, history: DataFrame) -> DataFrame:
-        """The facts for some or all rows of this snapshot's ``history``."""
-        return fact_columns(self.catalog.with_keys(history, self.raw_ids))
+    def with_keys(self, observations: DataFrame) -> DataFrame:
+        """Add the product key to rows derived from this snapshot's prices."""
+        return self.catalog.with_keys(observations, self.hot_ids)
 
     def with_products(self, observations: DataFrame) -> DataFrame:
         """Add product key, vendor and barcode to rows derived from this snapshot's prices."""
-        return self.catalog.with_products(observations, self.raw_ids)
+        return self.catalog.with_products(observations, self.hot_ids)
+
+    def _clean(self, raw_price: DataFrame) -> DataFrame:
+        if is_small_input(raw_price):
+            return clean_prices(raw_price)
+        rows = classify_prices(timed_prices(raw_price))
+        return self.hot_ids.top_one_before_join(rows, ["observed_at"], nulls_last(WINNER_ORDER))

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.models.facts import keep_valid_prices
 from shelfledger.models.products import describe_products, identify_products
 from shelfledger.models.staging import clean_products
-from shelfledger.operators.lookup import attach
+from shelfledger.models.star import StarSchema
 from shelfledger.operators.ranking import number_runs
 
 TRACKED = ("product_name", "units", "sku")
@@ -51,21 +52,23 @@ def merge_into_versions(intervals: DataFrame) -> DataFrame:
     )
 
 
-def with_version_at_the_time(prices: DataFrame, versions: DataFrame) -> DataFrame:
-    """An as-of join: each price with the version of its product that held on its day, if any.
+def prices_with_versions(star: StarSchema, versions: DataFrame) -> DataFrame:
+    """An as-of join: each valid price with the version of its product on that day, if any.
 
-    A product has at most one version per snapshot, so its versions travel as one short list
-    and no price row is ever multiplied.
+    A product has at most one version per snapshot. So its versions travel as one short list in
+    the join that finds the product anyway, and no price row is ever multiplied.
     """
     version = F.struct("valid_from", "valid_to", "version", "product_name", "units")
     timelines = versions.groupBy("product_key").agg(F.collect_list(version).alias("timeline"))
+    prices = star.catalog.with_details(star.history, timelines, star.hot_ids)
     day = F.col("observed_at").cast("date")
     held = F.filter(
         "timeline",
         lambda v: (v["valid_from"] <= day) & (v["valid_to"].isNull() | (day < v["valid_to"])),
     )
     return (
-        attach(prices, timelines, "product_key", "left", spread_by=["observed_at"])
+        keep_valid_prices(prices, keep=["timeline"])
         .withColumn("held", F.get(held, 0))
-        .select(*prices.columns, "held.version", "held.product_name", "held.units")
+        .select("product_key", "observed_at", "current_price", "held.*")
+        .drop("valid_from", "valid_to")
     )

@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.skew import HotKeys
+
 BROADCAST_BYTES_SETTING = "spark.shelfledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 100 * 1024 * 1024
 
 _FIELD_BYTES = 16
-_SAMPLE_FRACTION = 0.01
-_LEAST_SAMPLED_ROWS = 20
-# Beyond these, a key holds under a thousandth of the rows and is joined without salt.
-_MOST_SALTED_KEYS = 1000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -46,52 +44,22 @@ def attach(
     *,
     spread_by: Sequence[str],
     small: bool | None = None,
-    key_source: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` for an inner, left, semi or anti join, safe under skew.
 
     Args:
         spread_by: Fact columns that vary among the rows of one key.
         small: The lookup's ``fits_broadcast``, if the caller knows it already.
-        key_source: A frame whose keys are distributed like those of ``facts`` but that is
-            cheaper to sample, such as the table from before a shuffle.
+        hot: The hot keys, if they are known or cheaper to find elsewhere than in ``facts``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) if small is None else small:
         return facts.join(F.broadcast(lookup), keys, how)
-
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_key_hashes(facts if key_source is None else key_source, keys, partitions)
-    if not hot:
-        return facts.join(lookup, keys, how)
-
-    # More salts than partitions, because hashing them fills the partitions unevenly.
-    salts = F.when(F.xxhash64(*keys).isin(hot), 4 * partitions).otherwise(1).cast("long")
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return (hot or HotKeys(facts, *keys)).join(facts, lookup, how, spread_by)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _hot_key_hashes(frame: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would fill half a partition alone, judged from a sample.
-
-    The sample only steers the balance of the join; its result is whole either way.
-    """
-    counts = (
-        frame.select(*keys)
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .select(F.xxhash64(*keys).alias("key"))
-        .rollup("key")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(_MOST_SALTED_KEYS + 1)
-    )
-    total = max((row.rows for row in counts), default=0)
-    least = max(_LEAST_SAMPLED_ROWS, total / (2 * partitions))
-    return [row.key for row in counts if row.key is not None and row.rows >= least]

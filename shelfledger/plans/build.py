@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.times import month_key
 from shelfledger.models.calendar import calendar_dimension, latest_day
-from shelfledger.models.facts import keep_valid_prices, price_fact, verify_fact_rows, with_dimension
-from shelfledger.models.marts import price_trends
+from shelfledger.models.facts import price_fact, verify_fact_rows
+from shelfledger.models.marts import trends_from_fact
 from shelfledger.models.products import identify_products, product_dimension
 from shelfledger.models.staging import clean_prices, clean_products, type_prices
 from shelfledger.operators.rows import report_frame
@@ -44,10 +44,6 @@ class Model:
     clustered: bool = False
 
 
-def _trends_from_fact(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    return price_trends(keep_valid_prices(with_dimension(fact, dimension)))
-
-
 # Parents come before their children.
 MODELS = {
     "stg_products": Model("staging", clean_products, ("raw_product",)),
@@ -60,7 +56,7 @@ MODELS = {
     ),
     "mart_price_trends": Model(
         "marts",
-        _trends_from_fact,
+        trends_from_fact,
         ("fct_prices", "dim_products"),
         month_of="price_month",
         clustered=True,

@@ -183,10 +183,7 @@ def prices_at_product_version(
     """Each valid price with the name and pack size that its product had at the time."""
     snapshots = read_input(spark, data_dir, "product_snapshots")
     history = product_history.apply_snapshots(Target(spark, target), snapshots)
-    valid = StarSchema.from_folder(spark, data_dir).valid_prices
-    return versions.with_version_at_the_time(
-        valid.select("product_key", "observed_at", "current_price"), history
-    )
+    return versions.prices_with_versions(StarSchema.from_folder(spark, data_dir), history)
 
 
 def _build_checked_models(spark: SparkSession, data_dir: str, target: str | None) -> Target:

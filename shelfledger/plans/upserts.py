@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_key
-from shelfledger.models.staging import WINNER_ORDER, keep_cheapest, observation
+from shelfledger.models.staging import WINNER_ORDER, observation
 from shelfledger.operators.lookup import fits_broadcast
+from shelfledger.operators.partitioning import cluster_by, partitions_of
 from shelfledger.operators.ranking import nulls_last_key
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.target import Draft
@@ -46,20 +47,15 @@ class Changes:
         return self.log.where(F.col("merge_action") == UPDATED).select("before.*")
 
 
-def partitions_of(rows: DataFrame, partition_by: Column) -> list[int]:
-    """The calendar partitions, such as months or days, that rows fall in."""
-    return sorted(row[0] for row in rows.select(partition_by).distinct().collect())
-
-
 def upsert_observations(
     draft: Draft, table: str, rows: DataFrame, folder: str | None = None
 ) -> Changes:
-    """Merge classified, timed rows into a table that is partitioned by month.
+    """Merge clean rows, one per observation, into a table that is partitioned by month.
 
     The returned changes can be read for as long as the scratch ``folder`` exists.
     """
     month = month_key("observed_at")
-    delivered = materialize(keep_cheapest(rows), folder)
+    delivered = materialize(rows, folder)
     months = partitions_of(delivered, month)
     small = fits_broadcast(delivered.select(observation()))
 
@@ -73,7 +69,7 @@ def upsert_observations(
     changes = Changes(months, log)
     rewritten = partitions_of(changes.displaced, month)
     survivors = stored(rewritten, "left_anti", changes.displaced)
-    added = changes.added.withColumn("_month", month).hint("rebalance", "_month").drop("_month")
+    added = cluster_by(changes.added, month)
     draft.replace(table, survivors.unionByName(added), month, only=rewritten, clustered=True)
     return changes
 

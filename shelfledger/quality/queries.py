@@ -106,6 +106,12 @@ def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.thin_days(StarSchema.from_folder(spark, data_dir).sightings)
 
 
+def retailer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retailer's last scrape, to notice one that has gone silent or never arrived."""
+    sightings = StarSchema.from_folder(spark, data_dir).sightings
+    return scrapes.freshness(sightings, read_input(spark, data_dir, "known_retailers"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely scraping errors, such as a lost decimal point, that pass the price cap."""
     return scrapes.outlying_prices(StarSchema.from_folder(spark, data_dir).valid_prices)

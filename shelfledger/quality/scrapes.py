@@ -18,6 +18,7 @@ from shelfledger.operators.rows import union_all
 from shelfledger.sources.scratch import materialize
 
 USUAL_DAYS = 28
+FRESH_DAYS = 3
 OUTLIER_FACTOR = 4
 OUTLIER_LEAST_ROWS = 5
 
@@ -59,6 +60,28 @@ def thin_days(sightings: DataFrame) -> DataFrame:
     )
 
 
+def freshness(sightings: DataFrame, known_retailers: DataFrame) -> DataFrame:
+    """How far each retailer's last scrape lags behind the newest one of the snapshot.
+
+    A retailer that has gone silent leaves no gap between two scrapes, so only this shows it.
+    The ``status`` is 'fresh', 'stale' after three days, or 'missing' without any scrape.
+    """
+    seen = materialize(sightings.groupBy("vendor").agg(F.max("observed_at").alias("last_seen")))
+    days_behind = F.datediff(seen.agg(F.max("last_seen")).scalar(), "last_seen")
+    status = F.when(days_behind <= FRESH_DAYS, "fresh").when(F.isnotnull("last_seen"), "stale")
+    return (
+        seen.join(known_retailers, "vendor", "full")
+        .where(has_known_vendor())
+        .select(
+            "vendor",
+            F.isnotnull("display_name").alias("is_expected"),
+            "last_seen",
+            days_behind.alias("days_behind"),
+            status.otherwise("missing").alias("status"),
+        )
+    )
+
+
 def outlying_prices(valid: DataFrame) -> DataFrame:
     """Prices over four times, or under a quarter of, their product's median for the month.
 

@@ -95,10 +95,10 @@ def inspect(blocks: DataFrame) -> DataFrame:
     The status is the first that applies of 'no_content', 'corrupt', 'no_member', 'bad_csv' and
     'ok'.
     """
-    surplus = F.size(PUBLISHER_CSV.fields(F.col("record"))) > F.col("width")
+    surplus = PUBLISHER_CSV.width(F.col("record")) > F.col("width")
     outcome = ("product_member", "price_member", "status", "detail")
     members = (
-        _records(blocks.withColumn("width", F.size(PUBLISHER_CSV.fields(F.col("header")))))
+        _records(blocks.withColumn("width", PUBLISHER_CSV.width(F.col("header"))))
         .groupBy("archive_id", "member", "header", *outcome)
         .agg(F.count("record").alias("rows"), F.count_if(surplus).alias("too_wide"))
     )
@@ -127,19 +127,12 @@ def read_member(blocks: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
     columns = MEMBERS[name].columns
     of_member = blocks.where(F.col("member") == name)
     chosen = attach(of_member, wanted, "archive_id", spread_by=["block"])
-    header = column_names(F.col("header"))
-    located = chosen.withColumns(
-        {column: F.array_position(header, column.upper()).cast("int") - 1 for column in columns}
-    )
-    split = (
-        _records(located)
-        .where(F.col("record").isNotNull())
-        .withColumn("fields", PUBLISHER_CSV.fields(F.col("record")))
-    )
-    return split.select(
-        *wanted.columns,
-        *(PUBLISHER_CSV.value(F.get("fields", column)).alias(column) for column in columns),
+    located = chosen.withColumn("names", column_names(F.col("header"))).withColumns(
+        {column: F.array_position("names", column.upper()).cast("int") - 1 for column in columns}
     )
+    records = _records(located).where(F.col("record").isNotNull())
+    values = PUBLISHER_CSV.with_columns(records, {column: F.col(column) for column in columns})
+    return values.select(*wanted.columns, *columns)
 
 
 def read_loadable(archives: DataFrame, name: str) -> DataFrame:
@@ -152,8 +145,8 @@ def read_loadable(archives: DataFrame, name: str) -> DataFrame:
 def column_names(header: Column) -> Column:
     """The names in a header record, without surrounding white space and in upper case."""
     return F.transform(
-        PUBLISHER_CSV.fields(header),
-        lambda field: F.upper(F.regexp_replace(PUBLISHER_CSV.text(field), r"(?U)\A\s+|\s+\z", "")),
+        PUBLISHER_CSV.texts(header),
+        lambda name: F.upper(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")),
     )
 
 

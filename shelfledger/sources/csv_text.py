@@ -9,12 +9,13 @@ same in Java and in Python.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.text import null_if_any
+from shelfledger.functions.text import null_if_any, without
 
 LINE_END = r"\r?\n"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
@@ -61,30 +62,43 @@ class CsvFormat:
         field = self._lead + self._field
         return rf'(?:[^"\r\n]*+(?={LINE_END})|{field}(?:,{field})*+)'
 
-    def fields(self, record: Column) -> Column:
-        """A record's fields as they are written; ``text`` or ``value`` reads one."""
-        pattern = F.lit(rf"\G{self._lead}({self._field}),")
-        return F.when(
-            record.contains('"'), F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1)
-        ).otherwise(F.split(record, ","))
-
-    def text(self, field: Column) -> Column:
-        """A field without its quoting. Text after the closing quote is appended."""
-        field = F.ltrim(field) if self.skip_leading_spaces else field
-        parts = rf'(?s)\A"({_IN_QUOTES})"(.*)'
-        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-    def value(self, field: Column) -> Column:
-        """A field's ``text``, or null if that is one of the words for null."""
-        return null_if_any(self.text(field), self.null_words)
+    def texts(self, record: Column) -> Column:
+        """All fields of a record, without their quoting."""
+        return F.transform(self._fields(record), lambda field: _unquoted(self._unpadded(field)))
+
+    def width(self, record: Column) -> Column:
+        """The number of fields in a record."""
+        commas = F.octet_length(record) - F.octet_length(without(record, ","))
+        return F.when(record.contains('"'), F.size(self._fields(record))).otherwise(commas + 1)
+
+    def with_columns(self, records: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
+        """Add text columns from the fields of ``record`` at these positions, counted from 0.
+
+        A word for null gives null, as does a position that the record does not have.
+        """
+        split = records.withColumn("fields", self._fields(F.col("record")))
+        fields = {name: self._unpadded(F.get("fields", at)) for name, at in positions.items()}
+        return (
+            split.withColumns(fields)
+            .withColumns({name: _unquoted(F.col(name)) for name in positions})
+            .withColumns({name: null_if_any(F.col(name), self.null_words) for name in positions})
+            .drop("fields")
+        )
 
     def is_well_formed(self, record: Column, width: int) -> Column:
         """Whether a record has exactly ``width`` fields, each quoted whole or not at all."""
         field = rf'{self._lead}(?:"{_IN_QUOTES}"|(?!"){_UP_TO_SEPARATOR})'
         return record.rlike(rf"\A{field}(?:,{field}){{{width - 1}}}\z")
 
+    def _fields(self, record: Column) -> Column:
+        pattern = F.lit(rf"\G{self._lead}({self._field}),")
+        return F.when(
+            record.contains('"'), F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1)
+        ).otherwise(F.split(record, ","))
+
+    def _unpadded(self, field: Column) -> Column:
+        return F.ltrim(field) if self.skip_leading_spaces else field
+
     @property
     def _lead(self) -> str:
         return " *+" if self.skip_leading_spaces else ""
@@ -94,5 +108,13 @@ class CsvFormat:
         return rf'(?:"{_IN_QUOTES}"|(?!")){_UP_TO_SEPARATOR}'
 
 
+def _unquoted(field: Column) -> Column:
+    """A field without its quoting. Text after the closing quote is appended."""
+    parts = rf'(?s)\A"({_IN_QUOTES})"(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
 PUBLISHER_CSV = CsvFormat(null_words=MISSING_VALUE_WORDS, skip_leading_spaces=True)
 UPLOAD_CSV = CsvFormat(null_words=("", "NULL"), skip_leading_spaces=False)

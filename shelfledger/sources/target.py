@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfledger.operators.partitioning import cluster_by
 from shelfledger.operators.rows import union_all
 from shelfledger.sources.files import FileSystem
 from shelfledger.sources.scratch import scratch_folder
@@ -159,9 +160,9 @@ class Draft(Version):
             rows.write.parquet(location)
             parts = {path: None}
         else:
-            rows = rows.withColumn(_PARTITION, partition_by)
-            rows = rows if clustered else rows.hint("rebalance", _PARTITION)
-            rows.write.partitionBy(_PARTITION).parquet(location)
+            rows = rows if clustered else cluster_by(rows, partition_by)
+            labelled = rows.withColumn(_PARTITION, partition_by)
+            labelled.write.partitionBy(_PARTITION).parquet(location)
             parts = {
                 f"{path}/{child}": int(child.removeprefix(f"{_PARTITION}="))
                 for child in self._target.files.names(location)

@@ -54,12 +54,9 @@ def load_uploads(draft: Draft, uploads: DataFrame) -> tuple[DataFrame, DataFrame
     """
     records = split_records(uploads)
     well_formed = UPLOAD_CSV.is_well_formed(F.col("record"), len(PRICE_COLUMNS))
-    split = records.where(well_formed).withColumn("fields", UPLOAD_CSV.fields(F.col("record")))
-    values = (
-        UPLOAD_CSV.value(F.get("fields", position)).alias(name)
-        for position, name in enumerate(PRICE_COLUMNS)
-    )
+    positions = {name: F.lit(position) for position, name in enumerate(PRICE_COLUMNS)}
+    values = UPLOAD_CSV.with_columns(records.where(well_formed), positions)
     return (
-        draft.append(ACCEPTED_TABLE, split.select("file_id", *values)),
+        draft.append(ACCEPTED_TABLE, values.select("file_id", *PRICE_COLUMNS)),
         draft.append(REJECTED_TABLE, records.where(~well_formed)),
     )

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as deliveries and uploads arrive.
 
 A price row may come months late and must still win if it is the cheapest, and a single stray
-date in the future would push an event-time watermark past everything real. So these jobs keep
-what they must remember in tables partitioned by month, and a batch reads only the months that
-it touches.
+date in the future would push a watermark on the scrape time past everything real. So the jobs
+that go by scrape time keep what they must remember in tables partitioned by month, and a batch
+reads only the months that it touches. ``weekly`` goes by delivery date and uses a watermark.
 """

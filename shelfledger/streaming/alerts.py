@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.models.facts import keep_valid_prices
 from shelfledger.models.products import ProductCatalog
-from shelfledger.models.staging import clean_prices
+from shelfledger.models.staging import clean_prices, hot_daily_ids
 from shelfledger.operators.ranking import before_here, top_one_by
 from shelfledger.sources.scratch import materialize, staging_folder
 from shelfledger.sources.target import Draft
@@ -27,7 +27,8 @@ def alert_on_drops(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> N
     The windows hold one row per delivery in the batch, plus the price known before it.
     """
     delivery = ["delivered_on"]
-    valid = keep_valid_prices(catalog.with_products(clean_prices(batch, delivery)), delivery)
+    resolved = catalog.with_products(clean_prices(batch, delivery), hot_daily_ids(batch))
+    valid = keep_valid_prices(resolved, delivery)
     candidates = top_one_by(valid, ["product_key", *delivery], newest_then_cheapest()).select(
         "product_key", *delivery, "vendor", "observed_at", F.col("current_price").alias("price")
     )

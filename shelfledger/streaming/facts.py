@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shelfledger.functions.identity import is_real_barcode
 from shelfledger.functions.times import month_key
 from shelfledger.models.facts import fact_columns, keep_valid_prices
-from shelfledger.models.marts import TREND_KEY, monthly_price_counts, trends_from_counts
+from shelfledger.models.marts import add_up_price_counts, monthly_price_counts, trends_from_counts
 from shelfledger.models.products import ProductCatalog
-from shelfledger.models.staging import classify_prices, timed_prices
+from shelfledger.models.staging import clean_prices, hot_daily_ids
 from shelfledger.operators.ranking import top_one_by
 from shelfledger.operators.rows import union_all
 from shelfledger.plans.upserts import Changes, upsert_observations
@@ -64,12 +64,7 @@ def update_trends(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> No
             gained,
             lost.withColumns({"rows": -F.col("rows"), "sales": -F.col("sales")}),
         ]
-        counts = (
-            union_all(parts)
-            .groupBy(*TREND_KEY, "current_price")
-            .agg(F.sum("rows").alias("rows"), F.sum("sales").alias("sales"))
-            .where(F.col("rows") > 0)
-        )
+        counts = add_up_price_counts(union_all(parts))
         counts = draft.replace(FEED_PRICE_COUNTS, counts, month, only=changes.months)
     trends = trends_from_counts(counts)
     draft.replace(FEED_TRENDS, trends, month, only=changes.months, clustered=True)
@@ -108,7 +103,7 @@ def update_cheapest_offers(draft: Draft, batch: DataFrame, catalog: ProductCatal
 
 @contextmanager
 def _merged(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> Iterator[Changes]:
-    resolved = catalog.with_products(classify_prices(timed_prices(batch)))
+    resolved = catalog.with_products(clean_prices(batch), hot_daily_ids(batch))
     facts = fact_columns(resolved, keep=["product_daily_id", *WORKING_COLUMNS])
     with staging_folder(batch.sparkSession) as staging:
         yield upsert_observations(draft, FEED_FACTS, facts, staging)

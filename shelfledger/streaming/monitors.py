@@ -1,40 +1,31 @@
-"""Micro-batch jobs that watch the feed: its quality, its coverage and the scrape runs behind it.
-
-They need to know only which observations have been seen, so their memory is append-only.
-"""
+"""Micro-batch jobs that watch the feed itself: the quality and the coverage of its deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import PLAIN_PRICE
-from shelfledger.functions.times import date_key, month_key, month_start
-from shelfledger.models.facts import has_known_vendor
 from shelfledger.models.products import UNKNOWN_KEY, ProductCatalog
 from shelfledger.models.staging import (
     OBSERVATION_KEY,
     classify_prices,
-    observation,
-    observation_keys,
+    hot_daily_ids,
     timed_prices,
     type_prices,
 )
-from shelfledger.operators.lookup import attach
-from shelfledger.operators.ranking import before_here, number_runs
+from shelfledger.operators.ranking import top_one_by
 from shelfledger.operators.rows import total, union_all
-from shelfledger.plans.upserts import partitions_of
 from shelfledger.sources.target import Draft
+from shelfledger.streaming.memory import remember_new
 
 DELIVERY_CHECKS = "delivery_checks"
 DAILY_COVERAGE = "daily_coverage"
 LATE_ROWS = "late_rows"
-SCRAPE_SESSIONS = "scrape_sessions"
 
 OPEN_DAYS = 3
-SESSION_GAP_MINUTES = 30
 
-_SESSION_FACTS = "scrape_session_facts"
+_DELIVERED, _COVERED = "delivered_observations", "covered_observations"
 
 
 def check_deliveries(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> None:
@@ -43,35 +34,33 @@ def check_deliveries(draft: Draft, batch: DataFrame, catalog: ProductCatalog) ->
     Of the rows with an id and a time, all are ``resent`` but those of the delivery that first
     brought their observation.
     """
-    rows = classify_prices(type_prices(batch, keep=["delivered_on"]))
-    complete = F.isnotnull("observed_at") & F.isnotnull("product_daily_id")
-    first_deliveries = (
-        rows.where(complete)
+    counted = (
+        classify_prices(type_prices(batch, keep=["delivered_on"]))
         .groupBy(*OBSERVATION_KEY, "delivered_on")
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*OBSERVATION_KEY)
         .agg(
-            F.min("delivered_on").alias("delivered_on"),
-            F.min_by("rows", "delivered_on").alias("rows"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col("price_format") != PLAIN_PRICE).alias("not_plain"),
         )
     )
+    complete = F.isnotnull("observed_at") & F.isnotnull("product_daily_id")
+    earliest = top_one_by(counted.where(complete), OBSERVATION_KEY, ["delivered_on"])
     first_sent = (
-        _remember_new(draft, "delivered_observations", first_deliveries, timed_prices(batch))
+        remember_new(draft, _DELIVERED, earliest.drop("not_plain"), timed_prices(batch))
         .groupBy("delivered_on")
         .agg(F.sum("rows").alias("first_sent"))
     )
-    matched = F.count_if(F.col("product_key") != UNKNOWN_KEY)
+    matched = total("rows", F.col("product_key") != UNKNOWN_KEY)
     report = (
-        catalog.with_products(rows)
+        catalog.with_products(counted, hot_daily_ids(batch))
         .groupBy("delivered_on")
         .agg(
-            F.count("*").alias("received_rows"),
-            F.count_if(F.isnull("observed_at")).alias("bad_time"),
-            F.count_if(F.isnull("product_daily_id")).alias("null_id"),
-            F.count_if(F.col("price_format") != PLAIN_PRICE).alias("not_plain"),
+            total("rows").alias("received_rows"),
+            total("rows", F.isnull("observed_at")).alias("bad_time"),
+            total("rows", F.isnull("product_daily_id")).alias("null_id"),
+            total("not_plain").alias("not_plain"),
             matched.alias("matched"),
-            (matched / F.count("*")).alias("match_rate"),
-            F.count_if(complete).alias("complete"),
+            (matched / total("rows")).alias("match_rate"),
+            total("rows", complete).alias("complete"),
         )
         .join(first_sent, "delivered_on", "left")
         .withColumn("resent", F.col("complete") - F.nvl("first_sent", F.lit(0)))
@@ -90,19 +79,18 @@ def count_coverage(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> N
     late = F.datediff("delivered_on", day) > OPEN_DAYS
     draft.append(LATE_ROWS, rows.where(late))
 
-    on_time = catalog.with_products(rows.where(~late)).select(*OBSERVATION_KEY, "vendor")
-    unseen = _remember_new(draft, "covered_observations", on_time.distinct(), rows.where(~late))
-
-    def ones(frame: DataFrame, counter: str) -> DataFrame:
-        return frame.select(
-            "vendor",
-            day.alias("price_date"),
-            F.lit(1).alias(counter),
-            F.col("observed_at").alias("first_seen"),
-            F.col("observed_at").alias("last_seen"),
-        )
-
-    increments = union_all([ones(on_time, "received_rows"), ones(unseen, "observations")])
+    on_time = rows.where(~late)
+    counted = on_time.groupBy(*OBSERVATION_KEY).agg(F.count("*").alias("received_rows"))
+    received = catalog.with_products(counted, hot_daily_ids(batch))
+    unseen = remember_new(draft, _COVERED, received.select(*OBSERVATION_KEY, "vendor"), on_time)
+    increments = union_all([received, unseen.withColumn("observations", F.lit(1))]).select(
+        "vendor",
+        day.alias("price_date"),
+        "received_rows",
+        "observations",
+        F.col("observed_at").alias("first_seen"),
+        F.col("observed_at").alias("last_seen"),
+    )
     coverage = (
         increments.unionByName(draft.read(DAILY_COVERAGE, like=increments))
         .groupBy("vendor", "price_date")
@@ -114,84 +102,3 @@ def count_coverage(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> N
         )
     )
     draft.replace(DAILY_COVERAGE, coverage)
-
-
-def update_sessions(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> None:
-    """Extend, merge and add scrape sessions: a retailer's facts at most 30 minutes apart.
-
-    Facts within one half hour of the clock are always in one session. Sessions are therefore
-    put together from those slots, and a retailer's window holds at most 48 rows per day however
-    many facts it has. Only sessions that a new fact belongs to are counted again.
-    """
-    facts = catalog.with_products(observation_keys(batch)).where(has_known_vendor())
-    facts = facts.select(*OBSERVATION_KEY, "vendor", "product_key")
-    unseen = _remember_new(draft, _SESSION_FACTS, facts, timed_prices(batch))
-    new_slots = (
-        unseen.groupBy("vendor", _slot("observed_at"))
-        .agg(F.min("observed_at").alias("session_start"), F.max("observed_at").alias("session_end"))
-        .select("vendor", "session_start", "session_end")
-        .withColumns({name: F.lit(None).cast("long") for name in ("observations", "products")})
-    )
-    stored = draft.read(SCRAPE_SESSIONS, like=new_slots)
-    sessions = draft.replace(SCRAPE_SESSIONS, _join_intervals(stored.union(new_slots)))
-    changed = F.isnull("observations")
-    recounted = _count_sessions(draft, sessions.where(changed))
-    draft.replace(SCRAPE_SESSIONS, sessions.where(~changed).unionByName(recounted))
-
-
-def _remember_new(draft: Draft, table: str, found: DataFrame, source: DataFrame) -> DataFrame:
-    """Append the observations that a table does not hold yet, and return them.
-
-    ``source`` holds the timed rows that they were ``found`` in. Only its months are scanned, and
-    only the remembered observations of its days are shuffled.
-    """
-    day = date_key("observed_at")
-    days = partitions_of(source, day)
-    seen = (
-        draft.read(table, {key // 100 for key in days}, like=found)
-        .where(day.isin(days))
-        .select(observation().alias("seen"))
-    )
-    unseen = found.join(seen, observation() == F.col("seen"), "left_anti")
-    return draft.append(table, unseen, month_key("observed_at"))
-
-
-def _slot(moment: str) -> Column:
-    minutes = F.unix_date(F.col(moment).cast("date")).cast("long") * 1440
-    return F.floor((minutes + F.hour(moment) * 60 + F.minute(moment)) / SESSION_GAP_MINUTES)
-
-
-def _join_intervals(intervals: DataFrame) -> DataFrame:
-    """Merge intervals that lie within the gap. Counts survive only where nothing was merged."""
-    in_time = Window.partitionBy("vendor").orderBy("session_start", "session_end", "observations")
-    gap = F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
-    continues = F.col("session_start") <= F.max("session_end").over(before_here(in_time)) + gap
-    alone = F.count("*") == 1
-    return (
-        number_runs(intervals, in_time, continues, "session")
-        .groupBy("vendor", "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.when(alone, F.max("observations")).alias("observations"),
-            F.when(alone, F.max("products")).alias("products"),
-        )
-        .drop("session")
-    )
-
-
-def _count_sessions(draft: Draft, sessions: DataFrame) -> DataFrame:
-    bounds = ["vendor", "session_start", "session_end"]
-    spanned = F.sequence(
-        month_start("session_start"), month_start("session_end"), F.expr("interval 1 month")
-    )
-    months = partitions_of(sessions.select(F.explode(spanned).alias("month")), month_key("month"))
-    slots = sessions.select(
-        *bounds, F.explode(F.sequence(_slot("session_start"), _slot("session_end"))).alias("slot")
-    )
-    facts = draft.read(_SESSION_FACTS, months).withColumn("slot", _slot("observed_at"))
-    return (
-        attach(facts, slots, ["vendor", "slot"], spread_by=OBSERVATION_KEY)
-        .groupBy(*bounds)
-        .agg(F.count("*").alias("observations"), F.count_distinct("product_key").alias("products"))
-    )

@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.models.products import ProductCatalog
+from shelfledger.models.staging import hot_daily_ids
 from shelfledger.sources.inputs import read_input
 from shelfledger.sources.target import Target
-from shelfledger.streaming import alerts, facts, loads, monitors
+from shelfledger.streaming import alerts, facts, loads, monitors, sessions, weekly
 from shelfledger.streaming.replay import replay_feed, replay_uploads
 
 
@@ -69,7 +70,7 @@ def stream_scrape_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each retailer's scrape runs: when they ran and how much they covered."""
-    return _maintain(spark, data_dir, target, monitors.SCRAPE_SESSIONS, monitors.update_sessions)
+    return _maintain(spark, data_dir, target, sessions.SCRAPE_SESSIONS, sessions.update_sessions)
 
 
 def stream_delivery_checks(
@@ -79,10 +80,25 @@ def stream_delivery_checks(
     return _maintain(spark, data_dir, target, monitors.DELIVERY_CHECKS, monitors.check_deliveries)
 
 
+def stream_weekly_health(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Each retailer's rows, bad times, odd formats and sales per week of delivery."""
+    store, feed = Target(spark, target), read_input(spark, data_dir, "price_feed")
+    totals = partial(
+        weekly.weekly_health, catalog=_catalog(spark, data_dir), hot_ids=hot_daily_ids(feed)
+    )
+    replay_feed(feed, store, weekly.WEEKLY_HEALTH, weekly.store_weeks, transform=totals)
+    return store.read(weekly.WEEKLY_HEALTH)
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> ProductCatalog:
+    return ProductCatalog.from_raw(read_input(spark, data_dir, "raw_product")).prepare_for_reuse()
+
+
 def _maintain(
     spark: SparkSession, data_dir: str, target: str | None, table: str, job: Callable[..., object]
 ) -> DataFrame:
     store, feed = Target(spark, target), read_input(spark, data_dir, "price_feed")
-    catalog = ProductCatalog.from_raw(read_input(spark, data_dir, "raw_product"))
-    replay_feed(feed, store, table, partial(job, catalog=catalog.prepare_for_reuse()))
+    replay_feed(feed, store, table, partial(job, catalog=_catalog(spark, data_dir)))
     return store.read(table)

@@ -7,7 +7,7 @@ when it is started once a day.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -24,9 +24,14 @@ WAVES = 3
 
 
 def replay_feed(
-    feed: DataFrame, target: Target, name: str, job: BatchJob, waves: int = WAVES
+    feed: DataFrame,
+    target: Target,
+    name: str,
+    job: BatchJob,
+    waves: int = WAVES,
+    transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
 ) -> None:
-    """Play a table of deliveries through ``job`` in date order."""
+    """Play a table of deliveries, in date order, through ``transform`` and then ``job``."""
     with staging_folder(target.spark) as folder:
         files = FileSystem(target.spark, folder)
         by_delivery = feed.withColumn("day", F.col("delivered_on")).hint("rebalance", "day")
@@ -34,7 +39,7 @@ def replay_feed(
         if not _waiting(files, folder):
             feed.write.parquet(f"{folder}/waiting/empty")
         files.make_folder(f"{folder}/inbox")
-        stream = watch_deliveries(target.spark, f"{folder}/inbox")
+        stream = transform(watch_deliveries(target.spark, f"{folder}/inbox"))
         for _ in _release(files, folder, waves):
             start_job(stream, target, name, job).awaitTermination()
 

@@ -13,7 +13,7 @@ from shelfledger.sources.target import Draft, Target
 
 FEED_SCHEMA = ", ".join(["delivered_on date", *(f"{name} string" for name in PRICE_COLUMNS)])
 
-BatchJob = Callable[[Draft, DataFrame], None]
+BatchJob = Callable[[Draft, DataFrame], object]
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -49,7 +49,7 @@ def start_job(
     """Apply ``job`` to each batch: until the stream has caught up, or ``every`` so often.
 
     A batch's number is published together with its tables. If Spark offers a batch again after
-    a stop, it is recognised and left out.
+    a stop, it is recognised and left out. The batches of an aggregation hold its updated rows.
     """
     last_batch = f"last_batch_of_{name}"
 
@@ -58,10 +58,14 @@ def start_job(
             if number > draft.state.get(last_batch, -1):
                 job(draft, batch)
                 draft.state[last_batch] = number
+            else:
+                # Spark saves an aggregation's state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
+        .outputMode("update")
         .option("checkpointLocation", f"{target.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -44,10 +44,12 @@ def tables() -> dict[str, list[tuple]]:
     spring_2024, spring_2025 = _days(date(2024, 2, 20), 25), _days(date(2025, 2, 20), 25)
     summer = _days(date(2024, 5, 25), 12)
     prices = _prices(draw, spring_2024 + summer + spring_2025, 2500)
+    # Enough copies of one observation for a sample to find its id hot.
+    prices += [(HOT_ID, "2024-03-01 09:00:00", "1.99", None, None, None)] * 3000
     feed = [
         (day, *row)
         for day in _days(date(2025, 3, 15), 5)
-        for row in _prices(draw, _days(day - timedelta(5), 7), 120) + draw.sample(prices, 20)
+        for row in _prices(draw, _days(day - timedelta(5), 7), 120) + draw.sample(prices, 40)
     ]
     quarters = [date(2024, 2, 25), date(2024, 3, 5), date(2024, 5, 30), date(2025, 3, 1)]
     lasting = _listings(draw, 30)
@@ -102,7 +104,7 @@ def _prices(draw: random.Random, days: list[date], count: int) -> list[tuple]:
             time(),
             draw.choice(_PRICES * 2 + _ODD_PRICES),
             draw.choice(_OLD_PRICES),
-            draw.choice(["$0.40/100g", "", None]),
+            draw.choice(["$0.40/100g", "$3.98 / 1KG", "$1/ea", "", None]),
             draw.choice(_NOTES),
         )
         for _ in range(count)

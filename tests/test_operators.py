@@ -34,8 +34,8 @@ def _lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark_without_broadcast, how):
-    facts, lookup = _skewed_facts(spark_without_broadcast), _lookup(spark_without_broadcast)
+def test_a_salted_join_equals_a_plain_one(spark_at_scale, how):
+    facts, lookup = _skewed_facts(spark_at_scale), _lookup(spark_at_scale)
     salted = attach(facts, lookup, "key", how, spread_by=["id"])
     assert "_salt" in plan_of(salted)
     assert Counter(salted.collect()) == Counter(facts.join(lookup, "key", how).collect())

@@ -42,8 +42,16 @@ def test_each_time_is_parsed_once(fact_plan):
 
 
 def test_products_are_broadcast_only_while_they_fit(
-    fact_plan, spark_without_broadcast, awkward_dir
+    fact_plan, spark_at_scale, awkward_dir
 ):
     assert _nodes(fact_plan, "BroadcastHashJoin")
-    large = StarSchema.from_folder(spark_without_broadcast, awkward_dir)
+    large = StarSchema.from_folder(spark_at_scale, awkward_dir)
     assert "Broadcast" not in plan_of(large.valid_prices)
+
+
+def test_a_shuffle_join_reuses_the_shuffle_and_sort_of_the_deduplication(
+    spark_at_scale, medium_dir
+):
+    tree = plan_of(StarSchema.from_folder(spark_at_scale, medium_dir).fact)
+    between = tree[tree.index("SortMergeJoin") : tree.index("Window")]
+    assert not re.search(r"Exchange|Sort \(", between)

@@ -17,7 +17,7 @@ STATED = [name for name in QUERIES if has_statement(name)]
 # The fixtures that give each test its session and its tables.
 SETUPS = {
     "test_on_sample_tables": ("spark", "small_dir"),
-    "test_on_awkward_tables_without_broadcast": ("spark_without_broadcast", "awkward_dir"),
+    "test_on_awkward_tables_planned_at_scale": ("spark_at_scale", "awkward_dir"),
     "test_on_empty_tables": ("spark", "empty_dir"),
 }
 
@@ -56,7 +56,7 @@ def test_on_sample_tables(name, comparison):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcast(name, comparison):
+def test_on_awkward_tables_planned_at_scale(name, comparison):
     assert comparison.result() > 0, f"the awkward tables give {name} nothing to do"
 
 

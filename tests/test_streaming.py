@@ -6,13 +6,16 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfledger.models.products import ProductCatalog
+from shelfledger.models.staging import hot_daily_ids
 from shelfledger.sources.target import Target
 from shelfledger.sources.uploads import ACCEPTED_TABLE
-from shelfledger.streaming import alerts, facts, loads, monitors, queries
+from shelfledger.streaming import alerts, facts, loads, monitors, queries, sessions, weekly
 from shelfledger.streaming.runner import start_job, watch_deliveries, watch_uploads
 from tests.builders import PRICE_HEADER, frame, listing, price, write_table
 from tests.plain_csv import read_upload
@@ -31,10 +34,21 @@ class Feed:
         dated = [(date(2025, 7, day), *row) for row in rows]
         write_table(self.inbox / str(day) / "rows.parquet", "price_feed", dated)
 
-    def run(self, job) -> None:
-        stream = watch_deliveries(self.target.spark, str(self.inbox))
+    def run(self, job, transform=lambda stream: stream) -> None:
+        stream = transform(watch_deliveries(self.target.spark, str(self.inbox)))
         start_job(stream, self.target, "job", job).awaitTermination()
 
+    def run_and_stop_after_publishing(self, *arguments) -> None:
+        """Leave Spark unaware that the batch is done, so that it offers it again."""
+
+        def publish_then_stop(*file, publish=self.target.files.create_text):
+            publish(*file)
+            raise Stop("stopped after publishing")
+
+        with patch.object(self.target.files, "create_text", publish_then_stop):
+            with pytest.raises(StreamingQueryException, match="stopped after publishing"):
+                self.run(*arguments)
+
 
 @pytest.fixture
 def feed(target, tmp_path) -> Feed:
@@ -47,20 +61,13 @@ def catalog(spark) -> ProductCatalog:
     return ProductCatalog.from_raw(frame(spark, "raw_product", products)).prepare_for_reuse()
 
 
-def test_a_batch_counts_once_wherever_the_job_stops(feed, target, monkeypatch):
+def test_a_batch_counts_once_wherever_the_job_stops(feed, target):
     feed.deliver(2, price("1", "2025-07-01"))
     with stopping_at(loads.DELIVERY_LOG):
         feed.run(loads.append_deliveries)
     assert target.latest().tables == []
 
-    def publish_then_stop(*arguments, publish=target.files.create_text):
-        publish(*arguments)
-        raise Stop("before Spark noted the batch")
-
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="before Spark noted"):
-        patched.setattr(target.files, "create_text", publish_then_stop)
-        feed.run(loads.append_deliveries)
-
+    feed.run_and_stop_after_publishing(loads.append_deliveries)
     feed.deliver(3, price("1", "2025-07-01"), price("1", "junk"))
     feed.deliver(4, price("1", "2025-07-03"), price("1", "2025-07-02"))
     feed.run(loads.append_deliveries)
@@ -113,14 +120,14 @@ def test_known_prices_survive_restarts_and_ignore_older_rows(feed, target, catal
 
 
 def test_a_late_row_merges_two_sessions_across_a_month_end(feed, target, catalog):
-    job = partial(monitors.update_sessions, catalog=catalog)
+    job = partial(sessions.update_sessions, catalog=catalog)
     feed.deliver(2, price("1", "2025-06-30 23:20"), price("1", "2025-07-01 00:20"))
     feed.run(job)
-    assert target.read(monitors.SCRAPE_SESSIONS).count() == 2
+    assert target.read(sessions.SCRAPE_SESSIONS).count() == 2
     feed.deliver(3, price("1", "2025-06-30 23:50"), price("1", "2025-06-30 23:20"))
     feed.run(job)
     start, end = datetime(2025, 6, 30, 23, 20), datetime(2025, 7, 1, 0, 20)
-    assert_same_rows(target.read(monitors.SCRAPE_SESSIONS), [("alder", start, end, 3, 1)])
+    assert_same_rows(target.read(sessions.SCRAPE_SESSIONS), [("alder", start, end, 3, 1)])
 
 
 def test_a_time_in_the_future_closes_no_day_and_late_rows_are_kept(feed, target, catalog):
@@ -137,6 +144,20 @@ def test_a_time_in_the_future_closes_no_day_and_late_rows_are_kept(feed, target,
     assert column(target.read(monitors.LATE_ROWS), "delivered_on") == [date(2025, 7, 5)]
 
 
+def test_weekly_totals_survive_a_batch_that_is_offered_again(spark, feed, target, catalog):
+    hot_ids = hot_daily_ids(frame(spark, "price_feed"))
+    totals = partial(weekly.weekly_health, catalog=catalog, hot_ids=hot_ids)
+    feed.deliver(5, price("1", "2099-01-01"))
+    feed.run_and_stop_after_publishing(weekly.store_weeks, totals)
+    feed.deliver(6, price("1", "junk"))
+    feed.deliver(7, price("1", "2025-07-06"))
+    feed.run(weekly.store_weeks, totals)
+    assert_same_rows(
+        target.read(weekly.WEEKLY_HEALTH).select("week_start", "received_rows", "bad_time"),
+        [(date(2025, 6, 30), 2, 1), (date(2025, 7, 7), 1, 0)],
+    )
+
+
 def test_each_uploaded_file_is_loaded_once(spark, target, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
