@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from shelfledger.models.products import ProductCatalog
 from shelfledger.operators.skew import HotKeys
 from shelfledger.plans.build import MODELS, build, build_with_gates
 from shelfledger.plans.candidate import PRODUCTION, compare_marts, named_target
-from shelfledger.plans.daily import run_daily
+from shelfledger.plans.daily import DEFAULT_LEASE, run_daily
 from shelfledger.plans.ingest import ingest_archives
 from shelfledger.plans.merges import refresh_months
 from shelfledger.plans.raw_loads import append_past_mark, publish_if_consistent, stored_snapshot
@@ -97,7 +97,7 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 def _daily(spark: SparkSession, args: Arguments) -> bool:
     """Ingest, build and check."""
     archives, retailers = _archives(spark, args.archives), spark.read.parquet(args.retailers)
-    report = run_daily(_target(spark, args), archives, retailers, args.date)
+    report = run_daily(_target(spark, args), archives, retailers, args.date, args.lease_hours)
     _show(report.to_frame(spark))
     return report.failed
 
@@ -191,6 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("archives", help=archives_help)
     options.add_argument("retailers", help=retailers_help)
     options.add_argument("--date", type=date.fromisoformat, default=date.today())
+    options.add_argument(
+        "--lease-hours",
+        type=lambda hours: timedelta(hours=float(hours)),
+        default=DEFAULT_LEASE,
+        help="take over from a run that started this long ago; 0 after one was killed",
+    )
 
     command(_refresh).add_argument("feed", help="Parquet table of raw price rows")
 

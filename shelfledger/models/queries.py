@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.times import month_key
-from shelfledger.models import calendar, facts, marts, products, staging
+from shelfledger.models import calendar, marts, products, staging
 from shelfledger.models.star import StarSchema
+from shelfledger.models.stored import DIMENSION, MART, store_fact
 from shelfledger.sources.inputs import read_input
 from shelfledger.sources.target import Target
 
@@ -46,7 +46,7 @@ def int_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The product dimension, with an unknown member for orphan facts."""
     dimension = products.product_dimension(int_products(spark, data_dir))
-    return Target(spark, target).replace("dim_products", dimension)
+    return Target(spark, target).replace(DIMENSION, dimension)
 
 
 def dim_date(
@@ -59,17 +59,7 @@ def dim_date(
 
 def fct_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The price fact, published only if it has exactly one row per observation."""
-    star = StarSchema.from_folder(spark, data_dir)
-    passing = Observation()
-    history = star.history.observe(passing, F.count("*").alias("rows"))
-    with Target(spark, target).change() as draft:
-        rows = facts.fact_columns(star.with_keys(history))
-        fact = draft.replace("fct_prices", rows, month_key("observed_at"))
-        # Spark observes an empty stage not at all and a repeated one twice, so those are recounted.
-        stored = fact.count()
-        if stored == 0 or stored != passing.get["rows"]:
-            facts.verify_fact_rows(fact, staging.observation_keys(star.raw.prices))
-    return fact
+    return store_fact(Target(spark, target), StarSchema.from_folder(spark, data_dir))
 
 
 def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +71,7 @@ def mart_price_trends(spark: SparkSession, data_dir: str, target: str | None = N
     """Median, mean and range of prices and the share on sale, by retailer and month."""
     trends = marts.price_trends(valid_prices(spark, data_dir))
     with Target(spark, target).change() as draft:
-        mart = draft.replace("mart_price_trends", trends, month_key("price_month"), clustered=True)
+        mart = draft.replace(MART, trends, month_key("price_month"), clustered=True)
     return mart.orderBy(*marts.TREND_KEY)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +17,7 @@ from shelfledger.models.marts import trends_from_fact
 from shelfledger.models.products import identify_products, product_dimension
 from shelfledger.models.staging import clean_prices, clean_products, type_prices
 from shelfledger.operators.rows import report_frame
+from shelfledger.plans.concurrency import side_by_side
 from shelfledger.quality.checks import ERROR, SKIP, Check, CheckReport, CheckResult, run_checks
 from shelfledger.quality.suite import STAR_SCHEMA_CHECKS, suite_reader
 from shelfledger.sources.inputs import RawSnapshot
@@ -63,6 +64,12 @@ MODELS = {
     ),
 }
 
+# An ungated build has two steps. The chains of models within a step do not depend on each other.
+_STEPS = (
+    (("stg_prices",), ("stg_products", "int_products", "dim_products")),
+    (("fct_prices", "mart_price_trends"), ("dim_date",)),
+)
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -117,9 +124,10 @@ def build(
     with target.change() as draft:
         builder = _Builder(draft, raw, as_of)
         chosen |= set().union(*map(ancestors, chosen)) - set(draft.tables)
-        for name in filter(chosen.__contains__, MODELS):
-            builder.write(name)
-    report = BuildReport(draft.row_counts(*builder.written))
+        for step in _STEPS:
+            chains = [[name for name in chain if name in chosen] for chain in step]
+            side_by_side(target.spark, builder.write, chains)
+    report = BuildReport(draft.row_counts(*(name for name in MODELS if name in chosen)))
     log.info("built %s", report.rows)
     return report
 
@@ -145,7 +153,7 @@ def build_with_gates(
 
         for name in MODELS:
             if passes(ancestors(name)):
-                builder.write(name)
+                builder.write([name])
         passes(set(MODELS))
 
     report = BuildReport(
@@ -174,10 +182,11 @@ class _Builder:
         self.written: list[str] = []
         self._draft, self._raw, self._as_of = draft, raw.checked(), as_of
 
-    def write(self, name: str) -> None:
-        model = MODELS[name]
-        _store(self._draft, name, model.derive(*map(self._input, model.inputs)))
-        self.written.append(name)
+    def write(self, names: Iterable[str]) -> None:
+        for name in names:
+            model = MODELS[name]
+            _store(self._draft, name, model.derive(*map(self._input, model.inputs)))
+            self.written.append(name)
 
     def _input(self, name: str) -> object:
         match name:
@@ -188,7 +197,7 @@ class _Builder:
             case "spark":
                 return self._raw.prices.sparkSession
             case "as_of" if "stg_prices" in self.written:
-                return self._as_of or latest_day(self._draft.read("stg_prices"))
+                return self._as_of or latest_day(self._draft.read_last_partition("stg_prices"))
             case "as_of":
                 return self._as_of or latest_day(type_prices(self._raw.prices))
         return self._draft.read(name)

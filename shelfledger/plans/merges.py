@@ -11,6 +11,7 @@ from shelfledger.functions.times import month_key
 from shelfledger.models.facts import IntegrityError
 from shelfledger.models.staging import clean_prices, scraped_after
 from shelfledger.models.star import StarSchema
+from shelfledger.models.stored import DIMENSION, FACT, HISTORY
 from shelfledger.plans.build import rebuild_months
 from shelfledger.plans.upserts import INSERTED, UNCHANGED, UPDATED, upsert_observations
 from shelfledger.quality.checks import relationships, run_checks
@@ -20,7 +21,6 @@ from shelfledger.sources.target import Draft, Target
 
 log = logging.getLogger(__name__)
 
-DIMENSION, FACT, HISTORY = "dim_products", "fct_prices", "stg_prices"
 RETAINED = "retained"
 
 
@@ -56,7 +56,7 @@ def append_facts(target: Target, snapshot: RawSnapshot) -> None:
     with target.change() as draft:
         mark = None
         if FACT in draft.tables:
-            mark = draft.read(FACT).agg(F.max("observed_at")).first()[0]
+            mark = draft.read_last_partition(FACT).agg(F.max("observed_at")).first()[0]
         later = StarSchema(RawSnapshot(products, scraped_after(prices, mark)))
         upsert_dimension(draft, later.catalog.dimension)
         draft.append(FACT, later.fact, month_key("observed_at"))

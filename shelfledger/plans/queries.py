@@ -18,10 +18,12 @@ from shelfledger.models.calendar import COLLECTION_START
 from shelfledger.models.marts import TREND_KEY
 from shelfledger.models.products import ProductCatalog
 from shelfledger.models.star import StarSchema
+from shelfledger.models.stored import DIMENSION, FACT, HISTORY, MART
 from shelfledger.operators.rows import report_frame, union_all
 from shelfledger.plans import merges, product_history, raw_loads
 from shelfledger.plans.build import build, build_with_gates
 from shelfledger.plans.candidate import named_target, try_candidate
+from shelfledger.plans.concurrency import side_by_side
 from shelfledger.plans.daily import run_daily
 from shelfledger.plans.ingest import ingest_archives
 from shelfledger.quality.checks import offending_values
@@ -93,12 +95,13 @@ def build_gated(spark: SparkSession, data_dir: str, warehouse: str | None = None
     warehouse = warehouse or scratch_folder(spark)
     retailers = read_input(spark, data_dir, "known_retailers")
     snapshots = {"prior": prior_snapshot, "current": current_snapshot}
-    return union_all(
-        build_with_gates(named_target(spark, warehouse, name), read(spark, data_dir), retailers)
-        .nodes_frame(spark)
-        .select(F.lit(name).alias("snapshot"), "*")
-        for name, read in snapshots.items()
-    )
+
+    def nodes(name: str) -> DataFrame:
+        target = named_target(spark, warehouse, name)
+        report = build_with_gates(target, snapshots[name](spark, data_dir), retailers)
+        return report.nodes_frame(spark).select(F.lit(name).alias("snapshot"), "*")
+
+    return union_all(side_by_side(spark, nodes, snapshots))
 
 
 def build_isolated_target(
@@ -123,7 +126,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     archives = read_input(spark, data_dir, "source_archives")
     run_date = archives.agg(F.max("fetched_at").cast("date")).first()[0] or COLLECTION_START
     run_daily(store, archives, read_input(spark, data_dir, "known_retailers"), run_date)
-    return store.read("mart_price_trends").orderBy(*TREND_KEY)
+    return store.read(MART).orderBy(*TREND_KEY)
 
 
 def upsert_dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -133,10 +136,10 @@ def upsert_dim_products(spark: SparkSession, data_dir: str, target: str | None =
         ProductCatalog.from_raw(read_input(spark, data_dir, table)).dimension
         for table in ("prior_product", "raw_product")
     )
-    store.replace(merges.DIMENSION, prior)
+    store.replace(DIMENSION, prior)
     with store.change() as draft:
         actions = merges.upsert_dimension(draft, current)
-    return store.read(merges.DIMENSION).join(actions, "product_key")
+    return store.read(DIMENSION).join(actions, "product_key")
 
 
 def append_facts_stable_keys(
@@ -147,13 +150,13 @@ def append_facts_stable_keys(
     merges.append_facts(store, prior_snapshot(spark, data_dir))
     start = store.latest().number
     merges.append_facts(store, current_snapshot(spark, data_dir))
-    return store.latest().read_marking_new(merges.FACT, since=start)
+    return store.latest().read_marking_new(FACT, since=start)
 
 
 def merge_price_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the clean price history, and say what that did to each observation."""
     store = Target(spark, target)
-    build(store, current_snapshot(spark, data_dir), models=[merges.HISTORY])
+    build(store, current_snapshot(spark, data_dir), models=[HISTORY])
     return merges.merge_feed(store, read_input(spark, data_dir, "price_feed"))
 
 
@@ -164,7 +167,7 @@ def refresh_touched_months(
     store = Target(spark, target)
     build(store, current_snapshot(spark, data_dir))
     months = merges.refresh_months(store, read_input(spark, data_dir, "price_feed"))
-    mart = store.read("mart_price_trends")
+    mart = store.read(MART)
     return mart.withColumn("refreshed", month_key("price_month").isin(months))
 
 

@@ -16,8 +16,9 @@ WITH checks AS (
     ) AS listed (model, column_names, check_name)
 )
 SELECT snapshot, model, column_name, check_name,
-    if(check_name = 'known_vendors', count(row_count), coalesce(sum(row_count), 0))::BIGINT
-        AS failures,
+    if(
+        check_name IN ('not_null', 'relationships'), coalesce(sum(row_count), 0), count(row_count)
+    )::BIGINT AS failures,
     if(failures = 0, 'PASS', if(check_name = 'known_vendors', 'WARN', 'ERROR'))
         AS status
 FROM (SELECT unnest(['prior', 'current']) AS snapshot, * FROM checks)

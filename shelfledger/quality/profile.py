@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import PLAIN_PRICE, parse_price, price_format
 from shelfledger.functions.text import blank_to_null
+from shelfledger.operators.medians import value_counts
 from shelfledger.operators.rows import total, union_all
 
 # An id with this share of all price rows is reported as flooding the file.
@@ -20,25 +21,22 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once. Values are counted before they are examined.
     """
-    keys = ["table_name", "column_name"]
-    cells = []
-    for table, frame in tables.items():
-        label = F.lit(table).alias("table_name")
-        names = F.lit([name.lower() for name in frame.columns])
-        pairs = F.inline(F.arrays_zip(names, F.array(*frame.columns))).alias("column_name", "value")
-        cells.append(frame.select(label, pairs, F.lit(1).alias("rows")))
-        # A cell of no weight keeps the columns of an empty table in the report.
-        seed = frame.sparkSession.range(0, 1, numPartitions=1)
-        cells.append(
-            seed.select(label, F.explode(names).alias("column_name"), F.lit(0).alias("rows"))
-        )
+    return union_all(
+        _profile(frame).select(F.lit(table).alias("table_name"), "*")
+        for table, frame in tables.items()
+    )
+
 
+def _profile(frame: DataFrame) -> DataFrame:
+    cells = F.posexplode(F.array(*frame.columns)).alias("position", "value")
+    counts = value_counts(frame.select(cells), ["position"], "value")
+    # One row without a count per column keeps an empty table in the report.
+    positions = frame.sparkSession.range(0, len(frame.columns), numPartitions=1).toDF("position")
+    names = F.lit([name.lower() for name in frame.columns])
     value, trimmed = F.col("value"), F.trim("value")
     return (
-        union_all(cells)
-        .groupBy(*keys, "value")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy(*keys)
+        union_all([counts, positions])
+        .groupBy(F.get(names, F.col("position").cast("int")).alias("column_name"))
         .agg(
             total("rows").alias("row_count"),
             total("rows", value.isNull()).alias("null_count"),

@@ -3,8 +3,9 @@
 Spark's CSV reader does not fit these sources. It applies one header to all files, reads a file
 with quoted line breaks in a single task, and repairs malformed quoting without saying so.
 
-The patterns are possessive, so they run in linear time and constant stack, and they mean the
-same in Java and in Python.
+The patterns never backtrack, so they run in linear time and constant stack, and they mean the
+same in Java and in Python. Runs of characters are atomic groups rather than possessive, because
+Java has a much faster loop for those.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from shelfledger.functions.text import null_if_any, without
 
 LINE_END = r"\r?\n"
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_UP_TO_SEPARATOR = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_IN_QUOTES = r'(?:(?>[^"]+)|"")*+'
+_UP_TO_SEPARATOR = r"(?:(?>[^,\r\n]+)|\r(?!\n))*+"
 
 # The words that stand for null in the publisher's files: the default missing values of pandas.
 MISSING_VALUE_WORDS = (
@@ -60,7 +61,7 @@ class CsvFormat:
     def record_pattern(self) -> str:
         """Matches one record without its line end. It cannot get past an unclosed quote."""
         field = self._lead + self._field
-        return rf'(?:[^"\r\n]*+(?={LINE_END})|{field}(?:,{field})*+)'
+        return rf'(?:(?>[^"\r\n]*)(?={LINE_END})|{field}(?:,{field})*+)'
 
     def texts(self, record: Column) -> Column:
         """All fields of a record, without their quoting."""

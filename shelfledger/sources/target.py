@@ -65,6 +65,11 @@ class Version:
             folders = [folder for folder in folders if _partition(name, folder) in partitions]
         return self._scan(name, folders)
 
+    def read_last_partition(self, name: str) -> DataFrame:
+        """Only a table's highest partition, such as its latest month."""
+        partitions = sorted(_partition(name, folder) for folder in self._folders(name))
+        return self.read(name, partitions[-1:])
+
     def read_marking_new(self, name: str, since: int) -> DataFrame:
         """A table with the column ``is_new``: the row was written after version ``since``."""
         folders = self._folders(name)

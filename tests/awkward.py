@@ -9,6 +9,8 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 
+from tests.builders import listing, price
+
 HOT_ID = "7"
 
 _VENDORS = ["Alder", " alder", "BIRCH", "birch ", "Cedar", "Érable"] * 3
@@ -38,6 +40,13 @@ _ODD_TIMES = [None, "", "pending", "1719830460", "09:41", "2024", "2025-02-30",
 # The hour that summer time skips in the tests' session zone.
 _SKIPPED_HOUR = "2024-03-10 02:30:00"
 
+# One product whose pack gets smaller at the same price, which chance would rarely produce.
+_SHRUNK_LISTINGS = [
+    listing("50", "Cedar", units="500g", sku="shrinks"),
+    listing("51", "Cedar", units="450g", sku="shrinks"),
+]
+_SHRUNK_PRICES = [price("50", "2024-03-01", "3.00"), price("51", "2025-03-01", "3.00")]
+
 
 def tables() -> dict[str, list[tuple]]:
     draw = random.Random(0)
@@ -54,8 +63,8 @@ def tables() -> dict[str, list[tuple]]:
     quarters = [date(2024, 2, 25), date(2024, 3, 5), date(2024, 5, 30), date(2025, 3, 1)]
     lasting = _listings(draw, 30)
     return {
-        "raw_product": [*lasting, *_listings(draw, 25)],
-        "raw_price": prices,
+        "raw_product": [*lasting, *_listings(draw, 25), *_SHRUNK_LISTINGS],
+        "raw_price": prices + _SHRUNK_PRICES,
         "prior_product": [*lasting[:20], *_listings(draw, 15)],
         "prior_price": [row for row in _prices(draw, spring_2024, 600) if row[0] is not None],
         "product_snapshots": [(day, *row) for day in quarters for row in draw.sample(lasting, 22)],

@@ -25,6 +25,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Checksum files and plan descriptions cost more than the tests' few rows do.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
             # No query here runs long enough to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pytest
 
+from shelfledger.models.stored import DIMENSION, FACT, HISTORY, MART, stored_valid_prices
 from shelfledger.plans import merges
 from shelfledger.plans.build import build, build_with_gates
 from shelfledger.plans.candidate import named_target, try_candidate
 from shelfledger.quality.suite import check_target
 from shelfledger.sources.inputs import current_snapshot, read_input
+from shelfledger.sources.target import Target
 from tests.builders import frame, listing, price, retailers, snapshot
 from tests.support import assert_same_rows, column, stated_rows, stopping_at
 
 PRODUCTS = [listing("1", sku="A")]
 PRICES = [price("1", "2024-04-30", "4.00"), price("1", "2024-05-01", "5.00")]
-MART = "mart_price_trends"
+
+
+@pytest.fixture(scope="module")
+def built_once(spark, tmp_path_factory) -> str:
+    root = str(tmp_path_factory.mktemp("built"))
+    build(Target(spark, root), snapshot(spark, PRODUCTS, PRICES))
+    return root
 
 
 @pytest.fixture
-def built(spark, target):
-    build(target, snapshot(spark, PRODUCTS, PRICES))
+def built(built_once, target) -> Target:
+    shutil.copytree(built_once, target.root)
     return target
 
 
@@ -38,6 +47,12 @@ def test_a_stopped_build_and_a_check_leave_the_target_as_it_was(spark, built):
     assert built.read("stg_prices").count() == 2
 
 
+def test_analyses_can_start_from_some_months_of_the_stored_fact(built):
+    may = stored_valid_prices(built.latest(), [202405])
+    assert_same_rows(may.select("vendor", "current_price"), [("shop", 5)])
+    assert _files(built, FACT, 202404).isdisjoint(may.inputFiles())
+
+
 def test_chosen_models_are_built_with_their_missing_parents_only(spark, target):
     raw = snapshot(spark, PRODUCTS, PRICES)
     first = build(target, raw, models=["dim_products"])
@@ -87,21 +102,21 @@ def test_a_refresh_rewrites_only_the_touched_months(spark, built):
 
 
 def test_new_and_dearer_rows_rewrite_no_stored_file(spark, target):
-    build(target, snapshot(spark, PRODUCTS, PRICES), models=[merges.HISTORY])
-    may = _files(target, merges.HISTORY, 202405)
+    build(target, snapshot(spark, PRODUCTS, PRICES), models=[HISTORY])
+    may = _files(target, HISTORY, 202405)
     feed = frame(spark, "raw_price", [price("1", "2024-05-01", "9.00"), price("1", "2024-05-02")])
     assert column(merges.merge_feed(target, feed), "merge_action") == ["inserted", "unchanged"]
-    assert may < _files(target, merges.HISTORY, 202405)
+    assert may < _files(target, HISTORY, 202405)
 
 
 def test_a_merged_history_equals_one_cleaned_all_at_once(spark, awkward_dir, target):
-    build(target, current_snapshot(spark, awkward_dir), models=[merges.HISTORY])
+    build(target, current_snapshot(spark, awkward_dir), models=[HISTORY])
     feed = read_input(spark, awkward_dir, "price_feed")
     merges.merge_feed(target, feed.where("day(delivered_on) > 17"))
-    with stopping_at(merges.HISTORY):
+    with stopping_at(HISTORY):
         merges.merge_feed(target, feed)
     merges.merge_feed(target, feed)
-    history = target.read(merges.HISTORY)
+    history = target.read(HISTORY)
     columns = ", ".join(history.columns)
     assert_same_rows(
         history, stated_rows(awkward_dir, "facts_by_history", columns, "history = 'merged'")
@@ -112,5 +127,5 @@ def test_appended_facts_keep_their_products_when_an_id_is_reused(spark, target):
     merges.append_facts(target, snapshot(spark, PRODUCTS, PRICES[:1]))
     for _ in range(2):
         merges.append_facts(target, snapshot(spark, [listing("1", sku="B")], PRICES))
-    facts = target.read(merges.FACT).join(target.read(merges.DIMENSION), "product_key")
+    facts = target.read(FACT).join(target.read(DIMENSION), "product_key")
     assert_same_rows(facts.select("date_key", "sku"), [(20240430, "A"), (20240501, "B")])
