@@ -1,4 +1,8 @@
-"""The command line. It exits with 1 if a check ends in an error or a snapshot is refused."""
+"""The command line.
+
+It exits with 1 if a check ends in an error or a snapshot is refused, and with 2 if the job could
+not run because a table or column is missing or another job holds the target.
+"""
 
 from __future__ import annotations
 
@@ -22,11 +26,13 @@ from shelfledger.plans.raw_loads import append_past_mark, publish_if_consistent,
 from shelfledger.quality.suite import check_target
 from shelfledger.session import start_session
 from shelfledger.sources.archives import list_archives
-from shelfledger.sources.inputs import current_snapshot
-from shelfledger.sources.target import Target
+from shelfledger.sources.inputs import MissingColumnsError, current_snapshot
+from shelfledger.sources.target import ConcurrentWriteError, MissingTableError, Target
 from shelfledger.streaming import alerts, facts, loads, monitors, sessions, weekly
 from shelfledger.streaming.runner import BatchJob, start_job, watch_deliveries, watch_uploads
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 # A command returns whether it failed.
 Command = Callable[[SparkSession, Arguments], bool | None]
@@ -51,7 +57,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfledger").setLevel(logging.INFO)
-    failed = arguments.run(start_session(arguments.master), arguments)
+    try:
+        failed = arguments.run(start_session(arguments.master), arguments)
+    except (MissingColumnsError, MissingTableError, ConcurrentWriteError) as error:
+        log.error("%s", error)
+        return 2
     return 1 if failed else 0
 
 

@@ -29,7 +29,8 @@ class StarSchema:
     """Derives each model from a raw snapshot on first use. Nothing is stored.
 
     The prices are shuffled once, by daily id. That serves deduplication, the join to products
-    that are too many to broadcast, and the map side of aggregations per product.
+    that are too many to broadcast, and the map side of aggregations per product. For that join,
+    ``history`` and ``observations`` may carry an extra column of salt.
     """
 
     def __init__(self, raw: RawSnapshot) -> None:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.ranking import top_one_by
 
-_SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _LEAST_SAMPLED_ROWS = 20
 # Beyond these, a key holds under a thousandth of the rows and goes without salt.
@@ -30,10 +30,12 @@ class HotKeys:
     def __init__(self, source: DataFrame, *keys: str) -> None:
         self._source, self._keys = source, list(keys)
         self._partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # A name of its own, because salt from another sample would not meet its lookup rows.
+        self._salt = f"_salt_{uuid4().hex[:8]}"
 
     def deal(self, facts: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
         """Add the salt, a hash of values that vary among the rows of one key."""
-        return facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), self._salts()))
+        return facts.withColumn(self._salt, F.pmod(F.xxhash64(*spread_by), self._salt_count()))
 
     def join(
         self, facts: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]
@@ -44,9 +46,10 @@ class HotKeys:
         """
         if not self._hashes:
             return facts.join(lookup, self._keys, how)
-        dealt = facts if _SALT in facts.columns else self.deal(facts, spread_by)
-        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
-        return dealt.join(copied, [*self._keys, _SALT], how).drop(_SALT)
+        dealt = facts if self._salt in facts.columns else self.deal(facts, spread_by)
+        each_salt = F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
+        copied = lookup.withColumn(self._salt, each_salt)
+        return dealt.join(copied, [*self._keys, self._salt], how).drop(self._salt)
 
     def top_one_before_join(
         self, facts: DataFrame, per: Sequence[str], order: Sequence[Column | str]
@@ -60,13 +63,13 @@ class HotKeys:
         if self._hashes:
             hot = top_one_by(facts.where(self._is_hot()), [*per, *self._keys], order)
             facts = self.deal(facts.where(~self._is_hot()).union(hot), per)
-            join_keys = [*self._keys, _SALT]
+            join_keys = [*self._keys, self._salt]
         return top_one_by(facts.repartition(*join_keys), [*join_keys, *per], order)
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self._keys).isin(self._hashes)
 
-    def _salts(self) -> Column:
+    def _salt_count(self) -> Column:
         salts = _SALTS_PER_PARTITION * self._partitions
         return F.when(self._is_hot(), salts).otherwise(1).cast("long")
 

@@ -31,16 +31,20 @@ def try_candidate(
 
 
 def compare_marts(production: Target, candidate: Target) -> DataFrame:
-    """For each mart, the rows on either side and those without a partner on the other."""
+    """For each mart, the rows on either side and those without a partner on the other.
+
+    A mart that a gated build of the candidate has skipped counts as empty.
+    """
     live, trial = production.latest(), candidate.latest()
-    return union_all(
-        count_differences(live.read(name), trial.read(name)).select(
+
+    def compare(name: str) -> DataFrame:
+        rows = live.read(name)
+        return count_differences(rows, trial.read(name, like=rows)).select(
             F.lit(name).alias("model"),
             F.col("left_rows").alias("production_rows"),
             F.col("right_rows").alias("candidate_rows"),
             F.col("only_left").alias("only_production"),
             F.col("only_right").alias("only_candidate"),
         )
-        for name, model in MODELS.items()
-        if model.layer == "marts"
-    )
+
+    return union_all(compare(name) for name, model in MODELS.items() if model.layer == "marts")

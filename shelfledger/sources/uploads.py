@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.sources.csv_text import LINE_END, UPLOAD_CSV
 from shelfledger.sources.inputs import PRICE_COLUMNS
+from shelfledger.sources.scratch import materialize, staging_folder
 from shelfledger.sources.target import Draft
 
 ACCEPTED_TABLE = "uploaded_prices"
@@ -52,11 +53,12 @@ def load_uploads(draft: Draft, uploads: DataFrame) -> tuple[DataFrame, DataFrame
 
     Returns the accepted and the rejected rows that this call wrote.
     """
-    records = split_records(uploads)
-    well_formed = UPLOAD_CSV.is_well_formed(F.col("record"), len(PRICE_COLUMNS))
     positions = {name: F.lit(position) for position, name in enumerate(PRICE_COLUMNS)}
-    values = UPLOAD_CSV.with_columns(records.where(well_formed), positions)
-    return (
-        draft.append(ACCEPTED_TABLE, values.select("file_id", *PRICE_COLUMNS)),
-        draft.append(REJECTED_TABLE, records.where(~well_formed)),
-    )
+    record = F.col("record")
+    malformed = F.when(~UPLOAD_CSV.is_well_formed(record, len(PRICE_COLUMNS)), record)
+    values = UPLOAD_CSV.with_columns(split_records(uploads), positions)
+    with staging_folder(uploads.sparkSession) as staging:
+        parsed = materialize(values.withColumn("record", malformed), staging)
+        accepted = parsed.where(record.isNull()).select("file_id", *PRICE_COLUMNS)
+        rejected = parsed.where(record.isNotNull()).drop(*PRICE_COLUMNS)
+        return draft.append(ACCEPTED_TABLE, accepted), draft.append(REJECTED_TABLE, rejected)

@@ -10,7 +10,7 @@ import pytest
 from shelfledger.models.stored import DIMENSION, FACT, HISTORY, MART, stored_valid_prices
 from shelfledger.plans import merges
 from shelfledger.plans.build import build, build_with_gates
-from shelfledger.plans.candidate import named_target, try_candidate
+from shelfledger.plans.candidate import compare_marts, named_target, try_candidate
 from shelfledger.quality.suite import check_target
 from shelfledger.sources.inputs import current_snapshot, read_input
 from shelfledger.sources.target import Target
@@ -90,6 +90,10 @@ def test_a_candidate_is_built_apart_from_production(spark, built, tmp_path):
         try_candidate(built, built, raw, known)
 
 
+def test_marts_that_a_candidate_lacks_count_as_empty(spark, built):
+    assert ("fct_prices", 2, 0, 2, 0) in compare_marts(built, Target(spark)).collect()
+
+
 def test_a_refresh_rewrites_only_the_touched_months(spark, built):
     tables = ("stg_prices", "fct_prices", MART)
     april = [_files(built, table, 202404) for table in tables]

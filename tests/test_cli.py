@@ -38,6 +38,11 @@ def test_a_refused_snapshot_fails_the_command(run, tmp_path):
     assert run("load", tmp_path / "house", tables) == 1
 
 
+def test_a_build_before_any_load_says_what_is_missing(run, tmp_path, caplog):
+    assert run("build", tmp_path) == 2
+    assert "has no table raw_product" in caplog.text
+
+
 def test_a_named_query_is_shown(run, awkward_dir, capsys):
     assert run("query", "barcode_audit", awkward_dir) == 0
     assert "bad_check_digit" in capsys.readouterr().out

@@ -20,6 +20,7 @@ from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.operators.ranking import nulls_last, top_one_by
 from shelfledger.operators.rows import count_differences, repeat_rows, report_frame
 from shelfledger.operators.set_similarity import set_id, similar_sets
+from shelfledger.operators.skew import HotKeys
 from tests.support import assert_same_rows, column, plan_of
 
 
@@ -50,6 +51,14 @@ def test_a_salted_join_deals_the_hot_key_over_the_partitions(spark):
     assert max(column(hot_rows, "n")) < 10_000 / 3
 
 
+def test_salt_from_another_sample_is_not_reused(spark_at_scale):
+    facts, lookup = _skewed_facts(spark_at_scale), _lookup(spark_at_scale)
+    facts = facts.withColumn("parity", F.col("id") % 2)
+    dealt = HotKeys(facts, "parity").deal(facts, ["id"])
+    joined = attach(dealt, lookup, "key", spread_by=["id"])
+    assert joined.count() == facts.join(lookup, "key").count()
+
+
 def test_broadcast_is_decided_by_measured_bytes(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, "10000")
