@@ -34,7 +34,7 @@ def cluster_by(rows: DataFrame, value: Column) -> DataFrame:
 
 
 def partitions_of(rows: DataFrame, partition_by: Column) -> list[int]:
-    """The calendar partitions, such as months or days, that rows fall in."""
+    """The partitions that rows fall in, for a value bounded by the calendar, such as the month."""
     return sorted(row[0] for row in rows.select(partition_by).distinct().collect())
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.operators.lookup import attach, broadcast_if_small
+from shelfledger.operators.partitioning import partitions_of
 from shelfledger.operators.ranking import before_here, top_one_by, up_to_here
 from shelfledger.plans.raw_loads import RAW_PRICE, RAW_PRODUCT, RawCounts, load_summary
 from shelfledger.sources.archives import OK, inspect, read_member, stage
@@ -50,8 +51,9 @@ def ingest_archives(target: Target, archives: DataFrame, until: date | None = No
         pending = materialize(_pending_fetches(draft, archives), staging)
         blocks, inspected = _open_changed(archives, pending, staging)
         decided = materialize(_decide(pending, inspected), staging)
+        decided = decided.withColumn("run", F.lit(draft.number))
         _replace_sources(draft, blocks, decided)
-        logged = draft.append(FETCH_LOG, decided.withColumn("run", F.lit(draft.number)))
+        logged = draft.append(FETCH_LOG, decided)
     return IngestReport(logged, load_summary(draft))
 
 
@@ -138,15 +140,24 @@ def _decide(pending: DataFrame, inspected: DataFrame) -> DataFrame:
 
 
 def _replace_sources(draft: Draft, blocks: DataFrame, decided: DataFrame) -> None:
-    """Swap each source's rows for those of its last loaded archive; earlier ones are not parsed."""
-    loaded = decided.where(F.col("action") == "loaded")
-    if RAW_PRICE in draft.tables and loaded.isEmpty():
-        return
-    latest = top_one_by(loaded, ["source_id"], _latest_first()).select("archive_id", "source_id")
+    """Swap each source's rows for those of its last loaded archive.
+
+    The raw tables are partitioned by the run that loaded the rows, and only partitions that hold
+    a replaced source are rewritten. Sources that rarely change so settle in untouched ones.
+    """
+    is_loaded, run = F.col("action") == "loaded", F.col("run")
+    latest = top_one_by(decided.where(is_loaded), ["source_id"], _latest_first())
+    sources = latest.select("source_id")
+    stale_runs = []
+    if FETCH_LOG in draft.tables:
+        loads = draft.read(FETCH_LOG).where(is_loaded)
+        holdings = loads.groupBy("source_id").agg(F.max(run).alias("run"))
+        stale_runs = partitions_of(holdings.join(sources, "source_id"), run)
+
     for member, table in _RAW_TABLES.items():
-        rows = read_member(blocks, member, latest)
-        if table in draft.tables:
-            stored, sources = draft.read(table), latest.select("source_id")
+        rows = read_member(blocks, member, latest.select("archive_id", "source_id", "run"))
+        if stale_runs:
+            stored = draft.read(table, stale_runs)
             kept = attach(stored, sources, "source_id", "left_anti", spread_by=stored.columns)
             rows = rows.unionByName(kept)
-        draft.replace(table, rows)
+        draft.replace(table, rows, run, only=stale_runs, clustered=True)

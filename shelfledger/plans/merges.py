@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_key
 from shelfledger.models.facts import IntegrityError
-from shelfledger.models.staging import clean_prices, scraped_after
+from shelfledger.models.staging import scraped_after
 from shelfledger.models.star import StarSchema
 from shelfledger.models.stored import DIMENSION, FACT, HISTORY
 from shelfledger.plans.build import rebuild_months
@@ -71,7 +71,7 @@ def merge_feed(target: Target, feed: DataFrame) -> DataFrame:
     Returns every observation that the feed mentions, as now stored, with its ``merge_action``.
     """
     with target.change() as draft:
-        changes = upsert_observations(draft, HISTORY, clean_prices(feed))
+        changes = upsert_observations(draft, HISTORY, feed)
     return changes.log.select("after.*", "merge_action")
 
 
@@ -81,7 +81,7 @@ def refresh_months(target: Target, feed: DataFrame) -> list[int]:
     Only the months that the feed touches are rewritten; they are returned as yyyyMM.
     """
     with target.change() as draft, staging_folder(target.spark) as staging:
-        months = upsert_observations(draft, HISTORY, clean_prices(feed), staging).months
+        months = upsert_observations(draft, HISTORY, feed, staging).months
         rebuild_months(draft, months)
     log.info("refreshed the months %s", months)
     return months

@@ -1,19 +1,20 @@
 """Merge price rows into a stored table of observations, the cheapest winning.
 
-A delivery is tiny beside the history that it joins. So the stored rows are only scanned, in the
-months that the delivery mentions, while the delivery's keys travel to them. New observations are
-appended, and a month is rewritten only if one of its stored rows loses.
+A delivery is tiny beside the history that it joins. So only the months that it mentions are read,
+and while its keys fit a broadcast, only the rows that it mentions are shuffled. New observations
+are appended, and a month is rewritten only if one of its stored rows loses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_key
-from shelfledger.models.staging import WINNER_ORDER, observation
+from shelfledger.models.staging import WINNER_ORDER, clean_prices, observation, timed_prices
 from shelfledger.operators.lookup import fits_broadcast
 from shelfledger.operators.partitioning import cluster_by, partitions_of
 from shelfledger.operators.ranking import nulls_last_key
@@ -48,29 +49,36 @@ class Changes:
 
 
 def upsert_observations(
-    draft: Draft, table: str, rows: DataFrame, folder: str | None = None
+    draft: Draft,
+    table: str,
+    raw_price: DataFrame,
+    folder: str | None = None,
+    clean: Callable[[DataFrame], DataFrame] = clean_prices,
 ) -> Changes:
-    """Merge clean rows, one per observation, into a table that is partitioned by month.
+    """Merge raw price rows into a table that is partitioned by month.
 
-    The returned changes can be read for as long as the scratch ``folder`` exists.
+    Args:
+        folder: The scratch folder for the returned changes, which last as long as it does.
+        clean: Turns raw rows into rows of the table, one per observation.
     """
     month = month_key("observed_at")
-    delivered = materialize(rows, folder)
-    months = partitions_of(delivered, month)
-    small = fits_broadcast(delivered.select(observation()))
+    mentioned, delivered = timed_prices(raw_price), clean(raw_price)
+    months = partitions_of(mentioned, month)
+    small = fits_broadcast(mentioned.select(observation()))
 
-    def stored(in_months: list[int], how: str, others: DataFrame) -> DataFrame:
+    def filter_by(stored: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(observation().alias("other"))
-        return draft.read(table, in_months, like=rows).join(
-            F.broadcast(keys) if small else keys, observation() == F.col("other"), how
-        )
+        return stored.join(F.broadcast(keys) if small else keys, observation() == keys.other, how)
+
+    rivals = draft.read(table, months, like=delivered)
+    if small:
+        rivals = filter_by(rivals, mentioned, "semi")
+    changes = Changes(months, materialize(_change_log(rivals, delivered), folder))
 
-    log = materialize(_change_log(stored(months, "left_semi", delivered), delivered), folder)
-    changes = Changes(months, log)
     rewritten = partitions_of(changes.displaced, month)
-    survivors = stored(rewritten, "left_anti", changes.displaced)
-    added = cluster_by(changes.added, month)
-    draft.replace(table, survivors.unionByName(added), month, only=rewritten, clustered=True)
+    survivors = filter_by(draft.read(table, rewritten, like=delivered), changes.displaced, "anti")
+    rows = survivors.unionByName(cluster_by(changes.added, month))
+    draft.replace(table, rows, month, only=rewritten, clustered=True)
     return changes
 
 

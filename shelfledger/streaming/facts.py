@@ -103,7 +103,9 @@ def update_cheapest_offers(draft: Draft, batch: DataFrame, catalog: ProductCatal
 
 @contextmanager
 def _merged(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> Iterator[Changes]:
-    resolved = catalog.with_products(clean_prices(batch), hot_daily_ids(batch))
-    facts = fact_columns(resolved, keep=["product_daily_id", *WORKING_COLUMNS])
+    def as_facts(raw_price: DataFrame) -> DataFrame:
+        resolved = catalog.with_products(clean_prices(raw_price), hot_daily_ids(raw_price))
+        return fact_columns(resolved, keep=["product_daily_id", *WORKING_COLUMNS])
+
     with staging_folder(batch.sparkSession) as staging:
-        yield upsert_observations(draft, FEED_FACTS, facts, staging)
+        yield upsert_observations(draft, FEED_FACTS, batch, staging, as_facts)

@@ -82,6 +82,20 @@ def test_ingest_in_several_runs_equals_a_loop_over_the_fetches(spark, target):
     _assert_holds(target, log, products, prices)
 
 
+def test_reloading_one_source_leaves_the_files_of_an_earlier_one(spark, target):
+    fetches = [
+        fetch(day, snapshot_zip(prices=f"{day}\n"), source=source, day=day)
+        for day, source in ((1, 1), (2, 2), (3, 2))
+    ]
+    archives = frame(spark, "source_archives", fetches)
+    ingest_archives(target, archives, until=date(2024, 3, 1))
+    (first,) = target.latest().paths(RAW_PRICE)
+    for day in (2, 3):
+        ingest_archives(target, archives, until=date(2024, 3, day))
+    assert first in target.latest().paths(RAW_PRICE)
+    assert column(target.read(RAW_PRICE), "product_id") == ["1", "3"]
+
+
 def test_the_daily_mart_equals_that_of_the_archives_read_one_by_one(
     spark, medium_dir, target, tmp_path
 ):
