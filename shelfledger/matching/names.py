@@ -36,9 +36,11 @@ def similar_names(dimension: DataFrame, threshold: Fraction = LEAST_SIMILARITY)
     half = materialize(
         attach(keys.toDF(*side_a, "key_a"), seller_pairs, side_a, spread_by=["key_a"])
     )
-    pairs = attach(
-        half.repartition("key_a"), keys.toDF(*side_b, "key_b"), side_b, spread_by=["key_a"]
+    # A name that floods one retailer is on side a, and must not be gathered here for nothing.
+    partners = attach(
+        keys.toDF(*side_b, "key_b"), seller_pairs[side_b], side_b, "semi", spread_by=["key_b"]
     )
+    pairs = attach(half.repartition("key_a"), partners, side_b, spread_by=["key_a"])
     in_order = F.col("key_a") < F.col("key_b")
     vendor_a, vendor_b = F.col("vendor_a"), F.col("vendor_b")
     return pairs.select(

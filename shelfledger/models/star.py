@@ -52,6 +52,7 @@ class StarSchema:
 
     @cached_property
     def history_with_notes(self) -> DataFrame:
+        """The clean price history with all its columns."""
         return self._clean(self.raw.prices)
 
     @cached_property
