@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 # A word is anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
-SPANS_TYPE = "array<struct<start:int,end:int>>"
-
 
 def spare_prefix(frame: DataFrame) -> str:
     """A prefix for working columns that no column of ``frame`` starts with."""
@@ -41,9 +39,14 @@ def words(text: Column | str, pattern: str = SPACED_WORD) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def bytes_key(data: Column) -> Column:
+    """128 bits of a cryptographic hash, which stand for a value in joins."""
+    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
+
+
 def text_key(text: Column | str) -> Column:
-    """128 bits that stand for a text in joins, where ids may be null or repeated."""
-    return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, 16)
+    """Identifies a document by its text, since ids may be null or repeated."""
+    return bytes_key(or_empty(text))
 
 
 def joined_sha256(values: Column) -> Column:
