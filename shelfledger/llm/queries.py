@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm.columns import joined_sha256, or_empty
+from shelfledger.llm.columns import joined_sha256, or_empty, span_total
 from shelfledger.llm.decontamination import flag_contamination
 from shelfledger.llm.html_extraction import extract_main_text, label_by_content
 from shelfledger.llm.markov import labelled_samples, train_model
+from shelfledger.llm.minhash import Similarity
+from shelfledger.llm.near_dedup import group_near_duplicates
 from shelfledger.llm.piece_model import load_piece_model
 from shelfledger.llm.quality_rules import BASE_RULES, judge_quality
 from shelfledger.llm.secret_scan import PATTERN_DETECTORS, RANDOM_KIND, find_secrets
 from shelfledger.llm.sentence_pieces import decode_texts, encode_texts, token_count
 from shelfledger.llm.sharding import assign_shards
+from shelfledger.llm.suffix_dedup import remove_repeats
 from shelfledger.llm.token_counts import length_histogram
 from shelfledger.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, learn_templates
 from shelfledger.sources.inputs import read_input
@@ -54,7 +54,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failures = (rule.rejects(*map(F.col, rule.needs)) for rule in BASE_RULES)
     judged = judge_quality(read_input(spark, data_dir, "documents"), report=measures)
-    return judged.select("doc_id", *measures, reduce(operator.or_, failures).alias("base_failed"), "kept")
+    return judged.select("doc_id", *measures, F.greatest(*failures).alias("base_failed"), "kept")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when repeated 200-byte strings go, and a digest of the rest."""
+    return remove_repeats(read_input(spark, data_dir, "documents"), length=200).select(
+        "doc_id",
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+        span_total(F.col("removed_spans")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among texts that are linked by 85% of their three-word shingles."""
+    docs = read_input(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=3, percent=85))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the quality of pages at similar paths."""
     pages = read_input(spark, data_dir, "pages")
