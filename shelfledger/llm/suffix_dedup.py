@@ -17,10 +17,11 @@ Hashes only decide where a suffix is sorted; whether it repeats is decided on it
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm import columns, fragments
@@ -28,6 +29,7 @@ from shelfledger.operators.lookup import attach
 from shelfledger.sources.scratch import materialize, staging_folder
 
 _LONGEST_WINDOW = 2**16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 2**18) -> DataFrame:
@@ -50,7 +52,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 2**18
     )
     reach = length - length // 3
     key, spans = (columns.spare_prefix(docs) + name for name in ("key", "spans"))
-    with staging_folder(docs.sparkSession) as folder:
+    with staging_folder(docs.sparkSession) as folder, _shuffles_released(docs.sparkSession):
         found = _repeats(texts, length, (reach, math.isqrt(reach), 1), bucket_bytes, folder)
         by_text = found.groupBy("key").agg(
             F.collect_list(F.struct("start", "end")).alias("spans"), F.max("end").alias("last")
@@ -67,6 +69,20 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 2**18
     )
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files once the step is written, for the block only.
+
+    Otherwise they pile up until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _repeats(
     texts: DataFrame, length: int, reaches: Sequence[int], bucket_bytes: int, folder: str
 ) -> DataFrame:
