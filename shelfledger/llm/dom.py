@@ -61,6 +61,15 @@ class Node:
     content: str = ""
     # Texts with the same line number have no block boundary or line break between them.
     line: int = 0
+    # The characters of text and the elements that the node holds, at any depth.
+    chars: int = 0
+    tags: int = 0
+    # Whether it is or holds an ``h1`` or ``main`` element.
+    holds_headline: bool = False
+
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.content.lower()
 
     def attributes(self) -> dict[str, str]:
         found = _ATTRIBUTE.findall(self.content)
@@ -89,9 +98,21 @@ def parse(html: str) -> list[Node]:
         elif not attributes.endswith("/"):
             position = _RAW_TEXT_END[tag].search(html, position).end()
     tree.add_text(html[position:])
+    _count_upwards(tree.nodes)
     return tree.nodes
 
 
+def _count_upwards(nodes: list[Node]) -> None:
+    for node in nodes[:0:-1]:
+        parent = nodes[node.parent]
+        if node.tag == TEXT:
+            node.chars = len(node.content.strip())
+        node.holds_headline |= node.tag in ("h1", "main")
+        parent.holds_headline |= node.holds_headline
+        parent.chars += node.chars
+        parent.tags += node.tags + (node.tag != TEXT)
+
+
 class _Tree:
     def __init__(self) -> None:
         self.nodes = [Node("body", parent=0, block=0)]

@@ -5,108 +5,79 @@ is its characters per tag, scaled down by its share of links. The node whose chi
 have the largest sum is the core of the content. The lowest density on its path to the body is the
 threshold that other subtrees must reach to join it.
 
-What the page itself marks as furniture, by tag, role or class, counts as link text and is never
-returned.
+Furniture and comment threads weigh as link text does, and furniture is never returned.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 from itertools import groupby
 
-from shelfledger.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT, Node, parse
-
-# Elements, ARIA roles, and words in classes or ids that say "not the article".
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg
-    template video""".split()
-)
-_FURNITURE_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe""".split()
-)
-_MAY_MARK_FURNITURE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Classes such as "has-sidebar" or "tag-social" describe an element's content or surroundings.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from shelfledger.llm.dom import BLOCKS, CONTAINERS, TEXT, Node, parse
+from shelfledger.llm.furniture import find_furniture, find_posts
 
+_BOXES = CONTAINERS | {"td"}
 # A subtree apart from the core needs this share of the core's density sum.
 _RIVAL_SHARE = 0.5
-# A list or container with several links and more than this share of link text is a menu.
+# A list or container with more than this share of link text is a menu.
 _MENU_LINK_SHARE = 0.7
-_MENU_TAGS = CONTAINERS | {"ul", "ol", "dl", "table", "td"}
+_MENU_TAGS = CONTAINERS | {"ul", "ol", "dl", "table"}
 
 
 @dataclass(slots=True)
 class Weight:
-    """What a node's subtree holds."""
+    """What a node's subtree weighs."""
 
-    chars: int = 0
     link_chars: int = 0
-    tags: int = 0
     link_tags: int = 0
+    # The part of ``link_chars`` that is furniture or comments.
+    aside_chars: int = 0
     density: float = 0.0
     density_sum: float = 0.0
     # The node with the largest density sum in the subtree; the first on a tie.
     peak: int = 0
-    holds_headline: bool = False
-    in_link: bool = False
-    is_furniture: bool = False
 
 
 def main_text(html: str) -> str:
     """The blocks of the main content, one per line, each with single spaces."""
     nodes = parse(html.removeprefix("\N{BYTE ORDER MARK}"))
-    weights = weigh(nodes)
-    chosen = _content_roots(nodes, weights)
-
-    inside, dropped, texts = [0 in chosen], [False], []
-    for index in range(1, len(nodes)):
-        node, weight = nodes[index], weights[index]
-        is_menu = inside[node.parent] and _is_menu(node, weight)
-        inside.append(inside[node.parent] or index in chosen)
-        dropped.append(dropped[node.parent] or is_menu)
-        if node.tag == TEXT and inside[-1] and not dropped[-1] and not weight.is_furniture:
-            texts.append(node)
+    furniture = find_furniture(nodes)
+    weights = weigh(nodes, furniture, find_posts(nodes))
+    content = _content_roots(nodes, weights)
+    for index, node in enumerate(nodes):
+        if node.parent in content and not _is_menu(node, weights[index]):
+            content.add(index)
+
+    texts = [nodes[index] for index in sorted(content - furniture) if nodes[index].tag == TEXT]
     lines = ("".join(n.content for n in line) for _, line in groupby(texts, lambda n: n.line))
     return "\n".join(block for line in lines if (block := " ".join(line.split())))
 
 
-def weigh(nodes: list[Node]) -> list[Weight]:
-    """The counts, density and density sum of every node."""
+def weigh(nodes: list[Node], furniture: set[int], posts: set[int]) -> list[Weight]:
+    """The link counts, density and density sum of every node."""
     weights = [Weight(peak=index) for index in range(len(nodes))]
-    upwards = [(nodes[i], weights[i], weights[nodes[i].parent]) for i in range(len(nodes))][:0:-1]
-
-    for node, weight, parent in upwards:
+    in_link, in_post = set(), set(posts)
+    for index, (node, weight) in enumerate(zip(nodes, weights, strict=True)):
+        if node.parent in in_post:
+            in_post.add(index)
+        if node.parent in in_link or node.is_link:
+            in_link.add(index)
         if node.tag == TEXT:
-            weight.chars = len(node.content.strip())
-        parent.chars += weight.chars
-        parent.tags += weight.tags + (node.tag != TEXT)
-        parent.holds_headline |= weight.holds_headline or node.tag in ("h1", "main")
-    _mark_furniture(nodes, weights)
-    for node, weight, parent in reversed(upwards):
-        weight.in_link = parent.in_link or node.tag == "a" and "href" in node.content.lower()
+            weight.aside_chars = node.chars * (index in furniture or index in in_post)
+            weight.link_chars = node.chars if index in in_link else weight.aside_chars
 
-    for _, weight, parent in upwards:
-        if weight.in_link or weight.is_furniture:
-            weight.link_chars = weight.chars
+    upwards = [(n, w, weights[n.parent]) for n, w in zip(nodes, weights, strict=True)][:0:-1]
+    for node, weight, parent in upwards:
         parent.link_chars += weight.link_chars
-        parent.link_tags += weight.link_tags + (weight.in_link and not parent.in_link)
+        parent.link_tags += weight.link_tags + node.is_link
+        parent.aside_chars += weight.aside_chars
 
-    page_link_share = weights[0].link_chars / max(weights[0].chars, 1)
-    for _, weight, parent in upwards:
-        weight.density = composite_density(weight, page_link_share)
+    page_link_share = weights[0].link_chars / max(nodes[0].chars, 1)
+    weights[0].density = composite_density(nodes[0], weights[0], page_link_share)
+    for node, weight, parent in upwards:
+        weight.density = composite_density(node, weight, page_link_share)
         parent.density_sum += weight.density
-    weights[0].density = composite_density(weights[0], page_link_share)
 
     for _, weight, parent in upwards:
         lead = weights[weight.peak].density_sum - weights[parent.peak].density_sum
@@ -115,104 +86,76 @@ def weigh(nodes: list[Node]) -> list[Weight]:
     return weights
 
 
-def composite_density(weight: Weight, page_link_share: float) -> float:
+def composite_density(node: Node, weight: Weight, page_link_share: float) -> float:
     """The paper's formula, with 1 for a count of 0. Text that is all links has no density."""
-    chars, plain_chars = weight.chars, weight.chars - weight.link_chars
+    chars, plain_chars = node.chars, node.chars - weight.link_chars
     if not plain_chars:
         return 0.0
-    tags, link_chars, link_tags = weight.tags or 1, weight.link_chars or 1, weight.link_tags or 1
+    tags, link_chars, link_tags = node.tags or 1, weight.link_chars or 1, weight.link_tags or 1
     base = math.log(chars / plain_chars * link_chars + page_link_share * chars + math.e)
     return chars / tags * math.log(1 + chars / link_chars * tags / link_tags, base)
 
 
 def _content_roots(nodes: list[Node], weights: list[Weight]) -> set[int]:
     """The subtrees that make up the content; none if the page has only links and furniture."""
-    peak = weights[0].peak
-    if not weights[peak].density_sum:
+    best_sum = weights[weights[0].peak].density_sum
+    if not best_sum:
         return set()
-    path = _path_to_body(nodes, peak)
-    # Content is never a lone paragraph, list or table row: it is the box that holds them.
-    while nodes[path[0]].tag not in CONTAINERS and nodes[path[0]].tag != "td":
-        path.pop(0)
-    core = path[0]
+    path = [_core(nodes, weights)]
+    while path[-1]:
+        path.append(nodes[path[-1]].parent)
     for index in path:
         if nodes[index].tag == "article":
             return {index}
 
     threshold = min(weights[index].density for index in path)
-    least_sum = _RIVAL_SHARE * weights[peak].density_sum
     scope = next((index for index in path if nodes[index].tag == "main"), 0)
     on_path_below = dict(zip(path[1 : path.index(scope) + 1], path, strict=False))
     chosen, dense = set(), set(on_path_below)
     for index in range(scope + 1, len(nodes)):
         node, weight = nodes[index], weights[index]
-        if node.parent not in dense or index in dense or index == core:
+        if node.parent not in dense or index in dense or index == path[0]:
             continue
         if node.parent in on_path_below and _continues(node, nodes[on_path_below[node.parent]]):
             chosen.add(index)
         elif weight.density >= threshold:
             dense.add(index)
-            if weights[weight.peak].density_sum >= least_sum:
+            is_box = nodes[weight.peak].tag in _BOXES and nodes[weight.peak].tags > 1
+            if is_box and weights[weight.peak].density_sum >= _RIVAL_SHARE * best_sum:
                 chosen.add(weight.peak)
-    return {core} | {index for index in chosen if not _is_menu(nodes[index], weights[index])}
+    return {path[0]} | {index for index in chosen if not _is_menu(nodes[index], weights[index])}
 
 
-def _path_to_body(nodes: list[Node], index: int) -> list[int]:
-    path = [index]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
-    return path
+def _core(nodes: list[Node], weights: list[Weight]) -> int:
+    """The box with the largest density sum, or the one around a paragraph or list that has it.
+
+    If that box merely wraps another with the headline and most of its text, the inner one is it.
+    """
+
+    def plain_chars(index: int) -> int:
+        return nodes[index].chars - weights[index].link_chars
+
+    core = weights[0].peak
+    while nodes[core].tag not in _BOXES:
+        core = nodes[core].parent
+    for index in range(core + 1, len(nodes)):
+        node = nodes[index]
+        is_titled_box = node.parent == core and node.holds_headline and node.tag in _BOXES
+        if is_titled_box and 2 * plain_chars(index) > plain_chars(core):
+            core = index
+    return core
 
 
 def _continues(node: Node, content: Node) -> bool:
-    """Whether a sibling of the content is its headline, a loose paragraph or another section."""
+    """Whether a sibling of the content is another section, its headline or a loose paragraph."""
     if node.tag in CONTAINERS:
         style = node.attributes().get("class")
         same_kind = node.tag == content.tag and style == content.attributes().get("class")
-        return same_kind and (node.tag == "section" or bool(style))
+        return same_kind and (node.tag == "section" or bool(style) and not content.holds_headline)
     is_loose = node.tag in BLOCKS and node.tag not in ("td", "th", "tr") and node.parent != 0
-    return is_loose or node.tag == "h1"
+    return (is_loose or node.tag == "h1") and not content.holds_headline
 
 
 def _is_menu(node: Node, weight: Weight) -> bool:
-    mostly_links = weight.link_chars > _MENU_LINK_SHARE * weight.chars
-    return mostly_links and weight.link_tags > 1 and node.tag in _MENU_TAGS
-
-
-def _mark_furniture(nodes: list[Node], weights: list[Weight]) -> None:
-    """Furniture is inherited, with two exceptions.
-
-    A wrapper around the headline and most of the page is none, whatever it is called. Nor are the
-    headings in an article's own header.
-    """
-    in_article, in_article_header = {0: False}, {0: False}
-    for index in range(1, len(nodes)):
-        node, weight = nodes[index], weights[index]
-        weight.is_furniture = inherited = weights[node.parent].is_furniture
-        if node.tag == TEXT:
-            continue
-        marks = _furniture_marks(node)
-        in_article[index] = in_article[node.parent] or node.tag in ("article", "main")
-        in_article_header[index] = marks <= {"header"} and (
-            in_article_header[node.parent] or bool(marks) and in_article[index] and not inherited
-        )
-        if in_article_header[index] and node.tag in HEADINGS:
-            weight.is_furniture = False
-        elif marks and not (weight.holds_headline and 2 * weight.chars > weights[0].chars):
-            weight.is_furniture = True
-
-
-def _furniture_marks(node: Node) -> set[str]:
-    """Everything by which an element calls itself furniture."""
-    marks = {node.tag} & _FURNITURE_TAGS
-    if _MAY_MARK_FURNITURE.search(node.content):
-        given = node.attributes()
-        names = _DESCRIBING_CLASS.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-        # A heading's id is usually made from its words.
-        if node.tag not in HEADINGS:
-            marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-        marks |= {given.get("role", "").lower()} & _FURNITURE_ROLES
-        is_hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        if is_hidden or _INVISIBLE.search(given.get("style", "")):
-            marks.add("hidden")
-    return marks
+    linked, total = weight.link_chars - weight.aside_chars, node.chars - weight.aside_chars
+    return node.tag in _MENU_TAGS and linked > _MENU_LINK_SHARE * total and not node.holds_headline

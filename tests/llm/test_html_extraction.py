@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfledger.llm.dom import Node
 from shelfledger.llm.html_extraction import extract_main_text, label_by_content
 from shelfledger.llm.text_density import Weight, composite_density, main_text
 from shelfledger.operators.rows import report_frame
@@ -29,6 +30,10 @@ LAYOUTS = {
         <div class="comments">{paragraphs([NOISE * 9] * 9)}</div>""",
     "anonymous": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div>{BODY}{LINKS}</div>
         <div>{LINKS}<p>{NOISE}</p></div></div><div>{NOISE} <a href="/">home</a></div>""",
+    "unmarked comments": f"""<div>{LINKS}</div><div><div>{BODY}<div><a href=/>Buy</a></div></div>
+        <div><h3>Replies</h3>{f"<div><b>someone</b><p>{NOISE * 7}</p></div>" * 9}</div>
+        <p>{NOISE}</p></div>""",
+    "comments within": f"""<article><div>{BODY}<div id="comments">{LINKS * 20}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{NOISE}<tr><td>{NOISE}</table>",
     "sections": f"""<div>{LINKS}</div><div><h1>Headline</h1>
         <section>{paragraphs(BLOCKS[:3])}</section><div>{NOISE}</div>
@@ -71,7 +76,7 @@ def test_small_pages(html, expected):
 
 def test_links_and_tags_lower_the_density():
     plain, tagged, linked = (
-        composite_density(Weight(chars=900, tags=tags, link_chars=chars, link_tags=links), 0.2)
+        composite_density(Node("div", 0, 0, chars=900, tags=tags), Weight(chars, links), 0.2)
         for tags, chars, links in ((3, 0, 0), (9, 0, 0), (9, 400, 6))
     )
     assert plain > tagged > linked > 0
