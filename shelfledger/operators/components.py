@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.lookup import attach, fits_broadcast
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, staging_folder
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -22,15 +22,17 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     left, right = edges.columns
     # Every edge points from the greater node to the smaller one.
-    edges = materialize(
+    edges = (
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
         .distinct()
     )
-    small = fits_broadcast(edges.union(edges))
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, small), small))
-    return edges
+    with staging_folder(edges.sparkSession) as passes:
+        edges = materialize(edges, passes)
+        small = fits_broadcast(edges.union(edges))
+        while not _is_forest_of_stars(edges):
+            edges = materialize(_small_star(_large_star(edges, small), small), passes)
+        return materialize(edges)
 
 
 def _large_star(edges: DataFrame, small: bool) -> DataFrame:

@@ -18,9 +18,9 @@ from shelfledger.sources.files import FileSystem
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/shelfledger-{uuid4().hex}"
+    folder = f"{parent or _shared_root(spark)}/shelfledger-{uuid4().hex}"
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     files.remove_at_exit(folder)
@@ -28,9 +28,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """A new folder that is removed when the block ends, also after a failure."""
-    folder = scratch_folder(spark)
+    folder = scratch_folder(spark, parent)
     try:
         yield folder
     finally:
@@ -56,5 +56,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfledger-"))
-    return context.getCheckpointDir()
+    # A local session's executors are threads of the driver, so its temporary folder is shared.
+    return f"file://{tempfile.gettempdir()}"
