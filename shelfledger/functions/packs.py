@@ -33,9 +33,9 @@ LABEL_UNITS = {
 }
 
 _LABEL = r"\A(\d++(?:\.\d++)?)/(\w+)\z"
-_PACK = rf"\A(?:(\d++)x)?(\d++(?:\.\d{{1,15}})?)\d*({'|'.join(UNITS)})\z"
-# Sized so that each product below fits Spark's 38 digits and is exact.
-_AMOUNT, _COUNT, _FACTOR = "decimal(24,15)", "decimal(13,0)", "decimal(13,9)"
+_PACK = rf"\A(?:(\d++)x)?(\d++)(?:\.(\d++))?({'|'.join(UNITS)})\z"
+# With this many decimals, every unit's factor is a whole number.
+_FACTOR_DECIMALS = 9
 
 
 def pack_size(units: Column | str) -> Column:
@@ -44,17 +44,57 @@ def pack_size(units: Column | str) -> Column:
     Null for free text, and for a quantity of zero or of a billion and more.
     """
     compact = without(F.lower(units), " ")
-    count, number, unit = (F.regexp_extract(compact, _PACK, group) for group in (1, 2, 3))
+    count, whole, fraction, unit = (F.regexp_extract(compact, _PACK, n) for n in (1, 2, 3, 4))
     names = F.lit(list(UNITS))
     base_units = F.map_from_arrays(names, F.lit([base for base, _ in UNITS.values()]))
-    factors = F.map_from_arrays(names, F.lit([factor for _, factor in UNITS.values()]))
+    factors = F.lit([int(factor.scaleb(_FACTOR_DECIMALS)) for _, factor in UNITS.values()])
+    parts = F.struct(
+        _digits(F.when(count == "", "1").otherwise(count)).alias("count"),
+        _digits(F.concat(whole, fraction)).alias("number"),
+        F.map_from_arrays(names, factors)[unit].alias("factor"),
+        (F.length(fraction) + _FACTOR_DECIMALS).alias("decimals"),
+    )
+
+    def sized(quantity: Column) -> Column:
+        size = F.struct(base_units[unit].alias("base_unit"), quantity.alias("quantity"))
+        return F.when(quantity > 0, size)
+
+    # Arrays of one element let each step read the step before without computing it again.
+    return F.when(unit != "", F.transform(F.transform(F.array(parts), _quantity), sized)[0])
+
+
+def _digits(number: Column) -> Column:
+    """The digits of a number, the least significant first."""
+    return F.split(F.reverse(number), "").cast("array<long>")
+
 
-    packs = F.when(count == "", "1").otherwise(count).try_cast(_COUNT)
-    amount = (packs * number.try_cast(_AMOUNT)).try_cast(_AMOUNT)
-    quantity = (amount * factors[unit].cast(_FACTOR)).try_cast("decimal(12,3)")
-    return F.when(
-        quantity > 0, F.struct(base_units[unit].alias("base_unit"), quantity.alias("quantity"))
+def _quantity(parts: Column) -> Column:
+    """Count times number times factor, rounded half up; null from a billion.
+
+    Long multiplication keeps this exact for any number of digits, which no decimal type would.
+    """
+
+    def column_sum(place: Column) -> Column:
+        products = F.transform(
+            parts["count"],
+            lambda digit, at: digit * F.coalesce(F.get(parts.number, place - at), zero),
+        )
+        return F.try_multiply(F.aggregate(products, zero, lambda a, b: a + b), parts.factor)
+
+    zero = F.lit(0).cast("long")
+    fourth_decimal = parts.decimals - 4
+    highest = F.greatest(F.size(parts["count"]) + F.size(parts.number), fourth_decimal)
+    carry = F.aggregate(
+        F.sequence(F.lit(0), fourth_decimal - 1),
+        zero,
+        lambda sum_, place: F.call_function("div", F.try_add(sum_, column_sum(place)), F.lit(10)),
+    )
+    leading = F.aggregate(
+        F.sequence(highest, fourth_decimal),
+        zero,
+        lambda sum_, place: F.try_add(F.try_multiply(sum_, F.lit(10)), column_sum(place)),
     )
+    return (F.try_add(leading, carry) * F.lit(Decimal("0.0001"))).try_cast("decimal(12,3)")
 
 
 def labelled_unit_price(label: Column | str, base_unit: Column) -> Column:

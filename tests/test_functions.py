@@ -126,6 +126,13 @@ def test_pack_sizes_are_converted_to_base_units(spark):
         "12 oz": ("g", Decimal("340.194")),
         "0.0005g": ("g", Decimal("0.001")),
         "8 ea": ("ea", Decimal(8)),
+        "10000000000000x0.00001g": ("g", Decimal(100_000_000)),
+        "1000000000000x0.0000000000000009kg": ("g", Decimal("0.9")),
+        f"1{'0' * 60}x0.{'0' * 59}2lb": ("g", Decimal("907.185")),
+        f"3x0.0001{'6' * 60}7g": ("g", Decimal("0.001")),
+        f"3x0.0001{'6' * 60}g": None,
+        f"{'0' * 50}999999999.9994ml": ("ml", Decimal("999999999.999")),
+        "999999999.9995ml": None,
         **dict.fromkeys(["1,5 L", "approx. 300g", "0g", "1000000kg", "9" * 50 + "g", None]),
     }
     assert evaluate(spark, pack_size, expected) == expected
