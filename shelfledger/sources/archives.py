@@ -16,15 +16,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfledger.operators.lookup import attach
-from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.sources import unzip
 from shelfledger.sources.csv_text import LINE_END, PUBLISHER_CSV
-from shelfledger.sources.inputs import PRICE_COLUMNS, PRODUCT_COLUMNS
+from shelfledger.sources.inputs import PRICE_COLUMNS, PRODUCT_COLUMNS, RawSnapshot
 from shelfledger.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(unzip)
 
 
+class BadArchiveError(ValueError):
+    """The one archive that a job was given cannot be loaded."""
+
+
 class Member(NamedTuple):
     """One of the two files: the first CSV whose name contains ``keyword``."""
 
@@ -65,6 +68,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def unpack(archives: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Both members of every archive as blocks of whole CSV records, each with its header.
 
+    The archives are dealt over the cluster to be inflated, and their blocks again to be split.
     One more row per archive, without a ``member``, says how unpacking went.
     """
     schema = StructType.fromDDL(_BLOCKS)
@@ -76,31 +80,31 @@ def unpack(archives: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
         schema=to_arrow_schema(schema),
     )
     where = [name for name in ("content", "path") if name in archives.columns]
-    return archives.select("archive_id", *where).mapInArrow(inflate, schema)
+    # A stated number of tasks, because adaptive execution would judge paths by their few bytes.
+    tasks = archives.sparkSession.sparkContext.defaultParallelism
+    spread = archives.select("archive_id", *where).repartition(tasks, "archive_id")
+    return _split(spread.mapInArrow(inflate, schema).repartition("archive_id", "block"))
 
 
 def stage(archives: DataFrame, folder: str | None = None) -> DataFrame:
-    """Unpack once into a scratch table, which any number of tasks can then split among them."""
-    return spread_small_input(materialize(unpack(archives), folder), "archive_id", "block")
+    """Unpack once into a scratch table that serves both ``inspect`` and ``read_member``."""
+    return materialize(unpack(archives), folder)
 
 
 def validate(archives: DataFrame) -> DataFrame:
-    """Unpack and ``inspect`` in one query. The shuffle spreads the blocks of a large member."""
-    return inspect(unpack(archives).repartition("archive_id", "block"))
+    """Unpack and ``inspect`` in one query."""
+    return inspect(unpack(archives))
 
 
 def inspect(blocks: DataFrame) -> DataFrame:
     """Per unpacked archive: ``status``, ``detail``, and each member's name, header and rows.
 
     The status is the first that applies of 'no_content', 'corrupt', 'no_member', 'bad_csv' and
-    'ok'.
+    'ok'; or 'too_large' for a single record that no Spark value could hold.
     """
-    surplus = PUBLISHER_CSV.width(F.col("record")) > F.col("width")
     outcome = ("product_member", "price_member", "status", "detail")
-    members = (
-        _records(blocks.withColumn("width", PUBLISHER_CSV.width(F.col("header"))))
-        .groupBy("archive_id", "member", "header", *outcome)
-        .agg(F.count("record").alias("rows"), F.count_if(surplus).alias("too_wide"))
+    members = blocks.groupBy("archive_id", "member", "header", *outcome).agg(
+        F.sum("rows").alias("rows"), F.count_if("too_wide").alias("too_wide")
     )
 
     def of_member(name: str, column: str) -> Column:
@@ -130,7 +134,7 @@ def read_member(blocks: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
     located = chosen.withColumn("names", column_names(F.col("header"))).withColumns(
         {column: F.array_position("names", column.upper()).cast("int") - 1 for column in columns}
     )
-    records = _records(located).where(F.col("record").isNotNull())
+    records = located.withColumn("record", F.explode("records"))
     values = PUBLISHER_CSV.with_columns(records, {column: F.col(column) for column in columns})
     return values.select(*wanted.columns, *columns)
 
@@ -142,6 +146,19 @@ def read_loadable(archives: DataFrame, name: str) -> DataFrame:
     return read_member(blocks, name, loadable)
 
 
+def archived_snapshot(spark: SparkSession, path: str, folder: str | None = None) -> RawSnapshot:
+    """The product and price file in one zip file, unpacked into the scratch ``folder``."""
+    archive = list_archives(spark, path)
+    blocks = stage(archive, folder)
+    outcomes = inspect(blocks).select("status", "detail").take(2)
+    if len(outcomes) != 1:
+        raise BadArchiveError(f"{path} is not a single zip file with content")
+    if outcomes[0].status != OK:
+        raise BadArchiveError(f"{path}: {outcomes[0].status}, {outcomes[0].detail}")
+    members = (read_member(blocks, name, archive.select("archive_id")) for name in MEMBERS)
+    return RawSnapshot(*members).checked()
+
+
 def column_names(header: Column) -> Column:
     """The names in a header record, without surrounding white space and in upper case."""
     return F.transform(
@@ -181,8 +198,15 @@ def header_drift(archives: DataFrame, inspected: DataFrame) -> DataFrame:
     )
 
 
-def _records(blocks: DataFrame) -> DataFrame:
-    """One row per record that is not blank. A row without any stays, with a null ``record``."""
+def _split(blocks: DataFrame) -> DataFrame:
+    """Turn each block's text into its ``records`` that are not blank, and count and check them."""
     record = rf"\G(?:[ \t]*+{LINE_END})*+({PUBLISHER_CSV.record_pattern}){LINE_END}"
-    records = F.regexp_extract_all("text", F.lit(record), 1)
-    return blocks.withColumn("record", F.explode_outer(records)).drop("text")
+    split = blocks.withColumns(
+        {
+            "records": F.regexp_extract_all("text", F.lit(record), 1),
+            "width": PUBLISHER_CSV.width(F.col("header")),
+        }
+    )
+    widest = F.array_max(F.transform("records", PUBLISHER_CSV.width))
+    checked = split.withColumns({"rows": F.size("records"), "too_wide": widest > F.col("width")})
+    return checked.drop("text", "width")

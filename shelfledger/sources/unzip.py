@@ -20,14 +20,47 @@ import pyarrow as pa
 import pyarrow.fs
 
 _ROWS_PER_BATCH = 256
-# No JVM string could hold a record much longer; a quote this far from closing never closes.
-_LONGEST_RECORD = 1 << 28
+# Spark addresses a value's bytes with a signed 32-bit integer.
+_LARGEST_SPARK_VALUE = 2**31 - 1
+# Opening a file fails like this however often it is tried.
+_LASTING_ERRORS = (FileNotFoundError, NotADirectoryError, PermissionError, pa.ArrowInvalid)
 
 
 class _BadCsvError(ValueError):
     pass
 
 
+class _RecordTooLargeError(Exception):
+    pass
+
+
+class StorageError(Exception):
+    """The file system failed in mid-read. That is no fault of the archive, so the task retries."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Keeps the file system's errors apart from the ``OSError`` that damaged data raises too."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(None if size < 0 else size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def seekable(self) -> bool:
+        return True
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 def unpack_batches(
     batches: Iterable[pa.RecordBatch],
     *,
@@ -51,9 +84,10 @@ def unpack_batches(
 def _unpack(
     archive: dict[str, Any], keywords: Mapping[str, str], record_pattern: str, block_chars: int
 ) -> Iterator[dict[str, Any]]:
-    source = _open(archive)
-    if source is None:
-        yield {"status": "no_content", "detail": "nothing was downloaded"}
+    try:
+        source = _open(archive)
+    except _LASTING_ERRORS as error:
+        yield {"status": "no_content", "detail": str(error)}
         return
 
     names: dict[str, str] = {}
@@ -75,23 +109,23 @@ def _unpack(
                             pass
             if len(chosen) < len(keywords):
                 status, detail = "no_member", f"members: {', '.join(zipped.namelist())}"
-    except MemoryError:
+    except (MemoryError, StorageError):
         raise
+    except _RecordTooLargeError:
+        status, detail = "too_large", "a record or an open quote exceeds Spark's 2 GB per value"
     except Exception as error:
-        # Damage shows as many kinds of error. One from the file system is worth a retry instead.
-        if isinstance(error, OSError) and not isinstance(source, io.BytesIO):
-            raise
+        # Damage shows as many kinds of error.
         status, detail = "corrupt", f"{type(error).__name__}: {error}"
     yield {**names, "status": status, "detail": detail}
 
 
-def _open(archive: dict[str, Any]) -> IO[bytes] | None:
+def _open(archive: dict[str, Any]) -> io.IOBase:
     if archive.get("content") is not None:
         return io.BytesIO(archive["content"])
     if archive.get("path") is not None:
         files, path = pyarrow.fs.FileSystem.from_uri(archive["path"])
-        return files.open_input_file(path)
-    return None
+        return _StoredFile(files.open_input_file(path))
+    raise FileNotFoundError("nothing was downloaded")
 
 
 def _choose_members(
@@ -114,8 +148,8 @@ def _cut_between_records(text: IO[str], record_pattern: str, block_chars: int) -
         cut = whole_records.match(rest).end() if '"' in rest else rest.rfind("\n") + 1
         yield rest[:cut]
         rest = rest[cut:]
-        if len(rest) > _LONGEST_RECORD:
-            raise _BadCsvError("has a record that does not end")
+        if len(rest) > _LARGEST_SPARK_VALUE:
+            raise _RecordTooLargeError
     if rest:
         if not whole_records.fullmatch(rest + "\r\n"):
             raise _BadCsvError("ends inside quotes")
@@ -131,6 +165,8 @@ def _under_header(
     for number, block in enumerate(blocks):
         if header is None and (found := first_record.match(block)):
             header, block = found.group(1), block[found.end() :]
+        if 4 * len(block) > _LARGEST_SPARK_VALUE and len(block.encode()) > _LARGEST_SPARK_VALUE:
+            raise _RecordTooLargeError
         if header is not None:
             yield {"member": member, "block": number, "header": header, "text": block}
     if header is None:

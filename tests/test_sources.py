@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import random
+import re
 import zipfile
 
 import pytest
 
-from shelfledger.sources import archives, queries, uploads
+from shelfledger.operators.rows import report_frame
+from shelfledger.sources import archives, queries, unzip, uploads
+from shelfledger.sources.csv_text import PUBLISHER_CSV
 from shelfledger.sources.inputs import MissingColumnsError, RawSnapshot
 from tests.builders import PRICE_HEADER, fetch, frame, snapshot, snapshot_zip, write_tables, zip_of
 from tests.plain_csv import read_archive, read_upload
-from tests.support import assert_same_rows, column, run_sql
+from tests.support import assert_same_rows, column, plan_of, run_sql
 
 _PIECES = [*'a é\\\t\r"', "NA", "NULL", '""', '"x,\r\ny"', *",,,,,,", "\n", "\r\n"]
 
@@ -152,6 +156,28 @@ def test_archives_in_a_folder_are_read_by_path_and_tagged_by_version(spark, tmp_
     assert second.etag != first.etag
 
 
+def test_archives_given_by_path_are_spread_and_bad_ones_stop_no_other(spark, tmp_path):
+    damaged = bytearray(zip_of({"product.csv": "id\n" * 99, "raw.csv": "x\n"}, zipfile.ZIP_BZIP2))
+    damaged[60] ^= 0xFF
+    contents = {0: damaged, 1: b"", **dict.fromkeys(range(3, 40), snapshot_zip())}
+    for number, content in contents.items():
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    rows = [(number, f"file://{tmp_path}/{number}.zip") for number in range(40)]
+    listed = report_frame(spark, rows, "archive_id long, path string").coalesce(1)
+    assert_same_rows(
+        archives.validate(listed).select("archive_id", "status"),
+        enumerate(["corrupt", "corrupt", "no_content"] + ["ok"] * 37),
+    )
+    assert re.search(r"MapInArrow \(\d+\)\s+\+- Exchange", plan_of(archives.unpack(listed)))
+
+
+def test_a_record_of_over_a_quarter_gigabyte_is_cut_out_whole():
+    record = "x" * (2**28 + 2**20) + "\n"
+    pattern = PUBLISHER_CSV.record_pattern
+    blocks = unzip._cut_between_records(io.StringIO(record), pattern, 2**28 + 1)
+    assert max(map(len, blocks)) == len(record)
+
+
 def test_missing_raw_columns_are_named(spark):
     products, prices = snapshot(spark)
     with pytest.raises(MissingColumnsError, match="price table has no column nowtime, other"):
