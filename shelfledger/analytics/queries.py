@@ -168,5 +168,5 @@ def approx_distinct_products(
 ) -> DataFrame:
     """Store a product sketch per retailer and month, and count products per period from those."""
     star = StarSchema.from_folder(spark, data_dir)
-    sketches = rollups.product_sketches(star.with_products(star.observations))
+    sketches = rollups.product_sketches(star.sightings)
     return rollups.products_per_period(Target(spark, target).replace("product_sketches", sketches))

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.times import date_key, month_key
+from shelfledger.functions.times import date_key
 from shelfledger.models.products import UNKNOWN, ProductCatalog
-from shelfledger.operators.partitioning import cluster_by
 
 # Prices from here up are taken for scraping errors and stay out of all trend work.
 PRICE_CAP = 1000
@@ -37,10 +36,8 @@ def fact_columns(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def price_fact(history: DataFrame, identified: DataFrame) -> DataFrame:
-    """Exactly one fact per row of the stored price history, and like those, month by month."""
-    catalog = ProductCatalog(identified)
-    fact = fact_columns(catalog.with_keys(history))
-    return fact if catalog.is_small else cluster_by(fact, month_key("observed_at"))
+    """Exactly one fact per row of the stored price history."""
+    return fact_columns(ProductCatalog(identified).with_keys(history))
 
 
 def verify_fact_rows(fact: DataFrame, history: DataFrame) -> None:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfledger.functions.prices import parse_price, price_format
 from shelfledger.functions.text import blank_to_null
 from shelfledger.functions.times import parse_scrape_time, time_literal
-from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.operators.ranking import nulls_last, top_one_by
 from shelfledger.operators.rows import computed_once
 from shelfledger.operators.skew import HotKeys
@@ -113,19 +112,18 @@ def hot_daily_ids(raw_price: DataFrame) -> HotKeys:
     return HotKeys(ids, "product_daily_id")
 
 
-def spread_by_id(raw_price: DataFrame) -> DataFrame:
-    """Let all cores parse a small price file that is about to be grouped by observation."""
-    return spread_small_input(raw_price, F.trim("product_id"))
-
-
 def clean_prices(raw_price: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The clean price history: typed, classified and deduplicated in a single shuffle."""
-    return keep_cheapest(classify_prices(timed_prices(spread_by_id(raw_price), within)), within)
+    """The clean price history: typed, classified and deduplicated in a single shuffle.
+
+    The shuffle is by time and id, which spreads an often-scraped id over all tasks, and copies of
+    one observation are dropped before it.
+    """
+    return keep_cheapest(classify_prices(timed_prices(raw_price, within)), within)
 
 
 def observation_keys(raw_price: DataFrame) -> DataFrame:
     """Only the ids and times of ``clean_prices``, found without parsing or ranking prices."""
-    return timed_prices(spread_by_id(raw_price)).select(*OBSERVATION_KEY).distinct()
+    return timed_prices(raw_price).select(*OBSERVATION_KEY).distinct()
 
 
 def latest_scrape_time(raw_price: DataFrame) -> datetime | None:

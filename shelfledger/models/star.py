@@ -9,18 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.models.facts import fact_columns, keep_valid_prices
 from shelfledger.models.marts import daily_snapshot
 from shelfledger.models.products import ProductCatalog
-from shelfledger.models.staging import (
-    OBSERVATION_KEY,
-    WINNER_ORDER,
-    classify_prices,
-    clean_prices,
-    hot_daily_ids,
-    observation_keys,
-    timed_prices,
-    without_notes,
-)
-from shelfledger.operators.partitioning import is_small_input
-from shelfledger.operators.ranking import nulls_last
+from shelfledger.models.staging import clean_prices, hot_daily_ids, observation_keys, without_notes
 from shelfledger.operators.skew import HotKeys
 from shelfledger.sources.inputs import RawSnapshot, current_snapshot
 
@@ -28,9 +17,8 @@ from shelfledger.sources.inputs import RawSnapshot, current_snapshot
 class StarSchema:
     """Derives each model from a raw snapshot on first use. Nothing is stored.
 
-    The prices are shuffled once, by daily id. That serves deduplication, the join to products
-    that are too many to broadcast, and the map side of aggregations per product. For that join,
-    ``history`` and ``observations`` may carry an extra column of salt.
+    The prices are scanned once and shuffled once, to deduplicate them. Only products that are too
+    many to broadcast cost a second, salted shuffle.
     """
 
     def __init__(self, raw: RawSnapshot) -> None:
@@ -48,20 +36,18 @@ class StarSchema:
     @cached_property
     def history(self) -> DataFrame:
         """The clean price history without its two free-text columns."""
-        return self._clean(without_notes(self.raw.prices)).drop("price_per_unit_raw", "status_note")
+        cleaned = clean_prices(without_notes(self.raw.prices))
+        return cleaned.drop("price_per_unit_raw", "status_note")
 
     @cached_property
     def history_with_notes(self) -> DataFrame:
         """The clean price history with all its columns."""
-        return self._clean(self.raw.prices)
+        return clean_prices(self.raw.prices)
 
     @cached_property
     def observations(self) -> DataFrame:
         """Only the ids and times of the history, for counts that ignore the prices."""
-        if is_small_input(self.raw.prices):
-            return observation_keys(self.raw.prices)
-        keys = timed_prices(self.raw.prices).select(*OBSERVATION_KEY)
-        return self.hot_ids.top_one_before_join(keys, ["observed_at"], ["observed_at"])
+        return observation_keys(self.raw.prices)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -74,9 +60,7 @@ class StarSchema:
 
     @cached_property
     def sightings(self) -> DataFrame:
-        """Which product was seen when, perhaps repeatedly, for questions of mere presence."""
-        if self.catalog.is_small:
-            return self.with_products(timed_prices(self.raw.prices))
+        """Which product was seen when, for questions of mere presence."""
         return self.with_products(self.observations)
 
     @cached_property
@@ -94,9 +78,3 @@ class StarSchema:
     def with_products(self, observations: DataFrame) -> DataFrame:
         """Add product key, vendor and barcode to rows derived from this snapshot's prices."""
         return self.catalog.with_products(observations, self.hot_ids)
-
-    def _clean(self, raw_price: DataFrame) -> DataFrame:
-        if is_small_input(raw_price):
-            return clean_prices(raw_price)
-        rows = classify_prices(timed_prices(raw_price))
-        return self.hot_ids.top_one_before_join(rows, ["observed_at"], nulls_last(WINNER_ORDER))

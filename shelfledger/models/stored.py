@@ -25,7 +25,8 @@ def store_fact(target: Target, star: StarSchema) -> DataFrame:
     entering = Observation()
     history = star.history.observe(entering, F.count("*").alias("rows"))
     with target.change() as draft:
-        fact = draft.replace(FACT, fact_columns(star.with_keys(history)), month_key("observed_at"))
+        rows = fact_columns(star.with_keys(history))
+        fact = draft.replace(FACT, rows, month_key("observed_at"), clustered=True)
         stored = fact.count()
         # Spark observes an empty stage not at all and a repeated one twice, so those are recounted.
         if stored == 0 or stored != entering.get["rows"]:

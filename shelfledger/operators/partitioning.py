@@ -4,29 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-SMALL_INPUT_BYTES_SETTING = "spark.shelfledger.smallInputBytes"
-# An eighth of what Spark hands to a single scan task by default.
-DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
-
-_BYTES_PER_TASK = 256 * 1024
-
-
-def is_small_input(scan: DataFrame) -> bool:
-    """Whether a scan's files are so small that even one task could take all of its rows."""
-    limit = scan.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return _file_bytes(scan) <= int(limit)
-
-
-def spread_small_input(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle a small scan by ``keys`` before the costly work on its rows; leave a large one.
-
-    A few megabytes of Parquet hold a million rows but make only one or two splits. A later
-    grouping that includes the keys reuses this shuffle, so it is moved rather than added.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _file_bytes(scan) // _BYTES_PER_TASK)
-    return scan.repartition(tasks, *keys) if tasks > 1 and is_small_input(scan) else scan
-
 
 def cluster_by(rows: DataFrame, value: Column) -> DataFrame:
     """Bring rows with equal ``value`` together in tasks of even size, to write few, even files."""
@@ -36,7 +13,3 @@ def cluster_by(rows: DataFrame, value: Column) -> DataFrame:
 def partitions_of(rows: DataFrame, partition_by: Column) -> list[int]:
     """The partitions that rows fall in, for a value bounded by the calendar, such as the month."""
     return sorted(row[0] for row in rows.select(partition_by).distinct().collect())
-
-
-def _file_bytes(scan: DataFrame) -> int:
-    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,8 +9,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.ranking import top_one_by
-
 _SAMPLE_FRACTION = 0.01
 _LEAST_SAMPLED_ROWS = 20
 # Beyond these, a key holds under a thousandth of the rows and goes without salt.
@@ -51,21 +49,6 @@ class HotKeys:
         copied = lookup.withColumn(self._salt, each_salt)
         return dealt.join(copied, [*self._keys, self._salt], how).drop(self._salt)
 
-    def top_one_before_join(
-        self, facts: DataFrame, per: Sequence[str], order: Sequence[Column | str]
-    ) -> DataFrame:
-        """The first row per key and ``per``, salted, partitioned and sorted as ``join`` needs it.
-
-        The join then reuses this shuffle. Copies of one row would share a salt, so the hot keys'
-        rows are thinned beforehand in the ordinary way, which drops copies on the map side.
-        """
-        join_keys = self._keys
-        if self._hashes:
-            hot = top_one_by(facts.where(self._is_hot()), [*per, *self._keys], order)
-            facts = self.deal(facts.where(~self._is_hot()).union(hot), per)
-            join_keys = [*self._keys, self._salt]
-        return top_one_by(facts.repartition(*join_keys), [*join_keys, *per], order)
-
     def _is_hot(self) -> Column:
         return F.xxhash64(*self._keys).isin(self._hashes)
 

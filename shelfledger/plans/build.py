@@ -34,33 +34,26 @@ class Model:
 
     Attributes:
         inputs: The arguments of ``derive``: other models, raw tables, or 'spark' and 'as_of'.
-        month_of: The column by whose month the table is partitioned, if any.
-        clustered: Its rows are few or arrive month by month, so writing needs no shuffle.
+        month_of: The column by whose month the table is partitioned, if any. Each task writes
+            its own rows to their months, so the layout costs no shuffle.
     """
 
     layer: str
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     month_of: str | None = None
-    clustered: bool = False
 
 
 # Parents come before their children.
 MODELS = {
     "stg_products": Model("staging", clean_products, ("raw_product",)),
-    "stg_prices": Model("staging", clean_prices, ("raw_price",), month_of="observed_at"),
+    "stg_prices": Model("staging", clean_prices, ("raw_price",), "observed_at"),
     "int_products": Model("intermediate", identify_products, ("stg_products",)),
     "dim_products": Model("marts", product_dimension, ("int_products",)),
     "dim_date": Model("marts", calendar_dimension, ("spark", "as_of")),
-    "fct_prices": Model(
-        "marts", price_fact, ("stg_prices", "int_products"), month_of="observed_at", clustered=True
-    ),
+    "fct_prices": Model("marts", price_fact, ("stg_prices", "int_products"), "observed_at"),
     "mart_price_trends": Model(
-        "marts",
-        trends_from_fact,
-        ("fct_prices", "dim_products"),
-        month_of="price_month",
-        clustered=True,
+        "marts", trends_from_fact, ("fct_prices", "dim_products"), "price_month"
     ),
 }
 
@@ -206,6 +199,6 @@ class _Builder:
 def _store(draft: Draft, name: str, rows: DataFrame, months: Collection[int] | None = None) -> None:
     model = MODELS[name]
     partition_by = month_key(model.month_of) if model.month_of else None
-    stored = draft.replace(name, rows, partition_by, only=months, clustered=model.clustered)
+    stored = draft.replace(name, rows, partition_by, only=months, clustered=True)
     if name == "fct_prices":
         verify_fact_rows(stored, draft.read("stg_prices", months))

@@ -14,7 +14,6 @@ from shelfledger.models.staging import (
     is_intact_listing,
     keep_cheapest,
     observation,
-    spread_by_id,
     timed_prices,
     type_prices,
 )
@@ -64,7 +63,7 @@ def _contested_or_untimed(raw_price: DataFrame) -> DataFrame:
     """The distinct rows that share an observation or have no time, classified, with ``rows``."""
     key, bad_time = observation().alias("observation"), F.isnull("observed_at")
     contested = materialize(
-        timed_prices(spread_by_id(raw_price))
+        timed_prices(raw_price)
         .groupBy(*OBSERVATION_KEY)
         .agg((F.count("*") > 1).alias("is_contested"))
         .where("is_contested")
@@ -87,7 +86,7 @@ def reconcile_rows(star: StarSchema) -> DataFrame:
     """One row that says where the raw price rows went on their way to the mart."""
     price, timed = F.col("current_price"), F.isnotnull("observed_at")
     observations = (
-        classify_prices(type_prices(spread_by_id(star.raw.prices)))
+        classify_prices(type_prices(star.raw.prices))
         .groupBy(*OBSERVATION_KEY)
         .agg(F.count("*").alias("rows"), F.min(price).alias("current_price"))
     )

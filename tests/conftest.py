@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfledger.operators.partitioning import SMALL_INPUT_BYTES_SETTING
 from shelfledger.session import start_session
 from shelfledger.sources.target import Target
 from tests import awkward
@@ -39,10 +38,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session that plans as if every input were large and no lookup could be broadcast."""
+    """A session that plans as if no lookup were small enough to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(SMALL_INPUT_BYTES_SETTING, "0")
     return session
 
 

@@ -26,8 +26,15 @@ def test_copies_are_dropped_before_the_only_shuffle(spark, awkward_dir):
     assert min(_nodes(plan, "WindowGroupLimit")) < shuffle
 
 
-def test_spreading_a_small_file_adds_no_shuffle(spark, medium_dir):
-    assert len(_nodes(plan_of(queries.stg_prices(spark, medium_dir)), "Exchange")) == 1
+def _shuffles_by(plan: str, key: str) -> int:
+    return len(re.findall(rf"Arguments: hashpartitioning\({key}", plan))
+
+
+def test_the_fact_scans_and_shuffles_the_prices_once(fact_plan):
+    assert len(re.findall(r"ReadSchema: .*nowtime", fact_plan)) == 1
+    assert _shuffles_by(fact_plan, "observed_at") == 1
+    # The only other shuffle gives each product id one key.
+    assert len(_nodes(fact_plan, "Exchange")) == 2
 
 
 def test_the_fact_reads_no_free_text_and_runs_no_python(fact_plan):
@@ -49,9 +56,12 @@ def test_products_are_broadcast_only_while_they_fit(
     assert "Broadcast" not in plan_of(large.valid_prices)
 
 
-def test_a_shuffle_join_reuses_the_shuffle_and_sort_of_the_deduplication(
-    spark_at_scale, medium_dir
+def test_the_models_have_the_same_columns_however_products_are_joined(
+    spark, spark_at_scale, medium_dir
 ):
-    tree = plan_of(StarSchema.from_folder(spark_at_scale, medium_dir).fact)
-    between = tree[tree.index("SortMergeJoin") : tree.index("Window")]
-    assert not re.search(r"Exchange|Sort \(", between)
+    small, large = (StarSchema.from_folder(one, medium_dir) for one in (spark, spark_at_scale))
+    for model in ("history", "observations", "fact_keys", "sightings"):
+        assert getattr(small, model).dtypes == getattr(large, model).dtypes
+    plan = plan_of(large.fact)
+    assert "_salt" in plan
+    assert len(re.findall(r"ReadSchema: .*nowtime", plan)) == 1
