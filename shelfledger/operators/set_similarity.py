@@ -14,13 +14,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.lookup import attach
+from shelfledger.operators.lookup import attach, fits_broadcast
 from shelfledger.sources.scratch import materialize
 
 # Words per signature, by the most words that the smaller set may have for it. Longer sets have
 # more combinations, and rarer words to choose from, so they use fewer; beyond the last, one.
 _SIGNATURE_WORDS = {12: 4, 24: 3, 64: 2}
 
+_SETS_PER_BLOCK = 500
+_ONE_SET_IN = 16
+
 
 def set_id(words: Column | str) -> Column:
     """Identifies a set of words that hold no spaces."""
@@ -52,8 +55,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     candidates = (
-        as_smaller.toDF("signature", "set_a", "size_a")
-        .join(as_larger.toDF("signature", "set_b", "size_b").hint("merge"), "signature")
+        sharing_a_signature(as_smaller, as_larger)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(size_a >= _ceil(size_b, threshold))
         .select("set_a", "set_b")
@@ -70,6 +72,35 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two frames of signature, set and size, giving set_a, size_a, set_b and size_b.
+
+    The sets of a frequent signature are cut into blocks, and each pair of blocks is joined by
+    itself. Frequencies come from a sample of ``right``, which steers the balance only.
+    """
+    left = left.toDF("signature", "set_a", "size_a")
+    right = right.toDF("signature", "set_b", "size_b")
+    sampled = right.where(F.pmod(F.hash("set_b"), F.lit(_ONE_SET_IN)) == 0)
+    needed = F.ceil(F.count("*") * _ONE_SET_IN / _SETS_PER_BLOCK).alias("blocks")
+    frequent = materialize(sampled.groupBy("signature").agg(needed).where(F.col("blocks") > 1))
+    small = fits_broadcast(frequent)
+    cell = ["signature", "block_a", "block_b"]
+    # A stated number of tasks, because adaptive execution sees the sets and not their pairs.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = F.nvl("blocks", F.lit(1))
+        return (
+            attach(side, frequent, "signature", "left", spread_by=[f"set_{own}"], small=small)
+            .withColumn(f"block_{own}", F.pmod(F.xxhash64(f"set_{own}"), blocks))
+            .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .drop("blocks")
+            .repartition(tasks, *cell)
+        )
+
+    return dealt(left, "a", "b").join(dealt(right, "b", "a").hint("merge"), cell).drop(*cell)
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The distinct non-empty sets as ``set_id`` and ``words``, all in one global word order."""
     members = materialize(

@@ -16,10 +16,9 @@ from shelfledger.operators.components import smallest_connected
 from shelfledger.operators.fixed_effects import fit_level_effects
 from shelfledger.operators.lookup import BROADCAST_BYTES_SETTING, attach, fits_broadcast
 from shelfledger.operators.medians import median_of_counts, value_counts
-from shelfledger.operators.partitioning import spread_small_input
 from shelfledger.operators.ranking import nulls_last, top_one_by
 from shelfledger.operators.rows import count_differences, repeat_rows, report_frame
-from shelfledger.operators.set_similarity import set_id, similar_sets
+from shelfledger.operators.set_similarity import set_id, sharing_a_signature, similar_sets
 from shelfledger.operators.skew import HotKeys
 from tests.support import assert_same_rows, column, plan_of
 
@@ -67,13 +66,6 @@ def test_broadcast_is_decided_by_measured_bytes(spark):
     assert not fits_broadcast(session.range(1000))
 
 
-def test_only_small_inputs_are_spread(spark):
-    tiny, small, large = (spark.range(rows) for rows in (10, 10**6, 10**9))
-    assert spread_small_input(tiny, "id") is tiny
-    assert spread_small_input(large, "id") is large
-    assert spread_small_input(small, "id").count() == 10**6
-
-
 def test_null_keys_form_one_group_and_null_values_lose(spark):
     rows = [(None, 2), (None, 1), ("", None), ("a", None), ("a", 5)]
     frame = report_frame(spark, rows, "key string, value int")
@@ -116,6 +108,15 @@ def test_components_of_chains_stars_and_cycles(spark):
     )
 
 
+def test_the_pairs_of_a_frequent_signature_are_all_made_but_not_in_one_task(spark):
+    signature = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    sets = spark.range(9000).select(signature, "id", F.lit(5))
+    pairs = sharing_a_signature(sets, sets)
+    per_task = column(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 3000 * 3000 + 6000
+    assert max(per_task) < sum(per_task) / 3
+
+
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(3, 5)])
 def test_the_similarity_join_misses_no_pair(spark, threshold):
     draw = random.Random(3)
