@@ -27,6 +27,23 @@ class FileSystem:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
 
+    def empty_files(self, folder: str) -> list[str]:
+        """The files of no bytes anywhere under a folder, by their paths from there."""
+        prefix, found = self.prefix_of(folder), []
+        items = self._fs.listFiles(self._path(folder), True)
+        while items.hasNext():
+            if not (item := items.next()).getLen():
+                found.append(item.getPath().toString().removeprefix(prefix))
+        return found
+
+    def prefix_of(self, folder: str) -> str:
+        """What the paths under a folder start with, as listings and Spark's readers give them."""
+        return self._fs.makeQualified(self._path(folder)).toString().rstrip("/") + "/"
+
+    def modified_at(self, path: str) -> float:
+        """In seconds since 1970."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -34,14 +51,18 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a file appear whole, or raise ``FileExistsError`` if the name is taken."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Write or overwrite a file of the caller's own."""
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a file appear whole, or raise ``FileExistsError`` if the name is taken."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        self.write_text(draft, text)
         try:
             self.move(draft, path)
         except OSError:

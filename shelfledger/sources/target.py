@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -26,7 +26,7 @@ from shelfledger.operators.rows import union_all
 from shelfledger.sources.files import FileSystem
 from shelfledger.sources.scratch import scratch_folder
 
-_PARTITION = "part"
+_WRITE, _PARTITION = "write", "part"
 
 
 class MissingTableError(LookupError):
@@ -59,7 +59,7 @@ class Version:
     ) -> DataFrame:
         """A table, or some of its partitions. With ``like``, a missing table is empty."""
         if like is not None and name not in self._tables:
-            return like.limit(0)
+            return like.sparkSession.createDataFrame([], like.schema).limit(0)
         folders = self._folders(name)
         if partitions is not None:
             folders = [folder for folder in folders if _partition(name, folder) in partitions]
@@ -87,12 +87,17 @@ class Version:
         return dict.fromkeys(names, 0) | dict(found)
 
     def register_views(self) -> None:
-        """Make every table readable by its name in ``spark.sql``."""
+        """Make every table readable by its name in ``spark.sql``.
+
+        A partitioned table has the further column ``part``, such as the month as yyyyMM. A filter
+        on it keeps the other partitions' files unopened.
+        """
         for name in self._tables:
-            self.read(name).createOrReplaceTempView(name)
+            table = self._scan(name, self._folders(name), basePath=f"{self._target.root}/{name}")
+            table.drop(_WRITE).createOrReplaceTempView(name)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's Parquet files, for readers outside this library."""
+        """A table's Parquet folders and single files, for readers outside this library."""
         return [f"{self._target.root}/{folder['path']}" for folder in self._folders(name)]
 
     def _folders(self, name: str) -> list[dict[str, Any]]:
@@ -100,13 +105,13 @@ class Version:
             raise MissingTableError(f"{self._target.root} has no table {name}")
         return self._tables[name]["folders"]
 
-    def _scan(self, name: str, folders: list[dict[str, Any]]) -> DataFrame:
+    def _scan(self, name: str, folders: list[dict[str, Any]], **options: str) -> DataFrame:
         spark = self._target.spark
         schema = StructType.fromJson(self._tables[name]["schema"])
         if not folders:
             return spark.createDataFrame([], schema).limit(0)
         paths = (f"{self._target.root}/{folder['path']}" for folder in folders)
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
 class Draft(Version):
@@ -141,6 +146,18 @@ class Draft(Version):
         kept = self._folders(name) if name in self._tables else []
         return self._write(name, rows, partition_by, False, kept)
 
+    def retire(self, name: str, files: Collection[str]) -> None:
+        """Take single files, named by their paths, out of a table. They stay where they are."""
+        retired = {file[file.rindex(f"{name}/{_WRITE}=") :] for file in files}
+        opened = {file.rpartition("/")[0] for file in retired}
+        kept = []
+        for folder in self._folders(name):
+            paths = [folder["path"]]
+            if folder["path"] in opened:
+                paths = self._target.children(folder["path"])
+            kept += [folder | {"path": path} for path in paths if path not in retired]
+        self._tables[name]["folders"] = kept
+
     def listing(self) -> str:
         return json.dumps({"state": self.state, "tables": self._tables})
 
@@ -158,7 +175,7 @@ class Draft(Version):
             if stored != schema.simpleString():
                 raise ValueError(f"{name} holds {stored}, not {schema.simpleString()}")
 
-        path = f"{name}/{self.number}-{uuid4().hex}"
+        path = f"{name}/{_WRITE}={self.number}-{uuid4().hex}"
         location = f"{self._target.root}/{path}"
         self.made.append(location)
         if partition_by is None:
@@ -185,6 +202,8 @@ class Target:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        # Called before anything is published; one that raises prevents it.
+        self.guards: list[Callable[[], None]] = []
         self._newest_seen = 0
 
     def latest(self) -> Version:
@@ -207,6 +226,8 @@ class Target:
         unchanged = draft.listing()
         try:
             yield draft
+            for guard in self.guards:
+                guard()
         except BaseException:
             self._discard(draft)
             raise
@@ -219,17 +240,25 @@ class Target:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
 
     def unused_folders(self) -> list[str]:
-        """Data folders of superseded or stopped writes, for a retention policy to clear."""
+        """The superseded or abandoned folders and files, for a retention policy to clear."""
         latest = self.latest()
-        paths = (path for name in latest.tables for path in latest.paths(name))
-        used = {path.split(f"/{_PARTITION}=")[0] for path in paths}
-        return [
-            f"{self.root}/{name}/{child}"
-            for name in latest.tables
-            for child in self.files.names(f"{self.root}/{name}")
-            if f"{self.root}/{name}/{child}" not in used
-            and int(child.split("-")[0]) <= latest.number
-        ]
+        live = {p.removeprefix(f"{self.root}/") for t in latest.tables for p in latest.paths(t)}
+        partly_live = {path.rsplit("/", up)[0] for path in live for up in (1, 2)}
+
+        def unused(path: str) -> list[str]:
+            if path in partly_live:
+                return [found for child in self.children(path) for found in unused(child)]
+            return [] if path in live else [f"{self.root}/{path}"]
+
+        # A write with a higher number may belong to a job that is still running.
+        writes = (write for name in self.files.names(self.root) for write in self.children(name))
+        numbered = (re.fullmatch(rf".*/{_WRITE}=(\d+)-\w+", write) for write in writes)
+        return [path for n in numbered if n and int(n[1]) <= latest.number for path in unused(n[0])]
+
+    def children(self, folder: str) -> list[str]:
+        """The data files and folders in a folder; all paths are relative to the root."""
+        names = self.files.names(f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _discard(self, draft: Draft) -> None:
         for folder in draft.made:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.sources.scratch import materialize, staging_folder
 from shelfledger.sources.target import ConcurrentWriteError, MissingTableError, Target
-from tests.support import Stop, column, stopping_at
+from tests.support import Stop, column, plan_of, stopping_at
 
 
 def test_writes_show_only_once_the_change_ends(spark, target):
@@ -56,6 +56,12 @@ def test_replacing_partitions_leaves_the_others_files(spark, target):
         draft.replace("a", spark.range(11, 12), tens, only=[1, 2])
     assert column(target.read("a"), "id") == [0, 11]
     assert target.latest().read("a", [0]).inputFiles() == untouched
+    assert [Path(path).name for path in target.unused_folders()] == ["part=1", "part=2"]
+
+    target.latest().register_views()
+    one_part = spark.sql("SELECT * FROM a WHERE part = 1")
+    assert one_part.collect() == [(11, 1)]
+    assert "PartitionFilters: [isnotnull(part" in plan_of(one_part)
 
 
 def test_rows_of_another_shape_are_not_appended(spark, target):
@@ -70,10 +76,12 @@ def test_tables_are_readable_by_name_in_sql(spark, target):
     assert spark.sql("SELECT sum(id) FROM numbers").first()[0] == 6
 
 
-def test_staged_copies_lie_in_the_checkpoint_folder_and_go_after_a_failure(spark):
-    with pytest.raises(Stop), staging_folder(spark) as staging:
-        (copy,) = materialize(spark.range(0, 1, numPartitions=1), staging).inputFiles()
+def test_staged_copies_lie_in_the_checkpoint_folder_and_go_after_a_failure(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with pytest.raises(Stop), staging_folder(session) as staging:
+        (copy,) = materialize(session.range(0, 1, numPartitions=1), staging).inputFiles()
         raise Stop
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in copy
+    assert str(tmp_path) in copy
     assert not Path(staging.removeprefix("file:")).exists()
