@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from shelfledger.plans.build import build
 from shelfledger.plans.ingest import ingest_archives
+from shelfledger.plans.lease import DEFAULT_LEASE, exclusive_run
 from shelfledger.plans.raw_loads import stored_snapshot
 from shelfledger.quality.checks import CheckReport
 from shelfledger.quality.suite import check_target
-from shelfledger.sources.target import ConcurrentWriteError, Target
+from shelfledger.sources.target import Target
 
 log = logging.getLogger(__name__)
 
 CHECK_RESULTS = "check_results"
-DEFAULT_LEASE = timedelta(hours=6)
 
-_LEASE, _PROGRESS = "lease", "daily_run"
+_PROGRESS = "daily_run"
 
 
 def run_daily(
@@ -58,23 +54,3 @@ def run_daily(
             draft.replace(CHECK_RESULTS, report.to_frame(target.spark).coalesce(1))
             del draft.state[_PROGRESS]
     return report
-
-
-@contextmanager
-def exclusive_run(target: Target, lease: timedelta = DEFAULT_LEASE) -> Iterator[None]:
-    """Keep other runs out of a target for the block.
-
-    A run that was killed cannot give its claim back, so one older than ``lease`` is taken over.
-    """
-    claim = {"owner": uuid4().hex, "since": time.time()}
-    with target.change() as draft:
-        held = draft.state.get(_LEASE)
-        if held and claim["since"] - held["since"] < lease.total_seconds():
-            raise ConcurrentWriteError(f"another run is working on {target.root}")
-        draft.state[_LEASE] = claim
-    try:
-        yield
-    finally:
-        with target.change() as draft:
-            if draft.state.get(_LEASE) == claim:
-                del draft.state[_LEASE]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.plans import queries
-from shelfledger.plans.daily import CHECK_RESULTS, exclusive_run, run_daily
+from shelfledger.plans.daily import CHECK_RESULTS, run_daily
 from shelfledger.plans.ingest import FETCH_LOG, ingest_archives
+from shelfledger.plans.lease import exclusive_run
 from shelfledger.plans.raw_loads import (
     RAW_PRICE,
     RAW_PRODUCT,
@@ -18,7 +21,7 @@ from shelfledger.plans.raw_loads import (
     publish_if_consistent,
     stored_snapshot,
 )
-from shelfledger.sources.target import ConcurrentWriteError
+from shelfledger.sources.target import ConcurrentWriteError, Target
 from tests.builders import (
     fetch,
     frame,
@@ -126,13 +129,26 @@ def test_a_daily_run_resumes_after_a_stop_and_rebuilds_without_news(spark, targe
     assert column(target.read("mart_price_trends"), "observations") == [1]
 
 
-def test_only_one_run_holds_a_target_until_its_lease_ends(target):
-    with exclusive_run(target):
-        with pytest.raises(ConcurrentWriteError), exclusive_run(target):
+def test_a_live_run_outlasts_its_lease_and_frees_the_target_when_it_ends(spark, target):
+    lease, rival = timedelta(seconds=2), Target(spark, target.root)
+    with exclusive_run(target, lease):
+        time.sleep(3)
+        with pytest.raises(ConcurrentWriteError), exclusive_run(rival, lease):
             pass
-        with exclusive_run(target, lease=timedelta(0)):
+        target.replace("a", spark.range(1))
+    with exclusive_run(rival):
+        pass
+
+
+def test_a_silent_run_is_taken_over_and_publishes_no_more(spark, target):
+    with exclusive_run(target):
+        three_minutes_ago = time.time() - 180
+        os.utime(f"{target.root}/_leases/1", (three_minutes_ago, three_minutes_ago))
+        with exclusive_run(Target(spark, target.root)):
             pass
-    assert target.latest().state == {}
+        with pytest.raises(ConcurrentWriteError, match="taken over"):
+            target.replace("a", spark.range(1))
+    assert target.latest().tables == []
 
 
 def test_only_rows_later_than_the_mark_are_appended(spark, target):
