@@ -2,21 +2,23 @@
 
 A delivery is tiny beside the history that it joins. So only the months that it mentions are read,
 and while its keys fit a broadcast, only the rows that it mentions are shuffled. New observations
-are appended, and a month is rewritten only if one of its stored rows loses.
+are appended, and only the files in which a stored row loses are rewritten. What a merge writes is
+laid out by day, so later corrections of one day leave the other days' files alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.times import month_key
+from shelfledger.functions.times import date_key, month_key
 from shelfledger.models.staging import WINNER_ORDER, clean_prices, observation, timed_prices
 from shelfledger.operators.lookup import fits_broadcast
-from shelfledger.operators.partitioning import cluster_by, partitions_of
+from shelfledger.operators.partitioning import partitions_of
 from shelfledger.operators.ranking import nulls_last_key
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.target import Draft
@@ -30,8 +32,8 @@ class Changes:
 
     Attributes:
         months: The months (yyyyMM) that the merged rows fall in.
-        log: Per observation that they mention: its ``merge_action``, and the stored row
-            ``before`` and ``after`` as structs.
+        log: Per observation that they mention: its ``merge_action``, the stored row
+            ``before`` and ``after`` as structs, and the ``file`` that held it before.
     """
 
     months: list[int]
@@ -70,24 +72,29 @@ def upsert_observations(
         keys = others.select(observation().alias("other"))
         return stored.join(F.broadcast(keys) if small else keys, observation() == keys.other, how)
 
-    rivals = draft.read(table, months, like=delivered)
+    rivals = draft.read(table, months, like=delivered).withColumn("file", F.input_file_name())
     if small:
         rivals = filter_by(rivals, mentioned, "semi")
     changes = Changes(months, materialize(_change_log(rivals, delivered), folder))
 
-    rewritten = partitions_of(changes.displaced, month)
-    survivors = filter_by(draft.read(table, rewritten, like=delivered), changes.displaced, "anti")
-    rows = survivors.unionByName(cluster_by(changes.added, month))
-    draft.replace(table, rows, month, only=rewritten, clustered=True)
+    rows = changes.added
+    losses = changes.log.where(F.col("merge_action") == UPDATED)
+    if files := [row.file for row in losses.select("file").distinct().collect()]:
+        affected = rows.sparkSession.read.schema(rows.schema).parquet(*map(unquote, files))
+        rows = rows.unionByName(filter_by(affected, changes.displaced, "anti"))
+        draft.retire(table, files)
+    by_day = rows.repartitionByRange(date_key("observed_at"), F.xxhash64(observation()))
+    draft.replace(table, by_day, month, only=[], clustered=True)
     return changes
 
 
 def _change_log(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    def ranked(side: DataFrame, name: str) -> DataFrame:
+    def ranked(side: DataFrame, name: str, *keep: str) -> DataFrame:
         return side.select(
             observation().alias("observation"),
             F.struct(*delivered.columns).alias(name),
             nulls_last_key(WINNER_ORDER).alias(f"{name}_rank"),
+            *keep,
         )
 
     before = F.col("before")
@@ -95,10 +102,11 @@ def _change_log(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     action = F.when(before.isNull(), INSERTED).when(stays, UNCHANGED).otherwise(UPDATED)
     return (
         ranked(delivered, "offered")
-        .join(ranked(stored, "before"), "observation", "left")
+        .join(ranked(stored, "before", "file"), "observation", "left")
         .select(
             action.alias("merge_action"),
             before,
             F.when(stays, before).otherwise(F.col("offered")).alias("after"),
+            "file",
         )
     )

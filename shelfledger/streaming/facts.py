@@ -14,9 +14,11 @@ from shelfledger.models.facts import fact_columns, keep_valid_prices
 from shelfledger.models.marts import add_up_price_counts, monthly_price_counts, trends_from_counts
 from shelfledger.models.products import ProductCatalog
 from shelfledger.models.staging import clean_prices, hot_daily_ids
+from shelfledger.operators.lookup import attach
+from shelfledger.operators.partitioning import partitions_of
 from shelfledger.operators.ranking import top_one_by
 from shelfledger.operators.rows import union_all
-from shelfledger.plans.upserts import Changes, upsert_observations
+from shelfledger.plans.upserts import UPDATED, Changes, upsert_observations
 from shelfledger.sources.scratch import staging_folder
 from shelfledger.sources.target import Draft
 
@@ -26,6 +28,8 @@ FEED_TRENDS = "feed_price_trends"
 MONTHLY_OFFERS = "monthly_offers"
 CHEAPEST_OFFERS = "cheapest_offers"
 
+_OFFER = ("upc_normalized", "vendor")
+
 # Stored beside the fact's own columns: the texts that decide ties with rows yet to come, and
 # the two product attributes that spare later steps a join.
 WORKING_COLUMNS = (
@@ -71,24 +75,53 @@ def update_trends(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> No
 
 
 def update_cheapest_offers(draft: Draft, batch: DataFrame, catalog: ProductCatalog) -> None:
-    """Merge a batch into the fact and update the cheapest last known price of every barcode.
+    """Merge a batch into the fact and revise the board for the barcodes whose facts changed."""
+    with _merged(draft, batch, catalog) as changes:
+        _update_monthly_offers(draft, changes)
+        touched = _barcodes(changes.added.union(changes.displaced))
+        revised = _board(_by_barcode(draft.read(MONTHLY_OFFERS), touched, "semi"))
+        others = _by_barcode(draft.read(CHEAPEST_OFFERS, like=revised), touched, "anti")
+        draft.replace(CHEAPEST_OFFERS, others.unionByName(revised))
+
 
-    An offer can be withdrawn, when a price of zero wins its observation. Each retailer's last
-    offer is therefore kept per month, so the one before it is at hand without reading old facts.
+def _update_monthly_offers(draft: Draft, changes: Changes) -> None:
+    """Keep each retailer's last offer of every barcode and month.
+
+    A new fact competes with the stored offer alone. Only where a price of zero has won an
+    observation, and so withdrawn an offer, are that barcode's facts of the month read again.
     """
-    offer = ["upc_normalized", "vendor"]
-    months = upsert_facts(draft, batch, catalog)
-    touched = (
-        keep_valid_prices(draft.read(FEED_FACTS, months))
+    added = _offers(changes.added)
+    rivals = draft.read(MONTHLY_OFFERS, changes.months, like=added).unionByName(added)
+    zeroed = (F.col("merge_action") == UPDATED) & (F.col("after.current_price") <= 0)
+    withdrawn = _offers(changes.log.where(zeroed).select("before.*"))
+    if months := partitions_of(withdrawn, F.col("month")):
+        reopened = withdrawn.select("upc_normalized", "month").distinct()
+        reread = _by_barcode(_offers(draft.read(FEED_FACTS, months)), reopened, "semi")
+        rivals = _by_barcode(rivals, reopened, "anti").unionByName(reread)
+    latest = top_one_by(rivals, [*_OFFER, "month"], newest_then_cheapest())
+    draft.replace(MONTHLY_OFFERS, latest.select(added.columns), F.col("month"), only=changes.months)
+
+
+def _offers(facts: DataFrame) -> DataFrame:
+    return (
+        keep_valid_prices(facts)
         .where(is_real_barcode(F.col("upc_normalized")))
-        .select(*offer, month_key("observed_at").alias("month"), "observed_at", "current_price")
+        .select(*_OFFER, month_key("observed_at").alias("month"), "observed_at", "current_price")
     )
-    monthly = top_one_by(touched, [*offer, "month"], newest_then_cheapest())
-    draft.replace(MONTHLY_OFFERS, monthly, F.col("month"), only=months)
 
+
+def _barcodes(facts: DataFrame) -> DataFrame:
+    return _offers(facts).select("upc_normalized").distinct()
+
+
+def _by_barcode(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return attach(rows, keys, keys.columns, how, spread_by=["observed_at"])
+
+
+def _board(offers: DataFrame) -> DataFrame:
     best = F.min(F.struct("current_price", "vendor", "observed_at"))
-    board = (
-        top_one_by(draft.read(MONTHLY_OFFERS), offer, newest_then_cheapest())
+    return (
+        top_one_by(offers, _OFFER, newest_then_cheapest())
         .groupBy("upc_normalized")
         .agg(
             F.count("*").alias("vendors"),
@@ -98,7 +131,6 @@ def update_cheapest_offers(draft: Draft, batch: DataFrame, catalog: ProductCatal
             F.max("current_price").alias("highest_price"),
         )
     )
-    draft.replace(CHEAPEST_OFFERS, board)
 
 
 @contextmanager

@@ -113,6 +113,21 @@ def test_new_and_dearer_rows_rewrite_no_stored_file(spark, target):
     assert may < _files(target, HISTORY, 202405)
 
 
+def test_one_repriced_row_rewrites_only_a_file_of_its_days(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    target = Target(session, str(tmp_path / "a target 100%"))
+    month = [price(str(n), f"2024-05-{day:02}", "5.00") for n in range(9) for day in range(1, 25)]
+    merges.merge_feed(target, frame(session, "raw_price", month))
+    before = _files(target, HISTORY, 202405)
+
+    merges.merge_feed(target, frame(session, "raw_price", [price("3", "2024-05-10", "4.00")]))
+    assert len(before) == 8 and len(before - _files(target, HISTORY, 202405)) == 1
+    (rewritten,) = target.unused_folders()
+    assert session.read.parquet(rewritten).select("observed_at").distinct().count() <= 4
+    assert column(target.read(HISTORY), "current_price") == [4] + [5] * (len(month) - 1)
+
+
 def test_a_merged_history_equals_one_cleaned_all_at_once(spark, awkward_dir, target):
     build(target, current_snapshot(spark, awkward_dir), models=[HISTORY])
     feed = read_input(spark, awkward_dir, "price_feed")
