@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfledger.models.versions import merge_into_versions, snapshot_intervals
 from shelfledger.sources.target import Target
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "product_versions"
 
 _APPLIED_THROUGH = "product_versions_through"
@@ -23,11 +26,15 @@ def snapshot_dates(snapshots: DataFrame) -> list[date]:
 def apply_snapshots(target: Target, snapshots: DataFrame) -> DataFrame:
     """Close and open versions for the snapshots that are later than all applied before.
 
-    One snapshot or many at once give the same table, which is returned.
+    One snapshot or many at once give the same table, which is returned. Earlier snapshots are
+    named in a warning; to take one in, apply all snapshots to a new target.
     """
     with target.change() as draft:
         if applied := draft.state.get(_APPLIED_THROUGH):
-            snapshots = snapshots.where(F.col("snapshot_date") > date.fromisoformat(applied))
+            is_later = F.col("snapshot_date") > date.fromisoformat(applied)
+            if passed := [str(day) for day in snapshot_dates(snapshots.where(~is_later))]:
+                log.warning("versions reach %s; the snapshots of %s are left out", applied, passed)
+            snapshots = snapshots.where(is_later)
         dates = snapshot_dates(snapshots)
         intervals = snapshot_intervals(snapshots, dates)
         if VERSIONS in draft.tables:

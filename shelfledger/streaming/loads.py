@@ -12,6 +12,7 @@ from shelfledger.functions.times import parse_scrape_time, time_literal
 from shelfledger.operators.rows import report_frame, total, union_all
 from shelfledger.sources.target import Draft
 from shelfledger.sources.uploads import load_uploads
+from shelfledger.streaming.runner import empty_uploads
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +23,17 @@ LOAD_HISTORY = "load_history"
 _MARK = "high_water_mark"
 
 
-def load_files(draft: Draft, batch: DataFrame, register: DataFrame | None = None) -> None:
-    """Load a batch of uploads and add one row per file to the load history.
+def load_files(
+    draft: Draft, batch: DataFrame, inbox: str, register: DataFrame | None = None
+) -> None:
+    """Load a batch of uploads and add a row per file of ``inbox``, even empty, to the history.
 
     ``register`` maps ``file_id`` to the ``file_name`` that a file was uploaded under.
     """
     accepted, rejected = load_uploads(draft, batch)
-    files = batch.select("file_id", "file_name")
+    empty = empty_uploads(batch.sparkSession, inbox)
+    unrecorded = empty.join(draft.read(LOAD_HISTORY, like=empty), "file_id", "anti")
+    files = batch.select("file_id", "file_name").union(unrecorded)
     if register is not None:
         names = register.select("file_id", F.col("file_name").alias("registered"))
         files = files.join(names, "file_id", "left").select(

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with the stored deliveries and uploads in ``data_dir``.
 
-Each fills a new ``target``, by default a scratch folder, and returns its table at the end.
+Each fills a ``target``, by default a scratch folder, and returns its table at the end. Called
+again with the same target, it resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from shelfledger.models.staging import hot_daily_ids
 from shelfledger.sources.inputs import read_input
 from shelfledger.sources.target import Target
 from shelfledger.streaming import alerts, facts, loads, monitors, sessions, weekly
-from shelfledger.streaming.replay import replay_feed, replay_uploads
+from shelfledger.streaming.replay import replay_feed, replay_inbox, replay_uploads
 
 
 def stream_staged_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load every arriving price file exactly once, and return the load history."""
     store, uploads = Target(spark, target), read_input(spark, data_dir, "staged_files")
-    replay_uploads(uploads, store, loads.LOAD_HISTORY, partial(loads.load_files, register=uploads))
+    job = partial(loads.load_files, inbox=replay_inbox(store, loads.LOAD_HISTORY), register=uploads)
+    replay_uploads(uploads, store, loads.LOAD_HISTORY, job)
     return store.read(loads.LOAD_HISTORY)
 
 

@@ -1,27 +1,30 @@
 """Backfill: play stored deliveries or uploads through a streaming job, as if they arrived now.
 
 The files reach an inbox in several waves. The job catches up and stops after each, as it would
-when it is started once a day.
+when it is started once a day. The inbox lies in the target, like the job's checkpoint, so a
+replay that is started again adds only the files that are missing and doubles nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.sources.files import FileSystem
 from shelfledger.sources.scratch import staging_folder
 from shelfledger.sources.target import Target
-from shelfledger.streaming.runner import BatchJob, start_job, watch_deliveries, watch_uploads
+from shelfledger.streaming.runner import BatchJob, run_job, watch_deliveries, watch_uploads
 
 WAVES = 3
 
+_INBOXES = "inboxes"
+
 
 def replay_feed(
     feed: DataFrame,
@@ -32,58 +35,62 @@ def replay_feed(
     transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
 ) -> None:
     """Play a table of deliveries, in date order, through ``transform`` and then ``job``."""
-    with staging_folder(target.spark) as folder:
-        files = FileSystem(target.spark, folder)
-        by_delivery = feed.withColumn("day", F.col("delivered_on")).hint("rebalance", "day")
-        by_delivery.write.partitionBy("day").parquet(f"{folder}/waiting")
-        if not _waiting(files, folder):
-            feed.write.parquet(f"{folder}/waiting/empty")
-        files.make_folder(f"{folder}/inbox")
-        stream = transform(watch_deliveries(target.spark, f"{folder}/inbox"))
-        for _ in _release(files, folder, waves):
-            start_job(stream, target, name, job).awaitTermination()
+    files, inbox = target.files, replay_inbox(target, name)
+    arrived = [folder.removeprefix("day=") for folder in files.names(inbox)]
+    stream = transform(watch_deliveries(target.spark, inbox))
+    if arrived:
+        run_job(stream, target, name, job)
+
+    day = F.col("delivered_on").cast("string")
+    by_delivery = feed.where(~day.isin(arrived)).withColumn("day", day).hint("rebalance", "day")
+    # Beside the inbox, because a folder can only be moved within its file system.
+    with staging_folder(target.spark, f"{target.root}/{_INBOXES}") as folder:
+        by_delivery.write.partitionBy("day").parquet(f"{folder}/days")
+        waiting = [one for one in files.names(f"{folder}/days") if one.startswith("day=")]
+        if not waiting and not arrived:
+            feed.write.parquet(f"{folder}/days/none")
+            waiting = ["none"]
+        for wave in batched(waiting, math.ceil(len(waiting) / waves) or 1):
+            for delivery in wave:
+                files.move(f"{folder}/days/{delivery}", f"{inbox}/{delivery}")
+            run_job(stream, target, name, job)
 
 
 def replay_uploads(
     uploads: DataFrame, target: Target, name: str, job: BatchJob, waves: int = WAVES
 ) -> None:
     """Write each upload as the file ``<file_id>.csv`` and play the files through ``job``."""
-    with staging_folder(target.spark) as folder:
-        files = FileSystem(target.spark, folder)
-        for child in ["inbox", *(f"waiting/{wave}" for wave in range(waves))]:
-            files.make_folder(f"{folder}/{child}")
-        _export(uploads, files.qualified(f"{folder}/waiting"), waves)
-        stream = watch_uploads(target.spark, f"{folder}/inbox")
-        for _ in _release(files, folder, waves):
-            start_job(stream, target, name, job).awaitTermination()
-        if not target.latest().tables:
-            with target.change() as draft:
-                job(draft, uploads.limit(0))
-
+    inbox = replay_inbox(target, name)
+    stream = watch_uploads(target.spark, inbox)
+    for wave in range(waves):
+        _export(uploads.where(F.pmod("file_id", waves) == wave), target.files.qualified(inbox))
+        run_job(stream, target, name, job)
+    if not target.latest().tables:
+        with target.change() as draft:
+            job(draft, uploads.limit(0))
 
-def _waiting(files: FileSystem, folder: str) -> Sequence[str]:
-    return [name for name in files.names(f"{folder}/waiting") if not name.startswith(("_", "."))]
 
+def replay_inbox(target: Target, name: str) -> str:
+    """The folder that the replay of this name feeds."""
+    inbox = f"{target.root}/{_INBOXES}/{name}"
+    target.files.make_folder(inbox)
+    return inbox
 
-def _release(files: FileSystem, folder: str, waves: int) -> Iterator[None]:
-    """Move the waiting folders to the inbox in order, pausing after each wave."""
-    waiting = _waiting(files, folder)
-    for wave in batched(waiting, math.ceil(len(waiting) / waves)):
-        for name in wave:
-            files.move(f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
-        yield
 
+def _export(uploads: DataFrame, inbox_uri: str) -> None:
+    """Make the files appear whole that are not in the inbox yet."""
 
-def _export(uploads: DataFrame, folder_uri: str, waves: int) -> None:
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        files, inbox = pyarrow.fs.FileSystem.from_uri(inbox_uri)
         for batch in batches:
             file_ids = batch["file_id"].to_pylist()
             for file_id, content in zip(file_ids, batch["content"], strict=True):
-                with files.open_output_stream(f"{folder}/{file_id % waves}/{file_id}.csv") as file:
-                    # Spark passes over files of no bytes. A blank header has no records either.
-                    file.write(content.as_buffer() or b"\n")
+                path, draft = f"{inbox}/{file_id}.csv", f"{inbox}/.{uuid4().hex}"
+                if not files.get_file_info(path).is_file:
+                    with files.open_output_stream(draft) as file:
+                        file.write(content.as_buffer())
+                    files.move(draft, path)
             yield batch.select(["file_id"])
 
-    written = uploads.select("file_id", "content").mapInArrow(write_files, "file_id bigint")
-    written.write.format("noop").mode("append").save()
+    contents = uploads.select("file_id", "content").fillna("")
+    contents.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfledger.operators.rows import report_frame
+from shelfledger.sources.files import FileSystem
 from shelfledger.sources.inputs import PRICE_COLUMNS
 from shelfledger.sources.target import Draft, Target
 
+log = logging.getLogger(__name__)
+
 FEED_SCHEMA = ", ".join(["delivered_on date", *(f"{name} string" for name in PRICE_COLUMNS)])
 
 BatchJob = Callable[[Draft, DataFrame], object]
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_REPORT_SECONDS = 60
 
 
 def watch_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -30,17 +36,43 @@ def watch_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 def watch_uploads(spark: SparkSession, inbox: str) -> DataFrame:
     """The CSV files under ``inbox`` as a stream of ``file_id``, ``file_name`` and ``content``.
 
-    A file named ``<number>.csv`` has that number as its id; any other gets a hash of its path.
+    The name is the path from the inbox. A file directly in it that is named ``<number>.csv`` has
+    that number as its id; any other gets a hash of its name. See also ``empty_uploads``.
     """
     files = spark.readStream.load(
         inbox, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
     )
-    number = F.regexp_extract("path", r"/(-?\d+)\.\w+\z", 1).try_cast("long")
-    return files.select(
-        F.coalesce(number, F.xxhash64("path")).alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").cast("string"),
-    )
+    name = F.substr("path", F.lit(len(FileSystem(spark, inbox).prefix_of(inbox)) + 1))
+    return files.select(*_identity(name), F.col("content").cast("string"))
+
+
+def empty_uploads(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``file_id`` and ``file_name`` of uploads without bytes, which Spark's readers skip."""
+    names = FileSystem(spark, inbox).empty_files(inbox)
+    name = F.col("name")
+    listed = report_frame(spark, [(one,) for one in names], "name string")
+    is_upload = F.lower(name).endswith(".csv") & ~name.rlike(r"(\A|/)[_.]")
+    return listed.where(is_upload).select(*_identity(name))
+
+
+def _identity(name: Column) -> list[Column]:
+    number = F.regexp_extract(name, r"\A(0|-?[1-9]\d*)\.csv\z", 1).try_cast("long")
+    return [F.coalesce(number, F.xxhash64(name)).alias("file_id"), name.alias("file_name")]
+
+
+def run_job(
+    stream: DataFrame, target: Target, name: str, job: BatchJob, every: str | None = None
+) -> None:
+    """``start_job`` and wait for its end, warning of whatever a watermark drops as too late."""
+    query, reported = start_job(stream, target, name, job, every), -1
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(_REPORT_SECONDS)
+        for batch in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > reported:
+                log.warning("%s left out %d totals for windows that had closed", name, dropped)
+                reported = batch.batchId
 
 
 def start_job(

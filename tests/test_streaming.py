@@ -13,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 from shelfledger.models.products import ProductCatalog
 from shelfledger.models.staging import hot_daily_ids
-from shelfledger.sources.target import Target
+from shelfledger.sources.target import Draft, Target
 from shelfledger.sources.uploads import ACCEPTED_TABLE
+from shelfledger.sql_text import has_statement
 from shelfledger.streaming import alerts, facts, loads, monitors, queries, sessions, weekly
-from shelfledger.streaming.runner import start_job, watch_deliveries, watch_uploads
+from shelfledger.streaming.runner import run_job, watch_deliveries, watch_uploads
 from tests.builders import PRICE_HEADER, frame, listing, price, write_table
 from tests.plain_csv import read_upload
-from tests.support import Stop, assert_same_rows, column, run_sql, stopping_at
+from tests.support import Stop, assert_same_rows, column, run_sql, stated_rows, stopping_at
 
 BARCODE = "4006381333931"
 
@@ -36,7 +37,7 @@ class Feed:
 
     def run(self, job, transform=lambda stream: stream) -> None:
         stream = transform(watch_deliveries(self.target.spark, str(self.inbox)))
-        start_job(stream, self.target, "job", job).awaitTermination()
+        run_job(stream, self.target, "job", job)
 
     def run_and_stop_after_publishing(self, *arguments) -> None:
         """Leave Spark unaware that the batch is done, so that it offers it again."""
@@ -158,16 +159,48 @@ def test_weekly_totals_survive_a_batch_that_is_offered_again(spark, feed, target
     )
 
 
-def test_each_uploaded_file_is_loaded_once(spark, target, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for name in ("monday.csv", "monday again.csv"):
-        (inbox / name).write_text(PRICE_HEADER + "1,2025-07-01,2.00,,,\ntoo,short\n")
-        stream = watch_uploads(spark, str(inbox))
-        start_job(stream, target, "uploads", loads.load_files).awaitTermination()
+def test_a_delivery_for_a_closed_week_is_reported(spark, feed, catalog, caplog):
+    hot_ids = hot_daily_ids(frame(spark, "price_feed"))
+    totals = partial(weekly.weekly_health, catalog=catalog, hot_ids=hot_ids)
+    for day in (30, 1):
+        feed.deliver(day, price("1", "2025-07-01"))
+        feed.run(weekly.store_weeks, totals)
+    assert "left out 1 totals" in caplog.text
+
+
+def test_each_upload_is_recorded_once_even_if_empty_or_named_like_another(spark, target, tmp_path):
+    inbox = tmp_path / "the inbox"
+    content = PRICE_HEADER + "1,2025-07-01,2.00,,,\ntoo,short\n"
+    for arrivals in ({"a/1.csv": content, "b/1.csv": content, "b/no rows.csv": ""}, {"2.csv": ""}):
+        for name, text in arrivals.items():
+            (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / name).write_text(text)
+        job = partial(loads.load_files, inbox=str(inbox))
+        run_job(watch_uploads(spark, str(inbox)), target, "uploads", job)
     history = target.read(loads.LOAD_HISTORY)
-    assert_same_rows(history.select("loaded_rows", "rejected_rows"), [(1, 1), (1, 1)])
-    assert column(target.read(ACCEPTED_TABLE), "file_id") == column(history, "file_id")
+    assert_same_rows(
+        history.drop("file_id"),
+        [("a/1.csv", 1, 1), ("b/1.csv", 1, 1), ("b/no rows.csv", 0, 0), ("2.csv", 0, 0)],
+    )
+    loaded = column(history.where("loaded_rows > 0"), "file_id")
+    assert column(target.read(ACCEPTED_TABLE), "file_id") == loaded
+
+
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.startswith("stream_")])
+def test_a_query_stopped_in_its_second_batch_resumes(spark, small_dir, target, name):
+    query, write = getattr(queries, name), Draft._write
+
+    def stop_second_batch(draft, *arguments):
+        if draft.number == 2:
+            raise Stop("stopped in the second batch")
+        return write(draft, *arguments)
+
+    with patch.object(Draft, "_write", stop_second_batch):
+        with pytest.raises(StreamingQueryException, match="second batch"):
+            query(spark, small_dir, target.root)
+    stated = stated_rows(small_dir, name) if has_statement(name) else None
+    expected = stated or query(spark, small_dir).collect()
+    assert_same_rows(query(spark, small_dir, target.root), expected)
 
 
 def test_replayed_uploads_read_as_they_do_character_by_character(spark, medium_dir, target):
