@@ -1,12 +1,13 @@
 """The command line.
 
 It exits with 1 if a check ends in an error or a snapshot is refused, and with 2 if the job could
-not run because a table or column is missing or another job holds the target.
+not run because its input is missing or unreadable or another job holds the target.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -19,17 +20,18 @@ from shelfledger.models.products import ProductCatalog
 from shelfledger.operators.skew import HotKeys
 from shelfledger.plans.build import MODELS, build, build_with_gates
 from shelfledger.plans.candidate import PRODUCTION, compare_marts, named_target
-from shelfledger.plans.daily import DEFAULT_LEASE, run_daily
+from shelfledger.plans.daily import run_daily
 from shelfledger.plans.ingest import ingest_archives
+from shelfledger.plans.lease import DEFAULT_LEASE
 from shelfledger.plans.merges import refresh_months
 from shelfledger.plans.raw_loads import append_past_mark, publish_if_consistent, stored_snapshot
 from shelfledger.quality.suite import check_target
 from shelfledger.session import start_session
-from shelfledger.sources.archives import list_archives
+from shelfledger.sources.archives import BadArchiveError, archived_snapshot, list_archives
 from shelfledger.sources.inputs import MissingColumnsError, current_snapshot
 from shelfledger.sources.target import ConcurrentWriteError, MissingTableError, Target
 from shelfledger.streaming import alerts, facts, loads, monitors, sessions, weekly
-from shelfledger.streaming.runner import BatchJob, start_job, watch_deliveries, watch_uploads
+from shelfledger.streaming.runner import BatchJob, run_job, watch_deliveries, watch_uploads
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +40,6 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], bool | None]
 
 _SHOWN_ROWS = 50
-_RAW_STREAMS = {
-    "uploads": (watch_uploads, loads.load_files),
-    "deliveries": (watch_deliveries, loads.append_deliveries),
-}
 _PRODUCT_STREAMS = {
     "facts": facts.upsert_facts,
     "trends": facts.update_trends,
@@ -59,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfledger").setLevel(logging.INFO)
     try:
         failed = arguments.run(start_session(arguments.master), arguments)
-    except (MissingColumnsError, MissingTableError, ConcurrentWriteError) as error:
+    except (BadArchiveError, MissingColumnsError, MissingTableError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 2
     return 1 if failed else 0
@@ -72,8 +70,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> bool:
-    """Load a snapshot from Parquet into the raw tables."""
-    snapshot = current_snapshot(spark, args.data_dir)
+    """Load a snapshot from one zip archive or from Parquet into the raw tables."""
+    read = archived_snapshot if args.source.lower().endswith(".zip") else current_snapshot
+    snapshot = read(spark, args.source)
     if args.incremental:
         append_past_mark(_target(spark, args), snapshot)
         return False
@@ -120,14 +119,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     stream, job = _stream_and_job(named_target(spark, args.warehouse), args.job, args.inbox)
-    start_job(stream, _target(spark, args), args.job, job, args.every).awaitTermination()
+    run_job(stream, _target(spark, args), args.job, job, args.every)
 
 
 def _stream_and_job(production: Target, name: str, inbox: str) -> tuple[DataFrame, BatchJob]:
-    if name in _RAW_STREAMS:
-        watch, job = _RAW_STREAMS[name]
-        return watch(production.spark, inbox), job
+    if name == "uploads":
+        return watch_uploads(production.spark, inbox), partial(loads.load_files, inbox=inbox)
     deliveries = watch_deliveries(production.spark, inbox)
+    if name == "deliveries":
+        return deliveries, loads.append_deliveries
     catalog = ProductCatalog(production.read("int_products")).prepare_for_reuse()
     if name in _PRODUCT_STREAMS:
         return deliveries, partial(_PRODUCT_STREAMS[name], catalog=catalog)
@@ -137,7 +137,18 @@ def _stream_and_job(production: Target, name: str, inbox: str) -> tuple[DataFram
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
+    query = named_queries()[args.name]
+    if args.target:
+        if "target" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} stores no tables; keep its result with --output")
+        query = partial(query, target=args.target)
+    _deliver(query(spark, args.data_dir), args.output)
+
+
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the superseded folders and files of a target, for a retention policy to clear."""
+    for path in _target(spark, args).unused_folders():
+        print(path)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -184,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest).add_argument("archives", help=archives_help)
 
     options = command(_load)
-    options.add_argument("data_dir", help="folder with raw_product.parquet and raw_price.parquet")
+    options.add_argument("source", help="zip file, or folder with raw_product and raw_price")
     options.add_argument("--incremental", action="store_true", help="append only newer prices")
 
     options = command(_build)
@@ -196,22 +207,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check).add_argument("retailers", help=retailers_help)
     command(_compare, own_target=True)
+    command(_unused)
 
     options = command(_daily)
     options.add_argument("archives", help=archives_help)
     options.add_argument("retailers", help=retailers_help)
     options.add_argument("--date", type=date.fromisoformat, default=date.today())
     options.add_argument(
-        "--lease-hours",
-        type=lambda hours: timedelta(hours=float(hours)),
+        "--lease-minutes",
+        type=lambda minutes: timedelta(minutes=float(minutes)),
         default=DEFAULT_LEASE,
-        help="take over from a run that started this long ago; 0 after one was killed",
+        help="take over from a run that has shown no sign of life for this long",
     )
 
     command(_refresh).add_argument("feed", help="Parquet table of raw price rows")
 
     options = command(_stream, own_target=True)
-    options.add_argument("job", choices=[*_RAW_STREAMS, *_PRODUCT_STREAMS, "weekly"])
+    options.add_argument("job", choices=["uploads", "deliveries", *_PRODUCT_STREAMS, "weekly"])
     options.add_argument("inbox")
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -229,5 +241,6 @@ def _parser() -> argparse.ArgumentParser:
     options.set_defaults(run=_query)
     options.add_argument("name", choices=queries, metavar="NAME")
     options.add_argument("data_dir")
+    options.add_argument("--target", help="keep the tables that the query stores in this folder")
     options.add_argument("--output", help=output_help)
     return parser

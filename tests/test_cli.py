@@ -31,6 +31,28 @@ def test_from_a_zip_file_to_sql_on_the_mart(spark, run, tmp_path):
     assert run("check", warehouse, known) == 1
 
 
+def test_an_archive_loads_incrementally_and_the_old_products_are_listed(run, tmp_path, capsys):
+    archive, warehouse = tmp_path / "snapshot.zip", tmp_path / "house"
+    for prices in ("1,2024-05-01,2.50\n", "1,2024-05-01,2.50\n1,2024-05-02,2.60\n"):
+        archive.write_bytes(snapshot_zip("1,Shop\n", prices))
+        assert run("load", warehouse, archive, "--incremental") == 0
+    assert run("sql", warehouse, "SELECT 'rows: ' || count(*) FROM raw_price") == 0
+    assert "rows: 2" in capsys.readouterr().out
+    assert run("unused", warehouse) == 0
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert "/raw_product/" in superseded
+
+    archive.write_bytes(b"no zip file")
+    assert run("load", warehouse, archive) == 2
+
+
+def test_a_query_keeps_its_tables_in_a_given_target(run, awkward_dir, target):
+    assert run("query", "daily_prices", awkward_dir, "--target", target.root) == 0
+    assert target.latest().tables == ["daily_prices"]
+    with pytest.raises(SystemExit, match="stores no tables"):
+        run("query", "barcode_audit", awkward_dir, "--target", target.root)
+
+
 def test_a_refused_snapshot_fails_the_command(run, tmp_path):
     tables = write_tables(
         tmp_path / "tables", raw_product=[listing("1")], raw_price=[price("2", "2024-05-01")]
