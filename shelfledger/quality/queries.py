@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,10 +108,10 @@ def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.thin_days(StarSchema.from_folder(spark, data_dir).sightings)
 
 
-def retailer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def retailer_freshness(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each retailer's last scrape, to notice one that has gone silent or never arrived."""
     sightings = StarSchema.from_folder(spark, data_dir).sightings
-    return scrapes.freshness(sightings, read_input(spark, data_dir, "known_retailers"))
+    return scrapes.freshness(sightings, read_input(spark, data_dir, "known_retailers"), as_of)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,14 +62,26 @@ def thin_days(sightings: DataFrame) -> DataFrame:
     )
 
 
-def freshness(sightings: DataFrame, known_retailers: DataFrame) -> DataFrame:
-    """How far each retailer's last scrape lags behind the newest one of the snapshot.
+def freshness(
+    sightings: DataFrame, known_retailers: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """How far each retailer's last scrape lags behind ``as_of``. Later scrapes do not count.
 
     A retailer that has gone silent leaves no gap between two scrapes, so only this shows it.
     The ``status`` is 'fresh', 'stale' after three days, or 'missing' without any scrape.
+
+    A monitor passes today's date, which also shows when all scrapers have stopped together. The
+    default is the snapshot's last busy day, which stray dates do not move.
     """
-    seen = materialize(sightings.groupBy("vendor").agg(F.max("observed_at").alias("last_seen")))
-    days_behind = F.datediff(seen.agg(F.max("last_seen")).scalar(), "last_seen")
+    days = materialize(
+        sightings.groupBy("vendor", F.col("observed_at").cast("date").alias("day")).agg(
+            F.max("observed_at").alias("last_seen"), F.count("*").alias("scrapes")
+        )
+    )
+    today = F.lit(as_of or _last_busy_day(days)).cast("date")
+    so_far = days.where(F.col("day") <= today)
+    seen = so_far.groupBy("vendor").agg(F.max("last_seen").alias("last_seen"))
+    days_behind = F.datediff(today, "last_seen")
     status = F.when(days_behind <= FRESH_DAYS, "fresh").when(F.isnotnull("last_seen"), "stale")
     return (
         seen.join(known_retailers, "vendor", "full")
@@ -82,6 +96,14 @@ def freshness(sightings: DataFrame, known_retailers: DataFrame) -> DataFrame:
     )
 
 
+def _last_busy_day(days: DataFrame) -> date | None:
+    """The last day with several scrapes, and at least a tenth as many as the average day."""
+    totals = dict(days.groupBy("day").agg(F.sum("scrapes")).collect())
+    least = max(2, sum(totals.values()) / (10 * len(totals) or 1))
+    busy = [day for day, scrapes in totals.items() if scrapes >= least]
+    return max(busy or totals, default=None)
+
+
 def outlying_prices(valid: DataFrame) -> DataFrame:
     """Prices over four times, or under a quarter of, their product's median for the month.
 

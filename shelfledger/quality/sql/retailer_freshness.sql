@@ -1,8 +1,15 @@
 -- uses: current_facts
-WITH seen AS (
+WITH days AS (
+    SELECT price_date, count(*) >= greatest(2, avg(count(*)) OVER () / 10) AS is_busy
+    FROM current_facts
+    GROUP BY 1
+), today AS (
+    SELECT coalesce(max(price_date) FILTER (is_busy), max(price_date)) AS day FROM days
+), seen AS (
     SELECT vendor, max(observed_at) AS last_seen,
-        (max(max(price_date)) OVER () - max(price_date))::INTEGER AS days_behind
+        ((SELECT day FROM today) - max(price_date))::INTEGER AS days_behind
     FROM current_facts
+    WHERE price_date <= (SELECT day FROM today)
     GROUP BY 1
 )
 SELECT vendor, display_name IS NOT NULL AS is_expected, last_seen, days_behind,
