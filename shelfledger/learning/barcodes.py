@@ -95,11 +95,7 @@ def _without_own_wording(products: DataFrame) -> DataFrame:
 
 
 def _candidates(described: DataFrame, known: DataFrame) -> DataFrame:
-    """Per description and possible barcode: how similar, whether the pack agrees, how many say so.
-
-    A retailer's products with the same description cannot be told apart, so each description
-    stands for one barcode: the one that most retailers carry.
-    """
+    """Per description and possible barcode: its similarity, pack agreement and votes."""
     pairs = similar_sets(described, LEAST_SIMILARITY)
     both_ways = F.array(F.array("set_a", "set_b"), F.array("set_b", "set_a"))
     neighbours = (
@@ -108,16 +104,11 @@ def _candidates(described: DataFrame, known: DataFrame) -> DataFrame:
         .union(known.select("set_id", "set_id", F.lit(1.0)).distinct())
     )
     near_pack = F.explode(F.array("pack", F.lit(_ANY_PACK)))
-    offers = top_one_by(
-        known.withColumn("sellers", F.count("*").over(Window.partitionBy("upc"))).select(
-            F.col("set_id").alias("near_set"),
-            near_pack.alias("near_pack"),
-            F.col("vendor").alias("near_vendor"),
-            F.col("upc").alias("predicted_upc"),
-            "sellers",
-        ),
-        ["near_set", "near_pack", "near_vendor"],
-        [F.desc("sellers"), "predicted_upc"],
+    offers = _distinguishable(known).select(
+        F.col("set_id").alias("near_set"),
+        near_pack.alias("near_pack"),
+        F.col("vendor").alias("near_vendor"),
+        F.col("upc").alias("predicted_upc"),
     )
     return (
         described.select(*_DESCRIPTION)
@@ -135,6 +126,18 @@ def _candidates(described: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _distinguishable(known: DataFrame) -> DataFrame:
+    """The descriptions of every barcode that could ever be proposed.
+
+    Barcodes that all retailers describe alike get the same score for any product, and the smallest
+    wins such a tie. So it stands for the others, which keeps a much-used name to a few rows.
+    """
+    # A barcode has at most one product per retailer.
+    profile = F.sort_array(F.collect_set(F.struct(*_DESCRIPTION))).alias("profile")
+    profiles = known.groupBy("upc").agg(profile).groupBy("profile").agg(F.min("upc").alias("upc"))
+    return profiles.select("upc", F.inline("profile"))
+
+
 def _features() -> list[Column]:
     similarity = F.col("similarity")
     return [similarity, similarity >= 0.7, F.col("same_pack"), F.col("pack") == "", F.log("votes")]

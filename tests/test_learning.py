@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.learning import queries
-from shelfledger.learning.barcodes import propose_barcodes
+from shelfledger.learning.barcodes import _candidates, propose_barcodes
 from shelfledger.learning.categories import categorise
 from shelfledger.learning.expected_price import price_new_listings, train_price_model
 from shelfledger.learning.forecast import backtest_forecasts
@@ -22,6 +22,7 @@ from shelfledger.learning.sale_odds import backtest_sale_odds
 from shelfledger.learning.training import is_held_out
 from shelfledger.models.star import StarSchema
 from shelfledger.operators.rows import report_frame
+from shelfledger.operators.set_similarity import set_id
 from shelfledger.sources.scratch import materialize
 from tests.builders import listing, price, snapshot, write_tables
 from tests.support import assert_same_rows
@@ -111,6 +112,16 @@ def test_held_out_barcodes_are_found_from_descriptions_alone(dimension):
     assert right >= 0.75 * sum(predicted is not None for _, predicted in tested)
 
 
+def test_every_training_row_votes_although_a_retailer_describes_two_barcodes_alike(spark):
+    sellers = {"1": "ab", "2": "abc", "3": "ab", None: "z"}
+    rows = [(vendor, upc, "", ["tea"]) for upc, vendors in sellers.items() for vendor in vendors]
+    schema = "vendor string, upc string, pack string, words array<string>"
+    described = report_frame(spark, rows, schema).withColumn("set_id", set_id("words"))
+    found = _candidates(described, described.dropna()).where("vendor = 'z'")
+    # Barcode 3 could only ever tie with barcode 1, and lose.
+    assert sorted(found.select("predicted_upc", "votes").collect()) == [("1", 2), ("2", 3)]
+
+
 def test_pricing_styles_are_tight_clusters(daily):
     rows = cluster_styles(daily).collect()
     points, clusters = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
