@@ -14,7 +14,7 @@ from shelfledger.llm.near_dedup import group_near_duplicates
 from shelfledger.llm.piece_model import load_piece_model
 from shelfledger.llm.quality_rules import BASE_RULES, judge_quality
 from shelfledger.llm.secret_scan import PATTERN_DETECTORS, RANDOM_KIND, find_secrets
-from shelfledger.llm.sentence_pieces import decode_texts, encode_texts, token_count
+from shelfledger.llm.sentence_pieces import round_trip, token_count
 from shelfledger.llm.sharding import assign_shards
 from shelfledger.llm.suffix_dedup import remove_repeats
 from shelfledger.llm.token_counts import length_histogram
@@ -59,9 +59,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    model = load_piece_model()
-    encoded = encode_texts(read_input(spark, data_dir, "documents"), model)
-    return decode_texts(encoded, model).select(
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, load_piece_model()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         joined_sha256(F.col("token_ids")).alias("ids_sha256"),

@@ -1,26 +1,29 @@
 """SentencePiece encoding and decoding of DataFrame columns.
 
-Every task encodes its own rows with ``merge_rounds``, a few megabytes at a time, so nothing is
+Every task streams its own rows through ``merge_rounds``, a few megabytes at a time, so nothing is
 shuffled and memory follows the longest text rather than the partition. The model is read once, on
 the driver, and its tables travel with the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from shelfledger.llm.merge_rounds import decode, encode
 from shelfledger.llm.piece_model import PieceModel
 from shelfledger.llm.ragged import slices_of
-from shelfledger.operators.rows import computed_once
 
-_BYTES_AT_ONCE = 8 * 1024 * 1024
-_IDS_AT_ONCE = 1024 * 1024
+# Bytes of text, or ids. Larger parts have more repeated words, which are encoded once.
+_VALUES_AT_ONCE = 4 * 1024 * 1024
+
+_IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", StringType())
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -29,12 +32,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     No begin or end ids are added, and nothing is sampled. Of equally ranked pairs the leftmost
     merges first. A null or empty text has no ids.
     """
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_encoded(model, texts)))
-
-    return docs.withColumn("token_ids", computed_once(token_ids("text")))
+    return _extended(docs, "text", [_IDS], lambda texts: [encode(model, texts)])
 
 
 def decode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -43,13 +41,17 @@ def decode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty list gives the empty text. An id outside the vocabulary fails the job, because
     it means that the ids were made with another model.
     """
+    return _extended(docs, "token_ids", [_DECODED], lambda ids: [decode(model, ids)])
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode_texts`` and then ``decode_texts`` in one pass, to audit what encoding preserves."""
 
-    @F.arrow_udf("string")
-    def decoded(rows: pa.Array) -> pa.Array:
-        parts = slices_of(rows.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return pa.concat_arrays([decode(model, rows[part]) for part in parts])
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encode(model, texts)
+        return [ids, decode(model, ids)]
 
-    return docs.withColumn("decoded", decoded("token_ids"))
+    return _extended(docs, "text", [_IDS, _DECODED], there_and_back)
 
 
 def token_count(text: Column | str, model: PieceModel) -> Column:
@@ -57,12 +59,36 @@ def token_count(text: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        lengths = [ids.value_lengths() for ids in _encoded(model, texts)]
+        lengths = [encode(model, texts[part]).value_lengths() for part in _parts(texts)]
         return pa.concat_arrays(lengths).cast(pa.int64())
 
     return count(text)
 
 
-def _encoded(model: PieceModel, texts: pa.Array) -> Iterator[pa.ListArray]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (encode(model, texts[part]) for part in slices_of(sizes, _BYTES_AT_ONCE))
+def _extended(
+    docs: DataFrame,
+    source: str,
+    added: list[StructField],
+    compute: Callable[[pa.Array], list[pa.Array]],
+) -> DataFrame:
+    """Append the columns that ``compute`` makes of ``source``, handing on each part when done."""
+    new_names = [field.name for field in added]
+    kept = docs.drop(*new_names)
+    position = kept.columns.index(source)
+    # Numbered names, because mapInArrow cannot address a name with a dot.
+    numbered = kept.toDF(*map(str, range(len(kept.columns))))
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch[position]):
+                columns = batch[part].columns
+                columns += compute(columns[position])
+                yield pa.record_batch(columns, names=batch.schema.names + new_names)
+
+    schema = StructType(numbered.schema.fields + added)
+    return numbered.mapInArrow(extend, schema).toDF(*kept.columns, *new_names)
+
+
+def _parts(values: pa.Array) -> Iterator[slice]:
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return slices_of(length(values).fill_null(0).to_numpy(), _VALUES_AT_ONCE)
