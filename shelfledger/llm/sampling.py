@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.sources.scratch import materialize
+
 _HASH_RANGE = 2**48
 
 
@@ -12,5 +14,7 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, chosen by hash, so the same however the input is split."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE))
     cutoff = _HASH_RANGE * size // max(rows.count(), size, 1)
-    chosen = rows.where(draw < cutoff).distinct().orderBy(draw).limit(size)
-    return chosen.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    drawn = materialize(rows.where(draw < cutoff).distinct())
+    # The draw may run a little over. Only hashes, not rows, are gathered to trim it.
+    lowest = drawn.select(draw.alias("draw")).orderBy("draw").limit(size)
+    return drawn.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
