@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from shelfledger.llm import __main__ as command
 from shelfledger.llm import queries
 from shelfledger.sql_text import statement
 from tests.llm import test_near_dedup, test_secret_scan, test_sentence_pieces, test_sharding
@@ -94,6 +95,14 @@ def test_near_duplicate_groups(spark, small_dir, docs):
     assert_same_rows(queries.near_duplicate_groups(spark, small_dir), expected)
 
 
+def test_the_command_writes_a_verdict_for_every_url(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "start_session", lambda master: spark)
+    command.main(["url_verdicts", small_dir, f"{tmp_path}/verdicts"])
+    written = spark.read.parquet(f"{tmp_path}/verdicts")
+    assert_same_rows(written.select("page_id"), run_sql(small_dir, "SELECT page_id FROM pages")[1])
+    assert_same_rows(written.select("verdict").distinct(), [("allow",), ("block",)])
+
+
 def test_document_shards(spark, small_dir, docs):
     rows = queries.document_shards(spark, small_dir).collect()
     test_sharding.assert_even_and_gapless(rows, queries.SHARDS)
