@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.analytics import (
     assortment,
+    bridge,
     history,
     indices,
     promotions,
@@ -146,6 +147,11 @@ def unit_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_pricing.mislabelled(priced)
 
 
+def price_trend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly move of an average price, split into exits, prices, mix and entries."""
+    return bridge.trend_bridge(StarSchema.from_folder(spark, data_dir).valid_prices)
+
+
 def shrinkflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose pack got smaller while the price per unit went up."""
     star = StarSchema.from_folder(spark, data_dir)
@@ -169,4 +175,5 @@ def approx_distinct_products(
     """Store a product sketch per retailer and month, and count products per period from those."""
     star = StarSchema.from_folder(spark, data_dir)
     sketches = rollups.product_sketches(star.sightings)
-    return rollups.products_per_period(Target(spark, target).replace("product_sketches", sketches))
+    stored = Target(spark, target).replace("approx_distinct_products", sketches)
+    return rollups.products_per_period(stored)

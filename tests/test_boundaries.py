@@ -174,6 +174,17 @@ def test_a_years_median_is_that_of_its_rows_and_quarters_part_at_midnight(query)
     )
 
 
+def test_the_bridge_separates_exits_prices_mix_and_entries(query):
+    march = [price("a", on(0), "2"), price("b", on(30), "4"), price("gone", on(0), "9")]
+    april = [price("a", on(31), "3"), price("a2", on(32), "3"), price("b", on(31), "6")]
+    result = query(
+        "price_trend_bridge",
+        raw_product=[listing(name, sku=name[0]) for name in ("a", "a2", "b", "gone", "new")],
+        raw_price=[*march, *april, price("new", on(31), "8"), price("a", "2024-06-01")],
+    )
+    assert_same_rows(result, [("shop", day(31), 2, 5.0, 3.0, 4.5, 4.0, 5.0)])
+
+
 def test_freshness_ignores_a_stray_date_and_notices_a_silent_feed(query):
     last_seen = {"alder": 9, "aspen": 9, "birch": 6, "cedar": 5}
     tables = {
