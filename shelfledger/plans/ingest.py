@@ -1,4 +1,4 @@
-"""Load each source's changed archive into the raw tables as one consistent full refresh.
+"""Load each source's changed archive into the raw tables, in full or past its high-water mark.
 
 A fetch's stamp is its ETag or else its Last-Modified text, and a source's marker is the stamp
 that it last loaded. A fetch is 'skipped' if its stamp equals the marker, else 'failed' if its
@@ -16,9 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfledger.functions.times import parse_scrape_time
 from shelfledger.operators.lookup import attach, broadcast_if_small
 from shelfledger.operators.partitioning import partitions_of
 from shelfledger.operators.ranking import before_here, top_one_by, up_to_here
+from shelfledger.operators.rows import computed_once
 from shelfledger.plans.raw_loads import RAW_PRICE, RAW_PRODUCT, RawCounts, load_summary
 from shelfledger.sources.archives import OK, inspect, read_member, stage
 from shelfledger.sources.scratch import materialize, staging_folder
@@ -26,8 +28,9 @@ from shelfledger.sources.target import Draft, Target
 
 FETCH_LOG = "fetch_log"
 
-_RAW_TABLES = {"product": RAW_PRODUCT, "price": RAW_PRICE}
 _FETCH = ("archive_id", "source_id", "fetched_at")
+# Stored with every raw row.
+_ORIGIN = ("archive_id", "source_id", "run")
 _HOLDINGS = {"marker": "string", "product_rows": "bigint", "price_rows": "bigint"}
 
 
@@ -38,9 +41,15 @@ class IngestReport(NamedTuple):
     stored: RawCounts
 
 
-def ingest_archives(target: Target, archives: DataFrame, until: date | None = None) -> IngestReport:
+def ingest_archives(
+    target: Target, archives: DataFrame, until: date | None = None, incremental: bool = False
+) -> IngestReport:
     """Handle the fetches up to ``until`` that no earlier run has handled.
 
+    A loaded archive replaces its source's products, and its prices too unless ``incremental``.
+    Then only newer prices are appended, and the report also has ``added_rows``, ``dropped_rows``
+    and the source's ``mark``. Either kind of run can follow the other.
+
     The fetch log records each one's action, and the marker and row counts of its source
     afterwards. It is written last and published together with both raw tables, so a run that
     stops is repeated in full and one that finished is not repeated at all.
@@ -52,9 +61,16 @@ def ingest_archives(target: Target, archives: DataFrame, until: date | None = No
         blocks, inspected = _open_changed(archives, pending, staging)
         decided = materialize(_decide(pending, inspected), staging)
         decided = decided.withColumn("run", F.lit(draft.number))
-        _replace_sources(draft, blocks, decided)
-        logged = draft.append(FETCH_LOG, decided)
-    return IngestReport(logged, load_summary(draft))
+        loaded = decided.where(F.col("action") == "loaded")
+        latest = top_one_by(loaded, ["source_id"], _latest_first()).select(*_ORIGIN)
+        _replace_sources(draft, RAW_PRODUCT, read_member(blocks, "product", latest), latest)
+        if incremental:
+            report = _append_prices(draft, blocks, decided, staging)
+            draft.append(FETCH_LOG, report.select(decided.columns))
+        else:
+            _replace_sources(draft, RAW_PRICE, read_member(blocks, "price", latest), latest)
+            report = draft.append(FETCH_LOG, decided)
+    return IngestReport(report, load_summary(draft))
 
 
 def _in_fetch_order() -> WindowSpec:
@@ -139,25 +155,73 @@ def _decide(pending: DataFrame, inspected: DataFrame) -> DataFrame:
     )
 
 
-def _replace_sources(draft: Draft, blocks: DataFrame, decided: DataFrame) -> None:
-    """Swap each source's rows for those of its last loaded archive.
+def _append_prices(draft: Draft, blocks: DataFrame, decided: DataFrame, staging: str) -> DataFrame:
+    """Append each loaded archive's prices past its source's mark; return the fetches' accounts.
+
+    While a source has no mark, an archive that has any prices replaces the stored ones instead.
+    """
+    loaded = decided.where(F.col("action") == "loaded").select(*_ORIGIN)
+    prices = read_member(blocks, "price", loaded)
+    timed = prices.withColumn("scraped_at", computed_once(parse_scrape_time("nowtime")))
+    timed = materialize(timed, staging)
+    fetches = materialize(_with_marks(decided, timed, draft.read(RAW_PRICE, like=prices)), staging)
+
+    marks = fetches.select("archive_id", "mark_before")
+    unmarked = F.isnull("mark_before")
+    marked = attach(timed, marks, "archive_id", spread_by=prices.columns)
+    written = marked.where(unmarked | (F.col("scraped_at") > F.col("mark_before")))
+    accounts = materialize(_accounts(fetches, written))
+
+    replacing = top_one_by(accounts.where("replaces"), ["source_id"], _latest_first())
+    lasting = accounts.where(~unmarked).union(replacing).select("archive_id")
+    if RAW_PRICE not in draft.tables or not accounts.where(F.col("added_rows") > 0).isEmpty():
+        rows = attach(written, lasting, "archive_id", "semi", spread_by=prices.columns)
+        _replace_sources(draft, RAW_PRICE, rows.select(prices.columns), replacing)
+    return accounts.select(*decided.columns, "added_rows", "dropped_rows", "mark")
+
+
+def _with_marks(decided: DataFrame, timed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each source's latest scrape time before and after each fetch, and the rows at hand."""
+    offered = timed.groupBy("archive_id").agg(
+        F.count("*").alias("offered_rows"), F.max("scraped_at").alias("newest")
+    )
+    held = stored.groupBy("source_id").agg(
+        F.count("*").alias("held_rows"), F.max(parse_scrape_time("nowtime")).alias("held_mark")
+    )
+    frames = {"mark_before": before_here(_in_fetch_order()), "mark": up_to_here(_in_fetch_order())}
+    marks = {name: F.greatest(F.max("newest").over(f), "held_mark") for name, f in frames.items()}
+    joined = decided.join(offered, "archive_id", "left").join(held, "source_id", "left")
+    return joined.fillna(0, ["offered_rows", "held_rows"]).withColumns(marks)
+
+
+def _accounts(fetches: DataFrame, written: DataFrame) -> DataFrame:
+    """Add the rows that each fetch added and dropped, and what its source holds afterwards."""
+    added, replaces, through = F.col("added_rows"), F.col("replaces"), up_to_here(_in_fetch_order())
+    start = F.coalesce(F.last(F.when(replaces, added), ignorenulls=True).over(through), "held_rows")
+    appended = F.sum(F.when(replaces, 0).otherwise(added)).over(through)
+    counts = written.groupBy("archive_id").agg(F.count("*").alias("added_rows"))
+    return (
+        fetches.join(counts, "archive_id", "left")
+        .fillna(0, ["added_rows"])
+        .withColumn("replaces", F.isnull("mark_before") & (added > 0))
+        .withColumn("dropped_rows", F.col("offered_rows") - added)
+        .withColumn("price_rows", start + appended)
+    )
+
+
+def _replace_sources(draft: Draft, table: str, rows: DataFrame, replaced: DataFrame) -> None:
+    """Add rows to a raw table, and take out what it holds of each ``source_id`` in ``replaced``.
 
     The raw tables are partitioned by the run that loaded the rows, and only partitions that hold
     a replaced source are rewritten. Sources that rarely change so settle in untouched ones.
     """
-    is_loaded, run = F.col("action") == "loaded", F.col("run")
-    latest = top_one_by(decided.where(is_loaded), ["source_id"], _latest_first())
-    sources = latest.select("source_id")
+    sources, run = replaced.select("source_id"), F.col("run")
     stale_runs = []
     if FETCH_LOG in draft.tables:
-        loads = draft.read(FETCH_LOG).where(is_loaded)
-        holdings = loads.groupBy("source_id").agg(F.max(run).alias("run"))
+        holdings = draft.read(table).select("source_id", run).distinct()
         stale_runs = partitions_of(holdings.join(sources, "source_id"), run)
-
-    for member, table in _RAW_TABLES.items():
-        rows = read_member(blocks, member, latest.select("archive_id", "source_id", "run"))
-        if stale_runs:
-            stored = draft.read(table, stale_runs)
-            kept = attach(stored, sources, "source_id", "left_anti", spread_by=stored.columns)
-            rows = rows.unionByName(kept)
-        draft.replace(table, rows, run, only=stale_runs, clustered=True)
+    if stale_runs:
+        stored = draft.read(table, stale_runs)
+        kept = attach(stored, sources, "source_id", "left_anti", spread_by=stored.columns)
+        rows = rows.unionByName(kept)
+    draft.replace(table, rows, run, only=stale_runs, clustered=True)

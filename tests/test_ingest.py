@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +85,51 @@ def test_ingest_in_several_runs_equals_a_loop_over_the_fetches(spark, target):
     _assert_holds(target, log, products, prices)
 
 
+def test_incremental_ingest_equals_a_loop_over_the_fetches(spark, target):
+    draw = random.Random(7)
+    times = ["junk", "junk", "2024-03-01", "2024-03-02", "2024-03-03"]
+    offers = [draw.choices(times, k=draw.randrange(3)) for _ in range(240)]
+    files = ["".join(f"{n},{one}\n" for one in offer) for n, offer in enumerate(offers)]
+    fetches = [
+        fetch(n, snapshot_zip(prices=file), source=n % 40, day=1 + n // 40)
+        for n, file in enumerate(files)
+    ]
+
+    def mark_of(rows):
+        return max((time for _, time in rows if time != "junk"), default=None)
+
+    held, expected = {}, []
+    for number, offer in enumerate(offers):
+        stored, rows = held.get(number % 40, []), [(str(number), time) for time in offer]
+        if mark := mark_of(stored):
+            rows = [row for row in rows if "junk" != row[1] > mark]
+        stored = held[number % 40] = stored + rows if mark else rows or stored
+        latest = mark_of(stored) and datetime.fromisoformat(mark_of(stored))
+        expected.append((number, len(rows), len(offer) - len(rows), len(stored), latest))
+
+    archives = frame(spark, "source_archives", fetches)
+    first = ingest_archives(target, archives, date(2024, 3, 2), incremental=True).fetches
+    second = ingest_archives(target, archives, incremental=True).fetches
+    columns = ("archive_id", "added_rows", "dropped_rows", "price_rows", "mark")
+    assert_same_rows(first.union(second).select(*columns), expected)
+    prices = target.read(RAW_PRICE).select("product_id", "nowtime")
+    assert_same_rows(prices, [row for rows in held.values() for row in rows])
+
+
+def test_full_and_incremental_ingests_follow_each_other(spark, target):
+    def ingest(day, *days, incremental):
+        content = snapshot_zip(prices="".join(f"{day},2024-03-0{one}\n" for one in days))
+        archives = frame(spark, "source_archives", [fetch(day, content, day=day)])
+        ingest_archives(target, archives, incremental=incremental)
+        return column(target.read(RAW_PRICE), "product_id")
+
+    assert ingest(1, 1, incremental=False) == ["1"]
+    (first,) = target.latest().paths(RAW_PRICE)
+    assert ingest(2, 1, 2, incremental=True) == ["1", "2"]
+    assert first in target.latest().paths(RAW_PRICE)
+    assert ingest(3, 1, incremental=False) == ["3"]
+
+
 def test_reloading_one_source_leaves_the_files_of_an_earlier_one(spark, target):
     fetches = [
         fetch(day, snapshot_zip(prices=f"{day}\n"), source=source, day=day)
