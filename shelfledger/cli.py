@@ -24,7 +24,9 @@ from shelfledger.plans.daily import run_daily
 from shelfledger.plans.ingest import ingest_archives
 from shelfledger.plans.lease import DEFAULT_LEASE
 from shelfledger.plans.merges import refresh_months
+from shelfledger.plans.publish import RESULTS, publish_results
 from shelfledger.plans.raw_loads import append_past_mark, publish_if_consistent, stored_snapshot
+from shelfledger.plans.reclaim import reclaim
 from shelfledger.quality.suite import check_target
 from shelfledger.session import start_session
 from shelfledger.sources.archives import BadArchiveError, archived_snapshot, list_archives
@@ -65,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load each source's changed archive into the raw tables."""
-    report = ingest_archives(_target(spark, args), _archives(spark, args.archives))
+    archives = _archives(spark, args.archives)
+    report = ingest_archives(_target(spark, args), archives, incremental=args.incremental)
     _show(report.fetches.groupBy("action").count())
 
 
@@ -145,9 +148,16 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(query(spark, args.data_dir), args.output)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Store analyses of a folder of input tables in a target, for later sessions."""
+    _show(publish_results(_target(spark, args), args.data_dir, args.results))
+
+
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the superseded folders and files of a target, for a retention policy to clear."""
-    for path in _target(spark, args).unused_folders():
+    target = _target(spark, args)
+    reclaim(target, list_only=True)
+    for path in target.unused_folders():
         print(path)
 
 
@@ -192,7 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     retailers_help = "Parquet table of the expected retailers"
     output_help = "write the result to this new Parquet folder"
 
-    command(_ingest).add_argument("archives", help=archives_help)
+    options = command(_ingest)
+    options.add_argument("archives", help=archives_help)
+    options.add_argument("--incremental", action="store_true", help="append only newer prices")
 
     options = command(_load)
     options.add_argument("source", help="zip file, or folder with raw_product and raw_price")
@@ -227,6 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("inbox")
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    options = command(_publish)
+    options.add_argument("data_dir")
+    options.add_argument("--results", nargs="+", choices=RESULTS, metavar="RESULT")
+
     options = command(_sql)
     options.add_argument("statement")
     options.add_argument("--output", help=output_help)

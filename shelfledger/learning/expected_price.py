@@ -22,7 +22,7 @@ from shelfledger.operators.medians import median_price_by
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.target import Target
 
-_MODEL = "price_model"
+_MODEL = "price_from_description"
 _HASH_BUCKETS = 1 << 16
 # The penalty on each weight, in units of one training product's squared error.
 _RIDGE = 0.3
@@ -42,12 +42,9 @@ def train_price_model(daily: DataFrame, dimension: DataFrame, target: Target) ->
     )
     training = products.where(~F.col("held_out"))
     count, mean = training.agg(F.count("*"), F.avg("label")).first()
-    if count:
-        model = _pipeline(count).fit(training)
-        _save(model, target)
-        predicted = _predict(model, products)
-    else:
-        predicted = products.withColumn("predicted_price", F.lit(1.0))
+    model = _pipeline(count).fit(training) if count else None
+    _save(model, target)
+    predicted = _predict(model, products)
 
     errors = {
         "error": F.avg((F.log("predicted_price") - F.col("label")) ** 2),
@@ -61,7 +58,8 @@ def train_price_model(daily: DataFrame, dimension: DataFrame, target: Target) ->
 
 def price_new_listings(listings: DataFrame, target: Target) -> DataFrame:
     """Add ``predicted_price`` from the saved model to rows with vendor, product_name and units."""
-    model = PipelineModel.load(f"{target.root}/{target.latest().state[_MODEL]}")
+    folder = target.latest().state[_MODEL]
+    model = PipelineModel.load(f"{target.root}/{folder}") if folder else None
     return _predict(model, _describe(listings)).select(*listings.columns, "predicted_price")
 
 
@@ -90,12 +88,16 @@ def _pipeline(products: int) -> Pipeline:
     )
 
 
-def _predict(model: PipelineModel, described: DataFrame) -> DataFrame:
+def _predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
+    """Without a model, for want of products to learn from, everything is priced at 1."""
+    if model is None:
+        return described.withColumn("predicted_price", F.lit(1.0))
     price = F.greatest(F.least(F.exp("prediction"), F.lit(PRICE_CAP)), F.lit(_LOWEST_PRICE))
     return model.transform(described).withColumn("predicted_price", price)
 
 
-def _save(model: PipelineModel, target: Target) -> None:
+def _save(model: PipelineModel | None, target: Target) -> None:
     with target.change() as draft:
-        draft.state[_MODEL] = f"_models/{uuid4().hex}"
-        model.save(f"{target.root}/{draft.state[_MODEL]}")
+        draft.state[_MODEL] = f"_models/{uuid4().hex}" if model else None
+        if model:
+            model.save(f"{target.root}/{draft.state[_MODEL]}")

@@ -26,10 +26,12 @@ from shelfledger.plans.candidate import named_target, try_candidate
 from shelfledger.plans.concurrency import side_by_side
 from shelfledger.plans.daily import run_daily
 from shelfledger.plans.ingest import ingest_archives
+from shelfledger.plans.publish import publish_results
+from shelfledger.plans.reclaim import reclaim, rows_on_disk
 from shelfledger.quality.checks import offending_values
 from shelfledger.quality.suite import STAR_SCHEMA_CHECKS, check_target, suite_reader
 from shelfledger.sources.inputs import RawSnapshot, current_snapshot, prior_snapshot, read_input
-from shelfledger.sources.scratch import scratch_folder
+from shelfledger.sources.scratch import materialize, scratch_folder
 from shelfledger.sources.target import Target
 
 
@@ -39,6 +41,16 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, target: str | None = No
     return report.fetches.drop("fetched_at", "run")
 
 
+def ingest_archives_incremental(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Append the newer prices of each source's changed archives, and account for every fetch."""
+    archives = read_input(spark, data_dir, "source_archives")
+    report = ingest_archives(Target(spark, target), archives, incremental=True)
+    counts = ("added_rows", "dropped_rows", "product_rows", "price_rows")
+    return report.fetches.select("archive_id", "source_id", "action", *counts, "mark")
+
+
 def ingest_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The raw price table after the current snapshot is appended to the prior one."""
     store = Target(spark, target)
@@ -171,6 +183,51 @@ def refresh_touched_months(
     return mart.withColumn("refreshed", month_key("price_month").isin(months))
 
 
+def reclaim_replaced_storage(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Build, rebuild and refresh a target, free what that replaced, and count what is on disk."""
+    store = Target(spark, target)
+    runs = (
+        lambda: build(store, prior_snapshot(spark, data_dir)),
+        lambda: build(store, current_snapshot(spark, data_dir)),
+        lambda: merges.refresh_months(store, read_input(spark, data_dir, "price_feed")),
+    )
+    writes: dict[tuple[str, int], set[str]] = {}
+    for number, run in enumerate(runs, 1):
+        run()
+        for model in (FACT, MART):
+            writes[model, number] = set(store.latest().paths(model)).difference(*writes.values())
+
+    def counted(name: str) -> DataFrame:
+        return union_all(
+            rows_on_disk(store, model, paths)
+            .select(F.lit(model), F.lit(number), "*")
+            .toDF(*key, name)
+            for (model, number), paths in writes.items()
+        )
+
+    key = ["model", "run", "price_month"]
+    written = materialize(counted("written_rows"))
+    reclaim(store)
+    stored = F.nvl("stored_rows", F.lit(0))
+    return written.join(counted("stored_rows"), key, "left").select(
+        *written.columns,
+        F.when(stored > 0, "live").otherwise("freed").alias("state"),
+        stored.alias("stored_rows"),
+    )
+
+
+def publish_analytics(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    results: Collection[str] | None = None,
+) -> DataFrame:
+    """Keep the quarantines, daily prices, spells, crosswalk, sketches and price model for later."""
+    return publish_results(Target(spark, target), data_dir, results)
+
+
 def product_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each product's versions: the earlier snapshots backfilled, then the latest one applied."""
     store = Target(spark, target)

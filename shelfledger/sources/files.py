@@ -40,6 +40,10 @@ class FileSystem:
         """What the paths under a folder start with, as listings and Spark's readers give them."""
         return self._fs.makeQualified(self._path(folder)).toString().rstrip("/") + "/"
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def modified_at(self, path: str) -> float:
         """In seconds since 1970."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000

@@ -5,7 +5,8 @@ at once. So jobs write new rows to new folders, and then publish one small, numb
 that lists the folders of every table. Readers follow the highest number. A job that stops
 early has published nothing, and of two jobs that race for a number only one gets it.
 
-Published data is never changed or removed here; see ``Target.unused_folders``.
+Published data is never changed, and nothing that another job wrote is ever removed; see
+``Target.unused_folders``.
 """
 
 from __future__ import annotations
@@ -205,6 +206,7 @@ class Target:
         # Called before anything is published; one that raises prevents it.
         self.guards: list[Callable[[], None]] = []
         self._newest_seen = 0
+        self._own_writes: list[str] = []
 
     def latest(self) -> Version:
         """What is published now. Later changes do not show in the returned version."""
@@ -231,6 +233,7 @@ class Target:
         except BaseException:
             self._discard(draft)
             raise
+        self._own_writes += draft.made
         if draft.listing() == unchanged:
             return
         try:
@@ -255,6 +258,13 @@ class Target:
         numbered = (re.fullmatch(rf".*/{_WRITE}=(\d+)-\w+", write) for write in writes)
         return [path for n in numbered if n and int(n[1]) <= latest.number for path in unused(n[0])]
 
+    def free_own_unused(self) -> None:
+        """Remove the ``unused_folders`` that this very object has written, and no others."""
+        own = tuple(f"{folder}/" for folder in self._own_writes)
+        for path in self.unused_folders():
+            if f"{path}/".startswith(own):
+                self.files.remove(path)
+
     def children(self, folder: str) -> list[str]:
         """The data files and folders in a folder; all paths are relative to the root."""
         names = self.files.names(f"{self.root}/{folder}")

@@ -154,6 +154,17 @@ def test_one_good_gets_one_category_at_different_retailers(dimension):
     assert fmean(agree) >= 0.8
 
 
+def test_a_learned_category_mostly_lies_in_one_aisle_of_the_analysts(spark, medium_dir, dimension):
+    labels = spark.read.parquet(f"{medium_dir}/category_labels.parquet").select(
+        F.trim("product_id").alias("product_daily_id"), F.lower(F.trim("category")).alias("aisle")
+    )
+    listings = StarSchema.from_folder(spark, medium_dir).catalog.identified
+    judged = labels.join(listings, "product_daily_id").join(categorise(dimension), "product_key")
+    votes = Counter(judged.select("category", "aisle").collect())
+    majority = {category: count for (category, _), count in reversed(votes.most_common())}
+    assert sum(majority.values()) >= 0.8 * votes.total()
+
+
 def test_the_category_index_follows_the_prices_of_its_products(spark, tmp_path):
     names = ["Green Tea 50g", "Tea, Green", "Black Tea", "Rye Bread", "Bread, Black Rye", "Bread"]
     data_dir = write_tables(
