@@ -2,43 +2,23 @@
 
 Each distinct text is sketched and falls in one bucket per band. A bucket yields no pairs of its
 members, only an edge from each to its smallest one, so a text has at most one edge per band. The
-edges to one centre form a star, which holds every bucket of that centre whole.
-
-Links are confirmed on full shingle sets, star by star. Members that fail against the centre are
-still compared with the other members, so no link within a bucket is lost. A large star is cut into
-blocks; afterwards only what is outside its largest group meets the other blocks. Tasks emit just
-enough links to span each group.
+edges to one centre form a star. ``stars`` confirms them on full shingle sets.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm import columns, minhash
 from shelfledger.llm.minhash import Similarity
-from shelfledger.operators.components import smallest_connected
+from shelfledger.llm.stars import BlockSize, connect_stars, with_roots
 from shelfledger.operators.lookup import attach
 from shelfledger.operators.ranking import top_one_by
 from shelfledger.sources.scratch import materialize, staging_folder
 
 
-@dataclass(frozen=True)
-class BlockSize:
-    """What a block holds on average, at most. A task compares two blocks at a time at most."""
-
-    texts: int = 250
-    text_bytes: int = 8 * 1024 * 1024
-
-    def count(self, texts: Column, text_bytes: Column) -> Column:
-        return F.ceil(F.greatest(texts / self.texts, text_bytes / self.text_bytes))
-
-
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block: BlockSize = BlockSize()
 ) -> DataFrame:
@@ -76,16 +56,7 @@ def _components(docs: DataFrame, similarity: Similarity, block: BlockSize) -> tu
     with staging_folder(docs.sparkSession) as folder:
         members = materialize(_star_members(sketches, folder), folder)
         texts = materialize(_texts_of(members, docs), folder)
-        stars = materialize(_block_counts(members, block), folder)
-        confirm = partial(_confirmed_links, texts=texts, similarity=similarity)
-
-        roots = smallest_connected(confirm(_blocks_around_centres(members, stars)))
-        large = stars.where(F.col("blocks") > 1).select("star")
-        if not large.isEmpty():
-            torn = attach(members, large, "star", "semi", spread_by=["node"])
-            grouped = materialize(_with_roots(torn, roots), folder)
-            cells = _blocks_across_groups(grouped, block, folder)
-            roots = smallest_connected(roots.union(confirm(cells)))
+        roots = connect_stars(members, texts, similarity, block, folder)
     return sketches, _smallest_ids(sketches, roots)
 
 
@@ -123,13 +94,13 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _star_members(sketches: DataFrame, folder: str) -> DataFrame:
     """Each ``node`` with the centre, ``star``, of every bucket it shares with a smaller one."""
     nodes = sketches.dropDuplicates(["node"])
-    entries = nodes.select("node", "text_bytes", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("node", "text_bytes", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("star"), F.count("*").alias("size"))
     centres = materialize(buckets.where(F.col("size") > 1).drop("size"), folder)
     return (
         attach(entries, centres, "bucket", spread_by=["node"], small=False)
         .where(F.col("node") != F.col("star"))
-        .select("star", "node", "text_bytes")
+        .drop("bucket")
         .distinct()
     )
 
@@ -141,75 +112,9 @@ def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
     return found.drop("doc_id").dropDuplicates(["node"])
 
 
-def _block_counts(members: DataFrame, block: BlockSize) -> DataFrame:
-    blocks = block.count(F.count("*"), F.sum("text_bytes"))
-    return members.groupBy("star").agg(blocks.alias("blocks"))
-
-
-def _own_block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("star", "node"), blocks)
-
-
-def _blocks_around_centres(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Cells (star, cell, node, root) of one block of a star each, and its centre."""
-    leaves = attach(members, stars, "star", spread_by=["node"], small=False).select(
-        "star", _own_block(F.col("blocks")).alias("cell"), "node"
-    )
-    centres = stars.select("star", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "star")
-    return leaves.union(centres).withColumn("root", F.col("node"))
-
-
-def _blocks_across_groups(members: DataFrame, block: BlockSize, folder: str) -> DataFrame:
-    """Cells in which each block outside a star's largest group meets every block of the star.
-
-    The outside blocks are numbered first, and a cell is a pair of block numbers.
-    """
-    groups = members.groupBy("star", "root").agg(
-        F.count("*").alias("texts"), F.sum("text_bytes").alias("text_bytes")
-    )
-    main = F.max(F.struct("texts", "text_bytes", "root"))
-    rest = (F.sum(name) - main[name] for name in ("texts", "text_bytes"))
-    layout = groups.groupBy("star").agg(
-        main.root.alias("main_root"),
-        block.count(main.texts, main.text_bytes).alias("inside"),
-        block.count(*rest).alias("outside"),
-    )
-    inside, outside, own, other = map(F.col, ("inside", "outside", "own", "other"))
-    is_inside = F.col("root") == F.col("main_root")
-    number = F.when(is_inside, outside + _own_block(inside)).otherwise(_own_block(outside))
-    return (
-        attach(members, materialize(layout.where(outside > 0), folder), "star", spread_by=["node"])
-        .withColumn("own", number)
-        .withColumn("partners", F.when(is_inside, outside).otherwise(outside + inside))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .withColumn("cell", F.greatest(own, other) * outside + F.least(own, other))
-        .select("star", "cell", "node", "root")
-    )
-
-
-def _confirmed_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the roots of each cell that span what the full sets show to be connected."""
-
-    def link(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("node")
-        sets = [minhash.shingles(text.as_py(), similarity.shingle_words) for text in cell["text"]]
-        roots = cell["root"].combine_chunks().dictionary_encode()
-        before = roots.indices.to_numpy()
-        after = minhash.merge_similar(sets, before, similarity.percent)
-        ends = np.unique(np.stack([before, after])[:, before != after], axis=1)
-        return pa.table([roots.dictionary.take(end) for end in ends], ["node", "root"])
-
-    filled = attach(cells, texts, "node", spread_by=["star", "cell"], small=False)
-    return filled.groupBy("star", "cell").applyInArrow(link, "node binary, root binary")
-
-
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def _smallest_ids(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     nodes = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    nodes = materialize(_with_roots(nodes, roots))
+    nodes = materialize(with_roots(nodes, roots))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "node"))
     firsts = nodes.groupBy("root").agg(first.alias("first"))
     return attach(nodes, firsts, "root", spread_by=["node"], small=False).select(

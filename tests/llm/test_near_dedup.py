@@ -5,9 +5,10 @@ from itertools import combinations
 
 import numpy as np
 
-from shelfledger.llm import minhash
+from shelfledger.llm import minhash, stars
 from shelfledger.llm.minhash import Similarity
-from shelfledger.llm.near_dedup import BlockSize, drop_near_duplicates, group_near_duplicates
+from shelfledger.llm.near_dedup import drop_near_duplicates, group_near_duplicates
+from shelfledger.llm.stars import BlockSize
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     docs_of,
@@ -95,6 +96,29 @@ def test_no_link_is_lost_between_the_blocks_of_large_stars(spark_at_scale):
     assert_same_rows(groups, brute_force(docs, TRIPLES))
 
 
+def test_edited_copies_and_templated_pages_need_no_second_comparison(spark, monkeypatch):
+    draw, original = random.Random(3), prose("original", 200)
+
+    def edited(number):
+        places = draw.sample(range(5, 195, 5), 4)
+        return " ".join(f"{number}-{at}" if at in places else w for at, w in enumerate(original))
+
+    # Each copy is linked with the original, but hardly with another copy.
+    texts = [" ".join(original), *map(edited, range(300))]
+    texts += [f"{text('template', 200)} {text(number, 25)}" for number in range(300)]
+    compared, links = [], stars._links
+
+    def counting(cells, *arguments):
+        compared.append(cells.count())
+        return links(cells, *arguments)
+
+    monkeypatch.setattr(stars, "_links", counting)
+    groups = group_near_duplicates(docs_of(spark, enumerate(texts)), TRIPLES, BlockSize(texts=20))
+    expected = [(n, 0 if n <= 300 else n) for n in range(len(texts))]
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+    assert compared[0] < 20 * len(texts) and compared[1] == 0
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(docs_of(spark, ODD))
     rows = drop_near_duplicates(docs, TRIPLES).collect()
