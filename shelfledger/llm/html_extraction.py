@@ -26,7 +26,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extracted(markup: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py() or "") for page in markup), pa.string())
 
-    return pages.withColumn("text", extracted("html"))
+    return pages.withColumn("text", extracted(F.make_valid_utf8("html")))
 
 
 def label_by_content(pages: DataFrame, most_pages: int = 20_000) -> DataFrame:

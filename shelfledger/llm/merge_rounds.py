@@ -25,7 +25,7 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 def encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     """The ids of each text; none for a null or empty one."""
-    texts = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE_MARK, " ")
+    texts = pc.replace_substring(_as_text(texts.cast(pa.binary()).fill_null(b"")), SPACE_MARK, " ")
     led = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     data, text_offsets = flat_bytes(led)
 
@@ -44,7 +44,7 @@ def encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:
 
 
 def decode(model: PieceModel, rows: pa.ListArray) -> pa.StringArray:
-    """The text of each list of ids; empty for a null list. Each invalid byte becomes U+FFFD."""
+    """The text of each list of ids; empty for a null list."""
     flat = rows.flatten()
     ids = flat.fill_null(-1).to_numpy()
     if len(ids) and not 0 <= ids.min() <= ids.max() < model.size:
@@ -58,11 +58,15 @@ def decode(model: PieceModel, rows: pa.ListArray) -> pa.StringArray:
     filled = np.flatnonzero(np.diff(offsets))
     first_piece = np.searchsorted(piece_offsets, offsets[filled], side="right") - 1
     led = offsets[filled[model.starts_word[ids[first_piece]]]]
-    texts = binary_array(np.delete(data, led), offsets - np.searchsorted(led, offsets))
+    return _as_text(binary_array(np.delete(data, led), offsets - np.searchsorted(led, offsets)))
+
+
+def _as_text(values: pa.Array) -> pa.StringArray:
+    """Binary values as strings, with U+FFFD for each byte that is not valid UTF-8."""
     try:
-        return texts.cast(pa.string())
+        return values.cast(pa.string())
     except pa.ArrowInvalid:
-        escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
+        escaped = (value.decode(errors="surrogateescape") for value in values.to_pylist())
         return pa.array([_ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in escaped])
 
 

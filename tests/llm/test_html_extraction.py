@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfledger.llm.dom import Node
 from shelfledger.llm.html_extraction import extract_main_text, label_by_content
@@ -106,6 +107,8 @@ def test_odd_rows_on_spark(spark):
     assert_clashing_columns_kept(rows)
     assert_same_rows([(row.html, row.text) for row in rows], cases)
     assert extract_main_text(pages.limit(0)).isEmpty()
+    misencoded = spark.range(1).select(F.lit(b"<p>caf\xe9").cast("string").alias("html"))
+    assert extract_main_text(misencoded).select("text").first()[0] == "caf�"
 
 
 def test_pages_are_labelled_by_the_quality_of_their_text(spark):

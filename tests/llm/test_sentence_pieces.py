@@ -77,6 +77,13 @@ def test_odd_rows_round_trip_on_spark(spark):
         assert row.decoded == (row.text or "").replace("▁", " ")
 
 
+def test_invalid_bytes_are_replaced_as_the_library_replaces_them(spark):
+    # Corrupted on purpose for the test.
+    broken = b"caf\xc3 \xe2\x82 ok"
+    docs = spark.range(1).select(F.lit(broken).cast("string").alias("text"))
+    assert encode_texts(docs, MODEL).select("token_ids").first()[0] == LIBRARY.encode(broken)
+
+
 def test_null_ids_and_empty_tables(spark):
     nothing = spark.range(1).select(F.lit(None).cast("array<int>").alias("token_ids"))
     assert decode_texts(nothing, MODEL).first().decoded == ""
