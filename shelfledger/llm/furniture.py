@@ -58,25 +58,28 @@ def find_furniture(nodes: list[Node]) -> set[int]:
 def find_posts(nodes: list[Node]) -> set[int]:
     """Unmarked reader comments and teasers: sibling boxes that each open with a short byline.
 
-    Only boxes that come after the headline and some text count.
+    Only boxes that come after the headline and some running text count.
     """
-    siblings: defaultdict[tuple[int, str], list[int]] = defaultdict(list)
-    boxes: Counter[tuple[int, str]] = Counter()
-    opening, since_headline = [], None
+    line_chars: Counter[int] = Counter()
+    for node in nodes:
+        if node.tag == TEXT:
+            line_chars[node.line] += node.chars
+
+    siblings: defaultdict[tuple[int, str], dict[int, bool]] = defaultdict(dict)
+    opening, prose = [], None
     for index, node in enumerate(nodes):
         if node.tag == "h1":
-            since_headline = 0
-        elif node.tag in _POST_TAGS and node.chars and (since_headline or 0) > _SHORTEST_ARTICLE:
+            prose = 0
+        elif node.tag in _POST_TAGS and node.chars and (prose or 0) > _SHORTEST_ARTICLE:
             opening.append(index)
-        elif node.tag == TEXT and node.chars and since_headline is not None:
-            is_byline = node.chars <= _LONGEST_BYLINE and nodes[node.block].tag not in HEADINGS
+        elif node.tag == TEXT and node.chars and prose is not None:
+            length = line_chars[node.line]
+            is_byline = length <= _LONGEST_BYLINE and nodes[node.block].tag not in HEADINGS
             for box in opening:
-                kind = nodes[box].parent, nodes[box].tag
-                boxes[kind] += 1
-                if is_byline and nodes[box].chars > node.chars:
-                    siblings[kind].append(box)
-            opening, since_headline = [], since_headline + node.chars
-    threads = (posts for kind, posts in siblings.items() if 1 < len(posts) == boxes[kind])
+                is_post = is_byline and nodes[box].chars > length
+                siblings[nodes[box].parent, nodes[box].tag][box] = is_post
+            opening, prose = [], prose + node.chars * (length > _LONGEST_BYLINE)
+    threads = (boxes for boxes in siblings.values() if len(boxes) > 1 and all(boxes.values()))
     return {post for thread in threads for post in thread}
 
 

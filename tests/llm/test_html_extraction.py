@@ -51,6 +51,11 @@ def test_only_the_article_is_left(layout):
     assert main_text(head + LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_dated_article_under_a_site_name_is_no_comment():
+    page = f"<h1>Site</h1>{LINKS}<div><p>1 May</p>{paragraphs(BLOCKS)}</div><div>{LINKS}</div>"
+    assert main_text(page).endswith("\n".join(BLOCKS))
+
+
 def test_a_second_dense_subtree_passes_the_threshold_of_the_path():
     first, second = paragraphs(BLOCKS * 2), paragraphs(BLOCKS[:3] * 2)
     page = f"<div><div>{first}</div>{LINKS}</div>{LINKS * 3}<div><div>{second}</div></div>"
