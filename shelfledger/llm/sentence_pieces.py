@@ -20,7 +20,7 @@ from shelfledger.llm.piece_model import PieceModel
 from shelfledger.llm.ragged import slices_of
 
 # Bytes of text, or ids. Larger parts have more repeated words, which are encoded once.
-_VALUES_AT_ONCE = 4 * 1024 * 1024
+_VALUES_AT_ONCE = 1024 * 1024
 
 _IDS = StructField("token_ids", ArrayType(IntegerType()))
 _DECODED = StructField("decoded", StringType())
