@@ -20,8 +20,8 @@ from shelfledger.llm.columns import index_range, let, sliding, text_key
 from shelfledger.operators.lookup import attach
 from shelfledger.sources.scratch import materialize
 
-# In lower-cased text: ASCII digits and letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java tries the ranges in order.
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 
 def flag_contamination(
@@ -46,7 +46,7 @@ def flag_contamination(
         attach(keyed, found, key, "left", spread_by=["doc_id"])
         .withColumns(
             {
-                "n_words": F.nvl(hit.n_words, F.size(_words("text"))).cast("long"),
+                "n_words": F.nvl(hit.n_words, F.size(columns.words("text", _WORD))).cast("long"),
                 "n_hit": n_hit,
                 "hit_spans": F.nvl(hit.spans, F.array()),
                 "item_ids": F.nvl(hit.item_ids, F.array()),
@@ -155,7 +155,7 @@ def _extend(hits: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    return columns.words(columns.ascii_lower(text), WORD)
+    return columns.words(columns.ascii_lower(text), _WORD)
 
 
 def _minima(tokens: Column, window: int, gram: int) -> Column:

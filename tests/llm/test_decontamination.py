@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shelfledger.llm.decontamination import WORD, drop_contaminated, flag_contamination
+from shelfledger.llm.decontamination import drop_contaminated, flag_contamination
 from shelfledger.operators.rows import report_frame
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -16,6 +16,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEM = prose("item", 30)
 ITEMS = [
     (10, " ".join(ITEM)),
@@ -32,6 +33,8 @@ DOCS = [
     (2, " ".join(ITEM[3:15])),
     (3, ",\n".join(word.capitalize() for word in ITEM)),
     (3, "ÉLAN VITAL, élan vital"),
+    (3, "".join(f"{chr(point)}x " for point in (*range(0x82), 0x1F600, 0x10FFFF))),
+    (3, " ".join(map(chr, (*range(0x82), 0x1F600, 0x10FFFF)))),
     (4, None),
     (5, ""),
     (None, text("nameless", 14)),
