@@ -12,11 +12,13 @@ multiplies no rows. Only built-in functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm import columns
-from shelfledger.llm.columns import index_range, let, sliding, text_key
+from shelfledger.llm.columns import sliding, text_key
 from shelfledger.operators.lookup import attach
 from shelfledger.sources.scratch import materialize
 
@@ -68,11 +70,14 @@ def _hits_by_text(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
     """For each distinct text with a passage: its key, and its word count, spans and items."""
     tiers = _tiers_in_use(benchmark, window)
     passages = materialize(_passages(benchmark, window, gram, tiers))
-    lengths = passages.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths"))
+    marks = passages.groupBy("fingerprint").agg(
+        F.collect_set("length").alias("lengths"), F.max("reach").alias("reach")
+    )
+    exact = passages.select("passage", "length", "item_ids")
 
     place = ["key", "start"]
-    hits = attach(_fingerprints(docs, window, gram, tiers), lengths, "fingerprint", spread_by=place)
-    confirmed = attach(_extend(hits), passages.drop("fingerprint"), "passage", spread_by=place)
+    hits = attach(_fingerprints(docs, window, gram, tiers), marks, "fingerprint", spread_by=place)
+    confirmed = attach(_extend(hits), exact, "passage", spread_by=place)
 
     occurrence = columns.span(F.col("start"), F.col("start") + F.col("length"))
     texts = confirmed.groupBy("key", "n_words").agg(
@@ -99,11 +104,19 @@ def _tiers_in_use(benchmark: DataFrame, window: int) -> list[int]:
 
 
 def _passages(benchmark: DataFrame, window: int, gram: int, tiers: list[int]) -> DataFrame:
-    """Each distinct ``passage`` with its ``length``, ``fingerprint`` and ``item_ids``."""
+    """Each distinct ``passage`` with its ``length``, ``fingerprint``, ``reach`` and ``item_ids``.
+
+    The reach is the number of consecutive windows that one k-gram can be the minimum of.
+    """
     tokens = F.col("tokens")
     windows = sliding(tokens, window, F.array)
     cut = F.when(F.size(tokens) < window, F.array(tokens)).otherwise(windows)
-    fingerprint = F.coalesce(*(F.get(_minima(tokens, tier, gram), 0) for tier in tiers))
+
+    def winnowed(tier: int) -> Column:
+        grams = _grams([F.xxhash64(F.get(tokens, at)) for at in range(tier)], min(gram, tier))
+        mark = F.struct(_least(grams).alias("fingerprint"), F.lit(len(grams)).alias("reach"))
+        return F.when(F.size(tokens) >= tier, mark)
+
     return (
         benchmark.select("item_id", _words("text").alias("tokens"))
         .select("item_id", F.explode(cut).alias("tokens"))
@@ -113,37 +126,50 @@ def _passages(benchmark: DataFrame, window: int, gram: int, tiers: list[int]) ->
         .select(
             F.array_join(tokens, " ").alias("passage"),
             F.size(tokens).alias("length"),
-            fingerprint.alias("fingerprint"),
             "item_ids",
+            F.inline(F.array(F.coalesce(*map(winnowed, tiers)))),
         )
     )
 
 
 def _fingerprints(docs: DataFrame, window: int, gram: int, tiers: list[int]) -> DataFrame:
-    """One row per run of consecutive windows with the same minimum, with the words they span."""
-    tokens = F.col("tokens")
-    runs = F.concat(*(let(_minima(tokens, tier, gram), _runs) for tier in tiers))
+    """The ``start`` of every window that has a new minimum, and the words from there on.
+
+    A row per word costs little here, since it never leaves Spark's generated code.
+    """
+    tokens, start = F.col("tokens"), F.col("start")
+    # The hashes of the word before a window and of the window's own.
+    around = {f"word_{at}": F.get("hashes", start + (at - 1)) for at in range(window + 1)}
+
+    def new_minimum(tier: int) -> Column:
+        departed, *grams = _grams(list(around)[: tier + 1], min(gram, tier))
+        minimum = _least(grams)
+        return F.when((start == 0) | (departed <= minimum) | (grams[-1] == minimum), minimum)
+
+    minima = {f"minimum_{tier}": new_minimum(tier) for tier in tiers}
     return (
         docs.select(text_key("text").alias("key"), _words("text").alias("tokens"))
-        .withColumn("runs", runs)
-        # An inner generator would make Spark compute the runs a second time, to test for none.
-        .select("key", "tokens", F.inline_outer("runs"))
+        .withColumn("hashes", F.transform(tokens, lambda word: F.xxhash64(word)))
+        # An inner generator would make Spark compute the hashes a second time, to test for none.
+        .select("*", F.posexplode_outer("hashes").alias("start", "hash"))
+        .withColumns(around)
+        .withColumns(minima)
+        .withColumn("fingerprint", F.explode(F.array(*minima)))
         .select(
             "key",
             F.size(tokens).alias("n_words"),
             "fingerprint",
             "start",
-            "windows",
-            F.slice(tokens, F.col("start") + 1, F.col("windows") + (window - 1)).alias("context"),
+            F.slice(tokens, start + 1, 2 * window - min(gram, window)).alias("context"),
         )
     )
 
 
 def _extend(hits: DataFrame) -> DataFrame:
-    """Every passage that could have caused a hit: each window of the run, at each known length."""
+    """Every passage that could have caused a hit: each window in reach, at each known length."""
     offset = F.col("offset")
     return (
-        hits.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+        hits.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
         .withColumn("length", F.explode("lengths"))
         .select(
             "key",
@@ -158,25 +184,10 @@ def _words(text: str) -> Column:
     return columns.words(columns.ascii_lower(text), _WORD)
 
 
-def _minima(tokens: Column, window: int, gram: int) -> Column:
-    """The smallest k-gram hash of each ``window`` consecutive words."""
-    gram = min(gram, window)
-    hashes = sliding(F.transform(tokens, lambda word: F.xxhash64(word)), gram, F.xxhash64)
-    return hashes if gram == window else sliding(hashes, window - gram + 1, F.least)
+def _grams(word_hashes: Sequence[Column | str], gram: int) -> list[Column]:
+    starts = range(len(word_hashes) - gram + 1)
+    return [F.xxhash64(*word_hashes[start : start + gram]) for start in starts]
 
 
-def _runs(minima: Column) -> Column:
-    """The runs of equal values: ``fingerprint``, ``start`` and the number of ``windows``."""
-
-    def describe(starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda start, at: F.struct(
-                minima[start].alias("fingerprint"),
-                start.alias("start"),
-                (F.coalesce(F.get(starts, at + 1), F.size(minima)) - start).alias("windows"),
-            ),
-        )
-
-    every = index_range(F.lit(0), F.size(minima))
-    return let(F.filter(every, lambda at: ~minima[at].eqNullSafe(F.get(minima, at - 1))), describe)
+def _least(values: Sequence[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
