@@ -13,8 +13,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is anything between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# A word is anything between ASCII white space. Java is slower with the negated class.
+SPACED_WORD = r"[\x21-\x{10FFFF}\x00-\x08\x0E-\x1F]+"
 
 
 def spare_prefix(frame: DataFrame) -> str:

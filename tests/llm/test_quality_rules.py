@@ -30,6 +30,7 @@ ODD = [
     (2, ""),
     (None, " \t\r\n\x0b\x0c"),
     (3, "a a a"),
+    (3, "x".join(map(chr, (*range(0xA1), 0x2028, 0x10FFFF)))),
     (3, "a a a a"),
     (4, "x y\nx y\n\n\n \n \nx y\r\n😀\xa0<b> #"),
     (4, "x y\nx y\n\n\n \n \nx y\r\n😀\xa0<b> #"),
