@@ -1,7 +1,7 @@
 """The command line.
 
 It exits with 1 if a check ends in an error or a snapshot is refused, and with 2 if the job could
-not run because its input is missing or unreadable or another job holds the target.
+not run because its input is missing, unreadable or unfit for the target, or another job holds that.
 """
 
 from __future__ import annotations
@@ -21,11 +21,17 @@ from shelfledger.operators.skew import HotKeys
 from shelfledger.plans.build import MODELS, build, build_with_gates
 from shelfledger.plans.candidate import PRODUCTION, compare_marts, named_target
 from shelfledger.plans.daily import run_daily
-from shelfledger.plans.ingest import ingest_archives
+from shelfledger.plans.ingest import ingest_archives, load_source
 from shelfledger.plans.lease import DEFAULT_LEASE
 from shelfledger.plans.merges import refresh_months
 from shelfledger.plans.publish import RESULTS, publish_results
-from shelfledger.plans.raw_loads import append_past_mark, publish_if_consistent, stored_snapshot
+from shelfledger.plans.raw_loads import (
+    MixedLoadError,
+    append_past_mark,
+    publish_if_consistent,
+    replace_snapshot,
+    stored_snapshot,
+)
 from shelfledger.plans.reclaim import reclaim
 from shelfledger.quality.suite import check_target
 from shelfledger.session import start_session
@@ -42,6 +48,13 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], bool | None]
 
 _SHOWN_ROWS = 50
+_CANNOT_RUN = (
+    BadArchiveError,
+    ConcurrentWriteError,
+    MissingColumnsError,
+    MissingTableError,
+    MixedLoadError,
+)
 _PRODUCT_STREAMS = {
     "facts": facts.upsert_facts,
     "trends": facts.update_trends,
@@ -59,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfledger").setLevel(logging.INFO)
     try:
         failed = arguments.run(start_session(arguments.master), arguments)
-    except (BadArchiveError, MissingColumnsError, MissingTableError, ConcurrentWriteError) as error:
+    except _CANNOT_RUN as error:
         log.error("%s", error)
         return 2
     return 1 if failed else 0
@@ -75,11 +88,15 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Load a snapshot from one zip archive or from Parquet into the raw tables."""
     read = archived_snapshot if args.source.lower().endswith(".zip") else current_snapshot
-    snapshot = read(spark, args.source)
+    target, snapshot = _target(spark, args), read(spark, args.source)
+    refresh, append = replace_snapshot, append_past_mark
+    if args.source_id is not None:
+        refresh = partial(load_source, source_id=args.source_id)
+        append = partial(refresh, incremental=True)
     if args.incremental:
-        append_past_mark(_target(spark, args), snapshot)
+        append(target, snapshot)
         return False
-    return not publish_if_consistent(_target(spark, args), snapshot).published
+    return not publish_if_consistent(target, snapshot, refresh=refresh).published
 
 
 def _build(spark: SparkSession, args: Arguments) -> bool:
@@ -209,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_load)
     options.add_argument("source", help="zip file, or folder with raw_product and raw_price")
     options.add_argument("--incremental", action="store_true", help="append only newer prices")
+    options.add_argument("--source-id", type=int, help="load as this source, beside ingested ones")
 
     options = command(_build)
     options.add_argument("--data", help="read the raw tables from this folder, not the target")

@@ -17,21 +17,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.functions.times import parse_scrape_time
+from shelfledger.models.staging import latest_scrape_time, scraped_after
 from shelfledger.operators.lookup import attach, broadcast_if_small
 from shelfledger.operators.partitioning import partitions_of
 from shelfledger.operators.ranking import before_here, top_one_by, up_to_here
-from shelfledger.operators.rows import computed_once
-from shelfledger.plans.raw_loads import RAW_PRICE, RAW_PRODUCT, RawCounts, load_summary
+from shelfledger.operators.rows import computed_once, report_frame
+from shelfledger.plans.raw_loads import (
+    FETCH_LOG,
+    RAW_PRICE,
+    RAW_PRODUCT,
+    MixedLoadError,
+    RawCounts,
+    load_summary,
+)
 from shelfledger.sources.archives import OK, inspect, read_member, stage
+from shelfledger.sources.inputs import RawSnapshot
 from shelfledger.sources.scratch import materialize, staging_folder
 from shelfledger.sources.target import Draft, Target
 
-FETCH_LOG = "fetch_log"
-
 _FETCH = ("archive_id", "source_id", "fetched_at")
 # Stored with every raw row.
 _ORIGIN = ("archive_id", "source_id", "run")
 _HOLDINGS = {"marker": "string", "product_rows": "bigint", "price_rows": "bigint"}
+_LOG_SCHEMA = (
+    "archive_id bigint, source_id bigint, fetched_at timestamp_ntz, action string,"
+    " marker string, product_rows bigint, price_rows bigint, run int"
+)
 
 
 class IngestReport(NamedTuple):
@@ -57,6 +68,7 @@ def ingest_archives(
     if until:
         archives = archives.where(F.col("fetched_at").cast("date") <= until)
     with target.change() as draft, staging_folder(target.spark) as staging:
+        _refuse_if_sourceless(draft)
         pending = materialize(_pending_fetches(draft, archives), staging)
         blocks, inspected = _open_changed(archives, pending, staging)
         decided = materialize(_decide(pending, inspected), staging)
@@ -73,6 +85,45 @@ def ingest_archives(
     return IngestReport(report, load_summary(draft))
 
 
+def load_source(
+    target: Target, snapshot: RawSnapshot, source_id: int, incremental: bool = False
+) -> RawCounts:
+    """Load a snapshot that was not fetched, such as a backfill, as the rows of one source.
+
+    It replaces or extends that source's rows as a fetched archive would, and the other sources
+    stay. Its row in the fetch log has no archive and no marker, so the source's next fetch is
+    loaded whatever its stamp.
+    """
+    products, prices = snapshot.checked()
+    source = report_frame(target.spark, [(source_id,)], "source_id bigint")
+    with target.change() as draft:
+        _refuse_if_sourceless(draft)
+        ids = [F.lit(None).cast("long"), F.lit(source_id).cast("long")]
+
+        def with_origin(rows: DataFrame) -> DataFrame:
+            return rows.select(*ids, F.lit(draft.number), "*").toDF(*_ORIGIN, *rows.columns)
+
+        def held(table: str) -> DataFrame:
+            return draft.read(table).where(F.col("source_id") == source_id)
+
+        can_append = incremental and RAW_PRICE in draft.tables
+        mark = latest_scrape_time(held(RAW_PRICE)) if can_append else None
+        arriving = with_origin(scraped_after(prices, mark))
+        replaces = not incremental or (mark is None and not prices.isEmpty())
+        _replace_sources(draft, RAW_PRODUCT, with_origin(products), source)
+        _replace_sources(draft, RAW_PRICE, arriving, source if replaces else source.limit(0))
+
+        counts = (held(table).count() for table in (RAW_PRODUCT, RAW_PRICE))
+        entry = (None, source_id, None, "loaded", None, *counts, draft.number)
+        draft.append(FETCH_LOG, report_frame(target.spark, [entry], _LOG_SCHEMA))
+    return load_summary(draft)
+
+
+def _refuse_if_sourceless(draft: Draft) -> None:
+    if RAW_PRODUCT in draft.tables and FETCH_LOG not in draft.tables:
+        raise MixedLoadError("the target's raw rows were loaded without a source; use a new target")
+
+
 def _in_fetch_order() -> WindowSpec:
     return Window.partitionBy("source_id").orderBy("fetched_at", "archive_id")
 

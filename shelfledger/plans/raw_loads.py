@@ -7,6 +7,7 @@ loses its products as soon as the product table is replaced.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from shelfledger.models.staging import latest_scrape_time, scraped_after
@@ -18,9 +19,15 @@ from shelfledger.sources.target import Target, Version
 log = logging.getLogger(__name__)
 
 RAW_PRODUCT, RAW_PRICE = "raw_product", "raw_price"
+# Only a target that keeps its raw rows by source has this table.
+FETCH_LOG = "fetch_log"
 LEAST_MATCH_RATE = 0.5
 
 
+class MixedLoadError(RuntimeError):
+    """Raw rows with a source and raw rows without one would meet in one target."""
+
+
 class RawCounts(NamedTuple):
     product_rows: int
     price_rows: int
@@ -53,18 +60,22 @@ def replace_snapshot(target: Target, snapshot: RawSnapshot) -> None:
     """Overwrite both raw tables. Readers see the earlier pair or the new one, never a mix."""
     snapshot = snapshot.checked()
     with target.change() as draft:
+        _refuse_if_by_source(draft)
         draft.replace(RAW_PRODUCT, snapshot.products)
         draft.replace(RAW_PRICE, snapshot.prices)
 
 
 def publish_if_consistent(
-    target: Target, snapshot: RawSnapshot, least_match_rate: float = LEAST_MATCH_RATE
+    target: Target,
+    snapshot: RawSnapshot,
+    least_match_rate: float = LEAST_MATCH_RATE,
+    refresh: Callable[[Target, RawSnapshot], object] = replace_snapshot,
 ) -> Publication:
     """Fully refresh the raw tables, unless too few of the snapshot's prices find a product."""
     rate = match_rates(StarSchema(snapshot.checked()).fact_keys).first().match_rate
     consistent = rate is not None and rate >= least_match_rate
     if consistent:
-        replace_snapshot(target, snapshot)
+        refresh(target, snapshot)
     else:
         log.warning("snapshot refused: its match rate is %s", rate)
     return Publication(rate, consistent, load_summary(target.latest()))
@@ -78,6 +89,7 @@ def append_past_mark(target: Target, snapshot: RawSnapshot) -> AppendReport:
     """
     products, prices = snapshot.checked()
     with target.change() as draft:
+        _refuse_if_by_source(draft)
         draft.replace(RAW_PRODUCT, products)
         mark = latest_scrape_time(draft.read(RAW_PRICE, like=prices))
         prices = scraped_after(prices, mark)
@@ -87,3 +99,8 @@ def append_past_mark(target: Target, snapshot: RawSnapshot) -> AppendReport:
             added = write(RAW_PRICE, prices).count()
     log.info("added %d price rows after %s", added, mark)
     return AppendReport(added, load_summary(draft))
+
+
+def _refuse_if_by_source(version: Version) -> None:
+    if FETCH_LOG in version.tables:
+        raise MixedLoadError("the target keeps its raw rows by source; name the snapshot's source")

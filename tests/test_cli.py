@@ -46,6 +46,20 @@ def test_an_archive_loads_incrementally_and_the_old_products_are_listed(run, tmp
     assert run("load", warehouse, archive) == 2
 
 
+def test_load_and_ingest_share_a_target_if_the_source_is_named(run, tmp_path, capsys):
+    downloads, warehouse = tmp_path / "downloads", tmp_path / "house"
+    downloads.mkdir()
+    (downloads / "latest.zip").write_bytes(snapshot_zip("1,Shop\n", "1,2024-05-01,2.50\n"))
+    tables = write_tables(
+        tmp_path / "tables", raw_product=[listing("2")], raw_price=[price("2", "2024-05-01")]
+    )
+    assert run("ingest", warehouse, downloads) == 0
+    assert run("load", warehouse, tables, "--incremental") == 2
+    assert run("load", warehouse, tables, "--source-id", 7) == 0
+    assert run("sql", warehouse, "SELECT 'rows: ' || count(*) FROM raw_price") == 0
+    assert "rows: 2" in capsys.readouterr().out
+
+
 def test_a_query_keeps_its_tables_in_a_given_target(run, awkward_dir, target):
     assert run("query", "daily_prices", awkward_dir, "--target", target.root) == 0
     assert target.latest().tables == ["daily_prices"]

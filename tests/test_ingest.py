@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.plans import queries
 from shelfledger.plans.daily import CHECK_RESULTS, run_daily
-from shelfledger.plans.ingest import FETCH_LOG, ingest_archives
+from shelfledger.plans.ingest import ingest_archives
 from shelfledger.plans.lease import exclusive_run
 from shelfledger.plans.raw_loads import (
+    FETCH_LOG,
     RAW_PRICE,
     RAW_PRODUCT,
     append_past_mark,
