@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.quality_rules import DEFAULT_RULES, apply_rules
-from shelfledger.llm.sampling import bounded_sample
 from shelfledger.llm.text_density import main_text
 
 
@@ -29,10 +28,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", extracted(F.make_valid_utf8("html")))
 
 
-def label_by_content(pages: DataFrame, most_pages: int = 20_000) -> DataFrame:
-    """Labels for ``url_filter`` from at most ``most_pages`` pages that were fetched already.
+def label_by_content(pages: DataFrame) -> DataFrame:
+    """Labels for ``url_filter`` from every page that was fetched already, one per row.
 
     Returns ``url`` and ``bad``: whether the quality rules reject the page's main text.
     """
-    texts = extract_main_text(bounded_sample(pages.select("url", "html"), most_pages))
+    texts = extract_main_text(pages.select("url", "html"))
     return apply_rules(texts, DEFAULT_RULES).select("url", (~F.col("kept")).alias("bad"))

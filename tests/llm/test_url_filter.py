@@ -1,9 +1,11 @@
 """Hand-written rules and learned path templates. All URLs are made up."""
 
-from shelfledger.llm.queries import URL_RULES
+from pyspark.sql import functions as F
+
+from shelfledger.llm.queries import URL_RULES, url_verdicts
 from shelfledger.llm.url_filter import TreeSettings, filter_urls, learn_templates
 from shelfledger.operators.rows import report_frame
-from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_kept, prose, text, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -69,5 +71,16 @@ def test_a_rule_overrides_a_rejected_template(spark_at_scale):
     assert_same_rows(result.select("url", "verdict"), expected)
 
 
+def test_a_small_junk_host_is_blocked_beside_a_large_host(spark, tmp_path):
+    is_junk = F.col("id") < 5
+    spark.range(100_005).select(
+        "id",
+        F.format_string("http://%s.test/%d", F.when(is_junk, "junk").otherwise("big"), "id"),
+        F.when(is_junk, "<p>buy now</p>").otherwise(f"<p>{text(0, 50)}</p>"),
+    ).toDF("page_id", "url", "html").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = url_verdicts(spark, str(tmp_path)).groupBy("host", "verdict").count()
+    assert_same_rows(verdicts, [("junk.test", "block", 5), ("big.test", "allow", 100_000)])
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []).isEmpty()
