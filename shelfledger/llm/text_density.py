@@ -104,11 +104,10 @@ def _content_roots(nodes: list[Node], weights: list[Weight]) -> set[int]:
     path = [_core(nodes, weights)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
-    for index in path:
-        if nodes[index].tag == "article":
-            return {index}
-
     threshold = min(weights[index].density for index in path)
+    # An article around the core is the core as a whole.
+    path = path[next((at for at, index in enumerate(path) if nodes[index].tag == "article"), 0) :]
+
     scope = next((index for index in path if nodes[index].tag == "main"), 0)
     on_path_below = dict(zip(path[1 : path.index(scope) + 1], path, strict=False))
     chosen, dense = set(), set(on_path_below)
@@ -147,10 +146,12 @@ def _core(nodes: list[Node], weights: list[Weight]) -> int:
 
 
 def _continues(node: Node, content: Node) -> bool:
-    """Whether a sibling of the content is another section, its headline or a loose paragraph."""
+    """Whether a sibling of the content is another part, its headline or a loose paragraph."""
     if node.tag in CONTAINERS:
         style = node.attributes().get("class")
         same_kind = node.tag == content.tag and style == content.attributes().get("class")
+        if node.tag == "article":
+            return same_kind and (bool(style) or not content.holds_headline)
         return same_kind and (node.tag == "section" or bool(style) and not content.holds_headline)
     is_loose = node.tag in BLOCKS and node.tag not in ("td", "th", "tr") and node.parent != 0
     return (is_loose or node.tag == "h1") and not content.holds_headline

@@ -62,6 +62,20 @@ def test_a_second_dense_subtree_passes_the_threshold_of_the_path():
     assert main_text(page) == "\n".join(BLOCKS * 2 + BLOCKS[:3] * 2)
 
 
+def test_a_story_in_sibling_articles_is_kept_whole():
+    first, second = BODY + paragraphs(BLOCKS), paragraphs(BLOCKS[:3] * 2)
+    comments = f"<article><b>someone</b><p>{NOISE}</p></article>" * 3
+    page = f"<nav>{LINKS}</nav><article>{first}</article><article>{second}</article>{comments}"
+    assert main_text(page) == "\n".join([ARTICLE, *BLOCKS, *BLOCKS[:3] * 2])
+
+
+def test_every_entry_of_a_live_blog_is_kept():
+    entries = [(f"10:0{n}", block) for n, block in enumerate(BLOCKS)]
+    blog = "".join(f"<article>{paragraphs(entry)}</article>" for entry in entries)
+    page = f"<nav>{LINKS}</nav><main><h1>Headline</h1>{blog}</main>"
+    assert main_text(page) == "\n".join(["Headline", *map("\n".join, entries)])
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
