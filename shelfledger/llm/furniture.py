@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import takewhile
 
 from shelfledger.llm.dom import HEADINGS, TEXT, Node
 
@@ -79,8 +80,13 @@ def find_posts(nodes: list[Node]) -> set[int]:
                 is_post = is_byline and nodes[box].chars > length
                 siblings[nodes[box].parent, nodes[box].tag][box] = is_post
             opening, prose = [], prose + node.chars * (length > _LONGEST_BYLINE)
-    threads = (boxes for boxes in siblings.values() if len(boxes) > 1 and all(boxes.values()))
-    return {post for thread in threads for post in thread}
+    posts = set()
+    for (_, tag), boxes in siblings.items():
+        # A thread may follow parts of the story as their sibling, but not within one list.
+        thread = list(takewhile(boxes.get, reversed(boxes)))
+        if len(thread) > 1 and (tag != "li" or len(thread) == len(boxes)):
+            posts.update(thread)
+    return posts
 
 
 def _marks(node: Node) -> set[str]:

@@ -3,7 +3,7 @@
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). A node's density
 is its characters per tag, scaled down by its share of links. The node whose children's densities
 have the largest sum is the core of the content. The lowest density on its path to the body is the
-threshold that other subtrees must reach to join it.
+threshold that other boxes of paragraphs must reach to join it, whatever their size.
 
 Furniture and comment threads weigh as link text does, and furniture is never returned.
 """
@@ -14,12 +14,10 @@ import math
 from dataclasses import dataclass
 from itertools import groupby
 
-from shelfledger.llm.dom import BLOCKS, CONTAINERS, TEXT, Node, parse
+from shelfledger.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT, Node, parse
 from shelfledger.llm.furniture import find_furniture, find_posts
 
 _BOXES = CONTAINERS | {"td"}
-# A subtree apart from the core needs this share of the core's density sum.
-_RIVAL_SHARE = 0.5
 # A list or container with more than this share of link text is a menu.
 _MENU_LINK_SHARE = 0.7
 _MENU_TAGS = CONTAINERS | {"ul", "ol", "dl", "table"}
@@ -42,12 +40,15 @@ class Weight:
 def main_text(html: str) -> str:
     """The blocks of the main content, one per line, each with single spaces."""
     nodes = parse(html.removeprefix("\N{BYTE ORDER MARK}"))
-    furniture = find_furniture(nodes)
-    weights = weigh(nodes, furniture, find_posts(nodes))
-    content = _content_roots(nodes, weights)
+    furniture, posts = find_furniture(nodes), find_posts(nodes)
+    weights = weigh(nodes, furniture, posts)
+    content, joined = _content_roots(nodes, weights)
     for index, node in enumerate(nodes):
         if node.parent in content and not _is_menu(node, weights[index]):
             content.add(index)
+        elif node.parent in joined and index not in posts and not _is_menu(node, weights[index]):
+            joined.add(index)
+    content |= joined
 
     texts = [nodes[index] for index in sorted(content - furniture) if nodes[index].tag == TEXT]
     lines = ("".join(n.content for n in line) for _, line in groupby(texts, lambda n: n.line))
@@ -96,11 +97,13 @@ def composite_density(node: Node, weight: Weight, page_link_share: float) -> flo
     return chars / tags * math.log(1 + chars / link_chars * tags / link_tags, base)
 
 
-def _content_roots(nodes: list[Node], weights: list[Weight]) -> set[int]:
-    """The subtrees that make up the content; none if the page has only links and furniture."""
-    best_sum = weights[weights[0].peak].density_sum
-    if not best_sum:
-        return set()
+def _content_roots(nodes: list[Node], weights: list[Weight]) -> tuple[set[int], set[int]]:
+    """The core with the subtrees that continue it, and the boxes that join it by their density.
+
+    A page with only links and furniture has neither.
+    """
+    if not weights[weights[0].peak].density_sum:
+        return set(), set()
     path = [_core(nodes, weights)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
@@ -110,19 +113,41 @@ def _content_roots(nodes: list[Node], weights: list[Weight]) -> set[int]:
 
     scope = next((index for index in path if nodes[index].tag == "main"), 0)
     on_path_below = dict(zip(path[1 : path.index(scope) + 1], path, strict=False))
-    chosen, dense = set(), set(on_path_below)
+    boxes = _paragraph_boxes(nodes, weights)
+    chosen, joined, dense = {path[0]}, set(), set(on_path_below)
     for index in range(scope + 1, len(nodes)):
         node, weight = nodes[index], weights[index]
         if node.parent not in dense or index in dense or index == path[0]:
             continue
         if node.parent in on_path_below and _continues(node, nodes[on_path_below[node.parent]]):
-            chosen.add(index)
+            if not _is_menu(node, weight):
+                chosen.add(index)
         elif weight.density >= threshold:
             dense.add(index)
-            is_box = nodes[weight.peak].tag in _BOXES and nodes[weight.peak].tags > 1
-            if is_box and weights[weight.peak].density_sum >= _RIVAL_SHARE * best_sum:
-                chosen.add(weight.peak)
-    return {path[0]} | {index for index in chosen if not _is_menu(nodes[index], weights[index])}
+            joined |= {index, weight.peak} & boxes
+    return chosen, joined
+
+
+def _paragraph_boxes(nodes: list[Node], weights: list[Weight]) -> set[int]:
+    """The boxes, other than menus, that have running text and are more than one bare line.
+
+    Headings, links, furniture and posts are no running text.
+    """
+    with_text, with_blocks = set(), set()
+    for index in range(len(nodes) - 1, 0, -1):
+        node = nodes[index]
+        is_plain = node.tag == TEXT and node.chars > weights[index].link_chars
+        if index in with_text or is_plain and nodes[node.block].tag not in HEADINGS:
+            with_text.add(node.parent)
+        if node.tag in BLOCKS or node.tag == "br":
+            with_blocks.add(node.parent)
+    return {
+        index
+        for index in with_text
+        if nodes[index].tag in _BOXES
+        and (index in with_blocks or nodes[index].tags > 1)
+        and not _is_menu(nodes[index], weights[index])
+    }
 
 
 def _core(nodes: list[Node], weights: list[Weight]) -> int:

@@ -76,6 +76,26 @@ def test_every_entry_of_a_live_blog_is_kept():
     assert main_text(page) == "\n".join(["Headline", *map("\n".join, entries)])
 
 
+TAILS = {
+    "three paragraphs": (paragraphs(BLOCKS[:3]), BLOCKS[:3]),
+    "one paragraph": (paragraphs(BLOCKS[:1]), BLOCKS[:1]),
+    "emphasis": (f"<p>{BLOCKS[0]} <b>{BLOCKS[1]}</b></p>", [" ".join(BLOCKS[:2])]),
+    "line breaks": ("<br>".join(BLOCKS[:2]), BLOCKS[:2]),
+    "unmarked comments": (
+        paragraphs(BLOCKS[:3]) + f"<div><b>someone</b><p>{NOISE * 7}</p></div>" * 3,
+        BLOCKS[:3],
+    ),
+}
+
+
+@pytest.mark.parametrize("tail", TAILS)
+def test_a_short_tail_after_an_advert_is_kept(tail):
+    opening, (markup, closing) = [text(n, 40) for n in range(10, 20)], TAILS[tail]
+    page = f"""<nav>{LINKS}</nav><div class=text><h1>Headline</h1>{paragraphs(opening)}</div>
+        <div class=ad>{paragraphs([NOISE] * 2)}</div><div class=text>{markup}</div>"""
+    assert main_text(page) == "\n".join(["Headline", *opening, *closing])
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
