@@ -63,12 +63,14 @@ def labelled_samples(docs: DataFrame, most_texts: int = 2000) -> DataFrame:
 
     From each of at most ``most_texts`` texts, runs of its own words spelled as programmers spell
     names are labelled ordinary, and digests in the encodings that keys come in are labelled random.
+    Fewer texts give more rows each, or smoothing would flatten the scores and hide short keys.
     """
     texts = bounded_sample(docs.select(columns.or_empty("text").alias("text")), most_texts)
+    per_text = _SAMPLES_PER_TEXT * max(most_texts // max(texts.count(), 1), 1)
     draws = texts.select(
         columns.text_key("text").alias("key"),
         columns.words(columns.ascii_lower("text"), "[a-z]+").alias("words"),
-    ).withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_SAMPLES_PER_TEXT))))
+    ).withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_text))))
 
     chance = F.abs(F.hash("key", "draw").cast("long"))
     first_word = (1 + chance % F.greatest(F.size("words"), F.lit(1))).cast("int")
@@ -93,6 +95,7 @@ def _identifier_spellings(words: Column, number: Column) -> list[Column]:
     return [
         F.array_join(words, ""),
         F.array_join(words, "_"),
+        F.concat(F.lit("__"), F.array_join(words, "_"), F.lit("__")),
         F.upper(F.array_join(words, "_")),
         F.array_join(capitalised, ""),
         F.array_join(capitalised, "-"),

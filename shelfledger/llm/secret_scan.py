@@ -16,8 +16,9 @@ from shelfledger.llm.columns import let
 from shelfledger.llm.markov import RandomnessModel
 
 RANDOM_KIND = "random"
-# Runs of the models' alphabet that are long enough to be a key, with any base64 padding.
-_KEY_LIKE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# Runs of the models' alphabet, with any base64 padding. In shorter ones a few odd transitions
+# decide the score, and ordinary terms such as "i18n" or "H2SO4" would be masked.
+_KEY_LIKE = r"[A-Za-z0-9+/_-]{12,}={0,2}"
 
 
 class Detector(NamedTuple):
@@ -49,7 +50,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_score: float = 10.
     """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Positions are code points from 0, the end exclusive. The kinds are those of
-    ``PATTERN_DETECTORS``, and ``random`` for a string of 20 or more characters that ``model``
+    ``PATTERN_DETECTORS``, and ``random`` for a string of 12 or more characters that ``model``
     scores at ``min_score`` or above. Spans of different kinds may overlap; they are ordered by
     start, then by kind as listed here. A null or empty text has none.
     """

@@ -77,6 +77,21 @@ def test_held_out_keys_are_found_and_real_names_are_not(spark, model):
     assert share_found(names) <= 0.03
 
 
+def test_short_keys_are_masked_and_short_names_are_not(spark, model):
+    draw = random.Random(0)
+    alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + string.digits)
+    keys = ["".join(draw.choices(alphabets[n % 2], k=draw.randint(12, 19))) for n in range(300)]
+    names = [n for n in dir(F) + dir(spark.sparkContext) + dir(pytest) if 12 <= len(n) < 20]
+
+    def share_masked(tokens):
+        redacted = redact_secrets(docs_of(spark, [(0, f"see {t}.") for t in tokens]), model)
+        return sum(row.text == "see [SECRET]." for row in redacted.collect()) / len(tokens)
+
+    assert share_masked(["q7ZxK2vB9wLm"]) == 1
+    assert share_masked(keys) >= 0.9
+    assert share_masked(names) <= 0.03
+
+
 def test_the_model_follows_its_labels(spark):
     samples = [("abab" * 9, True), ("aabb" * 9, False), (None, True), ("zz", None), ("", False)]
     trained = train_model(report_frame(spark, samples, "token string, is_random boolean"))
