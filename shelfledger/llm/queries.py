@@ -77,7 +77,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, with counts and a digest of those found by pattern."""
     docs = read_input(spark, data_dir, "documents")
-    scanned = find_secrets(docs, train_model(labelled_samples(docs)))
+    scanned = find_secrets(docs, train_model(labelled_samples(docs)), whole_matches=True)
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one.kind == kind)).cast("long")

@@ -46,15 +46,20 @@ PATTERN_DETECTORS = (
 )
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_score: float = 10.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_score: float = 10.0, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Positions are code points from 0, the end exclusive. The kinds are those of
     ``PATTERN_DETECTORS``, and ``random`` for a string of 12 or more characters that ``model``
     scores at ``min_score`` or above. Spans of different kinds may overlap; they are ordered by
     start, then by kind as listed here. A null or empty text has none.
+
+    The span of an assignment is its value or, with ``whole_matches``, starts at its keyword.
     """
-    return docs.withColumn("secrets", _secrets(columns.or_empty("text"), model, min_score))
+    text = columns.or_empty("text")
+    return docs.withColumn("secrets", _secrets(text, model, min_score, whole_matches))
 
 
 def redact_secrets(
@@ -72,13 +77,17 @@ def redact_secrets(
     return docs.withColumn("text", redacted)
 
 
-def _secrets(text: Column, model: RandomnessModel, min_score: float) -> Column:
+def _secrets(
+    text: Column, model: RandomnessModel, min_score: float, whole_matches: bool = False
+) -> Column:
     def looks_random(token: Column) -> Column:
         return model.score(F.translate(token, "=", "")) >= min_score
 
     detectors = [*PATTERN_DETECTORS, Detector(RANDOM_KIND, _KEY_LIKE, accepts=looks_random)]
     kinds = F.array(*(F.lit(detector.kind) for detector in detectors))
-    found = F.concat(*(_detect(text, detector, rank) for rank, detector in enumerate(detectors)))
+    found = F.concat(
+        *(_detect(text, detector, rank, whole_matches) for rank, detector in enumerate(detectors))
+    )
     return F.transform(
         F.sort_array(found),
         lambda one: F.struct(
@@ -87,7 +96,7 @@ def _secrets(text: Column, model: RandomnessModel, min_score: float) -> Column:
     )
 
 
-def _detect(text: Column, detector: Detector, rank: int) -> Column:
+def _detect(text: Column, detector: Detector, rank: int, whole_matches: bool) -> Column:
     """The ``start``, ``rank`` and ``end`` of one detector's secrets.
 
     No function returns the positions of all matches, so they are summed from the lengths of the
@@ -95,22 +104,25 @@ def _detect(text: Column, detector: Detector, rank: int) -> Column:
     """
     pattern = F.lit(detector.pattern)
 
-    def describe(secret: Column, end: Column) -> Column:
-        start = end - F.length(secret)
+    def describe(match: Column, end: Column) -> Column:
+        secret = match
+        if detector.group:
+            secret = F.regexp_extract(match, detector.pattern, detector.group)
+        start = end - F.length(match if whole_matches else secret)
         place = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
         return F.when(detector.accepts(secret), place)
 
-    def locate(secrets: Column) -> Column:
+    def locate(matches: Column) -> Column:
         advances = F.zip_with(
-            F.slice(F.split(text, detector.pattern), 1, F.size(secrets)),
-            F.regexp_extract_all(text, pattern, 0) if detector.group else secrets,
+            F.slice(F.split(text, detector.pattern), 1, F.size(matches)),
+            matches,
             lambda gap, match: F.length(gap) + F.length(match),
         )
-        places = F.zip_with(secrets, columns.running_sums(advances), describe)
+        places = F.zip_with(matches, columns.running_sums(advances), describe)
         accepted = F.filter(places, lambda place: place.isNotNull())
-        return F.when(F.size(secrets) > 0, accepted).otherwise(F.array())
+        return F.when(F.size(matches) > 0, accepted).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, pattern, detector.group), locate)
+    return let(F.regexp_extract_all(text, pattern, 0), locate)
 
 
 def _masked(text: Column, secrets: Column, mask: str) -> Column:

@@ -12,6 +12,7 @@ from shelfledger.llm import __main__ as command
 from shelfledger.llm import queries
 from shelfledger.sql_text import statement
 from tests.llm import test_near_dedup, test_secret_scan, test_sentence_pieces, test_sharding
+from tests.llm.corpus import docs_of
 from tests.support import assert_same_rows, run_sql
 
 
@@ -64,7 +65,7 @@ def test_token_digests_and_totals(spark, small_dir, docs):
 
 def test_document_secrets_flag_no_prose(spark, small_dir, docs):
     def expected(doc_id, content):
-        found = test_secret_scan.by_pattern(content)
+        found = test_secret_scan.by_pattern(content, whole_matches=True)
         kinds = Counter(kind for kind, _, _ in found)
         digest = sha256(",".join("{}:{}:{}".format(*span) for span in found))
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, bool(found)
@@ -73,6 +74,17 @@ def test_document_secrets_flag_no_prose(spark, small_dir, docs):
     assert_same_rows(result.withColumn("spans", result.spans != ""), [expected(*d) for d in docs])
 
 
+def test_document_secrets_report_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    content = f'😀 Token = "{test_secret_scan.HEX}" passwd=12345 api_key:AKIA{"X" * 16}'
+    docs_of(spark, [(1, content), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    assert_same_rows(
+        queries.document_secrets(spark, str(tmp_path)).drop("spans"),
+        [(1, 2, 1, 1, sha256(spans)), (2, 0, 0, 0, sha256(""))],
+    )
+
+
 def test_repeated_bytes(spark, small_dir, docs):
     texts = {doc_id: content.encode() for doc_id, content in docs}
     windows = Counter(t[at : at + 200] for t in texts.values() for at in range(len(t) - 199))

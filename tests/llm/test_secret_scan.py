@@ -44,9 +44,9 @@ def model(spark, small_dir):
     return train_model(labelled_samples(read_input(spark, small_dir, "documents")))
 
 
-def by_pattern(content):
+def by_pattern(content, whole_matches=False):
     found = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(0 if whole_matches else 1), rank, kind, match.end(1))
         for rank, (kind, pattern, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, content or "")
         if len(match[1]) >= shortest
