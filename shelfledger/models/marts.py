@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from shelfledger.models.calendar import is_in_calendar
 from shelfledger.models.facts import has_known_vendor, has_usable_price
 from shelfledger.operators.lookup import fits_broadcast
 from shelfledger.operators.medians import median_price, value_counts
+from shelfledger.operators.rows import total
 from shelfledger.operators.skew import HotKeys
 
 TREND_KEY = ("vendor", "price_month")
+DAY_TOTALS = ("low_price", "high_price", "observations")
 
 
 def mean_price(price: str) -> Column:
@@ -71,31 +75,53 @@ def trends_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def daily_snapshot(valid: DataFrame) -> DataFrame:
-    """Per product and day: the closing, lowest and highest price.
+def listing_closings(history: DataFrame, listing: Sequence[str]) -> DataFrame:
+    """Per ``listing`` and ``price_date``: the closing usable price, with the ``DAY_TOTALS``."""
+    price = F.col("current_price")
+    singles = history.where(has_usable_price()).withColumns(
+        {"low_price": price, "high_price": price, "observations": F.lit(1)}
+    )
+    return _close_days(singles, listing)
+
+
+def daily_snapshot(closings: DataFrame, tasks: int, crowded: bool = False) -> DataFrame:
+    """Per product and day: the closing, lowest and highest price, from valid ``listing_closings``.
 
     Analyses start here so that often-scraped products do not dominate them. It also bounds the
     rows of any product by the length of the calendar, which makes windows per product safe.
+    The rows lie by product and date, so those windows need neither a shuffle nor a sort.
+    If a product is ``crowded`` with listings, they are merged by day before it meets in one task.
 
     The closing row is the day's latest. Ties go to the lowest price, then to a row on sale,
     then to the lowest old price.
     """
-    closing = F.struct(
-        "observed_at",
-        (-F.col("current_price")).alias("cheapness"),
-        "is_on_sale",
-        (-F.col("old_price")).alias("old_cheapness"),
-    )
-    return (
-        valid.where(is_in_calendar())
-        .withColumn("price_date", F.col("observed_at").cast("date"))
-        .groupBy("product_key", "price_date", "vendor", "upc_normalized")
-        .agg(
-            (-F.max(closing)["cheapness"]).alias("price"),
-            (-F.max(closing)["old_cheapness"]).alias("old_price"),
-            F.max(closing)["is_on_sale"].alias("is_on_sale"),
-            F.min("current_price").alias("low_price"),
-            F.max("current_price").alias("high_price"),
-            F.count("*").alias("observations"),
+
+    def merged(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("price_date", F.col("observed_at").cast("date"))
+        return _close_days(dated, ["product_key"], ["vendor", "upc_normalized"])
+
+    rows = closings.where(is_in_calendar())
+    daily = merged((merged(rows) if crowded else rows).repartition(tasks, "product_key"))
+    return daily.drop("observed_at").withColumnRenamed("current_price", "price")
+
+
+def _close_days(rows: DataFrame, keys: Sequence[str], alike: Sequence[str] = ()) -> DataFrame:
+    """Merge the rows of each key and day. The columns ``alike`` depend on the key alone."""
+    closing = F.max(
+        F.struct(
+            "observed_at",
+            (-F.col("current_price")).alias("cheapness"),
+            "is_on_sale",
+            (-F.col("old_price")).alias("old_cheapness"),
         )
     )
+    return rows.groupBy(*keys, "price_date").agg(
+        *(F.min(name).alias(name) for name in alike),
+        closing["observed_at"].alias("observed_at"),
+        (-closing["cheapness"]).alias("current_price"),
+        (-closing["old_cheapness"]).alias("old_price"),
+        closing["is_on_sale"].alias("is_on_sale"),
+        F.min("low_price").alias("low_price"),
+        F.max("high_price").alias("high_price"),
+        total("observations").alias("observations"),
+    )

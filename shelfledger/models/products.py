@@ -29,6 +29,8 @@ UNKNOWN_MEMBER = {
 }
 
 _DESCRIPTION = ("product_name", "units", "sku", "upc")
+# With a row per listing and day, a product of this many listings fills a task within a year.
+_CROWDED_LISTINGS = 3000
 
 
 def identify_products(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -96,6 +98,12 @@ class ProductCatalog:
             self.identified.select("product_daily_id", "product_key", "vendor", "upc_normalized")
         )
 
+    @cached_property
+    def is_crowded(self) -> bool:
+        """Whether some product has thousands of listings, as under a placeholder barcode."""
+        listings = self.identified.groupBy("stable_product_id").count()
+        return not listings.where(F.col("count") > _CROWDED_LISTINGS).isEmpty()
+
     def with_keys(self, observations: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
         """Add ``product_key``; a null or unlisted id gets that of the unknown member."""
         return _resolve(observations, keys_by_daily_id(self.identified), self.is_small, hot_ids)

@@ -78,4 +78,5 @@ def mart_price_trends(spark: SparkSession, data_dir: str, target: str | None = N
 def daily_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each product's closing, lowest and highest price per day."""
     daily = StarSchema.from_folder(spark, data_dir).daily_prices
-    return Target(spark, target).replace("daily_prices", daily, month_key("price_date"))
+    with Target(spark, target).change() as draft:
+        return draft.replace("daily_prices", daily, month_key("price_date"), clustered=True)

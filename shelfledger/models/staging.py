@@ -121,6 +121,23 @@ def clean_prices(raw_price: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_cheapest(classify_prices(timed_prices(raw_price, within)), within)
 
 
+def clean_prices_by_listing(raw_price: DataFrame, hot_ids: HotKeys) -> DataFrame:
+    """The rows of ``clean_prices`` plus ``price_date``, gathered by ``hot_ids`` and in time order.
+
+    Neighbouring rows then repeat their id and mostly their prices, so whatever is shuffled or
+    written next takes a fraction of the bytes. An often-scraped id is dealt by day.
+    """
+    day = F.col("observed_at").cast("date")
+    gathered = hot_ids.gather(
+        timed_prices(raw_price), [day], lambda rows: keep_cheapest(classify_prices(rows))
+    )
+    return top_one_by(
+        classify_prices(gathered).withColumn("price_date", day),
+        [*hot_ids.group, "price_date", "observed_at"],
+        nulls_last(WINNER_ORDER),
+    )
+
+
 def observation_keys(raw_price: DataFrame) -> DataFrame:
     """Only the ids and times of ``clean_prices``, found without parsing or ranking prices."""
     return timed_prices(raw_price).select(*OBSERVATION_KEY).distinct()

@@ -7,9 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.models.facts import fact_columns, keep_valid_prices
-from shelfledger.models.marts import daily_snapshot
+from shelfledger.models.marts import DAY_TOTALS, daily_snapshot, listing_closings
 from shelfledger.models.products import ProductCatalog
-from shelfledger.models.staging import clean_prices, hot_daily_ids, observation_keys, without_notes
+from shelfledger.models.staging import (
+    clean_prices,
+    clean_prices_by_listing,
+    hot_daily_ids,
+    observation_keys,
+    without_notes,
+)
 from shelfledger.operators.skew import HotKeys
 from shelfledger.sources.inputs import RawSnapshot, current_snapshot
 
@@ -69,7 +75,11 @@ class StarSchema:
 
     @cached_property
     def daily_prices(self) -> DataFrame:
-        return daily_snapshot(self.valid_prices)
+        """The valid prices by product and day. Each listing's days are closed before the join."""
+        history = clean_prices_by_listing(without_notes(self.raw.prices), self.hot_ids)
+        closings = self.with_products(listing_closings(history, self.hot_ids.group))
+        valid = keep_valid_prices(closings, DAY_TOTALS)
+        return daily_snapshot(valid, self.hot_ids.tasks, self.catalog.is_crowded)
 
     def with_keys(self, observations: DataFrame) -> DataFrame:
         """Add the product key to rows derived from this snapshot's prices."""

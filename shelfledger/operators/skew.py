@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ _LEAST_SAMPLED_ROWS = 20
 _MOST_SALTED_KEYS = 1000
 # More salts than partitions, because hashing them fills the partitions unevenly.
 _SALTS_PER_PARTITION = 4
+# Few enough to sort in memory. Shuffled bytes say little about that, since rows compress tenfold.
+_ROWS_PER_TASK = 1_000_000
 
 
 class HotKeys:
@@ -35,6 +38,47 @@ class HotKeys:
         """Add the salt, a hash of values that vary among the rows of one key."""
         return facts.withColumn(self._salt, F.pmod(F.xxhash64(*spread_by), self._salt_count()))
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks keep the cores busy and each hold a bounded share of the source's rows."""
+        rows = max(self._sampled.values(), default=0) / _SAMPLE_FRACTION
+        cores = self._source.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(rows / _ROWS_PER_TASK))
+
+    @property
+    def group(self) -> list[str]:
+        """The columns that ``gather`` partitions by: the keys, and the salt if any key is hot."""
+        return [*self._keys, self._salt] if self._hashes else list(self._keys)
+
+    def gather(
+        self,
+        facts: DataFrame,
+        spread_by: Sequence[Column | str],
+        merge_copies: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Bring each key's rows together; of a hot key, only those that agree on ``spread_by``.
+
+        Windows and aggregates within ``group``, and ``join``, then need no shuffle of their own.
+        No salt can part a flood of copies, so the rows of hot keys pass ``merge_copies`` first.
+        """
+        if self._hashes:
+            merged = merge_copies(facts.where(self._is_hot())).select(*facts.columns)
+            facts = self.deal(facts.where(~self._is_hot()).union(merged), spread_by)
+        return facts.repartition(self.tasks, *self.group)
+
+    def add_up(self, facts: DataFrame, *amounts: str) -> DataFrame:
+        """``gather`` the rows and sum ``amounts`` over those that agree on all other columns."""
+
+        def summed(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in amounts)
+            return rows.groupBy(*rows.drop(*amounts).columns).agg(*sums)
+
+        return summed(self.gather(facts, facts.drop(*amounts).columns, summed))
+
+    def unsalted(self, facts: DataFrame) -> DataFrame:
+        """Drop the salt, if the rows still have it."""
+        return facts.drop(self._salt)
+
     def join(
         self, facts: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]
     ) -> DataFrame:
@@ -58,6 +102,13 @@ class HotKeys:
 
     @cached_property
     def _hashes(self) -> list[int]:
+        total = max(self._sampled.values(), default=0)
+        least = max(_LEAST_SAMPLED_ROWS, total / (2 * self._partitions))
+        return [key for key, rows in self._sampled.items() if key is not None and rows >= least]
+
+    @cached_property
+    def _sampled(self) -> dict[int | None, int]:
+        """The sampled rows of the most frequent keys by their hashes, and of all under None."""
         counts = (
             self._source.select(*self._keys)
             .sample(_SAMPLE_FRACTION, seed=0)
@@ -67,6 +118,4 @@ class HotKeys:
             .orderBy(F.desc("rows"))
             .take(_MOST_SALTED_KEYS + 1)
         )
-        total = max((row.rows for row in counts), default=0)
-        least = max(_LEAST_SAMPLED_ROWS, total / (2 * self._partitions))
-        return [row.key for row in counts if row.key is not None and row.rows >= least]
+        return dict(counts)
