@@ -11,6 +11,7 @@ from shelfledger.models.staging import (
     OBSERVATION_KEY,
     WINNER_ORDER,
     classify_prices,
+    hot_daily_ids,
     is_intact_listing,
     keep_cheapest,
     observation,
@@ -18,7 +19,7 @@ from shelfledger.models.staging import (
     type_prices,
 )
 from shelfledger.models.star import StarSchema
-from shelfledger.operators.lookup import attach
+from shelfledger.operators.lookup import attach, fits_broadcast
 from shelfledger.operators.ranking import nulls_last_key
 from shelfledger.operators.rows import repeat_rows, total
 from shelfledger.sources.scratch import materialize
@@ -60,22 +61,25 @@ def dropped_prices(raw_price: DataFrame) -> DataFrame:
 
 
 def _contested_or_untimed(raw_price: DataFrame) -> DataFrame:
-    """The distinct rows that share an observation or have no time, classified, with ``rows``."""
+    """The distinct rows that share an observation or have no time, classified, with ``rows``.
+
+    Observations are matched by their hashes, which fit a broadcast far longer. A row that only
+    shares its hash comes along, and is then the winner of its own observation.
+    """
     key, bad_time = observation().alias("observation"), F.isnull("observed_at")
-    contested = materialize(
-        timed_prices(raw_price)
-        .groupBy(*OBSERVATION_KEY)
-        .agg((F.count("*") > 1).alias("is_contested"))
-        .where("is_contested")
-        .select(key, "is_contested")
-    )
+    fingerprint = F.xxhash64(*OBSERVATION_KEY).alias("fingerprint")
+    singles = timed_prices(raw_price).select(*OBSERVATION_KEY, F.lit(1).alias("rows"))
+    counted = hot_daily_ids(raw_price).add_up(singles, "rows")
+    contested = materialize(counted.where(F.col("rows") > 1).select(fingerprint).distinct())
+    marks, small = contested.withColumn("is_contested", F.lit(True)), fits_broadcast(contested)
     # Copies differ in nothing, so they are dealt by the input split that they come from.
     split = F.spark_partition_id().alias("split")
-    typed = type_prices(raw_price, keep=["nowtime"]).select("*", key, split)
+    typed = type_prices(raw_price, keep=["nowtime"]).select(
+        "*", fingerprint, split, F.when(bad_time, F.col("nowtime")).alias("bad_nowtime")
+    )
     return classify_prices(
-        attach(typed, contested, "observation", "left", spread_by=["split"])
+        attach(typed, marks, "fingerprint", "left", spread_by=["split"], small=small)
         .where(bad_time | F.col("is_contested"))
-        .withColumn("bad_nowtime", F.when(bad_time, F.col("nowtime")))
         .groupBy(*OBSERVATION_KEY, *_TEXTS, "bad_nowtime")
         .agg(F.count("*").alias("rows"))
         .select("*", key)

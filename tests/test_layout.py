@@ -75,3 +75,9 @@ def test_a_product_with_many_listings_is_merged_by_day_first(spark, hot_dir):
         daily = StarSchema.from_folder(spark, hot_dir).daily_prices
     assert ["product_key", "price_date"] in shuffle_keys(plan_of(daily))
     assert_same_rows(daily, stated_rows(hot_dir, "daily_prices"))
+
+
+def test_contested_prices_are_found_by_listing_and_matched_by_hash(spark_at_scale, hot_dir):
+    dropped, plans = run_with_plans(spark_at_scale, hot_dir, "quarantine_prices")
+    assert {"product_daily_id", "fingerprint"} <= {keys[0] for keys in shuffle_keys(plans)}
+    assert_same_rows(dropped, stated_rows(hot_dir, "quarantine_prices"))
