@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.times import month_key
 from shelfledger.models.facts import fact_columns, keep_valid_prices, verify_fact_rows
-from shelfledger.models.staging import observation_keys
+from shelfledger.models.staging import clean_prices_by_listing, hot_daily_ids, observation_keys
 from shelfledger.models.star import StarSchema
 from shelfledger.operators.lookup import attach
 from shelfledger.sources.target import Target, Version
@@ -17,6 +17,12 @@ from shelfledger.sources.target import Target, Version
 HISTORY, FACT, DIMENSION, MART = "stg_prices", "fct_prices", "dim_products", "mart_price_trends"
 
 
+def history_to_store(raw_price: DataFrame) -> DataFrame:
+    """The clean price history laid out by listing, which keeps its files and the fact's small."""
+    hot_ids = hot_daily_ids(raw_price)
+    return hot_ids.unsalted(clean_prices_by_listing(raw_price, hot_ids)).drop("price_date")
+
+
 def store_fact(target: Target, star: StarSchema) -> DataFrame:
     """Replace the fact, partitioned by month, provided it has exactly one row per observation.
 

@@ -15,7 +15,8 @@ from shelfledger.models.calendar import calendar_dimension, latest_day
 from shelfledger.models.facts import price_fact, verify_fact_rows
 from shelfledger.models.marts import trends_from_fact
 from shelfledger.models.products import identify_products, product_dimension
-from shelfledger.models.staging import clean_prices, clean_products, type_prices
+from shelfledger.models.staging import clean_products, type_prices
+from shelfledger.models.stored import history_to_store
 from shelfledger.operators.rows import report_frame
 from shelfledger.plans.concurrency import side_by_side
 from shelfledger.quality.checks import ERROR, SKIP, Check, CheckReport, CheckResult, run_checks
@@ -47,7 +48,7 @@ class Model:
 # Parents come before their children.
 MODELS = {
     "stg_products": Model("staging", clean_products, ("raw_product",)),
-    "stg_prices": Model("staging", clean_prices, ("raw_price",), "observed_at"),
+    "stg_prices": Model("staging", history_to_store, ("raw_price",), "observed_at"),
     "int_products": Model("intermediate", identify_products, ("stg_products",)),
     "dim_products": Model("marts", product_dimension, ("int_products",)),
     "dim_date": Model("marts", calendar_dimension, ("spark", "as_of")),

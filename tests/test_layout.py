@@ -81,3 +81,15 @@ def test_contested_prices_are_found_by_listing_and_matched_by_hash(spark_at_scal
     dropped, plans = run_with_plans(spark_at_scale, hot_dir, "quarantine_prices")
     assert {"product_daily_id", "fingerprint"} <= {keys[0] for keys in shuffle_keys(plans)}
     assert_same_rows(dropped, stated_rows(hot_dir, "quarantine_prices"))
+
+
+def test_a_month_of_a_listing_lies_in_one_file(spark, tmp_path, target):
+    prices = [price(str(n), f"2024-03-{day:02}") for n in range(20) for day in range(1, 11)]
+    data_dir = write_tables(tmp_path / "tables", raw_price=prices)
+    # Without coalescing, these few rows take several tasks, as a large table does.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    QUERIES["build_star_schema"](session, data_dir, target.root, models=["stg_prices"])
+    places = target.read("stg_prices").select("product_daily_id", F.input_file_name()).collect()
+    assert (len(places), len(set(places))) == (200, 20)
+    assert len({file for _, file in places}) > 1
