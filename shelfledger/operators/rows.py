@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfledger.operators.skew import HotKeys
+
 _COPIES_PER_SLICE = 10_000
 
 
@@ -52,21 +54,24 @@ def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def count_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+def count_differences(left: DataFrame, right: DataFrame, near: str | None = None) -> DataFrame:
     """One row: ``left_rows``, ``right_rows``, ``only_left`` and ``only_right``.
 
     Equal rows pair off one to one and nulls equal nulls. Floating-point columns are left out,
     because their last digits depend on the order of summation.
+
+    ``near`` names a column whose equal values lie together. Their rows then travel together,
+    and compress far better than rows that are dealt one by one.
     """
     columns = [name for name, kind in left.dtypes if kind not in ("double", "float")]
-    on_left = F.col("_on_left")
     tagged = union_all(
-        side.select(*columns, F.lit(is_left).alias("_on_left"))
-        for side, is_left in ((left, True), (right, False))
-    )
-    copies = tagged.groupBy(*columns).agg(
-        F.count_if(on_left).alias("_left"), F.count_if(~on_left).alias("_right")
+        side.select(*columns, F.lit(on_left).alias("_left"), F.lit(1 - on_left).alias("_right"))
+        for side, on_left in ((left, 1), (right, 0))
     )
+    if near:
+        copies = HotKeys(tagged, near).add_up(tagged, "_left", "_right")
+    else:
+        copies = tagged.groupBy(*columns).agg(*(F.sum(n).alias(n) for n in ("_left", "_right")))
     paired = F.least("_left", "_right")
     return copies.agg(
         total("_left").alias("left_rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.models.stored import FACT
 from shelfledger.operators.rows import count_differences, union_all
 from shelfledger.plans.build import MODELS, build
 from shelfledger.quality.checks import CheckReport
@@ -39,7 +40,8 @@ def compare_marts(production: Target, candidate: Target) -> DataFrame:
 
     def compare(name: str) -> DataFrame:
         rows = live.read(name)
-        return count_differences(rows, trial.read(name, like=rows)).select(
+        near = "product_key" if name == FACT else None
+        return count_differences(rows, trial.read(name, like=rows), near).select(
             F.lit(name).alias("model"),
             F.col("left_rows").alias("production_rows"),
             F.col("right_rows").alias("candidate_rows"),

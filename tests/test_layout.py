@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.catalog import named_queries
 from shelfledger.models.star import StarSchema
+from shelfledger.plans import candidate
 from tests.builders import listing, price, write_tables
 from tests.support import assert_same_rows, plan_of, stated_rows
 
@@ -93,3 +94,17 @@ def test_a_month_of_a_listing_lies_in_one_file(spark, tmp_path, target):
     places = target.read("stg_prices").select("product_daily_id", F.input_file_name()).collect()
     assert (len(places), len(set(places))) == (200, 20)
     assert len({file for _, file in places}) > 1
+
+
+def test_facts_are_compared_product_by_product(spark, hot_dir, tmp_path):
+    fact = StarSchema.from_folder(spark, hot_dir).fact
+    cheap = fact.where("current_price < 1")
+    sides = {"production": fact.union(cheap), "candidate": fact.where("current_price != 9")}
+    targets = [candidate.named_target(spark, str(tmp_path), name) for name in sides]
+    for one, rows in zip(targets, sides.values(), strict=True):
+        one.replace("fct_prices", rows)
+    with patch.object(candidate, "MODELS", {"fct_prices": candidate.MODELS["fct_prices"]}):
+        differences = candidate.compare_marts(*targets)
+    product, salt = shuffle_keys(plan_of(differences))[-1]
+    assert product == "product_key" and salt.startswith("_salt")
+    assert_same_rows(differences, [("fct_prices", 4009, 4006, 3, 0)])
