@@ -1,9 +1,9 @@
 """Merge price rows into a stored table of observations, the cheapest winning.
 
 A delivery is tiny beside the history that it joins. So only the months that it mentions are read,
-and while its keys fit a broadcast, only the rows that it mentions are shuffled. New observations
-are appended, and only the files in which a stored row loses are rewritten. What a merge writes is
-laid out by day, so later corrections of one day leave the other days' files alone.
+and while its keys fit a broadcast, only the rows that it mentions are shuffled.
+New observations are appended, laid out by day, so later corrections of one day leave the other
+days' files alone. Only the files in which a stored row loses are rewritten, in their own order.
 """
 
 from __future__ import annotations
@@ -63,31 +63,39 @@ def upsert_observations(
         folder: The scratch folder for the returned changes, which last as long as it does.
         clean: Turns raw rows into rows of the table, one per observation.
     """
-    month = month_key("observed_at")
+    month, day = month_key("observed_at"), date_key("observed_at")
     mentioned, delivered = timed_prices(raw_price), clean(raw_price)
-    months = partitions_of(mentioned, month)
-    small = fits_broadcast(mentioned.select(observation()))
-
-    def filter_by(stored: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(observation().alias("other"))
-        return stored.join(F.broadcast(keys) if small else keys, observation() == keys.other, how)
-
-    rivals = draft.read(table, months, like=delivered).withColumn("file", F.input_file_name())
-    if small:
-        rivals = filter_by(rivals, mentioned, "semi")
+    days = partitions_of(mentioned, day)
+    months = sorted({one // 100 for one in days})
+
+    stored = draft.read(table, months, like=delivered)
+    rivals = stored.withColumn("file", F.input_file_name())
+    keys = mentioned.select(observation().alias("other"))
+    if fits_broadcast(keys):
+        rivals = rivals.join(F.broadcast(keys), observation() == keys.other, "semi")
     changes = Changes(months, materialize(_change_log(rivals, delivered), folder))
 
-    rows = changes.added
+    rows = changes.added.repartitionByRange(day, F.xxhash64(observation()))
     losses = changes.log.where(F.col("merge_action") == UPDATED)
     if files := [row.file for row in losses.select("file").distinct().collect()]:
         affected = rows.sparkSession.read.schema(rows.schema).parquet(*map(unquote, files))
-        rows = rows.unionByName(filter_by(affected, changes.displaced, "anti"))
+        rows = rows.unionByName(_without(affected, changes.displaced))
         draft.retire(table, files)
-    by_day = rows.repartitionByRange(date_key("observed_at"), F.xxhash64(observation()))
-    draft.replace(table, by_day, month, only=[], clustered=True)
+    draft.replace(table, rows, month, only=[], clustered=True)
     return changes
 
 
+def _without(stored: DataFrame, displaced: DataFrame) -> DataFrame:
+    """The rows of all other observations. At most the days that lose a row are shuffled."""
+    keys = displaced.select(observation().alias("other"))
+    is_displaced = observation() == keys.other
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), is_displaced, "anti")
+    day = date_key("observed_at")
+    touched = day.isin(partitions_of(displaced, day))
+    return stored.where(~touched).union(stored.where(touched).join(keys, is_displaced, "anti"))
+
+
 def _change_log(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     def ranked(side: DataFrame, name: str, *keep: str) -> DataFrame:
         return side.select(

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfledger.catalog import named_queries
+from shelfledger.models.staging import clean_prices
 from shelfledger.models.star import StarSchema
 from shelfledger.plans import candidate
-from tests.builders import listing, price, write_tables
+from shelfledger.plans.merges import merge_feed
+from shelfledger.sources.target import Target
+from tests.builders import frame, listing, price, write_tables
 from tests.support import assert_same_rows, plan_of, stated_rows
 
 QUERIES = named_queries()
@@ -108,3 +111,16 @@ def test_facts_are_compared_product_by_product(spark, hot_dir, tmp_path):
     product, salt = shuffle_keys(plan_of(differences))[-1]
     assert product == "product_key" and salt.startswith("_salt")
     assert_same_rows(differences, [("fct_prices", 4009, 4006, 3, 0)])
+
+
+def test_rows_that_survive_a_correction_are_not_dealt_again(spark, target):
+    prices = [price("1", f"2024-03-{day:02}", "2.00") for day in range(1, 29)]
+    history = clean_prices(frame(spark, "raw_price", prices))
+    target.replace("stg_prices", history, F.lit(202403))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    correction = frame(session, "raw_price", [price("1", "2024-03-05")])
+    merge_feed(Target(session, target.root), correction)
+    merged = target.read("stg_prices").select("current_price", F.input_file_name()).collect()
+    assert sorted(cost for cost, _ in merged) == [1] + [2] * 27
+    assert len({file for cost, file in merged if cost == 2}) == 1
