@@ -1,7 +1,7 @@
 """Merge price rows into a stored table of observations, the cheapest winning.
 
 A delivery is tiny beside the history that it joins. So only the months that it mentions are read,
-and while its keys fit a broadcast, only the rows that it mentions are shuffled.
+and only the days that it mentions are shuffled; while its keys fit a broadcast, only those rows.
 New observations are appended, laid out by day, so later corrections of one day leave the other
 days' files alone. Only the files in which a stored row loses are rewritten, in their own order.
 """
@@ -69,7 +69,7 @@ def upsert_observations(
     months = sorted({one // 100 for one in days})
 
     stored = draft.read(table, months, like=delivered)
-    rivals = stored.withColumn("file", F.input_file_name())
+    rivals = stored.where(day.isin(days)).withColumn("file", F.input_file_name())
     keys = mentioned.select(observation().alias("other"))
     if fits_broadcast(keys):
         rivals = rivals.join(F.broadcast(keys), observation() == keys.other, "semi")

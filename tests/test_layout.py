@@ -124,3 +124,9 @@ def test_rows_that_survive_a_correction_are_not_dealt_again(spark, target):
     merged = target.read("stg_prices").select("current_price", F.input_file_name()).collect()
     assert sorted(cost for cost, _ in merged) == [1] + [2] * 27
     assert len({file for cost, file in merged if cost == 2}) == 1
+
+
+def test_a_large_feed_meets_only_the_days_that_it_mentions(spark_at_scale, hot_dir):
+    merged, plans = run_with_plans(spark_at_scale, hot_dir, "merge_price_feed")
+    assert "IN (20240302,20240409)" in plans
+    assert_same_rows(merged, stated_rows(hot_dir, "merge_price_feed"))
