@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import parse_price, price_format
@@ -143,6 +143,23 @@ def observation_keys(raw_price: DataFrame) -> DataFrame:
     return timed_prices(raw_price).select(*OBSERVATION_KEY).distinct()
 
 
+def observation_keys_by_listing(raw_price: DataFrame, hot_ids: HotKeys) -> DataFrame:
+    """The rows of ``observation_keys``, gathered by ``hot_ids`` and in time order.
+
+    Nearly all are distinct, so a hash table would hold a whole input split and drop next to
+    nothing. Here copies meet as neighbours, in a sort of bounded size.
+    """
+    time = F.col("observed_at")
+    keys = timed_prices(raw_price).select(*OBSERVATION_KEY)
+    previous = F.lag(time).over(Window.partitionBy(*hot_ids.group).orderBy(time))
+    return (
+        hot_ids.gather(keys, [time.cast("date")], lambda rows: rows.distinct())
+        .withColumn("is_copy", time.eqNullSafe(previous))
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+    )
+
+
 def latest_scrape_time(raw_price: DataFrame) -> datetime | None:
     """The high-water mark of a raw price table; None if no time parses."""
     return raw_price.agg(F.max(parse_scrape_time("nowtime"))).first()[0]

@@ -13,7 +13,7 @@ from shelfledger.models.staging import (
     clean_prices,
     clean_prices_by_listing,
     hot_daily_ids,
-    observation_keys,
+    observation_keys_by_listing,
     without_notes,
 )
 from shelfledger.operators.skew import HotKeys
@@ -23,8 +23,9 @@ from shelfledger.sources.inputs import RawSnapshot, current_snapshot
 class StarSchema:
     """Derives each model from a raw snapshot on first use. Nothing is stored.
 
-    The prices are scanned once and shuffled once, to deduplicate them. Only products that are too
-    many to broadcast cost a second, salted shuffle.
+    For the fact, the prices are scanned once and shuffled once, to deduplicate them. Only products
+    that are too many to broadcast cost a second, salted shuffle. Daily prices and sightings are
+    deduplicated by listing instead, and meet their products within that same shuffle.
     """
 
     def __init__(self, raw: RawSnapshot) -> None:
@@ -53,7 +54,7 @@ class StarSchema:
     @cached_property
     def observations(self) -> DataFrame:
         """Only the ids and times of the history, for counts that ignore the prices."""
-        return observation_keys(self.raw.prices)
+        return self.hot_ids.unsalted(self._observations_by_listing)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -62,12 +63,12 @@ class StarSchema:
     @cached_property
     def fact_keys(self) -> DataFrame:
         """Daily id, time and product key of every fact."""
-        return self.with_keys(self.observations)
+        return self.hot_ids.unsalted(self.with_keys(self._observations_by_listing))
 
     @cached_property
     def sightings(self) -> DataFrame:
         """Which product was seen when, for questions of mere presence."""
-        return self.with_products(self.observations)
+        return self.hot_ids.unsalted(self.with_products(self._observations_by_listing))
 
     @cached_property
     def valid_prices(self) -> DataFrame:
@@ -88,3 +89,7 @@ class StarSchema:
     def with_products(self, observations: DataFrame) -> DataFrame:
         """Add product key, vendor and barcode to rows derived from this snapshot's prices."""
         return self.catalog.with_products(observations, self.hot_ids)
+
+    @cached_property
+    def _observations_by_listing(self) -> DataFrame:
+        return observation_keys_by_listing(self.raw.prices, self.hot_ids)

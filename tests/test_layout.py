@@ -130,3 +130,12 @@ def test_a_large_feed_meets_only_the_days_that_it_mentions(spark_at_scale, hot_d
     merged, plans = run_with_plans(spark_at_scale, hot_dir, "merge_price_feed")
     assert "IN (20240302,20240409)" in plans
     assert_same_rows(merged, stated_rows(hot_dir, "merge_price_feed"))
+
+
+def test_more_sightings_take_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    prices = [price(str(n), f"2024-03-{day:02}") for n in range(2000) for day in (1, 2, 2, 3, 4)]
+    star = StarSchema.from_folder(spark, write_tables(tmp_path, raw_price=prices))
+    with patch("shelfledger.operators.skew._ROWS_PER_TASK", 300):
+        sizes = [n for _, n in star.sightings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) < 600
