@@ -139,3 +139,9 @@ def test_more_sightings_take_more_tasks_instead_of_larger_ones(spark, tmp_path):
         sizes = [n for _, n in star.sightings.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000
     assert max(sizes) < 600
+
+
+def test_churn_finds_its_sightings_by_listing(spark, hot_dir):
+    churn, plans = run_with_plans(spark, hot_dir, "assortment_churn")
+    assert any(keys[-1].startswith("_salt") for keys in shuffle_keys(plans))
+    assert_same_rows(churn, stated_rows(hot_dir, "assortment_churn"))
