@@ -126,6 +126,18 @@ def test_rows_that_survive_a_correction_are_not_dealt_again(spark, target):
     assert len({file for cost, file in merged if cost == 2}) == 1
 
 
+DAILY_ANALYSES = [
+    "price_changes",
+]
+
+
+@pytest.mark.parametrize("name", DAILY_ANALYSES)
+def test_an_analysis_keeps_the_days_of_a_product_together(spark, hot_dir, name):
+    keys = shuffle_keys(run_with_plans(spark, hot_dir, name)[1])
+    assert ["product_key"] in keys
+    assert not any({"product_key", "price_date"} <= set(one) for one in keys)
+
+
 def test_a_large_feed_meets_only_the_days_that_it_mentions(spark_at_scale, hot_dir):
     merged, plans = run_with_plans(spark_at_scale, hot_dir, "merge_price_feed")
     assert "IN (20240302,20240409)" in plans
