@@ -129,6 +129,7 @@ def test_rows_that_survive_a_correction_are_not_dealt_again(spark, target):
 DAILY_ANALYSES = [
     "price_changes",
     "filled_daily_prices",
+    "forecast_prices",
 ]
 
 
