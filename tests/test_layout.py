@@ -130,6 +130,7 @@ DAILY_ANALYSES = [
     "price_changes",
     "filled_daily_prices",
     "forecast_prices",
+    "inflated_old_prices",
 ]
 
 
