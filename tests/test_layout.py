@@ -131,6 +131,7 @@ DAILY_ANALYSES = [
     "filled_daily_prices",
     "forecast_prices",
     "inflated_old_prices",
+    "price_from_description",
 ]
 
 
