@@ -132,6 +132,7 @@ DAILY_ANALYSES = [
     "forecast_prices",
     "inflated_old_prices",
     "price_from_description",
+    "latest_prices",
 ]
 
 
