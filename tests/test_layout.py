@@ -133,6 +133,7 @@ DAILY_ANALYSES = [
     "inflated_old_prices",
     "price_from_description",
     "latest_prices",
+    "sale_episodes",
 ]
 
 
