@@ -134,6 +134,7 @@ DAILY_ANALYSES = [
     "price_from_description",
     "latest_prices",
     "sale_episodes",
+    "weekday_patterns",
 ]
 
 
