@@ -135,6 +135,7 @@ DAILY_ANALYSES = [
     "latest_prices",
     "sale_episodes",
     "weekday_patterns",
+    "chained_price_index",
 ]
 
 
