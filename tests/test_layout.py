@@ -136,6 +136,7 @@ DAILY_ANALYSES = [
     "sale_episodes",
     "weekday_patterns",
     "chained_price_index",
+    "fixed_effects_price_index",
 ]
 
 
