@@ -137,6 +137,7 @@ DAILY_ANALYSES = [
     "weekday_patterns",
     "chained_price_index",
     "fixed_effects_price_index",
+    "brand_price_summary",
 ]
 
 
