@@ -39,7 +39,13 @@ from shelfledger.sources.archives import BadArchiveError, archived_snapshot, lis
 from shelfledger.sources.inputs import MissingColumnsError, current_snapshot
 from shelfledger.sources.target import ConcurrentWriteError, MissingTableError, Target
 from shelfledger.streaming import alerts, facts, loads, monitors, sessions, weekly
-from shelfledger.streaming.runner import BatchJob, run_job, watch_deliveries, watch_uploads
+from shelfledger.streaming.runner import (
+    BatchJob,
+    many_small_files,
+    run_job,
+    watch_deliveries,
+    watch_uploads,
+)
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +145,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     stream, job = _stream_and_job(named_target(spark, args.warehouse), args.job, args.inbox)
-    run_job(stream, _target(spark, args), args.job, job, args.every)
+    with many_small_files(spark):
+        run_job(stream, _target(spark, args), args.job, job, args.every)
 
 
 def _stream_and_job(production: Target, name: str, inbox: str) -> tuple[DataFrame, BatchJob]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +31,12 @@ class FileSystem:
     def empty_files(self, folder: str) -> list[str]:
         """The files of no bytes anywhere under a folder, by their paths from there."""
         prefix, found = self.prefix_of(folder), []
+        if prefix.startswith("file:"):
+            # Hadoop's listing would start a process for every local file, to learn its owner.
+            root = prefix.removeprefix("file:")
+            everything = pyarrow.fs.FileSelector(root, recursive=True)
+            listed = pyarrow.fs.LocalFileSystem().get_file_info(everything)
+            return [one.path.removeprefix(root) for one in listed if one.is_file and not one.size]
         items = self._fs.listFiles(self._path(folder), True)
         while items.hasNext():
             if not (item := items.next()).getLen():

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfledger.sources.scratch import staging_folder
 from shelfledger.sources.target import Target
-from shelfledger.streaming.runner import BatchJob, run_job, watch_deliveries, watch_uploads
+from shelfledger.streaming.runner import (
+    BatchJob,
+    many_small_files,
+    run_job,
+    watch_deliveries,
+    watch_uploads,
+)
 
 WAVES = 3
 
@@ -64,7 +70,8 @@ def replay_uploads(
     stream = watch_uploads(target.spark, inbox)
     for wave in range(waves):
         _export(uploads.where(F.pmod("file_id", waves) == wave), target.files.qualified(inbox))
-        run_job(stream, target, name, job)
+        with many_small_files(target.spark):
+            run_job(stream, target, name, job)
     if not target.latest().tables:
         with target.change() as draft:
             job(draft, uploads.limit(0))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ BatchJob = Callable[[Draft, DataFrame], object]
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _REPORT_SECONDS = 60
+_UPLOAD_OPEN_BYTES = 256 * 1024
 
 
 def watch_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -46,6 +48,28 @@ def watch_uploads(spark: SparkSession, inbox: str) -> DataFrame:
     return files.select(*_identity(name), F.col("content").cast("string"))
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task lists and reads hundreds of files.
+
+    By default Spark starts a task to list each new file of a stream, and one to read every 32.
+    A setting that the session has made itself stays.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": _UPLOAD_OPEN_BYTES,
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def empty_uploads(spark: SparkSession, inbox: str) -> DataFrame:
     """The ``file_id`` and ``file_name`` of uploads without bytes, which Spark's readers skip."""
     names = FileSystem(spark, inbox).empty_files(inbox)
