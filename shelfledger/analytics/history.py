@@ -109,14 +109,21 @@ def price_board(daily: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def carry_forward(daily: DataFrame, days: int = FILL_DAYS) -> DataFrame:
-    """Repeat each price over up to ``days`` missed days after it, but never past the last date."""
-    known = materialize(daily.select("product_key", "price_date", "vendor", "price", "is_on_sale"))
-    until = F.coalesce(F.date_sub(F.lead("price_date").over(product_days()), 1), _last_date(known))
+    """Repeat each price over up to ``days`` missed days after it, but never past the last date.
+
+    The gaps are measured while the rows still lie by product; the stored copy would need a shuffle.
+    """
+    next_day = F.lead("price_date").over(product_days())
+    gap = (F.datediff(next_day, "price_date") - 1).alias("gap")
+    known = materialize(
+        daily.select("product_key", "price_date", "vendor", "price", "is_on_sale", gap)
+    )
+    missed = F.coalesce("gap", F.datediff(_last_date(known), "price_date"))
     return (
-        known.withColumn("lasts", F.least(F.datediff(until, "price_date"), F.lit(days)))
+        known.withColumn("lasts", F.least(missed, F.lit(days)))
         .withColumn("age_days", F.explode(F.sequence(F.lit(0), "lasts")))
         .withColumn("price_date", F.date_add("price_date", "age_days"))
-        .drop("lasts")
+        .drop("gap", "lasts")
     )
 
 

@@ -167,3 +167,9 @@ def test_churn_finds_its_sightings_by_listing(spark, hot_dir):
     churn, plans = run_with_plans(spark, hot_dir, "assortment_churn")
     assert any(keys[-1].startswith("_salt") for keys in shuffle_keys(plans))
     assert_same_rows(churn, stated_rows(hot_dir, "assortment_churn"))
+
+
+def test_gaps_are_filled_without_dealing_the_days_again(spark, hot_dir):
+    filled = QUERIES["filled_daily_prices"](spark, hot_dir)
+    assert shuffle_keys(plan_of(filled)) == []
+    assert_same_rows(filled, stated_rows(hot_dir, "filled_daily_prices"))
