@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.learning.training import Evaluated, fit_linear, measure
 from shelfledger.operators.ranking import up_to_here
+from shelfledger.operators.skew import tasks_for
 from shelfledger.sources.scratch import materialize
 
 WEEKS_AHEAD = 4
@@ -62,7 +63,7 @@ def _weekly_history(daily: DataFrame) -> DataFrame:
     days_to_end = F.datediff(prices.agg(F.max("price_date")).scalar(), "price_date")
     saving = F.log("old_price") - F.log("price")
     weeks = (
-        prices.repartition("product_key")
+        prices.repartition(tasks_for(daily.sparkSession, prices.count()), "product_key")
         .withColumn("week", WEEKS_AHEAD - F.floor(days_to_end / 7))
         .withColumn("discount", F.when(saving.between(0, _DEEPEST_DISCOUNT), saving).otherwise(0))
         .groupBy("product_key", "week")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
@@ -20,6 +20,11 @@ _SALTS_PER_PARTITION = 4
 _ROWS_PER_TASK = 1_000_000
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks keep the cores busy and each hold a bounded share of so many rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+
+
 class HotKeys:
     """The values of ``keys`` that would fill half a partition alone.
 
@@ -42,8 +47,7 @@ class HotKeys:
     def tasks(self) -> int:
         """How many tasks keep the cores busy and each hold a bounded share of the source's rows."""
         rows = max(self._sampled.values(), default=0) / _SAMPLE_FRACTION
-        cores = self._source.sparkSession.sparkContext.defaultParallelism
-        return max(cores, math.ceil(rows / _ROWS_PER_TASK))
+        return tasks_for(self._source.sparkSession, rows)
 
     @property
     def group(self) -> list[str]:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfledger.catalog import named_queries
+from shelfledger.learning.forecast import _weekly_history
 from shelfledger.models.staging import clean_prices
 from shelfledger.models.star import StarSchema
 from shelfledger.plans import candidate
@@ -173,3 +174,19 @@ def test_gaps_are_filled_without_dealing_the_days_again(spark, hot_dir):
     filled = QUERIES["filled_daily_prices"](spark, hot_dir)
     assert shuffle_keys(plan_of(filled)) == []
     assert_same_rows(filled, stated_rows(hot_dir, "filled_daily_prices"))
+
+
+def test_more_days_to_forecast_from_take_more_tasks_instead_of_larger_ones(spark):
+    daily = spark.range(10_000).select(
+        (F.col("id") % 2000).cast("string").alias("product_key"),
+        F.date_add(F.lit(date(2024, 3, 1)), (F.col("id") / 2000).cast("int") * 30).alias(
+            "price_date"
+        ),
+        F.lit(Decimal("2.00")).alias("price"),
+        F.lit(Decimal("3.00")).alias("old_price"),
+    )
+    with patch("shelfledger.operators.skew._ROWS_PER_TASK", 300):
+        weeks = _weekly_history(daily)
+    sizes = [n for _, n in weeks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) < 600
