@@ -30,6 +30,8 @@ WINNER_ORDER = (
     "status_note",
 )
 
+_SPLIT = "_split"
+
 
 def observation() -> Column:
     """An observation's time and id as one value, so that null ids equal each other in a join."""
@@ -149,11 +151,15 @@ def observation_keys_by_listing(raw_price: DataFrame, hot_ids: HotKeys) -> DataF
     Nearly all are distinct, so a hash table would hold a whole input split and drop next to
     nothing. Here copies meet as neighbours, in a sort of bounded size.
     """
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return _copies_by_split(rows, hot_ids).distinct()
+
     time = F.col("observed_at")
     keys = timed_prices(raw_price).select(*OBSERVATION_KEY)
     previous = F.lag(time).over(Window.partitionBy(*hot_ids.group).orderBy(time))
     return (
-        hot_ids.gather(keys, [time.cast("date")], lambda rows: rows.distinct())
+        hot_ids.gather(keys, [time.cast("date")], merge_copies)
         .withColumn("is_copy", time.eqNullSafe(previous))
         .where(~F.col("is_copy"))
         .drop("is_copy")
@@ -174,3 +180,13 @@ def scraped_after(raw_price: DataFrame, mark: datetime | None) -> DataFrame:
         return raw_price
     recent = F.trim("nowtime") >= mark.date().isoformat()
     return raw_price.where(recent & (parse_scrape_time("nowtime") > time_literal(mark)))
+
+
+def _copies_by_split(hot_rows: DataFrame, hot_ids: HotKeys) -> DataFrame:
+    """Deal the rows of hot ids over bounded tasks, so that copies from one input split meet.
+
+    A hot id can fill a whole split, which is too much to sort or hash in the task that reads it.
+    Copies from different splits meet only once merged, so no task receives a whole flood.
+    """
+    marked = hot_rows.withColumn(_SPLIT, F.spark_partition_id())
+    return marked.repartition(hot_ids.hot_tasks, *OBSERVATION_KEY, _SPLIT)

@@ -49,6 +49,12 @@ class HotKeys:
         rows = max(self._sampled.values(), default=0) / _SAMPLE_FRACTION
         return tasks_for(self._source.sparkSession, rows)
 
+    @property
+    def hot_tasks(self) -> int:
+        """Like ``tasks``, for the rows of the hot keys alone."""
+        rows = sum(self._sampled[key] for key in self._hashes) / _SAMPLE_FRACTION
+        return tasks_for(self._source.sparkSession, rows)
+
     @property
     def group(self) -> list[str]:
         """The columns that ``gather`` partitions by: the keys, and the salt if any key is hot."""

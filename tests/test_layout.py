@@ -20,6 +20,7 @@ from shelfledger.models.staging import clean_prices
 from shelfledger.models.star import StarSchema
 from shelfledger.plans import candidate
 from shelfledger.plans.merges import merge_feed
+from shelfledger.sources.inputs import current_snapshot
 from shelfledger.sources.target import Target
 from tests.builders import frame, listing, price, write_tables
 from tests.support import assert_same_rows, plan_of, stated_rows
@@ -190,3 +191,19 @@ def test_more_days_to_forecast_from_take_more_tasks_instead_of_larger_ones(spark
     sizes = [n for _, n in weeks.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000
     assert max(sizes) < 600
+
+
+COPIES_BY_SPLIT = ["observed_at", "product_daily_id", "_split"]
+
+
+def with_prices_twice(spark, data_dir) -> StarSchema:
+    """Every price has a copy in another input split."""
+    raw = current_snapshot(spark, data_dir)
+    return StarSchema(raw._replace(prices=raw.prices.union(raw.prices)))
+
+
+def test_sightings_of_a_hot_id_are_spread_before_copies_are_merged(spark, hot_dir):
+    observations = with_prices_twice(spark, hot_dir).observations
+    assert COPIES_BY_SPLIT in shuffle_keys(plan_of(observations))
+    expected = stated_rows(hot_dir, "stg_prices", "observed_at, product_daily_id")
+    assert_same_rows(observations, expected)
