@@ -129,10 +129,12 @@ def clean_prices_by_listing(raw_price: DataFrame, hot_ids: HotKeys) -> DataFrame
     Neighbouring rows then repeat their id and mostly their prices, so whatever is shuffled or
     written next takes a fraction of the bytes. An often-scraped id is dealt by day.
     """
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return keep_cheapest(classify_prices(_copies_by_split(rows, hot_ids)), [_SPLIT])
+
     day = F.col("observed_at").cast("date")
-    gathered = hot_ids.gather(
-        timed_prices(raw_price), [day], lambda rows: keep_cheapest(classify_prices(rows))
-    )
+    gathered = hot_ids.gather(timed_prices(raw_price), [day], merge_copies)
     return top_one_by(
         classify_prices(gathered).withColumn("price_date", day),
         [*hot_ids.group, "price_date", "observed_at"],

@@ -207,3 +207,25 @@ def test_sightings_of_a_hot_id_are_spread_before_copies_are_merged(spark, hot_di
     assert COPIES_BY_SPLIT in shuffle_keys(plan_of(observations))
     expected = stated_rows(hot_dir, "stg_prices", "observed_at, product_daily_id")
     assert_same_rows(observations, expected)
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_prices_of_a_hot_id_are_spread_before_copies_are_merged(request, hot_dir, session):
+    daily = with_prices_twice(request.getfixturevalue(session), hot_dir).daily_prices
+    assert COPIES_BY_SPLIT in shuffle_keys(plan_of(daily))
+    assert_same_rows(daily, stated_rows(hot_dir, "daily_prices"))
+
+
+BOUNDED_ANALYSES = [
+    "inflated_old_prices",
+]
+
+
+@pytest.mark.parametrize("name", BOUNDED_ANALYSES)
+def test_an_analysis_sorts_prices_only_in_tasks_of_bounded_size(spark, hot_dir, name):
+    # Spark drops a repeated shuffle if the two counts happen to agree, which would hide it.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 1)
+    plans = run_with_plans(session, hot_dir, name)[1]
+    assert COPIES_BY_SPLIT in shuffle_keys(plans)
+    assert "REPARTITION_BY_COL" not in plans
