@@ -218,6 +218,7 @@ def test_prices_of_a_hot_id_are_spread_before_copies_are_merged(request, hot_dir
 
 BOUNDED_ANALYSES = [
     "inflated_old_prices",
+    "price_changes",
 ]
 
 
