@@ -220,6 +220,7 @@ BOUNDED_ANALYSES = [
     "inflated_old_prices",
     "price_changes",
     "price_from_description",
+    "latest_prices",
 ]
 
 
