@@ -221,6 +221,7 @@ BOUNDED_ANALYSES = [
     "price_changes",
     "price_from_description",
     "latest_prices",
+    "sale_episodes",
 ]
 
 
