@@ -222,6 +222,7 @@ BOUNDED_ANALYSES = [
     "price_from_description",
     "latest_prices",
     "sale_episodes",
+    "weekday_patterns",
 ]
 
 
