@@ -13,11 +13,9 @@ from shelfledger.operators.rows import total
 
 
 def monthly_prices(daily: DataFrame, per: str = "vendor") -> DataFrame:
-    """Each product's median ``price`` per month, partitioned by product for the steps after it."""
-    by_product = daily.select(
-        per, "product_key", month_start("price_date").alias("price_month"), "price"
-    ).repartition("product_key")
-    return median_price_by(by_product, ["product_key", "price_month", per], "price")
+    """Each product's median ``price`` per month. Daily prices that lie by product stay in place."""
+    dated = daily.withColumn("price_month", month_start("price_date"))
+    return median_price_by(dated, ["product_key", "price_month", per], "price")
 
 
 def chained_index(daily: DataFrame, per: str = "vendor") -> DataFrame:
