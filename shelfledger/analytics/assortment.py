@@ -75,10 +75,7 @@ def brand_summary(daily: DataFrame, listings: DataFrame) -> DataFrame:
     counts_product = F.col("price") == F.min("price").over(Window.partitionBy("product_key"))
     per_price = (
         value_counts(
-            daily.repartition("product_key"),
-            ["product_key", "vendor"],
-            "price",
-            F.count_if("is_on_sale").alias("sales"),
+            daily, ["product_key", "vendor"], "price", F.count_if("is_on_sale").alias("sales")
         )
         .withColumn("products", counts_product.cast("long"))
         .join(brands, "product_key")
